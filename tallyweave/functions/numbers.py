@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number, perhaps padded with spaces: optional sign, digits with at most one point, optional exponent.
+# A plain cast would also accept NaN, 1d and hexadecimal forms.
 DECIMAL = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 
 
@@ -14,12 +15,6 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) <= sys.float_info.max
 
 
-def decimal_number(text: Column) -> Column:
-    """A finite double. A plain cast would also accept ``NaN``, ``1d`` and hexadecimal forms."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{DECIMAL}\z") & is_finite(number), number)
-
-
 def small_integer(text: Column) -> Column:
     """The value of one to three ASCII digits."""
     return F.when(text.rlike(r"\A[0-9]{1,3}\z"), text.try_cast("int"))

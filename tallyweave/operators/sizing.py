@@ -1,4 +1,4 @@
-"""Choosing task counts from Spark's estimate of a DataFrame's size."""
+"""Choosing task counts from the size of a DataFrame's input."""
 
 from pyspark.sql import DataFrame
 
@@ -9,14 +9,15 @@ MIN_TASK_BYTES = 128 << 10
 FULL_TASK_BYTES = 128 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the file size for a scan, and far too high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and cached tables that the rows are computed from. No job is run."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the rows together are only a small task's worth of work."""
-    return estimated_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
+    """Whether the whole input is only a small task's worth of work."""
+    return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
 def task_count(size: int, cores: int) -> int:
@@ -31,7 +32,7 @@ def spread(scan: DataFrame) -> DataFrame:
     never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
+    size = input_bytes(scan)
     tasks = task_count(size, cores)
     if 2 * size >= cores * FULL_TASK_BYTES or 2 * len(scan.inputFiles()) > tasks:
         return scan

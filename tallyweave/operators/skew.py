@@ -80,12 +80,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 class SaltedRows:
     """The large, skewed side of a lookup join, with its hot keys split into shards.
 
+    Hot keys are looked for in ``like`` if it is given: a table with the same keys that is cheaper to read.
+
     As a context manager it keeps the rows cached and partitioned for the join, so that a loop which looks up
     new values on every pass shuffles only those values.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._hot = find_hot_keys(rows, keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None):
+        self._hot = find_hot_keys(rows if like is None else like, keys)
         self._rows = rows
         self._on = list(keys)
         if self._hot:
@@ -94,7 +96,8 @@ class SaltedRows:
             self._on.append("_shard")
 
     def __enter__(self) -> "SaltedRows":
-        self._rows = self._rows.repartition(_join_tasks(self._rows), *self._on).persist()
+        partitioned = self._rows.repartition(_join_tasks(self._rows), *self._on)
+        self._rows = partitioned.sortWithinPartitions(*self._on).persist()
         return self
 
     def __exit__(self, *error) -> None:
@@ -110,9 +113,11 @@ class SaltedRows:
         return self._rows.join(lookup, self._on, how).drop("_shard")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join skewed ``rows``, which are read twice, to a ``lookup`` table with few rows per key."""
-    return SaltedRows(rows, keys).join(lookup, how)
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join skewed ``rows`` to a ``lookup`` table with few rows per key. See :class:`SaltedRows`."""
+    return SaltedRows(rows, keys, like).join(lookup, how)
 
 
 def _join_tasks(*sides: DataFrame) -> int:

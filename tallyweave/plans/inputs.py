@@ -1,10 +1,12 @@
 """The tables of a data folder, in the shapes that the queries start from."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators.sizing import spread
 from tallyweave.operators.words import WordRules
+from tallyweave.sources import friend_files, point_files
 from tallyweave.sources.text import MalformedInputError, accepted
 from tallyweave.sources.word_files import MAX_PATTERNS, parse_count_lines
 
@@ -71,3 +73,19 @@ def skip_patterns(spark: SparkSession, data_dir: str) -> list[str]:
 
 def archived_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(parse_count_lines(table(spark, data_dir, "count_lines"))).select("word", "n")
+
+
+def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``person``, ``friend`` and ``arrived_at`` for each friend on each well-formed line."""
+    parsed = friend_files.parse_adjacency(table(spark, data_dir, "friend_lines"))
+    return friend_files.listings(parsed, keep=["arrived_at"])
+
+
+def points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed point lines, with ``x`` and ``y``."""
+    return point_files.points(spread(table(spark, data_dir, "point_lines")))
+
+
+def saved_centers(spark: SparkSession, data_dir: str) -> np.ndarray:
+    heads = F.substring_index("line_text", "\t", 1)
+    return point_files.parse_centers(_short_list(table(spark, data_dir, "center_lines"), heads, point_files.MAX_CENTERS))

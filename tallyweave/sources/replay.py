@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.calendar import week_start
 from tallyweave.functions.text import folder_of
-from tallyweave.operators.sizing import estimated_bytes, spread, task_count
+from tallyweave.operators.sizing import input_bytes, spread, task_count
 from tallyweave.sources.files import Location
 from tallyweave.workspace import scratch_path
 
@@ -50,7 +50,7 @@ def as_stream(rows: DataFrame, batches: int = 3) -> DataFrame:
     """Replay rows as a file stream, in order of ``arrived_at`` and in about ``batches`` micro-batches."""
     spark = rows.sparkSession
     root = Location(spark, scratch_path(spark, "arrivals"))
-    files_per_batch = task_count(estimated_bytes(rows) // batches, spark.sparkContext.defaultParallelism)
+    files_per_batch = task_count(input_bytes(rows) // batches, spark.sparkContext.defaultParallelism)
     # The hash lets a burst of rows with one timestamp span several files.
     in_order = rows.repartitionByRange(batches * files_per_batch, "arrived_at", F.xxhash64(*rows.columns))
     in_order.write.parquet(str(root))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.sources.files import Paths, as_paths
+from tallyweave.sources.files import Paths, as_paths, claim_output
+from tallyweave.sources.tables import write_table
 
 # The ``status`` that every parser gives a line it accepts. Any other status names the reason for rejecting it.
 OK = "ok"
@@ -17,7 +18,7 @@ class MalformedInputError(ValueError):
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """All lines of any number of files, folders or globs: ``file_path`` and ``line_text``."""
-    return spark.read.text(as_paths(paths)).select("_metadata.file_path", F.col("value").alias("line_text"))
+    return spark.read.schema("line_text string").text(as_paths(paths)).select("_metadata.file_path", "line_text")
 
 
 def read_short_list(spark: SparkSession, path: str, limit: int, keep: str = "value") -> list[str]:
@@ -55,19 +56,29 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == OK).drop("status")
 
 
-def quarantine(parsed: DataFrame, path: str, mode: str = "errorifexists", strict: bool = False) -> None:
-    """Store a parser's rejected lines as Parquet, with their origin and ``status``.
+def quarantine(parsed: DataFrame, path: str, mode: str = "errorifexists", strict: bool = False) -> DataFrame:
+    """Store a parser's rejected lines as Parquet, with their origin and ``status``, and return them.
 
     With ``strict``, fail afterwards if there were any, so that they can be looked at.
     """
     columns = [name for name in ("line_id", "file_path", "line_text", "status") if name in parsed.columns]
-    rejected = parsed.where(F.col("status") != OK).select(*columns)
-    rejected.write.mode(mode).parquet(str(path))
+    rejected = write_table(parsed.where(F.col("status") != OK).select(*columns), path, mode)
     if strict:
         require_empty_quarantine(parsed.sparkSession, path)
+    return rejected
 
 
 def require_empty_quarantine(spark: SparkSession, path: str) -> None:
     count = spark.read.parquet(str(path)).count()
     if count:
         raise MalformedInputError(f"{count} malformed input lines were set aside in {path}")
+
+
+def split_by_status(parsed: DataFrame, output: str, rejected: str, overwrite: bool = False) -> DataFrame:
+    """Store the accepted rows as a typed table and quarantine the rest. Returns both, as they were stored."""
+    spark = parsed.sparkSession
+    mode = claim_output(spark, output, overwrite, [rejected])
+    claim_output(spark, rejected, overwrite, [output])
+    bad = quarantine(parsed, rejected, mode).drop("line_text")
+    good = write_table(accepted(parsed).drop("line_text"), output, mode)
+    return good.withColumn("status", F.lit(OK)).unionByName(bad, allowMissingColumns=True)

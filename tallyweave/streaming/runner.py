@@ -31,6 +31,11 @@ class RunningStream:
         return self.read()
 
 
+def side_table(stream: DataFrame, name: str, reason: str) -> BatchTable:
+    """A table for rows that are set aside: the stream's own columns, and one that gives the reason."""
+    return BatchTable(stream.sparkSession, name, f"{stream.schema.toNullable().toDDL()}, {reason} string")
+
+
 def start(
     stream: DataFrame,
     store: Callable[[str, DataFrame], None],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.operators.words import WordRules, count_tokens, count_words, most_frequent, sum_counts
 from tallyweave.sources.batch_table import BatchTable
 from tallyweave.sources.word_files import COUNTS_SCHEMA
-from tallyweave.streaming.runner import RunningStream, start
+from tallyweave.streaming.runner import RunningStream, side_table, start
 
 _DAILY_COUNTS = "day date, word string, n bigint"
 
@@ -69,7 +69,7 @@ def daily_top_words(
 
     ranking = BatchTable(spark, table, "day date, rank bigint, word string, n bigint", merge=leaders)
     counts = BatchTable(spark, f"{table}_counts", _DAILY_COUNTS, merge=sum_counts, partition_by=["day"])
-    set_aside = BatchTable(spark, f"{table}_set_aside", f"{lines.schema.toNullable().toDDL()}, reason string")
+    set_aside = side_table(lines, f"{table}_set_aside", "reason")
     deadline = F.col("written_at") + F.make_dt_interval(secs=F.lit(max_delay_seconds))
     reason = F.when(F.col("written_at").isNull(), "undated").when(F.col("arrived_at") > deadline, "late")
 

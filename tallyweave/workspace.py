@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweave.sources.files import Location
 from tallyweave.sources.tables import write_table
@@ -72,6 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def materialize_unless_empty(rows: DataFrame) -> DataFrame | None:
+    """Like :func:`materialize`, but None if there are no rows. A loop learns that without another job."""
+    written = Observation()
+    copy = materialize(rows.observe(written, F.count("*").alias("n")))
+    return copy if written.get["n"] else None
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor memory and disk for the length of a block. Lost parts are recomputed."""
