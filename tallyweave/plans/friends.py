@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.jobs import friends as jobs
+from tallyweave.models.links import score_next_links
 from tallyweave.operators import friends, graph, similarity
 from tallyweave.operators.suggestions import suggest_friends
 from tallyweave.plans import inputs
@@ -124,6 +125,12 @@ def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.communities(inputs.listings(spark, data_dir))
 
 
+def friend_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score whom each person will list next, knowing only the lists that arrived before the last week."""
+    early = inputs.listings(spark, data_dir).where(inputs.arrived_before(inputs.LAST_WEEK))
+    return score_next_links(early, training_cutoff=inputs.midnight(inputs.THIRD_WEEK))
+
+
 def stream_common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of shared friends current over the friend lists as a stream."""
     lines = replay.as_stream(inputs.table(spark, data_dir, "friend_lines"))

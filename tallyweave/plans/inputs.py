@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.operators import cells, students
 from tallyweave.operators.sizing import spread
 from tallyweave.operators.words import WordRules
 from tallyweave.sources import friend_files, point_files
@@ -89,3 +90,8 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_centers(spark: SparkSession, data_dir: str) -> np.ndarray:
     heads = F.substring_index("line_text", "\t", 1)
     return point_files.parse_centers(_short_list(table(spark, data_dir, "center_lines"), heads, point_files.MAX_CENTERS))
+
+
+def student_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid mutations of the student table."""
+    return cells.valid_log(table(spark, data_dir, "cell_mutations"), students.FAMILIES)

@@ -17,7 +17,7 @@ judged AS (
 ),
 points AS MATERIALIZED (SELECT line_id, line_text, written_at, arrived_at, x, y FROM judged WHERE status = 'ok')"""
 
-_SAVED_CENTERS = """
+SAVED_CENTERS = """
 SELECT (row_number() OVER (ORDER BY line_no) - 1)::INT AS cluster,
        split_part(line_text, ',', 1)::DOUBLE AS center_x,
        split_part(split_part(line_text, chr(9), 1), ',', 2)::DOUBLE AS center_y
@@ -58,7 +58,7 @@ def _history(name: str, count: int, first_iteration: int) -> str:
 
 
 _BUILT_IN = updates_sql("built_in", centers_sql([(86, 43), (5, 36), (16, 58)]), 21)
-_LABELLED = f"{_POINTS}, saved AS ({_SAVED_CENTERS}), labelled AS MATERIALIZED ({labelled_sql('saved')})"
+_LABELLED = f"{_POINTS}, saved AS ({SAVED_CENTERS}), labelled AS MATERIALIZED ({labelled_sql('saved')})"
 
 POINTS = f"WITH {_POINTS} SELECT * FROM points"
 
@@ -81,7 +81,7 @@ SELECT cluster, line_text, center_x, center_y FROM ({labelled_sql("fit_11")}) JO
 """
 
 KMEANS_RESUME = f"""
-WITH {_POINTS}, {updates_sql("resumed", _SAVED_CENTERS, 5)}
+WITH {_POINTS}, {updates_sql("resumed", SAVED_CENTERS, 5)}
 SELECT * EXCLUDE (cost) FROM ({_history("resumed", 5, 16)})
 """
 

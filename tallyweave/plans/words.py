@@ -1,13 +1,24 @@
 """Word queries over ``corpus_lines``, ``stop_entries``, ``skip_patterns`` and ``count_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyweave.functions.text import folder_of
 from tallyweave.jobs import words as jobs
+from tallyweave.models import files as file_models
 from tallyweave.operators import word_reports, word_sketches, words
+from tallyweave.operators.skew import salted_join
 from tallyweave.plans import inputs
 from tallyweave.sources import replay
 from tallyweave.streaming import words as streams
-from tallyweave.workspace import scratch_path, scratch_table
+from tallyweave.workspace import materialize, scratch_path, scratch_table
+
+# The folder of the texts that nobody has filed yet.
+UNFILED = "inbox"
+
+
+def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.count_words(inputs.corpus(spark, data_dir), inputs.word_rules(spark, data_dir), by=["file_path"])
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +78,7 @@ def word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten most frequent words of every file."""
-    lines, rules = inputs.corpus(spark, data_dir), inputs.word_rules(spark, data_dir)
-    return words.most_frequent(words.count_words(lines, rules, by=["file_path"]), 10, by=["file_path"])
+    return words.most_frequent(_postings(spark, data_dir), 10, by=["file_path"])
 
 
 def word_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +125,27 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_sketches.frequent_words(inputs.corpus(spark, data_dir), inputs.word_rules(spark, data_dir))
 
 
+def file_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the files into six clusters by the words they use."""
+    return file_models.cluster_files(materialize(_postings(spark, data_dir)), k=6)
+
+
+def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn eight topics, and list each file's mix of them beside each topic's top words."""
+    return file_models.learn_topics(materialize(_postings(spark, data_dir)), k=8)
+
+
+def file_folder_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the texts filed before the last week in which folder the new and the unfiled ones belong."""
+    lines = inputs.table(spark, data_dir, "corpus_lines")
+    ages = lines.groupBy("file_path").agg(F.bool_or(inputs.arrived_before(inputs.LAST_WEEK)).alias("is_old"))
+    postings = materialize(salted_join(_postings(spark, data_dir), ages, ["file_path"], like=lines))
+    folder = folder_of("file_path")
+    trains = F.col("is_old") & (folder != UNFILED)
+    predicted = file_models.predict_labels(postings.where(trains).withColumn("label", folder), postings.where(~trains))
+    return predicted.select("file_path", folder.alias("folder"), F.col("predicted").alias("predicted_folder"))
+
+
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running token counts over the corpus as a stream, counting redelivered lines once."""
     lines = replay.as_stream(inputs.table(spark, data_dir, "corpus_lines"))

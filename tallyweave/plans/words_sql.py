@@ -22,6 +22,10 @@ archive AS (
     FROM count_lines WHERE regexp_full_match(line_text, '[^\t]+\t[0-9]{1,10}')
 )"""
 
+TOKEN_OCCURRENCES = f"WITH {_TOKENS} SELECT * FROM tokens"
+
+LONG_TOKEN_OCCURRENCES = f"WITH {_LONG_TOKENS} SELECT * FROM long_tokens"
+
 WORD_OCCURRENCES = f"WITH {_WORDS} SELECT * FROM words"
 
 WORD_COUNT = f"WITH {_TOKENS} SELECT word, count(*) AS n FROM tokens GROUP BY word"
