@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweave.operators.ordering import top_k
 from tallyweave.operators.sizing import spread
 from tallyweave.operators.skew import salted_join
 from tallyweave.sources.tables import local_frame
@@ -90,31 +89,29 @@ def learn_topics(
     return model.transform(vectors).select("file_path", mixes).withColumn("top_words", top_words[F.col("topic")])
 
 
-def predict_labels(training: DataFrame, unlabelled: DataFrame, smoothing: float = 0.5) -> DataFrame:
+def predict_labels(training: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """Per unlabelled file: the ``predicted`` label, by multinomial naive Bayes on postings that have a ``label``.
 
-    The model is a table with a row per word and label that occur together, so it covers the whole vocabulary
-    and is never collected. A file is scored under the labels it shares a word with. If there are none it gets
-    the most common label, or null if there is no training file.
+    A word's chance under a label is half its rate there and half its rate overall. Adding a constant instead
+    would let the long tail of rare words hand every file to the largest label. The model is a table with a row
+    per word and label that occur together, so it covers the whole vocabulary and is never collected.
+
+    A file with no known word gets the most common label, or null if there is no training file.
     """
-    seen = materialize(training.groupBy("word", "label").agg(F.sum("n").alias("n_seen")))
     labels = materialize(
-        training.groupBy("label").agg(F.sum("n").alias("n_tokens"), F.count_distinct("file_path").alias("n_files"))
+        training.groupBy("label").agg(F.sum("n").alias("n_label"), F.count_distinct("file_path").alias("n_files"))
     )
-    vocabulary_size = seen.agg(F.count_distinct("word")).scalar()
-    most_common = labels.agg(F.expr("min(struct(-n_files, label)).label")).scalar()
+    seen = materialize(training.groupBy("word", "label").agg(F.sum("n").alias("n_seen")))
+    overall = seen.groupBy("word").agg(F.sum("n_seen").alias("n_word"))
+    rates = salted_join(salted_join(seen, labels, ["label"]), overall, ["word"], like=seen)
+    lift = F.col("n_seen") / F.col("n_label") / F.col("n_word") * labels.agg(F.sum("n_label")).scalar()
+    model = rates.select("word", "label", "n_files", F.log1p(lift).alias("evidence"))
 
-    postings = unlabelled.select("file_path", "word", "n")
-    known = salted_join(postings, seen.select("word", F.lit(1).alias("known")).distinct(), ["word"], "left")
-    lengths = known.groupBy("file_path").agg(F.sum(F.col("n") * F.col("known")).alias("n_known"))
-    # Every known word first costs what an unseen one would; those seen under the label then earn a bonus.
-    bonuses = (
-        salted_join(postings, seen, ["word"])
+    scores = (
+        salted_join(unlabelled.select("file_path", "word", "n"), model, ["word"], "left")
         .groupBy("file_path", "label")
-        .agg(F.sum(F.col("n") * F.log1p(F.col("n_seen") / smoothing)).alias("bonus"))
+        .agg((F.ln(F.max("n_files")) + F.sum(F.col("n") * F.col("evidence"))).alias("score"))
     )
-    unseen_cost = F.ln(F.col("n_tokens") / smoothing + vocabulary_size)
-    score = F.ln("n_files") - F.col("n_known") * unseen_cost + F.col("bonus")
-    scored = lengths.join(salted_join(bonuses, labels, ["label"]), "file_path", "left")
-    best = F.max(F.struct(score, "label"))["label"].alias("best")
-    return scored.groupBy("file_path").agg(best).select("file_path", F.coalesce("best", most_common).alias("predicted"))
+    best = scores.groupBy("file_path").agg(F.expr("max(struct(score, label)).label AS best"))
+    most_common = labels.agg(F.expr("min(struct(-n_files, label)).label")).scalar()
+    return best.select("file_path", F.coalesce("best", most_common).alias("predicted"))

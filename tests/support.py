@@ -5,12 +5,14 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave import settings
 from tallyweave.plans.inputs import SCHEMAS
+from tallyweave.sources.files import Location
 
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -104,3 +106,27 @@ def session_settings(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def fetch(folder: str, sql: str) -> list[tuple]:
+    with open_tables(folder) as tables:
+        return tables.sql(sql).fetchall()
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_before(file_name_part: str, skip: int = 0) -> Iterator[None]:
+    """Crash just before a marker or model file whose path holds the given text is written."""
+    write_text = Location.write_text
+    passes = iter(range(skip))
+
+    def write_or_stop(location: Location, *arguments, **options) -> None:
+        if file_name_part in str(location) and next(passes, None) is None:
+            raise Stopped(str(location))
+        write_text(location, *arguments, **options)
+
+    with mock.patch.object(Location, "write_text", write_or_stop):
+        yield
