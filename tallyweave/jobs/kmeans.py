@@ -11,7 +11,7 @@ A folder that exists is refused unless ``overwrite`` is set, or ``resume`` is se
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -149,21 +149,28 @@ def _stored_arguments(folder: Location) -> dict | None:
     return json.loads((folder / stored[0]).read_text()) if len(stored) == 1 else None
 
 
+def _iteration_folder(spark: SparkSession, output: str, iteration: int) -> Location:
+    return Location(spark, output) / f"Data{iteration}"
+
+
+def read_iterations(spark: SparkSession, output: str, iterations: range) -> dict[int, Update]:
+    """The saved updates of a run, up to the first one that is missing or half-written."""
+    folders = ((iteration, _iteration_folder(spark, output, iteration)) for iteration in iterations)
+    complete = takewhile(lambda numbered: numbered[1].is_complete(), folders)
+    return {iteration: point_files.read_update(folder) for iteration, folder in complete}
+
+
 def save_iterations(points: DataFrame, start: np.ndarray, iterations: range, output: str) -> dict[int, Update]:
     """Make one update per iteration number, saving each under ``Data<number>`` as soon as it is done.
 
     Leading iterations that are already complete there are read instead of computed.
     """
-    folders = {iteration: Location(points.sparkSession, output) / f"Data{iteration}" for iteration in iterations}
-    done: dict[int, Update] = {}
-    for iteration in iterations:
-        if not folders[iteration].is_complete():
-            break
-        done[iteration] = point_files.read_update(folders[iteration])
-        start = done[iteration].centers
+    spark = points.sparkSession
+    done = read_iterations(spark, output, iterations)
+    centers = done[max(done)].centers if done else start
     with PointSet(points) as cached:
-        for iteration, update in zip(iterations[len(done) :], cached.updates(start)):
-            point_files.write_update(folders[iteration], update)
+        for iteration, update in zip(iterations[len(done) :], cached.updates(centers)):
+            point_files.write_update(_iteration_folder(spark, output, iteration), update)
             done[iteration] = update
     return done
 

@@ -16,6 +16,8 @@ from tallyweave.sources.tables import local_frame
 from tallyweave.workspace import cached, materialize
 
 _VOCABULARY = "word string, slot int, n_files bigint"
+_TOPIC_STEPS = 16
+_MIN_FILES_PER_STEP = 500
 
 
 def _vocabulary(postings: DataFrame, size: int, max_files: int) -> list[tuple[str, int, int]]:
@@ -25,18 +27,22 @@ def _vocabulary(postings: DataFrame, size: int, max_files: int) -> list[tuple[st
     return [(word, slot, n_files) for slot, (word, n_files) in enumerate(chosen, start=1)]
 
 
-def _file_vectors(postings: DataFrame, vocabulary: list[tuple], weight: Column) -> DataFrame:
+def _file_sizes(postings: DataFrame) -> DataFrame:
+    return materialize(postings.groupBy("file_path").agg(F.sum("n").alias("n_words")))
+
+
+def _file_vectors(postings: DataFrame, sizes: DataFrame, vocabulary: list[tuple], weight: Column) -> DataFrame:
     """Per file: ``n_words`` and sparse ``features``, no longer than the vocabulary however large the file is.
 
-    Slot 0 holds a tiny constant, so that a file with none of the words still has a direction.
+    Slot 0 holds a tiny constant, so that a file with none of the words still has a row and a direction.
     """
     slots = F.broadcast(local_frame(postings.sparkSession, vocabulary, _VOCABULARY))
-    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", weight.cast("double").alias("weight")))
-    constant = F.expr("struct(0 AS slot, 1e-6 AS weight)")
+    entries = postings.join(slots, "word").select("file_path", "slot", weight.cast("double").alias("weight"))
     files = (
-        postings.join(slots, "word", "left")
+        entries.unionByName(sizes.selectExpr("*", "0 AS slot", "1e-6 AS weight"), allowMissingColumns=True)
+        .repartition("file_path")
         .groupBy("file_path")
-        .agg(F.sum("n").alias("n_words"), F.array_prepend(F.sort_array(F.collect_list(entry)), constant).alias("e"))
+        .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("e"))
     )
     # JSON is the one way to build a sparse MLlib vector without leaving the JVM.
     parts = f"struct(0 AS type, {len(vocabulary) + 1} AS size, e.slot AS indices, e.weight AS `values`)"
@@ -44,17 +50,14 @@ def _file_vectors(postings: DataFrame, vocabulary: list[tuple], weight: Column)
     return spread(materialize(files.select("file_path", "n_words", vector.alias("features"))))
 
 
-def _count_files(postings: DataFrame) -> int:
-    return postings.select("file_path").distinct().count()
-
-
 def cluster_files(postings: DataFrame, k: int, vocabulary_size: int = 2000, seed: int = 0) -> DataFrame:
     """Per file: ``n_words`` and its ``cluster``, by spherical k-means on TF-IDF vectors."""
-    n_files = _count_files(postings)
-    tf_idf = (1 + F.ln("n")) * F.ln(n_files / F.col("n_files"))
-    vectors = _file_vectors(postings, _vocabulary(postings, vocabulary_size, n_files), tf_idf)
+    sizes = _file_sizes(postings)
+    n_files = sizes.count()
     if not n_files:
-        return vectors.select("file_path", "n_words", F.lit(0).alias("cluster"))
+        return sizes.withColumn("cluster", F.lit(0))
+    tf_idf = (1 + F.ln("n")) * F.ln(n_files / F.col("n_files"))
+    vectors = _file_vectors(postings, sizes, _vocabulary(postings, vocabulary_size, n_files), tf_idf)
     # Texts are all far apart, so a start that favours distant points would only pick odd ones.
     learner = KMeans(k=k, distanceMeasure="cosine", initMode="random", seed=seed, predictionCol="cluster")
     return learner.fit(vectors).transform(vectors).drop("features")
@@ -72,14 +75,15 @@ def learn_topics(
 
     Words found in more than ``max_file_share`` of the files would lead every topic, so they are not modelled.
     """
-    spark = postings.sparkSession
-    n_files = _count_files(postings)
-    vocabulary = _vocabulary(postings, vocabulary_size, max(2, int(max_file_share * n_files)))
+    sizes = _file_sizes(postings)
+    n_files = sizes.count()
     if not n_files:
-        return local_frame(spark, [], "file_path string, topic int, share double, top_words string")
-    vectors = _file_vectors(postings, vocabulary, F.col("n"))
-    # Sixteen steps on a quarter of the files each visit every file about four times.
-    learner = LDA(k=k, maxIter=16, subsamplingRate=0.25, learningOffset=1.0, seed=seed)
+        return local_frame(postings.sparkSession, [], "file_path string, topic int, share double, top_words string")
+    vocabulary = _vocabulary(postings, vocabulary_size, max(2, int(max_file_share * n_files)))
+    vectors = _file_vectors(postings, sizes, vocabulary, F.col("n"))
+    # The steps add up to one pass over a large corpus, and to several over a small one.
+    step_share = min(1.0, max(1 / _TOPIC_STEPS, _MIN_FILES_PER_STEP / n_files))
+    learner = LDA(k=k, maxIter=_TOPIC_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=seed)
     with cached(vectors):
         model = learner.fit(vectors)
 

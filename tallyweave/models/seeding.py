@@ -1,4 +1,6 @@
-"""K-means when only the number of clusters is given."""
+"""K-means when the starting centres, or even the number of clusters, are not given."""
+
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.kmeans import PointSet, Update, block_totals, evaluate
 from tallyweave.operators.nearest import label, nearest
+from tallyweave.sources.tables import local_frame
 
 _CORESET_SIZE = 4000
 _RESTARTS = 12
@@ -48,7 +51,9 @@ def starting_centers(sample: np.ndarray, weights: np.ndarray, k: int, seed: int)
             odds = weights * nearest(sample, centers)[1]
         for _ in range(_LOCAL_UPDATES):
             mass, _, *sums = block_totals(sample, centers, weights).T
-            centers = np.divide(sums, mass, out=centers.T.copy(), where=mass > 0).T
+            before, centers = centers, np.divide(sums, mass, out=centers.T.copy(), where=mass > 0).T
+            if np.array_equal(before, centers):
+                break
         return centers
 
     return min((attempt() for _ in range(_RESTARTS)), key=lambda centers: weights @ nearest(sample, centers)[1])
@@ -66,3 +71,23 @@ def fit_without_start(
         start = starting_centers(*coreset(cached, seed), k, seed)
         settled, _, _ = cached.converge(start, tolerance, max_updates)
         return evaluate(cached.coordinates, np.array(sorted(settled.centers.tolist())))
+
+
+def compare_cluster_counts(points: DataFrame, counts: Sequence[int], n_updates: int = 5, seed: int = 0) -> DataFrame:
+    """Fit one clustering per number of clusters ``k``, and give each its ``cost`` and ``variance_ratio``.
+
+    The ratio (Calinski and Harabasz, 1974) weighs the spread between clusters against that within them, and the
+    ``k`` with the highest is ``recommended``. All the fits share one sample and every pass over the points.
+    """
+    if not counts or min(counts) < 2:
+        raise ValueError("expected one or more cluster counts of at least 2")
+    with PointSet(points) as cached:
+        sample, weights = coreset(cached, seed)
+        fitted = cached.fit_many([(starting_centers(sample, weights, k, seed), n_updates) for k in (1, *counts)])
+        whole, *splits = cached.totals(*fitted)
+
+    n, spread = int(whole.sizes[0]), float(whole.costs[0])
+    costs = [float(split.costs.sum()) for split in splits]
+    ratios = [(spread - cost) / (k - 1) * (n - k) / cost if cost else np.inf for k, cost in zip(counts, costs)]
+    rows = zip(counts, costs, ratios, np.arange(len(counts)) == np.argmax(ratios))
+    return local_frame(points.sparkSession, rows, "k int, cost double, variance_ratio double, recommended boolean")

@@ -13,28 +13,42 @@ from tallyweave.workspace import materialize
 
 def newest_versions(log: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` newest distinct values of each cell, numbered by ``version``, with the cell's ``n_versions``."""
-    versions = materialize(not_deleted(puts(log).distinct(), log))
+    versions = materialize(not_deleted(puts(log).select(*CELL, "cell_value", "seq").distinct(), log))
     newest = top_k(versions, [F.desc("seq"), F.desc("cell_value")], k, CELL)
     counts = versions.groupBy(*CELL).agg(F.count("*").alias("n_versions"))
     return newest.join(counts, CELL).selectExpr(*CELL, "cell_value", "int(rank) AS version", "seq", "n_versions")
 
 
-def before_and_after(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Each cell's ``old_value`` under an earlier log and ``new_value`` once a later one is applied too.
+def write_conflicts(log: DataFrame) -> DataFrame:
+    """The writes whose outcome hangs on a tie-break, because several share one ``seq``.
 
-    Either is null where the cell is absent. ``rewritten`` says whether the later log has a put to the cell.
+    One row per cell and ``seq`` with ``n_values`` rival values, or with a put ``beside_delete`` of its row.
+    ``winning_value`` is the highest value, or null where the delete wins.
+    """
+    values = puts(log).select(*CELL, "seq", "cell_value").distinct()
+    rivals = values.groupBy(*CELL, "seq").agg(F.count("*").alias("n_values"), F.max("cell_value").alias("highest"))
+    tied_deletes = deletes(log).select("row_key", "seq").distinct().withColumn("tied", F.lit(True))
+    judged = salted_join(rivals, tied_deletes, ["row_key", "seq"], "left", like=log).selectExpr(
+        *CELL, "seq", "n_values", "tied IS NOT NULL AS beside_delete", "if(tied, NULL, highest) AS winning_value"
+    )
+    return judged.where("n_values > 1 OR beside_delete")
+
+
+def before_and_after(log: DataFrame, is_old: Column) -> DataFrame:
+    """Each cell's ``old_value`` under the old part of a log, and its ``new_value`` under all of it.
+
+    Either is null where the cell is absent. ``rewritten`` says whether the new part has a put to the cell.
     Both states come out of one aggregation.
     """
-    log = earlier.withColumn("is_old", F.lit(True)).unionByName(later.withColumn("is_old", F.lit(False)))
 
     def old_and_new(value: Column, name: str) -> list[Column]:
-        return [F.max(F.when(F.col("is_old"), value)).alias(f"old_{name}"), F.max(value).alias(f"new_{name}")]
+        return [F.max(F.when(is_old, value)).alias(f"old_{name}"), F.max(value).alias(f"new_{name}")]
 
     def visible(state: str) -> Column:
         put = F.col(f"{state}_put")
         return F.when(outlives(put["seq"], f"{state}_delete"), put["cell_value"]).alias(f"{state}_value")
 
-    rewritten = F.bool_or(~F.col("is_old")).alias("rewritten")
+    rewritten = F.bool_or(~is_old).alias("rewritten")
     written = puts(log).groupBy(*CELL).agg(*old_and_new(version(), "put"), rewritten)
     deleted = deletes(log).groupBy("row_key").agg(*old_and_new(F.col("seq"), "delete"))
     both = salted_join(written, deleted, ["row_key"], "left", like=log)
@@ -47,15 +61,16 @@ def _differences(compared: DataFrame, name: str, only_old: str, only_new: str, b
     return compared.where(~old.eqNullSafe(new)).select(*CELL, old, new, kind.alias(name))
 
 
-def changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The cells that a later log has ``inserted``, ``updated`` or ``deleted``, as ``change``, with both values."""
-    return _differences(before_and_after(earlier, later), "change", "deleted", "inserted", "updated")
+def changes(log: DataFrame, is_old: Column) -> DataFrame:
+    """The cells whose ``change`` since the old part of a log is ``inserted``, ``updated`` or ``deleted``."""
+    return _differences(before_and_after(log, is_old), "change", "deleted", "inserted", "updated")
 
 
 def put_outcomes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Every current cell, with the ``outcome`` of the later log for it: ``kept``, ``inserted`` or ``overwritten``."""
     outcome = F.when(~F.col("rewritten"), "kept").when(F.col("old_value").isNull(), "inserted").otherwise("overwritten")
-    current = before_and_after(earlier, later).where(F.col("new_value").isNotNull())
+    log = earlier.withColumn("is_old", F.lit(True)).unionByName(later.withColumn("is_old", F.lit(False)))
+    current = before_and_after(log, F.col("is_old")).where(F.col("new_value").isNotNull())
     return current.select(*CELL, F.col("new_value").alias("cell_value"), outcome.alias("outcome"))
 
 

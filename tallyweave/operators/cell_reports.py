@@ -27,6 +27,16 @@ def column_profile(cells: DataFrame) -> DataFrame:
     return columns.select("col_family", "qualifier", "n_cells", fill_rate, "n_distinct", "n_integer", "max_length")
 
 
+def hot_rows(log: DataFrame, requests: DataFrame, factor: float = 5.0) -> DataFrame:
+    """The rows that take over ``factor`` times the mean traffic: ``n_writes``, ``n_reads`` and their ``share``."""
+    traffic = log.selectExpr("row_key", "true AS writes").union(requests.selectExpr("row_key", "false")).dropna()
+    counts = (F.count_if("writes").alias("n_writes"), F.count_if(~F.col("writes")).alias("n_reads"))
+    rows = materialize(traffic.groupBy("row_key").agg(*counts))
+    load = F.col("n_writes") + F.col("n_reads")
+    hot = rows.where(load > factor * rows.agg(F.avg(load)).scalar())
+    return hot.withColumn("share", load / rows.agg(F.sum(load)).scalar())
+
+
 def row_key_splits(writes: DataFrame, ranges: int = 16, resolution: int = 1000) -> DataFrame:
     """The keys, ``split_no`` and ``split_key``, that cut the writes into ranges of about equal load.
 

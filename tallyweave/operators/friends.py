@@ -139,12 +139,18 @@ def without_friends(edges: DataFrame, friends: DataFrame) -> DataFrame:
     return materialize(salted_join(edges, friends.select("friend"), ["friend"], "left_anti"))
 
 
+def look_up_ends(pairs: DataFrame, values: DataFrame, name: str, how: str = "inner") -> DataFrame:
+    """Add ``<name>_a`` and ``<name>_b`` to stored pairs, from a table of id and value."""
+    joined = pairs
+    for side in "ab":
+        lookup = values.toDF(f"person_{side}", f"{name}_{side}")
+        joined = salted_join(joined, lookup, [f"person_{side}"], how, like=pairs)
+    return joined
+
+
 def orient(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """Add ``lighter`` and ``heavier``, a stored pair's ids by a table of id and weight. No weight counts as 0."""
-    weighed = pairs
-    for side in "ab":
-        lookup = weights.toDF(f"person_{side}", f"weight_{side}")
-        weighed = salted_join(weighed, lookup, [f"person_{side}"], "left", like=pairs)
+    weighed = look_up_ends(pairs, weights, "weight", "left")
     a_first = "coalesce(weight_a, 0) <= coalesce(weight_b, 0)"
     return weighed.selectExpr(
         *pairs.columns,
@@ -179,16 +185,18 @@ def common_friends_of_links(listings: DataFrame) -> DataFrame:
     )
 
 
-def links_between_groups(listings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Count the edges from each group of people to each other: ``n_edges``, and ``n_mutual`` that are returned.
+def links_with_groups(listings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The :func:`links`, with ``group_a`` and ``group_b`` from a table of id and group.
 
-    ``groups`` has two columns, an id and its group. Self-loops and ids without a group are skipped.
+    Self-loops and ids without a group are skipped.
     """
     linked = materialize(links(listings.where(F.col("person") != F.col("friend"))))
-    grouped = linked
-    for side in "ab":
-        lookup = groups.toDF(f"person_{side}", f"group_{side}")
-        grouped = salted_join(grouped, lookup, [f"person_{side}"], like=linked)
+    return look_up_ends(linked, groups, "group")
+
+
+def links_between_groups(listings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Count the edges from each group of people to each other: ``n_edges``, and ``n_mutual`` that are returned."""
+    grouped = links_with_groups(listings, groups)
     between = grouped.selectExpr("group_a AS person_a", "group_b AS person_b", "a_lists_b", "b_lists_a")
     return (
         from_both_ends(between)

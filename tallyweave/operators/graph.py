@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators import friends
 from tallyweave.operators.friends import PAIR
+from tallyweave.operators.sizing import is_small
 from tallyweave.operators.skew import SaltedRows, salted_join
-from tallyweave.workspace import materialize, materialize_unless_empty
+from tallyweave.workspace import materialize, materialize_and_count
 
 # How many passes of a fixed-length loop run as one plan before their result is stored.
 _PASSES_PER_CHECKPOINT = 5
 
+# A search drops the edges it has finished with once its frontier is this many times smaller than its progress.
+_TRICKLE = 50
+
 
 def _both_ways(listings: DataFrame) -> DataFrame:
     return listings.selectExpr("stack(2, person, friend, friend, person) AS (person, other)")
@@ -54,17 +58,13 @@ def components(listings: DataFrame) -> DataFrame:
     id is merged into the lowest-hashing id near it. A pass removes a quarter of the ids or more on average,
     so the number of passes is logarithmic even for long chains, and each is smaller than the last.
     """
-    everyone = materialize(listings.select(*friends.as_pair(*friends.EDGE)).distinct())
-    apart = F.col("person_a") != F.col("person_b")
-    pairs, merges = everyone, []
-    while pairs is not None:
+    pairs, n_pairs = materialize_and_count(listings.select(*friends.as_pair(*friends.EDGE)).distinct())
+    merges = []
+    while n_pairs or not merges:
         merges.append(materialize(_pick_roots(pairs, seed=len(merges))))
-        renamed = pairs
-        for side in "ab":
-            roots = merges[-1].toDF(f"person_{side}", f"root_{side}")
-            renamed = salted_join(renamed, roots, [f"person_{side}"], like=pairs)
-        contracted = renamed.select(*friends.as_pair("root_a", "root_b")).where(apart)
-        pairs = materialize_unless_empty(contracted.distinct())
+        renamed = friends.look_up_ends(pairs, merges[-1], "root")
+        contracted = renamed.select(*friends.as_pair("root_a", "root_b")).where("person_a != person_b")
+        pairs, n_pairs = materialize_and_count(contracted.distinct())
 
     # Undoing the merges from the smallest up touches the full set of ids only once.
     roots = merges.pop()
@@ -108,20 +108,33 @@ def hops(listings: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     edges = friends.edge_table(listings)
     if sources is None:
         sources = friends.popularity(edges).orderBy(F.desc("n_listed_by"), "friend").limit(1).select("friend")
-    no_id = F.lit(None).cast(edges.schema["person"].dataType)
-    levels = [materialize(sources.toDF("person").distinct().withColumn("via", no_id))]
-
-    with SaltedRows(_both_ways(edges), ["person"]) as neighbours:
-        while levels[-1] is not None:
-            stepped = neighbours.join(levels[-1].select("person")).toDF("via", "person")
-            reached = stepped.groupBy("person").agg(F.min("via").alias("via"))
-            # A neighbour of this level is new unless it is on this level or the one before.
-            known = reduce(DataFrame.union, levels[-2:])
-            levels.append(materialize_unless_empty(reached.join(known, "person", "left_anti")))
-
-    numbered = [level.withColumn("hops", F.lit(depth)) for depth, level in enumerate(levels[:-1])]
+    start = sources.toDF("person").distinct().withColumn("via", F.lit(None).cast(edges.schema["person"].dataType))
+    levels = [level.withColumn("hops", F.lit(depth)) for depth, level in enumerate(_levels(_both_ways(edges), start))]
     ids = _both_ways(edges).select("person").distinct()
-    return ids.join(reduce(DataFrame.union, numbered), "person", "left").select("person", "hops", "via")
+    return ids.join(reduce(DataFrame.union, levels), "person", "left").select("person", "hops", "via")
+
+
+def _levels(steps: DataFrame, start: DataFrame) -> list[DataFrame]:
+    """Breadth-first search: the ``person`` and ``via`` rows at each distance from the start."""
+    frontier, size = materialize_and_count(start)
+    levels = [frontier]
+    while size:
+        n_reached, may_prune = 0, not is_small(steps)
+        with SaltedRows(steps, ["person"]) as neighbours:
+            while size and not (may_prune and n_reached > _TRICKLE * size):
+                n_reached += size
+                stepped = neighbours.join(frontier.select("person")).selectExpr("other AS person", "person AS via")
+                # A neighbour of this level is new unless it is on this level or the one before.
+                known = reduce(DataFrame.union, levels[-2:]).select("person")
+                met = stepped.unionByName(known, allowMissingColumns=True).groupBy("person")
+                judged = met.agg(F.min("via").alias("via"), F.expr("every(via IS NOT NULL) AS is_new"))
+                frontier, size = materialize_and_count(judged.where("is_new").drop("is_new"))
+                levels.append(frontier)
+        if size:
+            # Only thin chains are left. Following them should not scan the whole graph once per link.
+            reached = reduce(DataFrame.union, levels).selectExpr("person AS other")
+            steps = materialize(salted_join(steps, reached, ["other"], "left_anti"))
+    return levels
 
 
 def influence(listings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -179,3 +192,19 @@ def communities(listings: DataFrame, iterations: int = 8) -> DataFrame:
                 labels = materialize(labels)
     sizes = labels.groupBy("community").agg(F.count("*").alias("n_members"))
     return salted_join(labels, sizes, ["community"]).select("person", "community", "n_members")
+
+
+def community_quality(listings: DataFrame, membership: DataFrame) -> DataFrame:
+    """Rate a division of the graph, given as ``person`` and ``community``, ignoring direction and self-loops.
+
+    Per community with a link: ``n_inside`` and ``n_leaving`` links; ``conductance``, the share of its members'
+    link ends that lead out; and ``modularity``, its part of Newman's score for the whole division.
+    """
+    linked = friends.links_with_groups(listings, membership.select("person", "community"))
+    ends = linked.selectExpr("explode(array(group_a, group_b)) AS community", "group_a = group_b AS inside")
+    tallies = (F.expr("count_if(inside) div 2 AS n_inside"), F.expr("count_if(NOT inside) AS n_leaving"))
+    counts = materialize(ends.groupBy("community").agg(*tallies))
+    own_ends = 2 * F.col("n_inside") + F.col("n_leaving")
+    all_ends = counts.agg(F.sum(own_ends)).scalar()
+    modularity = 2 * F.col("n_inside") / all_ends - (own_ends / all_ends) ** 2
+    return counts.withColumns({"conductance": F.col("n_leaving") / own_ends, "modularity": modularity})

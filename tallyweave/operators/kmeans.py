@@ -11,22 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import accumulate, islice, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import is_finite
-from tallyweave.operators.nearest import (
-    XY,
-    Features,
-    feature_columns,
-    is_unrolled,
-    label,
-    nearest,
-    sum_over_points,
-)
+from tallyweave.operators.nearest import XY, Features, feature_columns, is_unrolled, label, nearest, sum_over_points
 
 
 @dataclass(frozen=True)
@@ -64,17 +56,19 @@ class Totals:
 def cluster_totals(points: DataFrame, models: Sequence[np.ndarray], features: Features = XY) -> list[Totals]:
     """Assign the points under each of several sets of centres, all in one pass."""
     models = [np.asarray(centers, dtype=float) for centers in models]
-    shape = (sum(map(len, models)), 2 + models[0].shape[1])
+    ends = list(accumulate(map(len, models)))
+    shape = (ends[-1], 2 + models[0].shape[1])
     if len(models) == 1 and is_unrolled(features, models[0]):
         sums = (F.sum(name) for name in ("squared_distance", *features))
+        by_cluster = label(points, models[0], features).groupBy("cluster").agg(F.count("*"), *sums)
         table = np.zeros(shape)
-        for cluster, *values in label(points, models[0], features).groupBy("cluster").agg(F.count("*"), *sums).collect():
+        for cluster, *values in by_cluster.collect():
             table[cluster] = values
     else:
         table = sum_over_points(
             points, features, lambda block: np.vstack([block_totals(block, centers) for centers in models]), shape
         )
-    return [Totals.from_table(part) for part in np.split(table, np.cumsum([len(model) for model in models[:-1]], dtype=int))]
+    return [Totals.from_table(part) for part in np.split(table, ends[:-1])]
 
 
 def block_totals(block: np.ndarray, centers: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:

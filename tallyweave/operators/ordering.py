@@ -92,15 +92,16 @@ def sorted_runs(
 ) -> DataFrame:
     """Join each group's items, sorted by ``order``, into strings of bounded size.
 
-    Returns the keys, ``run``, ``items`` and ``n_items``. An ordinary group gives one row. A hot group gives
-    several, which follow each other in the order of ``run``.
+    Returns the keys, ``run``, ``items`` and ``n_items``. An ordinary group gives one row, whose ``run`` is
+    null. A hot group gives several, which follow each other in the order of ``run``.
     """
     ordered = F.sort_array(F.collect_list(F.struct(*order, item.alias("_item"))))["_item"]
     summary = [F.array_join(ordered, separator).alias("items"), F.count("*").alias("n_items")]
 
     def whole(groups: DataFrame) -> DataFrame:
-        joined = groups.groupBy(*keys).agg(*summary)
-        return joined.select(*keys, F.lit(0).alias("run"), "items", "n_items")
+        # Lists do not shrink when partly collected, so doing that before the shuffle would only add a sort.
+        joined = groups.repartition(*keys).groupBy(*keys).agg(*summary)
+        return joined.selectExpr(*keys, "int(NULL) AS run", "items", "n_items")
 
     hot = find_hot_keys(rows, keys)
     if hot is None:
@@ -118,6 +119,6 @@ def join_runs(runs: DataFrame, keys: Sequence[str], separator: str) -> DataFrame
     limits to 2 GB; the runs themselves have no such limit.
     """
     in_order = F.sort_array(F.collect_list(F.struct("run", "items")))["items"]
-    return runs.groupBy(*keys).agg(
-        F.array_join(in_order, separator).alias("items"), F.sum("n_items").alias("n_items")
-    )
+    split = runs.where(F.col("run").isNotNull()).groupBy(*keys)
+    joined = split.agg(F.array_join(in_order, separator).alias("items"), F.sum("n_items").alias("n_items"))
+    return runs.where(F.col("run").isNull()).drop("run").unionByName(joined)

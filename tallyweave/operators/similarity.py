@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators import friends
 from tallyweave.operators.ordering import number_rows
-from tallyweave.operators.sizing import spread
-from tallyweave.operators.skew import salted_join, tiled_join
+from tallyweave.operators.skew import SaltedRows, salted_join, tiled_join
 from tallyweave.workspace import materialize
 
 
@@ -42,7 +41,8 @@ def similar_people_by_minhash(
     lists. Every candidate is checked exactly, so no returned pair is wrong.
     """
     edges = friends.edge_table(listings)
-    together = spread(edges).sortWithinPartitions("person")
+    # Each list is brought together first, so its copies for the bands are reduced where they are made.
+    together = SaltedRows(edges, ["person"]).partitioned()
     banded = together.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     minima = [F.min(F.xxhash64("friend", "band", F.lit(number))) for number in range(hashes_per_band)]
     signatures = banded.groupBy("person", "band").agg(

@@ -8,6 +8,9 @@ from tallyweave.settings import SMALL_INPUT_BYTES
 MIN_TASK_BYTES = 128 << 10
 FULL_TASK_BYTES = 128 << 20
 
+# Spark does not cut a file into splits smaller than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and cached tables that the rows are computed from. No job is run."""
@@ -26,14 +29,13 @@ def task_count(size: int, cores: int) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few row groups out to all cores, ahead of heavy per-row work.
+    """Deal a scan of a few megabytes out to all cores, ahead of heavy per-row work.
 
-    A table with enough files or bytes to occupy the cores by itself is returned as it is, so large inputs are
-    never shuffled for this.
+    A table with enough files or bytes to occupy half the cores by itself is returned as it is, so large inputs
+    are never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(scan)
-    tasks = task_count(size, cores)
-    if 2 * size >= cores * FULL_TASK_BYTES or 2 * len(scan.inputFiles()) > tasks:
+    tasks = task_count(size, scan.sparkSession.sparkContext.defaultParallelism)
+    if 2 * size >= tasks * _MIN_SPLIT_BYTES or 2 * len(scan.inputFiles()) >= tasks:
         return scan
     return scan.repartition(tasks)

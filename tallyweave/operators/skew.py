@@ -96,13 +96,16 @@ class SaltedRows:
             self._on.append("_shard")
 
     def __enter__(self) -> "SaltedRows":
-        partitioned = self._rows.repartition(_join_tasks(self._rows), *self._on)
-        self._rows = partitioned.sortWithinPartitions(*self._on).persist()
+        self._rows = self.partitioned().sortWithinPartitions(*self._on).persist()
         return self
 
     def __exit__(self, *error) -> None:
         self._rows.unpersist()
 
+    def partitioned(self) -> DataFrame:
+        """The rows shuffled so that each ordinary key, and each shard of a hot one, is in a single task."""
+        return self._rows.repartition(_join_tasks(self._rows), *self._on)
+
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with few rows per key, copying those of a hot key to each of its shards."""
         if how not in ("inner", "left", "left_semi", "left_anti"):

@@ -21,7 +21,7 @@ from tallyweave.operators.friends import EDGE, PAIR
 from tallyweave.operators.ordering import top_k
 from tallyweave.operators.skew import salted_join
 from tallyweave.settings import HUB_LISTERS
-from tallyweave.workspace import materialize, materialize_unless_empty
+from tallyweave.workspace import materialize, materialize_and_count
 
 # A person with this many deferred hubs is looked up under 2**6 - 1 subsets.
 _DEFERRED_HUBS = 6
@@ -83,8 +83,8 @@ def _first_holders(subsets: DataFrame, edges: DataFrame, k: int) -> Iterator[Dat
 
         too_shallow = (F.count("*") == depth) & (F.count_if(eligible) < k)
         answered = offers.groupBy("person", "subset").agg(too_shallow.alias("too_shallow"))
-        asking = materialize_unless_empty(answered.where("too_shallow").drop("too_shallow"))
-        if asking is None:
+        asking, n_asking = materialize_and_count(answered.where("too_shallow").drop("too_shallow"))
+        if not n_asking:
             return
         holders = salted_join(subsets, asking.select("subset").distinct(), ["subset"], "left_semi")
         depth *= 8

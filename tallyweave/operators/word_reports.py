@@ -1,6 +1,6 @@
 """Reports built on word counts: by file, by week, by spelling and by neighbour."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.calendar import week_start
@@ -68,9 +68,10 @@ def neighbouring_words(lines: DataFrame, rules: WordRules) -> DataFrame:
     line_tokens = tokens(rules.clean("line_text"))
     if stop_words is not None:
         kept = F.filter(line_tokens, lambda word: rules.long_enough(word) & ~word.isin(stop_words))
+        # The array comes out of a generator of its own, or the optimizer would copy its making into a filter.
         pairs = (
-            lines.select(kept.alias("kept"))
-            .select("kept", F.posexplode_outer("kept").alias("position", "word"))
+            lines.select(F.explode(F.array(kept)).alias("kept"))
+            .select("kept", F.posexplode("kept").alias("position", "word"))
             .select("word", F.get("kept", F.col("position") + 1))
         )
     else:
@@ -161,3 +162,22 @@ def weekly_rank_changes(lines: DataFrame, rules: WordRules, k: int = 100) -> Dat
     previous = ranked.select("week_start", "word", "previous_rank", F.col("n").alias("previous_n"))
     compared = leaders.join(previous, ["week_start", "word"], "left").fillna({"previous_n": 0})
     return compared.select("week_start", "rank", "word", "n", "previous_rank", "previous_n")
+
+
+def keyness(counts: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per counted word: ``n``, its ``n_archived`` in other corpora, and how surprising the difference is.
+
+    ``keyness`` is Dunning's log-likelihood ratio, made negative where the word is rarer here than in the archive.
+    """
+    both = counts.selectExpr("word", "n", "0 AS n_archived").union(archive.selectExpr("word", "0", "n"))
+    merged = materialize(both.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_archived").alias("n_archived")))
+    here, there = F.col("n"), F.col("n_archived")
+    size_here, size_there = (merged.agg(F.sum(side).cast("double")).scalar() for side in (here, there))
+    excess = here * size_there - there * size_here
+
+    def surprise(seen: Column, size: Column, lead: Column) -> Column:
+        # For the much larger side, seen / expected is so close to 1 that a plain logarithm would lose its digits.
+        return F.when(seen > 0, 2 * seen * F.log1p(F.try_divide(lead, size * (here + there)))).otherwise(0.0)
+
+    ratio = surprise(here, size_here, excess) + surprise(there, size_there, -excess)
+    return merged.where(here > 0).withColumn("keyness", F.signum(excess) * ratio)

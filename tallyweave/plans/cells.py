@@ -32,6 +32,10 @@ def _mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "cell_mutations")
 
 
+def _timed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.valid_log(_mutations(spark, data_dir), FAMILIES, keep=["arrived_at"])
+
+
 def cells_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the student table, load and read it, then add a column and a family."""
     reports = scratch_path(spark, "reports")
@@ -112,8 +116,7 @@ def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_get_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with what the table held at the moment it was asked."""
-    log = cells.valid_log(_mutations(spark, data_dir), FAMILIES, keep=["arrived_at"])
-    return cell_history.get_as_of(log, inputs.table(spark, data_dir, "cell_gets"))
+    return cell_history.get_as_of(_timed_log(spark, data_dir), inputs.table(spark, data_dir, "cell_gets"))
 
 
 def cells_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +131,17 @@ def cells_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells that the last week's mutations inserted, updated or deleted."""
-    mutations, early = _mutations(spark, data_dir), inputs.arrived_before(inputs.LAST_WEEK)
-    return cell_history.changes(*(cells.valid_log(mutations.where(part), FAMILIES) for part in (early, ~early)))
+    return cell_history.changes(_timed_log(spark, data_dir), is_old=inputs.arrived_before(inputs.LAST_WEEK))
+
+
+def cells_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the writes that collide on one sequence number, and which of them wins."""
+    return cell_history.write_conflicts(inputs.student_log(spark, data_dir))
+
+
+def cells_hot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rows that take more than five times the mean number of writes and reads."""
+    return cell_reports.hot_rows(inputs.student_log(spark, data_dir), inputs.table(spark, data_dir, "cell_gets"))
 
 
 def cells_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,26 @@ SELECT {_CELL}, earlier.cell_value AS old_value, cells.cell_value AS new_value,
 FROM earlier FULL JOIN cells USING ({_CELL}) WHERE old_value IS DISTINCT FROM new_value
 """
 
+CELLS_WRITE_CONFLICTS = f"""
+WITH rivals AS (
+    SELECT {_CELL}, seq, count(DISTINCT cell_value) AS n_values, max(cell_value) AS highest
+    FROM ({VALID_PUTS}) GROUP BY ALL
+)
+SELECT {_CELL}, seq, n_values, op IS NOT NULL AS beside_delete, if(op IS NULL, highest, NULL) AS winning_value
+FROM rivals LEFT JOIN (SELECT DISTINCT row_key, seq, op FROM cell_mutations WHERE op = 'delete') USING (row_key, seq)
+WHERE n_values > 1 OR beside_delete
+"""
+
+CELLS_HOT_ROWS = f"""
+WITH traffic AS (
+    SELECT row_key, op FROM ({VALID_PUTS})
+    UNION ALL SELECT row_key, op FROM cell_mutations WHERE op = 'delete'
+    UNION ALL SELECT row_key, NULL FROM cell_gets
+)
+SELECT row_key, count(op) AS n_writes, count(*) - count(op) AS n_reads, count(*) / sum(count(*)) OVER () AS share
+FROM traffic WHERE row_key IS NOT NULL GROUP BY row_key QUALIFY count(*) > 5 * avg(count(*)) OVER ()
+"""
+
 CELLS_RECONCILE = f"""
 WITH {_CURRENT}, {_LOADED}, live AS (SELECT * FROM cells WHERE {_LOADED_COLUMN})
 SELECT {_CELL}, loaded.cell_value AS record_value, live.cell_value AS table_value,

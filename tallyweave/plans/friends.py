@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.jobs import friends as jobs
 from tallyweave.models.links import score_next_links
 from tallyweave.operators import friends, graph, similarity
+from tallyweave.operators.sizing import input_bytes, task_count
 from tallyweave.operators.suggestions import suggest_friends
 from tallyweave.plans import inputs
 from tallyweave.sources import friend_files, replay
@@ -125,6 +126,11 @@ def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.communities(inputs.listings(spark, data_dir))
 
 
+def friend_community_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how closed each circle of friends is, and what it adds to the modularity of them all."""
+    return graph.community_quality(inputs.listings(spark, data_dir), friend_communities(spark, data_dir))
+
+
 def friend_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score whom each person will list next, knowing only the lists that arrived before the last week."""
     early = inputs.listings(spark, data_dir).where(inputs.arrived_before(inputs.LAST_WEEK))
@@ -140,5 +146,7 @@ def stream_common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect, over the friend lists as a stream, when two people have come to list each other."""
-    lines = replay.as_stream(inputs.table(spark, data_dir, "friend_lines"))
-    return streams.mutual_links(lines, scratch_table(spark, "mutual"), scratch_path(spark, "checkpoint")).finish()
+    lines = inputs.table(spark, data_dir, "friend_lines")
+    table, checkpoint = scratch_table(spark, "mutual"), scratch_path(spark, "checkpoint")
+    partitions = task_count(input_bytes(lines), spark.sparkContext.defaultParallelism)
+    return streams.mutual_links(replay.as_stream(lines), table, checkpoint, state_partitions=partitions).finish()

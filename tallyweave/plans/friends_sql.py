@@ -201,3 +201,14 @@ labels_0 AS (SELECT person, person AS community FROM ids)
 {"".join(_LABEL_STEP.format(before=step, after=step + 1) for step in range(8))}
 SELECT *, count(*) OVER (PARTITION BY community) AS n_members FROM labels_8
 """
+
+FRIEND_COMMUNITY_QUALITY = f"""
+WITH {_GRAPH}, members AS MATERIALIZED ({FRIEND_COMMUNITIES}),
+counts AS (
+    SELECT own.community, count(*) AS n_ends, count(*) FILTER (own.community <> far.community) AS n_leaving
+    FROM neighbours JOIN members own USING (person) JOIN members far ON far.person = other GROUP BY ALL
+)
+SELECT community, (n_ends - n_leaving) // 2 AS n_inside, n_leaving, n_leaving / n_ends AS conductance,
+       (n_ends - n_leaving) / sum(n_ends) OVER () - pow(n_ends / sum(n_ends) OVER (), 2) AS modularity
+FROM counts
+"""

@@ -88,8 +88,8 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_centers(spark: SparkSession, data_dir: str) -> np.ndarray:
-    heads = F.substring_index("line_text", "\t", 1)
-    return point_files.parse_centers(_short_list(table(spark, data_dir, "center_lines"), heads, point_files.MAX_CENTERS))
+    lines, before_tab = table(spark, data_dir, "center_lines"), F.substring_index("line_text", "\t", 1)
+    return point_files.parse_centers(_short_list(lines, before_tab, point_files.MAX_CENTERS))
 
 
 def student_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.jobs import kmeans as jobs
 from tallyweave.models.mixture import fit_mixture
-from tallyweave.models.seeding import fit_without_start
+from tallyweave.models.seeding import compare_cluster_counts, fit_without_start
 from tallyweave.operators import cluster_reports, kmeans
 from tallyweave.operators.bisecting import bisect
 from tallyweave.operators.kmeans import PointSet
@@ -126,6 +126,11 @@ def kmeans_auto_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, fitted.rows(), jobs.UPDATE_SCHEMA)
 
 
+def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the points into every number of clusters from 2 to 10 at once, and recommend one."""
+    return compare_cluster_counts(inputs.points(spark, data_dir), range(2, 11))
+
+
 def point_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn nine soft, elliptical clusters for groups of points that overlap and differ in shape."""
     return fit_mixture(inputs.points(spark, data_dir), k=9)

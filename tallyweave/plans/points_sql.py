@@ -130,9 +130,12 @@ FROM labelled JOIN spreads USING (cluster) WHERE spread > 0 AND squared_distance
 
 CLUSTER_SILHOUETTE = f"""
 WITH {_LABELLED},
-sums AS (SELECT cluster, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x + y * y) AS ss FROM labelled GROUP BY ALL),
+sums AS (
+    SELECT cluster, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x + y * y) AS ss FROM labelled GROUP BY ALL
+),
 distances AS (
-    SELECT line_id, p.cluster, p.cluster = s.cluster AS own, n, n * (x * x + y * y) - 2 * (x * sx + y * sy) + ss AS total
+    SELECT line_id, p.cluster, p.cluster = s.cluster AS own, n,
+           n * (x * x + y * y) - 2 * (x * sx + y * sy) + ss AS total
     FROM labelled p, sums s
 ),
 sides AS (

@@ -157,18 +157,11 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line of a text snapshot of one update, as its centre and its number of members."""
+    """Two updates from the saved centres, as they stand in the folders ``Data0`` and ``Data1``."""
     points, centers = inputs.points(spark, data_dir), inputs.saved_centers(spark, data_dir)
-    # Later fields may hold the '#' that ends a member, so the snapshot lists the coordinates alone.
-    coordinates = points.withColumn("line_text", F.substring_index("line_text", ",", 2))
-    folder = scratch_path(spark, "snapshot")
-    kmeans_jobs.save_members(coordinates, centers, scratch_path(spark, "members"), text_output=folder)
-    fields = F.split("line_text", "[,\t]", 3)
-    return _lines_in(spark, folder).select(
-        fields[0].cast("double").alias("center_x"),
-        fields[1].cast("double").alias("center_y"),
-        F.regexp_count(fields[2], F.lit("#")).cast("bigint").alias("n"),
-    )
+    folder = scratch_path(spark, "iterations")
+    kmeans_jobs.save_iterations(points, centers, range(2), folder)
+    return kmeans_jobs.history_frame(spark, kmeans_jobs.read_iterations(spark, folder, range(2)))
 
 
 def write_labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:

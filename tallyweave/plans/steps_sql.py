@@ -57,12 +57,11 @@ FROM ({points_sql.POINTS}), ({points_sql.SAVED_CENTERS}) WHERE cluster = 0
 
 NEAREST_CENTROID = f"SELECT line_id, x, y, cluster FROM ({points_sql.LABELLED_POINTS})"
 
-UPDATE_CENTROIDS = f"""
-WITH points AS ({points_sql.POINTS}), {points_sql.updates_sql("saved", points_sql.SAVED_CENTERS, 1)}
-SELECT * FROM saved_1
-"""
+_UPDATES = f"WITH points AS ({points_sql.POINTS}), {points_sql.updates_sql('saved', points_sql.SAVED_CENTERS, 2)}"
+
+UPDATE_CENTROIDS = f"{_UPDATES} SELECT * FROM saved_1"
 
-WRITE_SNAPSHOTS = f"SELECT center_x, center_y, n FROM ({UPDATE_CENTROIDS}) WHERE n > 0"
+WRITE_SNAPSHOTS = f"{_UPDATES} SELECT 0 AS iteration, * FROM saved_1 UNION ALL SELECT 1, * FROM saved_2"
 
 WRITE_LABELLED_POINTS = f"SELECT cluster || chr(9) || line_text AS line_text FROM ({points_sql.LABELLED_POINTS})"
 

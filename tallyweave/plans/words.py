@@ -113,6 +113,12 @@ def weekly_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_reports.weekly_rank_changes(inputs.corpus(spark, data_dir), inputs.word_rules(spark, data_dir))
 
 
+def word_keyness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much more, or less, the corpus uses each raw token than the archived corpora do."""
+    counts = words.count_tokens(inputs.corpus(spark, data_dir))
+    return word_reports.keyness(counts, inputs.archived_counts(spark, data_dir))
+
+
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's vocabulary and its growth from stored daily sketches."""
     lines, rules = inputs.corpus(spark, data_dir), inputs.word_rules(spark, data_dir)

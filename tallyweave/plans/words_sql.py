@@ -85,6 +85,16 @@ SELECT word, sum(n_archived)::BIGINT AS n_archived, sum(n)::BIGINT AS n
 FROM (SELECT word, n AS n_archived, n FROM archive UNION ALL SELECT word, 0, 1 FROM tokens) GROUP BY word
 """
 
+WORD_KEYNESS = f"""
+WITH sides AS (SELECT word, n - n_archived AS a, n_archived AS b FROM ({WORD_COUNTS_UPSERT})),
+sized AS (SELECT *, sum(a) OVER () AS size_a, sum(b) OVER () AS size_b, a * size_b - b * size_a AS excess FROM sides)
+SELECT word, a AS n, b AS n_archived,
+       -- 2 atanh(d / (2e + d)) is ln(1 + d / e), and stays accurate for a tiny d.
+       4 * sign(excess) * (a * atanh(excess / (2 * size_a * (a + b) + excess))
+                           + if(b = 0, 0, b * atanh(-excess / (2 * size_b * (a + b) - excess)))) AS keyness
+FROM sized WHERE a > 0
+"""
+
 TOP_WORDS_PER_FILE = f"""
 WITH {_WORDS}
 SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY count(*) DESC, word) AS rank,

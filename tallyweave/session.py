@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +28,19 @@ def build_session(
     if master:
         settings.setMaster(master)
     return SparkSession.builder.config(conf=settings).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -76,11 +76,16 @@ def write_common_friends(pairs: DataFrame, path: str, mode: str = "errorifexists
 
 def read_common_friends(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read ``[a,b]<TAB>[f1,f2]`` lines as ``person_a``, ``person_b``, the array ``friends`` and ``n_common``."""
-
-    def field(number: int) -> Column:
-        return F.regexp_extract("line_text", r"\A\[([^,]*),([^,]*)\]\t\[([^\t]*)\]\z", number)
-
-    pairs = read_lines(spark, paths).select(
-        field(1).alias("person_a"), field(2).alias("person_b"), F.split(field(3), ",").alias("friends")
+    # Ids may hold brackets, and a person's id tabs, so the cuts are at the first comma and the last tab.
+    cut = read_lines(spark, paths).selectExpr(
+        "line_text",
+        "instr(line_text, ',') AS comma",
+        "length(line_text) AS last",
+        "last - length(substring_index(line_text, '\t', -1)) AS tab",
+    )
+    pairs = cut.selectExpr(
+        "substr(line_text, 2, comma - 2) AS person_a",
+        "substr(line_text, comma + 1, tab - comma - 2) AS person_b",
+        "split(substr(line_text, tab + 2, last - tab - 2), ',') AS friends",
     )
     return pairs.withColumn("n_common", F.size("friends").cast("bigint"))

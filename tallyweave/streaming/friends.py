@@ -8,7 +8,7 @@ from tallyweave.sources.batch_table import BatchTable
 from tallyweave.sources.friend_files import listings, parse_adjacency
 from tallyweave.sources.friend_table import CommonFriendsTable
 from tallyweave.sources.text import OK
-from tallyweave.streaming.runner import RunningStream, side_table, start
+from tallyweave.streaming.runner import RunningStream, side_table, start, state_store
 
 
 def running_common_friends(
@@ -27,7 +27,9 @@ def running_common_friends(
     return RunningStream(start(lines, store, tables, checkpoint, interval), shared.read)
 
 
-def mutual_links(lines: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> RunningStream:
+def mutual_links(
+    lines: DataFrame, table: str, checkpoint: str, interval: str | None = None, *, state_partitions: int | None = None
+) -> RunningStream:
     """Keep in ``table`` the pairs who list each other, read as ``first_at`` and ``mutual_at`` per pair.
 
     The state store holds two times per linked pair: the earliest arrival of the edge each way. A batch touches
@@ -54,7 +56,8 @@ def mutual_links(lines: DataFrame, table: str, checkpoint: str, interval: str |
             *PAIR, F.least(*times).alias("first_at"), F.greatest(*times).alias("mutual_at")
         )
 
-    query = start(_earliest_each_way(directed), store, [mutual], checkpoint, interval, output_mode="update")
+    with state_store(lines.sparkSession, state_partitions):
+        query = start(_earliest_each_way(directed), store, [mutual], checkpoint, interval, output_mode="update")
     return RunningStream(query, read)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweave.session import session_settings
 from tallyweave.sources.batch_table import BatchTable
 
 # State that never expires belongs on disk, and only its changes should be uploaded after each batch.
@@ -63,18 +64,18 @@ def start(
         table.create()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
-        return writer.option("checkpointLocation", str(checkpoint)).start()
+    return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for a stream that starts now, unless the session has made its own choice."""
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
-    try:
+def state_store(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Settings for a stateful stream that starts within this block; the session is left as it was.
+
+    The state goes to RocksDB unless the session has made its own choice. ``partitions`` defaults to the session's
+    shuffle partitions, and is fixed for good by the stream's first start.
+    """
+    wanted = {key: value for key, value in _STATE_STORE.items() if spark.conf.get(key, None) is None}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    with session_settings(spark, wanted):
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -73,11 +73,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "step"))
 
 
-def materialize_unless_empty(rows: DataFrame) -> DataFrame | None:
-    """Like :func:`materialize`, but None if there are no rows. A loop learns that without another job."""
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows written, which a loop thus learns without another job."""
     written = Observation()
     copy = materialize(rows.observe(written, F.count("*").alias("n")))
-    return copy if written.get["n"] else None
+    return copy, written.get["n"]
 
 
 @contextmanager

@@ -2,9 +2,9 @@ import uuid
 
 import pytest
 
-from tallyweave.session import build_session
+from tallyweave.session import build_session, session_settings
 from tests import odd_tables
-from tests.support import EVERYTHING_IS_HOT, data_dir, session_settings
+from tests.support import EVERYTHING_IS_HOT, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +15,6 @@ def spark(tmp_path_factory):
         # A zone with daylight saving in March shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # The quick compiler alone warms up sooner, which is what counts for many tiny jobs.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tallyweave-tests", "local[4]", conf)
     session.sparkContext.setLogLevel("ERROR")

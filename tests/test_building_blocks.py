@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyweave import settings, workspace
 from tallyweave.operators import ordering, skew
 from tallyweave.operators.words import sum_counts
+from tallyweave.session import session_settings
 from tallyweave.sources.batch_table import BatchTable
 from tallyweave.sources.files import Location
 from tallyweave.sources.tables import local_frame
-from tests.support import assert_rows, plan_of, rows_of, session_settings
+from tests.support import assert_rows, plan_of, rows_of
 
 NO_MERGED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 16}
 

@@ -12,10 +12,11 @@ from tallyweave.jobs import cells as jobs
 from tallyweave.operators import cell_reports, cells, students
 from tallyweave.plans import cells as plans
 from tallyweave.plans import cells_sql, inputs
+from tallyweave.session import session_settings
 from tallyweave.sources.cell_table import CellTable
 from tallyweave.sources.tables import local_frame
 from tests import brute_force
-from tests.support import Stopped, assert_rows, fetch, plan_of, rows_of, session_settings, stopping_before
+from tests.support import Stopped, assert_rows, fetch, plan_of, rows_of, stopping_before
 
 
 def put(key, qualifier, value, seq, family="Home"):
@@ -101,7 +102,10 @@ def test_scan_gives_nested_maps_in_byte_order(spark, table):
 
 
 def test_batches_continue_after_a_stop(spark, table, table_name):
-    batches = [("one", log_of(spark, delete("1", 5), put("2", "q", None, 1))), ("two", log_of(spark, put("1", "q", "x", 6)))]
+    batches = [
+        ("one", log_of(spark, delete("1", 5), put("2", "q", None, 1))),
+        ("two", log_of(spark, put("1", "q", "x", 6))),
+    ]
     with stopping_before(f"{table_name}/_batches", skip=1), pytest.raises(Stopped):
         jobs.apply_batches(table, batches)
     assert_rows(table.cells(), [])

@@ -11,19 +11,11 @@ from tallyweave.operators import friends, graph, similarity
 from tallyweave.operators.suggestions import suggest_friends
 from tallyweave.plans import friends as plans
 from tallyweave.plans import friends_sql
+from tallyweave.session import session_settings
 from tallyweave.sources.friend_table import CommonFriendsTable
 from tallyweave.sources.tables import local_frame
 from tallyweave.sources.text import MalformedInputError
-from tests.support import (
-    Stopped,
-    assert_rows,
-    fetch,
-    rows_of,
-    session_settings,
-    stopping_before,
-    text_lines,
-    write_lines,
-)
+from tests.support import Stopped, assert_rows, fetch, rows_of, stopping_before, text_lines, write_lines
 
 # A small example with a known answer: two files of friend lists, and the friends that each pair shares.
 LISTS = [
@@ -188,6 +180,13 @@ def test_hops_from_chosen_sources(spark):
     assert_rows(graph.hops(edges, sources), expected)
 
 
+def test_hops_follow_a_chain_that_hangs_off_a_crowd(spark, hot):
+    crowd = [f"p{number:03}" for number in range(120)]
+    edges = edges_of(spark, {**dict.fromkeys(crowd, ["hub"]), "a": crowd[5:7], "b": "a", "c": "b"})
+    expected = [("hub", 0, None), ("a", 2, "p005"), ("b", 3, "a"), ("c", 4, "b")]
+    assert_rows(graph.hops(edges), expected + [(person, 1, "hub") for person in crowd])
+
+
 def test_minhash_finds_nearly_all_similar_pairs_and_no_others(spark, folder):
     exact = {(a, b): jaccard for a, b, _, jaccard in fetch(folder, friends_sql.SIMILAR_PEOPLE)}
     found = {(a, b): jaccard for a, b, jaccard in rows_of(plans.approx_similar_people(spark, folder))}

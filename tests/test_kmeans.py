@@ -13,21 +13,12 @@ from tallyweave.operators.kmeans import PointSet
 from tallyweave.operators.nearest import label
 from tallyweave.plans import inputs, points_sql
 from tallyweave.plans import points as plans
+from tallyweave.session import session_settings
 from tallyweave.sources import point_files
 from tallyweave.sources.tables import local_frame
 from tallyweave.sources.text import MalformedInputError
 from tests import brute_force
-from tests.support import (
-    Stopped,
-    assert_rows,
-    fetch,
-    plan_of,
-    rows_of,
-    session_settings,
-    stopping_before,
-    text_lines,
-    write_lines,
-)
+from tests.support import Stopped, assert_rows, fetch, plan_of, rows_of, stopping_before, text_lines, write_lines
 
 # An example with a known answer: 100 points, and below, the centres that two runs over them must reach.
 SAMPLE = """
@@ -44,7 +35,11 @@ FINAL_CENTERS = [
     [28.35483870967742, 34.225806451612904],
     [22.814814814814813, 78.85185185185185],
 ]
-OTHER_FIRST_CENTERS = [[79.07317073170732, 48.48780487804878], [20.789473684210527, 30.157894736842106], [29.25, 72.175]]
+OTHER_FIRST_CENTERS = [
+    [79.07317073170732, 48.48780487804878],
+    [20.789473684210527, 30.157894736842106],
+    [29.25, 72.175],
+]
 OTHER_FINAL_CENTERS = [
     [81.78378378378379, 51.16216216216216],
     [26.62962962962963, 31.22222222222222],

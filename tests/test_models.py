@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweave.models import files
 from tallyweave.models.mixture import fit_mixture
 from tallyweave.models.scores import fit_score_model
-from tallyweave.models.seeding import fit_without_start
+from tallyweave.models.seeding import compare_cluster_counts, fit_without_start
 from tallyweave.plans import cells, cells_sql, friends, friends_sql, points, points_sql, words, words_sql
 from tallyweave.sources.tables import local_frame
 from tests.support import assert_rows, data_dir, fetch, rows_of
@@ -117,6 +117,20 @@ def test_mixture_explains_the_points_better_than_one_gaussian(spark, folder):
     assert mean_log_density(sample, components) >= mean_log_density(sample, single) + 0.5
 
 
+def test_the_number_of_well_separated_groups_is_recommended(spark):
+    corners = np.repeat([[0, 0], [0, 100], [100, 0], [100, 100]], 60, axis=0)
+    sample = corners + np.random.default_rng(0).normal(size=corners.shape)
+    rows = rows_of(compare_cluster_counts(local_frame(spark, sample.tolist(), "x double, y double"), range(2, 8)))
+    within_groups = 60 * sample.reshape(4, 60, 2).var(axis=1).sum()
+    assert [(k, cost) for k, cost, _, recommended in rows if recommended] == [(4, pytest.approx(within_groups))]
+
+
+def test_one_cluster_count_is_recommended_for_odd_points(spark, odd_dir):
+    counts, costs, _, recommended = zip(*rows_of(points.kmeans_choose_k(spark, odd_dir)))
+    assert counts == tuple(range(2, 11)) and sum(recommended) == 1
+    assert list(costs) == sorted(costs, reverse=True)
+
+
 def test_point_models_cope_with_nothing_but_copies(spark):
     copies = spark.range(50).select(F.lit(3.0).alias("x"), F.lit(4.0).alias("y"))
     assert np.isfinite(rows_of(fit_mixture(copies, 3))).all()
@@ -125,7 +139,13 @@ def test_point_models_cope_with_nothing_but_copies(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [words.file_clusters, words.corpus_topics, words.file_folder_model, friends.friend_link_model, cells.english_score_model],
+    [
+        words.file_clusters,
+        words.corpus_topics,
+        words.file_folder_model,
+        friends.friend_link_model,
+        cells.english_score_model,
+    ],
 )
 def test_models_cope_with_odd_and_empty_tables(spark, hot, odd_dir, empty_dir, query):
     odd, empty = query(spark, odd_dir), query(spark, empty_dir)

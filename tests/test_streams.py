@@ -25,7 +25,8 @@ class Inbox:
     def __init__(self, spark, folder, table):
         self.folder, self.table, self.delivered = folder, table, 0
         folder.mkdir()
-        self.stream = spark.readStream.schema(inputs.SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(str(folder))
+        reader = spark.readStream.schema(inputs.SCHEMAS[table]).option("maxFilesPerTrigger", 1)
+        self.stream = reader.parquet(str(folder))
 
     def deliver(self, *batches):
         for rows in batches:
@@ -69,9 +70,10 @@ def test_word_count(spark, odd_dir, tables, table_name, tmp_path, crash_suffix):
 
 def test_daily_top_words(spark, odd_dir, tables, table_name, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "corpus_lines")
+    rules = inputs.word_rules(spark, odd_dir)
 
     def start():
-        return words.daily_top_words(inbox.stream, inputs.word_rules(spark, odd_dir), table_name, tmp_path / "checkpoint")
+        return words.daily_top_words(inbox.stream, rules, table_name, tmp_path / "checkpoint")
 
     result = run_with_a_crash(inbox, tables["corpus_lines"], start, table_name)
     assert_matches_sql(result, odd_dir, words_sql.STREAM_DAILY_TOP_WORDS)
@@ -90,7 +92,8 @@ def test_common_friends(spark, odd_dir, tables, table_name, tmp_path):
     result = run_with_a_crash(inbox, tables["friend_lines"], start, table_name)
     assert_matches_sql(result.withColumn("friends", F.array_join("friends", ",")), odd_dir, friends_sql.COMMON_FRIENDS)
     malformed = fetch(odd_dir, f"SELECT line_id, status FROM ({friends_sql.READ_ADJACENCY}) WHERE status <> 'ok'")
-    assert_rows(side_table(inbox.stream, f"{table_name}_rejected", "status").read().select("line_id", "status"), malformed)
+    rejected = side_table(inbox.stream, f"{table_name}_rejected", "status").read()
+    assert_rows(rejected.select("line_id", "status"), malformed)
 
 
 def test_mutual_links(spark, odd_dir, tables, table_name, tmp_path):
@@ -126,13 +129,15 @@ def test_cells(spark, odd_dir, tables, table_name, tmp_path):
 
 def test_labelled_points(spark, odd_dir, tables, table_name, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "point_lines")
+    centers = inputs.saved_centers(spark, odd_dir)
 
     def start():
-        return points.label_points(inbox.stream, inputs.saved_centers(spark, odd_dir), table_name, tmp_path / "checkpoint")
+        return points.label_points(inbox.stream, centers, table_name, tmp_path / "checkpoint")
 
     result = run_with_a_crash(inbox, tables["point_lines"], start, f"{table_name}_points")
     assert_matches_sql(result, odd_dir, points_sql.STREAM_LABEL_POINTS)
-    stored = batch_table.BatchTable(spark, f"{table_name}_points", "line_id bigint, cluster int, squared_distance double")
+    columns = "line_id bigint, cluster int, squared_distance double"
+    stored = batch_table.BatchTable(spark, f"{table_name}_points", columns)
     assert_matches_sql(stored.read(), odd_dir, points_sql.KMEANS_LABEL)
 
 
@@ -159,7 +164,8 @@ def test_daily_kmeans_with_split_days_and_a_straggler(spark, odd_dir, tables, ta
 
     straggler = (-1, "f", "1,1", None, datetime.datetime(2025, 3, 3))
     in_order = sorted(tables["point_lines"], key=lambda row: row[-1])
-    assert_rows(run_with_a_crash(inbox, [*in_order, straggler], start, table_name), daily_kmeans_by_brute_force(odd_dir))
+    result = run_with_a_crash(inbox, [*in_order, straggler], start, table_name)
+    assert_rows(result, daily_kmeans_by_brute_force(odd_dir))
     assert_rows(side_table(inbox.stream, f"{table_name}_late", "reason").read(), [(*straggler, "closed_day")])
 
 

@@ -12,6 +12,7 @@ from tallyweave.operators import word_reports, word_sketches, words
 from tallyweave.operators.words import WordRules
 from tallyweave.plans import inputs, words_sql
 from tallyweave.plans import words as plans
+from tallyweave.session import session_settings
 from tallyweave.sources import word_files
 from tallyweave.sources.tables import local_frame
 from tests.support import (
@@ -22,7 +23,6 @@ from tests.support import (
     fetch,
     plan_of,
     rows_of,
-    session_settings,
     stopping_before,
     text_lines,
     write_lines,
