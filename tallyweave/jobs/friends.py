@@ -28,7 +28,7 @@ def load_adjacency(lines: DataFrame, output: str, rejected: str, *, overwrite: b
 def save_inverted_lists(listings: DataFrame, output: str, *, overwrite: bool = False) -> DataFrame:
     """Write everyone who lists each friend as text. Returns ``friend``, ``persons`` and ``n_persons``."""
     mode = claim_output(listings.sparkSession, output, overwrite)
-    runs = materialize(friends.inverted_runs(friends.edge_table(listings)))
+    runs = materialize(friends.inverted_runs(listings))
     friend_files.write_inverted_lists(runs, output, mode)
     return join_runs(runs, ["friend"], ",").toDF("friend", "persons", "n_persons")
 
@@ -74,8 +74,7 @@ def common_friends(
         claim_output(spark, rejected, overwrite, [*paths, output, intermediate])
         parsed = friend_files.parse_adjacency(read_lines(spark, paths))
         quarantine(parsed, rejected, mode, strict)
-        edges = friends.edge_table(friend_files.listings(parsed))
-        friend_files.write_inverted_lists(friends.inverted_runs(edges), intermediate, mode)
+        friend_files.write_inverted_lists(friends.inverted_runs(friend_files.listings(parsed)), intermediate, mode)
         record.write_text(origin)
 
     friend_files.write_common_friends(pairs_from_lists(spark, intermediate), output, mode)

@@ -141,7 +141,7 @@ def get(log: DataFrame, requests: DataFrame) -> DataFrame:
 def scan_as_text(cells: DataFrame) -> DataFrame:
     """Per row: ``row_no`` in byte order of the key, ``n_cells``, and ``cells`` as ``family:qualifier=value;...``."""
     item = F.concat("col_family", F.lit(":"), "qualifier", F.lit("="), "cell_value")
-    runs = sorted_runs(materialize(cells), ["row_key"], ["col_family", "qualifier"], item, ";")
+    runs = sorted_runs(cells, ["row_key"], ["col_family", "qualifier"], item, ";")
     rows = join_runs(runs, ["row_key"], ";").toDF("row_key", "cells", "n_cells")
     return number_rows(rows, ["row_key"], "row_no").select("row_key", "row_no", "n_cells", "cells")
 

@@ -83,9 +83,9 @@ def degrees(listings: DataFrame) -> DataFrame:
     return counted.withColumn("n_pairs", F.expr("n_listed_by * (n_listed_by - 1) div 2"))
 
 
-def inverted_runs(edges: DataFrame) -> DataFrame:
+def inverted_runs(listings: DataFrame) -> DataFrame:
     """Each friend's listers, sorted and comma-joined, as the bounded rows of ``ordering.sorted_runs``."""
-    return sorted_runs(edges, ["friend"], ["person"], F.col("person"), ",")
+    return sorted_runs(listings.select(*EDGE).distinct(), ["friend"], ["person"], F.col("person"), ",")
 
 
 def as_side(edges: DataFrame, side: str) -> DataFrame:

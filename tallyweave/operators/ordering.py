@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.operators.skew import find_hot_keys
+from tallyweave.operators.sizing import is_small
+from tallyweave.operators.skew import HotKeys, find_hot_keys
 from tallyweave.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -53,6 +54,14 @@ def running_maxima(
     return _running(rows, keys, order, values, F.max, F.greatest)
 
 
+def _with_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotKeys | None]:
+    """Large inputs are stored first, since finding and splitting their hot keys reads them several times."""
+    if is_small(rows):
+        return rows, None
+    stored = materialize(rows)
+    return stored, find_hot_keys(stored, keys)
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -79,7 +88,7 @@ def _running(
 
     if not keys:
         return in_slices(rows.repartitionByRange(*order))
-    hot = find_hot_keys(rows, keys)
+    rows, hot = _with_hot_keys(rows, keys)
     if hot is None:
         return rows.withColumns(so_far(*keys))
     heavy, light = hot.split(rows)
@@ -103,7 +112,7 @@ def sorted_runs(
         joined = groups.repartition(*keys).groupBy(*keys).agg(*summary)
         return joined.selectExpr(*keys, "int(NULL) AS run", "items", "n_items")
 
-    hot = find_hot_keys(rows, keys)
+    rows, hot = _with_hot_keys(rows, keys)
     if hot is None:
         return whole(rows)
     heavy, light = hot.split(rows)

@@ -20,15 +20,15 @@ def similar_people(listings: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     for people whose lists are mostly hubs.
     """
     threshold = _exact(min_jaccard)
-    weighed = materialize(friends.with_degrees(friends.edge_table(listings)))
+    edges = friends.edge_table(listings)
     from_the_end = [F.desc("n_listed_by"), F.desc("friend")]
-    placed = number_rows(weighed, from_the_end, "n_left", ["person"]).drop("n_listed_by")
+    placed = number_rows(friends.with_degrees(edges), from_the_end, "n_left", ["person"]).drop("n_listed_by")
 
     n_left, size = F.col("n_left"), F.col("n_friends")
     as_longer = materialize(placed.where(_reaches(threshold, n_left, size, n_left)))
     as_shorter = as_longer.where(_reaches(threshold, n_left, size, size))
     met = tiled_join(friends.as_side(as_shorter, "x"), friends.as_side(as_longer, "y"), ["friend"])
-    return _verify(met, F.least("n_left_x", "n_left_y"), weighed, threshold)
+    return _verify(met, F.least("n_left_x", "n_left_y"), edges, threshold)
 
 
 def similar_people_by_minhash(

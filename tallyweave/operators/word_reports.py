@@ -157,7 +157,7 @@ def weekly_rank_changes(lines: DataFrame, rules: WordRules, k: int = 100) -> Dat
     asked = before.join(leaders, ["week_start", "word"], "left_semi")
     floors = asked.groupBy("week_start").agg(F.min("n").alias("floor"))
     contenders = salted_join(before, floors, ["week_start"]).where(F.col("n") >= F.col("floor"))
-    ranked = number_rows(materialize(contenders), by_frequency(), "previous_rank", ["week_start"])
+    ranked = number_rows(contenders, by_frequency(), "previous_rank", ["week_start"])
 
     previous = ranked.select("week_start", "word", "previous_rank", F.col("n").alias("previous_n"))
     compared = leaders.join(previous, ["week_start", "word"], "left").fillna({"previous_n": 0})

@@ -42,8 +42,7 @@ def inverted_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the inverted lists, then expand the saved text into the pairs who list each friend."""
     lists = scratch_path(spark, "lists")
-    edges = friends.edge_table(inputs.listings(spark, data_dir))
-    friend_files.write_inverted_lists(friends.inverted_runs(edges), lists)
+    friend_files.write_inverted_lists(friends.inverted_runs(inputs.listings(spark, data_dir)), lists)
     return jobs.pairs_from_lists(spark, lists)
 
 

@@ -192,6 +192,6 @@ def stream_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the three built-in centres day by day over the points as a stream."""
-    lines = replay.as_stream(inputs.table(spark, data_dir, "point_lines"))
+    lines = replay.as_stream(inputs.table(spark, data_dir, "point_lines").orderBy("arrived_at", "line_id"))
     table, checkpoint = scratch_table(spark, "centers"), scratch_path(spark, "checkpoint")
     return streams.daily_kmeans(lines, BUILT_IN_START, table, checkpoint).finish()

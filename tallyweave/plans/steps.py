@@ -118,8 +118,7 @@ def explode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_inverted_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges as they come back from saved inverted lists."""
     folder = scratch_path(spark, "lists")
-    edges = friends.edge_table(inputs.listings(spark, data_dir))
-    friend_files.write_inverted_lists(friends.inverted_runs(edges), folder)
+    friend_files.write_inverted_lists(friends.inverted_runs(inputs.listings(spark, data_dir)), folder)
     return friend_files.read_inverted_lists(spark, folder).select("friend", F.explode("persons").alias("person"))
 
 

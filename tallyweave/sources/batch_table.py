@@ -14,21 +14,25 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.sources.files import Location
+from tallyweave.sources.tables import local_frame
 
 _MARKERS = "_batches"
-_COMPACTED = "(compacted)"
 
-# Reads slow down with the number of partitions they merge, so jobs compact a table that has more than this.
-MAX_LIVE_BATCHES = 32
+# This many partitions of one tier are compacted into one of the next. A read then merges, and a row is
+# rewritten, a number of times that grows only with the logarithm of the number of batches.
+BATCHES_PER_TIER = 16
 
 
 class _Write(NamedTuple):
+    """A finished partition: a batch, or a compaction that replaces the newest few partitions before it."""
+
     write_id: str
+    replaces: int
     batch: str
+    tier: int = 0
 
 
 class BatchTable:
@@ -43,7 +47,7 @@ class BatchTable:
         spark: SparkSession,
         name: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: Sequence[str] = (),
     ):
         if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
@@ -102,21 +106,18 @@ class BatchTable:
 
     def batches(self) -> list[str]:
         """The names of all finished batches, oldest first, including those since compacted."""
-        return [write.batch for write in self._writes() if write.batch != _COMPACTED]
+        return [write.batch for write in self._writes() if not write.replaces]
 
     def append(self, batch: str, rows: DataFrame) -> bool:
         """Add a batch unless one of that name is already in, and say whether it was added."""
-        if batch == _COMPACTED:
-            raise ValueError(f"the batch name {batch!r} is reserved")
-        writes = self._writes()
-        if any(write.batch == batch for write in writes):
+        if batch in self.batches():
             return False
-        self._write(len(writes), batch, rows)
+        self._write(rows, batch)
         return True
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._merge(self.rows()) if self._merge else self.rows()
+        """The current rows. The result is a snapshot, which fails to load once compaction has freed its files."""
+        return self._merge(self.rows())
 
     def rows(self, before: str | None = None) -> DataFrame:
         """The stored rows, not merged: all of them, or those written before the named batch."""
@@ -134,19 +135,36 @@ class BatchTable:
         Reads switch over when the merged partition's marker appears, and only then does the catalog drop the
         older partitions. A stop at any point leaves the table complete.
         """
-        kept = self._write(len(self._writes()), _COMPACTED, self.read())
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        for (partition,) in partitions:
+        self._merge_into_one(self._live_writes())
+        self._drop_unused_partitions()
+
+    def compact_if_fragmented(self) -> None:
+        """Merge the newest partitions once they fill a tier, leaving the older and larger ones alone.
+
+        What is replaced here is dropped only the next time, so that running reads can finish.
+        """
+        if self._full_tier():
+            self._drop_unused_partitions()
+            while tier := self._full_tier():
+                self._merge_into_one(tier)
+
+    def _full_tier(self) -> list[_Write]:
+        newest = self._live_writes()[-BATCHES_PER_TIER:]
+        return newest if len(newest) == BATCHES_PER_TIER and len({write.tier for write in newest}) == 1 else []
+
+    def _merge_into_one(self, newest: list[_Write]) -> None:
+        if newest:
+            self._write(self._merge(self._scan(newest)), "compacted", replaces=len(newest))
+
+    def _drop_unused_partitions(self) -> None:
+        live = {write.write_id for write in self._live_writes()}
+        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             values = dict(part.split("=", 1) for part in partition.split("/"))
-            if values["write_id"] != kept:
+            if values["write_id"] not in live:
                 spec = ", ".join(f"{column} = {{{column}}}" for column in values)
                 literals = {column: unquote(value) for column, value in values.items()}
                 self.spark.sql(f"ALTER TABLE {self.name} DROP PARTITION ({spec})", **literals)
 
-    def compact_if_fragmented(self) -> None:
-        if len(self._live_writes()) > MAX_LIVE_BATCHES:
-            self.compact()
-
     def _definition(self) -> str:
         partitions = ", ".join(["write_id", *self._partition_by])
         return (
@@ -159,30 +177,36 @@ class BatchTable:
         return {row.col_name: row.data_type for row in details}[field]
 
     def _writes(self) -> list[_Write]:
-        markers = (name.split(".", 1) for name in (self.folder / _MARKERS).names())
-        return [_Write(write_id, unquote(batch)) for write_id, batch in markers]
+        markers = (name.split(".", 2) for name in (self.folder / _MARKERS).names())
+        return [_Write(write_id, int(replaces), unquote(batch)) for write_id, replaces, batch in markers]
 
     def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        start = max((index for index, write in enumerate(writes) if write.batch == _COMPACTED), default=0)
-        return writes[start:]
+        live: list[_Write] = []
+        for write in self._writes():
+            kept = len(live) - write.replaces
+            live[kept:] = [write._replace(tier=max((old.tier + 1 for old in live[kept:]), default=0))]
+        return live
 
     def _position(self, writes: list[_Write], batch: str) -> int:
         for index, write in enumerate(writes):
-            if write.batch == batch:
+            if write.batch == batch and not write.replaces:
                 return index
         raise LookupError(f"{self.name} has no batch {batch!r}, or has compacted it")
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        finished = F.col("write_id").isin([write.write_id for write in writes])
-        return self.spark.table(self.name).where(finished).select(*self.columns)
-
-    def _write(self, number: int, batch: str, rows: DataFrame) -> str:
+        # Reading by path fixes the files now, and sees batches that another process wrote. An empty batch may
+        # have no folder.
+        names = {f"write_id={write.write_id}" for write in writes}.intersection(self.folder.names())
+        if not names:
+            return local_frame(self.spark, [], self._schema)
+        reader = self.spark.read.schema(self._schema).option("basePath", str(self.folder))
+        return reader.parquet(*(str(self.folder / name) for name in sorted(names))).select(*self.columns)
+
+    def _write(self, rows: DataFrame, batch: str, replaces: int = 0) -> None:
         # Each attempt gets a partition of its own, so what a failed one left behind is never mixed in.
-        write_id = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        write_id = f"{len(self._writes()):010d}-{uuid.uuid4().hex[:8]}"
         columns = [name for name in self.columns if name not in self._partition_by] + self._partition_by
         partitions = ", ".join([f"write_id = '{write_id}'", *self._partition_by])
         insert = f"INSERT INTO {self.name} PARTITION ({partitions}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(insert, rows=rows.select(*columns))
-        (self.folder / _MARKERS / f"{write_id}.{quote(batch, safe='')}").write_text()
-        return write_id
+        (self.folder / _MARKERS / f"{write_id}.{replaces}.{quote(batch, safe='')}").write_text()

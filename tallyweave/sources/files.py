@@ -35,9 +35,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _handle(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _storage(self):
@@ -60,15 +63,22 @@ class Location:
         return (self / SUCCESS_MARKER).exists()
 
     def holds(self, other: Location) -> bool:
-        """Whether ``other`` is this path or lies below it."""
-        return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
+        """Whether ``other``, or anything it matches as a glob, is this path or lies below it."""
+        prefix = f"{self.uri.rstrip('/')}/"
+        matches = other._uris(other._storage.globStatus(other._handle))
+        return any(f"{uri}/".startswith(prefix) for uri in [other.uri, *matches])
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
-        if not self.exists():
+        entries = self._storage.listStatus(self._handle) if self.exists() else None
+        return sorted(uri.rpartition("/")[2] for uri in self._uris(entries))
+
+    def _uris(self, entries) -> list[str]:
+        """The paths of a listing, fetched from the JVM as one string rather than one call at a time."""
+        if not entries:
             return []
-        entries = self._storage.listStatus(self._handle)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return self._java("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def read_text(self) -> str:
         stream = self._storage.open(self._handle)

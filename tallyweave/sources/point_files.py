@@ -15,7 +15,7 @@ from tallyweave.sources.files import SUCCESS_MARKER, Location, Paths
 from tallyweave.sources.text import OK, MalformedInputError, read_lines, read_short_list, write_key_values
 
 # Centres are sent to every task, so a saved model may not have more than this.
-MAX_CENTERS = 1_000_000
+MAX_CENTERS = 100_000
 
 _UPDATE_FILE = "part-00000"
 

@@ -3,10 +3,10 @@
 These serve backfills, and runs of the file and stream jobs on data that is kept as a table.
 """
 
+import math
 import time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyweave.functions.calendar import week_start
 from tallyweave.functions.text import folder_of
@@ -47,17 +47,15 @@ def weekly_batches(rows: DataFrame) -> list[tuple[str, DataFrame]]:
 
 
 def as_stream(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Replay rows as a file stream, in order of ``arrived_at`` and in about ``batches`` micro-batches."""
+    """Replay rows as a file stream of about ``batches`` micro-batches. A sorted DataFrame keeps its order."""
     spark = rows.sparkSession
     root = Location(spark, scratch_path(spark, "arrivals"))
-    files_per_batch = task_count(input_bytes(rows) // batches, spark.sparkContext.defaultParallelism)
-    # The hash lets a burst of rows with one timestamp span several files.
-    in_order = rows.repartitionByRange(batches * files_per_batch, "arrived_at", F.xxhash64(*rows.columns))
-    in_order.write.parquet(str(root))
+    files = batches * task_count(input_bytes(rows) // batches, spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(str(root))
 
     # A file stream takes the oldest files first.
     parts = [name for name in root.names() if name.startswith("part-")]
     for second, name in enumerate(parts, start=int(time.time()) - len(parts)):
         (root / name).set_modified(1000 * second)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": f"{len(parts) + 1}s"}
+    options = {"maxFilesPerTrigger": math.ceil(len(parts) / batches), "maxFileAge": f"{len(parts) + 1}s"}
     return spark.readStream.schema(rows.schema).options(**options).parquet(str(root))

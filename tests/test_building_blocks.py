@@ -10,6 +10,7 @@ from tallyweave import settings, workspace
 from tallyweave.operators import ordering, skew
 from tallyweave.operators.words import sum_counts
 from tallyweave.session import session_settings
+from tallyweave.sources import batch_table
 from tallyweave.sources.batch_table import BatchTable
 from tallyweave.sources.files import Location
 from tallyweave.sources.tables import local_frame
@@ -107,6 +108,28 @@ def test_batch_names_are_remembered_through_compaction(spark, table_name):
     assert_rows(table.rows(), [("a", 3)])
 
 
+def test_compaction_merges_the_newest_batches_and_leaves_older_ones_alone(spark, table_name, monkeypatch):
+    monkeypatch.setattr(batch_table, "BATCHES_PER_TIER", 2)
+    table, one = counts_table(spark, table_name), local_frame(spark, [("a", 1)], "word string, n bigint")
+    table.create()
+    for number in range(1, 8):
+        table.append(str(number), one)
+        started_before = table.read()
+        table.compact_if_fragmented()
+        assert_rows(started_before, [("a", number)])
+    assert_rows(table.rows(), [("a", 4), ("a", 2), ("a", 1)])
+
+
+def test_a_read_whose_files_are_gone_fails_instead_of_missing_rows(spark, table_name):
+    table = counts_table(spark, table_name)
+    table.create()
+    table.append("batch", local_frame(spark, [("a", 1)], "word string, n bigint"))
+    stale = table.read()
+    table.compact()
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        stale.collect()
+
+
 def test_table_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         counts_table(spark, "x; DROP TABLE y")

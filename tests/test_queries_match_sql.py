@@ -1,11 +1,14 @@
 """Every query whose result SQL can state is compared with that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from tallyweave.plans.catalog import all_queries
-from tests.support import assert_matches_sql, data_dir, plan_of
+from tallyweave.session import session_settings
+from tests.support import EVERYTHING_IS_HOT, assert_matches_sql, data_dir, plan_of
 
 QUERIES = all_queries()
 SQL = {
@@ -29,25 +32,52 @@ FRAGILE_WHEN_EMPTY = [
 ]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_odd_rows_with_hot_keys(spark, hot, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert_matches_sql(result, odd_dir, SQL[name])
+def compare(spark, folder, name):
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, folder, SQL[name])
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan_of(result)
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_main_jobs_on_sample_data(spark, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir("sf0.01")), data_dir("sf0.01"), SQL[name])
+def compare_selected(request, spark, folder):
+    """Run the comparisons of all selected tests that use a fixture, several at a time, as each mostly waits."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, folder, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_dir):
+    with session_settings(spark, EVERYTHING_IS_HOT):
+        return compare_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark):
+    return compare_selected(request, spark, data_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return compare_selected(request, spark, empty_dir)
+
+
+def by_default(chosen):
+    """All queries, of which only the chosen run unless the exhaustive tests are asked for."""
+    return [name if name in chosen else pytest.param(name, marks=pytest.mark.exhaustive) for name in SQL]
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_odd_rows_with_hot_keys(on_odd_tables, name):
+    on_odd_tables[name].result()
 
 
-@pytest.mark.parametrize("name", FRAGILE_WHEN_EMPTY)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, SQL[name])
+@pytest.mark.parametrize("name", by_default(MAIN_JOBS))
+def test_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", sorted(SQL.keys() - MAIN_JOBS))
-def test_other_queries_on_sample_data(spark, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir("sf0.01")), data_dir("sf0.01"), SQL[name])
+@pytest.mark.parametrize("name", by_default(FRAGILE_WHEN_EMPTY))
+def test_empty_tables(on_empty_tables, name):
+    with pytest.raises(ValueError, match="need 8 points") if name == "kmeans_seed" else nullcontext():
+        on_empty_tables[name].result()

@@ -49,7 +49,7 @@ def run_with_a_crash(inbox, rows, start, crash_table):
 
 @pytest.fixture(autouse=True)
 def compact_often(monkeypatch):
-    monkeypatch.setattr(batch_table, "MAX_LIVE_BATCHES", 2)
+    monkeypatch.setattr(batch_table, "BATCHES_PER_TIER", 3)
 
 
 @pytest.fixture(scope="module")

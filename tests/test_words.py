@@ -57,8 +57,9 @@ def test_existing_output_is_replaced_only_on_request(spark, tmp_path):
 
 def test_output_may_never_hold_the_input(spark, tmp_path):
     text = write_lines(tmp_path / "in" / "a.txt", ["precious"])
-    with pytest.raises(ValueError, match="must not hold"):
-        jobs.word_count(spark, text, tmp_path, overwrite=True)
+    for source, output in [(text, tmp_path), (tmp_path / "*", tmp_path / "in"), (text, f"file:{tmp_path}/x/../in/")]:
+        with pytest.raises(ValueError, match="must not hold"):
+            jobs.word_count(spark, source, output, overwrite=True)
     assert (tmp_path / "in" / "a.txt").exists()
 
 
