@@ -88,9 +88,9 @@ def inverted_runs(listings: DataFrame) -> DataFrame:
     return sorted_runs(listings.select(*EDGE).distinct(), ["friend"], ["person"], F.col("person"), ",")
 
 
-def as_side(edges: DataFrame, side: str) -> DataFrame:
-    """Suffix every column but ``friend``, ahead of a join on that column."""
-    return edges.toDF(*(name if name == "friend" else f"{name}_{side}" for name in edges.columns))
+def as_side(rows: DataFrame, side: str, on: str = "friend") -> DataFrame:
+    """Suffix every column but one, ahead of a join on that column."""
+    return rows.toDF(*(name if name == on else f"{name}_{side}" for name in rows.columns))
 
 
 def friend_pairs(edges: DataFrame) -> DataFrame:

@@ -8,49 +8,66 @@ from pyspark.sql import functions as F
 from tallyweave.operators import friends
 from tallyweave.operators.ordering import number_rows
 from tallyweave.operators.skew import SaltedRows, salted_join, tiled_join
-from tallyweave.workspace import materialize
+from tallyweave.settings import HUB_LISTERS
+from tallyweave.workspace import materialize, materialize_and_count
 
 
 def similar_people(listings: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
-    """Every pair whose lists have at least the given Jaccard similarity, with ``n_common`` and ``jaccard``.
-
-    This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-    With each list ordered from its rarest friend to its most popular, a similar pair's first shared friend
-    must leave enough entries on both lists to reach the threshold. Hubs come last, so they are joined only
-    for people whose lists are mostly hubs.
-    """
-    threshold = _exact(min_jaccard)
-    edges = friends.edge_table(listings)
-    from_the_end = [F.desc("n_listed_by"), F.desc("friend")]
-    placed = number_rows(friends.with_degrees(edges), from_the_end, "n_left", ["person"]).drop("n_listed_by")
-
-    n_left, size = F.col("n_left"), F.col("n_friends")
-    as_longer = materialize(placed.where(_reaches(threshold, n_left, size, n_left)))
-    as_shorter = as_longer.where(_reaches(threshold, n_left, size, size))
-    met = tiled_join(friends.as_side(as_shorter, "x"), friends.as_side(as_longer, "y"), ["friend"])
-    return _verify(met, F.least("n_left_x", "n_left_y"), edges, threshold)
+    """Every pair whose lists have at least the given Jaccard similarity, with ``n_common`` and ``jaccard``."""
+    threshold, edges = _exact(min_jaccard), friends.edge_table(listings)
+    return _verify(_prefix_candidates(edges, threshold), edges, threshold)
 
 
 def similar_people_by_minhash(
     listings: DataFrame, min_jaccard: float = 0.5, bands: int = 36, hashes_per_band: int = 3
 ) -> DataFrame:
-    """Most of the :func:`similar_people`, at a cost per person that ignores how long the lists are.
+    """Most of the :func:`similar_people`, from a fixed number of buckets per person however long the lists are.
 
     Two people are compared if all MinHash values of some band agree. A pair of similarity s is found with
-    probability ``1 - (1 - s ** hashes_per_band) ** bands``: 99% at 0.5 with the defaults, and always for equal
-    lists. Every candidate is checked exactly, so no returned pair is wrong.
+    probability ``1 - (1 - s ** hashes_per_band) ** bands`` or more: 99% at 0.5 with the defaults, and always for
+    equal lists. Every candidate is checked exactly, so no returned pair is wrong.
+
+    A hub fills some buckets with people who share little else. Those are not expanded into pairs; their members
+    go through the exact search instead.
     """
-    edges = friends.edge_table(listings)
+    threshold, edges = _exact(min_jaccard), friends.edge_table(listings)
     # Each list is brought together first, so its copies for the bands are reduced where they are made.
     together = SaltedRows(edges, ["person"]).partitioned()
     banded = together.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     minima = [F.min(F.xxhash64("friend", "band", F.lit(number))) for number in range(hashes_per_band)]
-    signatures = banded.groupBy("person", "band").agg(
-        F.xxhash64(*minima).alias("bucket"), F.count("*").alias("n_friends")
-    )
-    buckets = materialize(signatures.select("bucket", "person", "n_friends"))
-    sides = (buckets.toDF("bucket", f"person_{side}", f"n_friends_{side}") for side in "xy")
-    return _verify(tiled_join(*sides, ["bucket"]), F.col("n_friends_x"), edges, _exact(min_jaccard))
+    summary = F.xxhash64(*minima).alias("bucket"), F.count("*").alias("n_friends")
+    buckets = materialize(banded.groupBy("person", "band").agg(*summary).select("bucket", "person", "n_friends"))
+
+    too_full = buckets.groupBy("bucket").count().where(F.col("count") > HUB_LISTERS.get(edges.sparkSession))
+    crowded, n_crowded = materialize_and_count(too_full.select("bucket"))
+    if not n_crowded:
+        return _verify(_bucket_candidates(buckets, threshold), edges, threshold)
+    quiet = materialize(salted_join(buckets, crowded, ["bucket"], "left_anti"))
+    crowd = salted_join(buckets, crowded, ["bucket"], "left_semi").select("person").distinct()
+    crowd_edges = materialize(salted_join(edges, crowd, ["person"], "left_semi"))
+    candidates = _bucket_candidates(quiet, threshold).union(_prefix_candidates(crowd_edges, threshold))
+    return _verify(candidates, edges, threshold)
+
+
+def _bucket_candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
+    met = tiled_join(*(friends.as_side(buckets, side, on="bucket") for side in "xy"), ["bucket"])
+    return _hopeful(met, F.col("n_friends_x"), threshold)
+
+
+def _prefix_candidates(edges: DataFrame, threshold: Fraction) -> DataFrame:
+    """Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+
+    With each list ordered from its rarest friend to its most popular, a similar pair's first shared friend must
+    leave enough entries on both lists to reach the threshold. Hubs come last, so they are joined only for people
+    whose lists are mostly hubs.
+    """
+    from_the_end = [F.desc("n_listed_by"), F.desc("friend")]
+    placed = number_rows(friends.with_degrees(edges), from_the_end, "n_left", ["person"]).drop("n_listed_by")
+    n_left, size = F.col("n_left"), F.col("n_friends")
+    as_longer = materialize(placed.where(_reaches(threshold, n_left, size, n_left)))
+    as_shorter = as_longer.where(_reaches(threshold, n_left, size, size))
+    met = tiled_join(friends.as_side(as_shorter, "x"), friends.as_side(as_longer, "y"), ["friend"])
+    return _hopeful(met, F.least("n_left_x", "n_left_y"), threshold)
 
 
 def _exact(min_jaccard: float) -> Fraction:
@@ -64,19 +81,21 @@ def _reaches(threshold: Fraction, shared: Column, size: Column, other_size: Colu
     return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
 
 
-def _verify(met: DataFrame, most_shared: Column, edges: DataFrame, threshold: Fraction) -> DataFrame:
-    """Count what the candidates really share, given an upper bound that rules out hopeless ones first."""
-    sizes = F.col("n_friends_x"), F.col("n_friends_y")
+def _hopeful(met: DataFrame, most_shared: Column, threshold: Fraction) -> DataFrame:
+    """The pairs, shorter list first, that could still be similar if they shared ``most_shared`` friends."""
     shorter_first = F.expr("(n_friends_x, person_x) < (n_friends_y, person_y)")
-    hopeful = met.where(shorter_first & _reaches(threshold, most_shared, *sizes))
-    candidates = hopeful.select(F.col("person_x").alias("lighter"), F.col("person_y").alias("heavier"), *sizes)
+    hopeful = met.where(shorter_first & _reaches(threshold, most_shared, F.col("n_friends_x"), F.col("n_friends_y")))
+    return hopeful.selectExpr("person_x AS lighter", "person_y AS heavier", "n_friends_x", "n_friends_y")
+
+
+def _verify(candidates: DataFrame, edges: DataFrame, threshold: Fraction) -> DataFrame:
+    """Count what the candidates really share, and keep the similar ones."""
     shared = friends.friends_shared_by(materialize(candidates.distinct()), edges)
     counted = shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_common"))
-    n_common = F.col("n_common")
-    jaccard = n_common / (sizes[0] + sizes[1] - n_common)
-    return counted.where(_reaches(threshold, n_common, *sizes)).select(
-        *friends.as_pair("lighter", "heavier"), n_common, jaccard.alias("jaccard")
-    )
+    n_common, size, other_size = map(F.col, ["n_common", "n_friends_x", "n_friends_y"])
+    jaccard = (n_common / (size + other_size - n_common)).alias("jaccard")
+    similar = counted.where(_reaches(threshold, n_common, size, other_size))
+    return similar.select(*friends.as_pair("lighter", "heavier"), n_common, jaccard)
 
 
 def estimate_partners(listings: DataFrame, precision: int = 12) -> DataFrame:

@@ -1,14 +1,12 @@
-"""Exact friend suggestions that never expand the most popular friends into pairs.
+"""Exact friend suggestions that do not expand hubs into pairs of people.
 
 Counting shared friends pair by pair is quadratic in a hub's listers, although each person needs only a few
-candidates. So every person *defers* their few most popular hubs, and a pair's count has two parts:
+candidates. So each person's hubs are set apart in a short array, and a pair's count has two parts: the other
+friends, which are expanded into pairs and counted, and the intersection of the two arrays.
 
-* Friends that at least one of the two has not deferred. These are expanded into pairs and counted.
-* Hubs that both have deferred: the intersection of two short arrays.
-
-That scores every pair with a friend of the first kind. Any other candidate shares exactly some subset of the
-person's deferred hubs, and is outranked by everyone with a lower id who deferred that subset too. So for each
-subset only its first few eligible ids can be suggested, and only those are looked at.
+That scores every pair that shares an ordinary friend. For all other pairs only the hubs count, so people with
+the same hubs, a *circle*, have the same ranking of candidates. The head of that ranking is worked out once per
+circle, and each member takes from it the first few whom they do not list yet.
 """
 
 from collections.abc import Iterator
@@ -19,12 +17,15 @@ from pyspark.sql import functions as F
 from tallyweave.operators import friends
 from tallyweave.operators.friends import EDGE, PAIR
 from tallyweave.operators.ordering import top_k
-from tallyweave.operators.skew import salted_join
+from tallyweave.operators.skew import salted_join, tiled_join
 from tallyweave.settings import HUB_LISTERS
 from tallyweave.workspace import materialize, materialize_and_count
 
-# A person with this many deferred hubs is looked up under 2**6 - 1 subsets.
-_DEFERRED_HUBS = 6
+# The array holds a person's most popular hubs. Any beyond these are expanded like ordinary friends.
+_HUBS_PER_PERSON = 256
+
+# A circle is filed under every subset of its first few hubs, so under at most 2**6 - 1.
+_LEADING_HUBS = 6
 
 
 def suggest_friends(listings: DataFrame, k: int = 5) -> DataFrame:
@@ -33,58 +34,86 @@ def suggest_friends(listings: DataFrame, k: int = 5) -> DataFrame:
     Candidates are ranked by the number of friends both list, then by id.
     """
     edges = friends.edge_table(listings)
-    evidence = friends.link_marks(edges).withColumns({"n_expanded": F.lit(0), "n_deferred": F.lit(0)})
+    evidence = friends.link_marks(edges).withColumns({"n_ordinary": F.lit(0), "n_hubs": F.lit(0)})
     for found in _evidence(edges, k):
         evidence = evidence.unionByName(found, allowMissingColumns=True)
-    scored = evidence.fillna(0).groupBy(*PAIR).agg(
-        (F.sum("n_expanded") + F.max("n_deferred")).alias("n_common"), *friends.link_directions()
-    )
-    candidates = friends.from_both_ends(scored.where(F.col("n_common") > 0)).where(~F.col("lists"))
+    n_common = (F.sum("n_ordinary") + F.max("n_hubs")).alias("n_common")
+    scored = evidence.fillna(0).groupBy(*PAIR).agg(n_common, *friends.link_directions())
+    candidates = friends.from_both_ends(scored.where("n_common > 0")).where("NOT lists")
     best = top_k(candidates, [F.desc("n_common"), "other"], k, ["person"])
     return best.select("person", "rank", F.col("other").alias("candidate"), "n_common")
 
 
 def _evidence(edges: DataFrame, k: int) -> Iterator[DataFrame]:
-    one_friend = F.lit(1).alias("n_expanded")
+    one_friend = F.lit(1).alias("n_ordinary")
     hubs = friends.hubs(edges, HUB_LISTERS.get(edges.sparkSession))
     if hubs.isEmpty():
         yield friends.friend_pairs(edges).select(*PAIR, one_friend)
         return
 
     by_popularity = [F.desc("n_listed_by"), "friend"]
-    greatest = top_k(salted_join(edges, hubs, ["friend"]), by_popularity, _DEFERRED_HUBS, ["person"])
-    deferred = materialize(greatest.groupBy("person").agg(F.sort_array(F.collect_list("friend")).alias("hubs")))
-    marked = materialize(salted_join(edges, deferred, ["person"], "left"))
-    is_deferred = F.array_contains("hubs", F.col("friend")).eqNullSafe(True)
-    expanded = friends.pairs_involving(marked.where(~is_deferred), marked.where(is_deferred))
-    both_deferred = F.array_size(F.array_intersect("hubs_x", "hubs_y"))
-    yield expanded.select(*PAIR, one_friend, both_deferred.alias("n_deferred"))
-    yield from _first_holders(materialize(_subsets(deferred)), edges, k)
+    greatest = top_k(salted_join(edges, hubs, ["friend"]), by_popularity, _HUBS_PER_PERSON, ["person"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "friend")))["friend"]
+    followers = materialize(greatest.groupBy("person").agg(in_order.alias("hubs")))
 
+    marked = materialize(salted_join(edges, followers, ["person"], "left"))
+    set_apart = F.array_contains("hubs", F.col("friend")).eqNullSafe(True)
+    expanded = friends.pairs_involving(marked.where(~set_apart), marked.where(set_apart))
+    yield expanded.select(*PAIR, one_friend, F.array_size(F.array_intersect("hubs_x", "hubs_y")).alias("n_hubs"))
+    yield from _through_hubs_alone(followers, edges, k)
 
-def _subsets(deferred: DataFrame) -> DataFrame:
-    """One row per ``person`` and non-empty ``subset`` of their deferred hubs."""
-    masks = deferred.selectExpr("*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS mask")
-    return masks.selectExpr("person", "filter(hubs, (hub, place) -> bit_get(mask, place) = 1) AS subset")
 
+def _through_hubs_alone(followers: DataFrame, edges: DataFrame, k: int) -> Iterator[DataFrame]:
+    """Pair each follower of hubs with the head of their circle's ranking, until ``k`` of those are eligible.
 
-def _first_holders(subsets: DataFrame, edges: DataFrame, k: int) -> Iterator[DataFrame]:
-    """Pair each person with the lowest ids under each of their subsets, until ``k`` of them are eligible.
-
-    Whoever already lists too many of those ids is asked again with a deeper look, so nothing is cut off.
+    Whoever already lists too many of them is asked again with a longer head, so nothing is cut off.
     """
+    circles = materialize(followers.groupBy("hubs").agg(F.min("person").alias("founder")))
     listed = edges.withColumn("listed", F.lit(True))
     eligible = F.col("listed").isNull() & (F.col("friend") != F.col("person"))
-    asking, holders, depth = subsets, subsets, 2 * k + 2
+    asking, asking_circles, depth = followers, circles, 2 * k + 2
     while True:
-        first = top_k(holders, ["person"], depth, ["subset"]).select("subset", F.col("person").alias("friend"))
-        offers = materialize(salted_join(asking, first, ["subset"]).join(listed, EDGE, "left"))
-        yield offers.where(eligible).select(*friends.as_pair(*EDGE), F.size("subset").alias("n_deferred"))
-
-        too_shallow = (F.count("*") == depth) & (F.count_if(eligible) < k)
-        answered = offers.groupBy("person", "subset").agg(too_shallow.alias("too_shallow"))
-        asking, n_asking = materialize_and_count(answered.where("too_shallow").drop("too_shallow"))
+        members = top_k(followers, ["person"], depth, ["hubs"]).selectExpr("hubs AS other_hubs", "person AS friend")
+        reachable = salted_join(_closest_circles(asking_circles, circles, depth), members, ["other_hubs"])
+        head = top_k(reachable.drop("other_hubs"), [F.desc("n_hubs"), "friend"], depth, ["hubs"]).drop("rank")
+        offers = materialize(salted_join(asking, head, ["hubs"]).drop("hubs").join(listed, EDGE, "left"))
+        yield offers.where(eligible).select(*friends.as_pair(*EDGE), "n_hubs")
+
+        too_short = (F.count("*") == depth) & (F.count_if(eligible) < k)
+        unanswered = offers.groupBy("person").agg(too_short.alias("too_short")).where("too_short")
+        asking, n_asking = materialize_and_count(asking.join(unanswered, "person", "left_semi"))
         if not n_asking:
             return
-        holders = salted_join(subsets, asking.select("subset").distinct(), ["subset"], "left_semi")
-        depth *= 8
+        asking_circles = materialize(circles.join(asking.select("hubs").distinct(), "hubs"))
+        depth *= 16
+
+
+def _closest_circles(asking: DataFrame, circles: DataFrame, depth: int) -> DataFrame:
+    """For each asking circle's ``hubs``, the ``depth`` circles, ``other_hubs``, that share most of them, ``n_hubs``.
+
+    Ties go to the lowest ``founder``, a circle's lowest id, so these circles hold the ``depth`` best candidates.
+    A circle that shares only leading hubs is outranked by every one with a lower founder that is filed under the
+    same subset of them, so only the first of those are looked at. The less popular hubs are joined directly.
+    """
+    others = circles.selectExpr("hubs AS other_hubs", "founder")
+    first = top_k(_by_subset(others, "other_hubs"), ["founder"], depth, ["subset"]).drop("rank")
+    met = salted_join(_by_subset(asking.select("hubs"), "hubs"), first, ["subset"])
+
+    if not circles.where(F.size("hubs") > _LEADING_HUBS).isEmpty():
+        own = asking.select("hubs", F.posexplode("hubs").alias("place", "hub"))
+        theirs = others.select("*", F.posexplode("other_hubs").alias("other_place", "hub"))
+        leading = F.col("place") < _LEADING_HUBS
+        trailing_there = theirs.where(F.col("other_place") >= _LEADING_HUBS)
+        for left, right in [(own.where(~leading), theirs), (own.where(leading), trailing_there)]:
+            met = met.unionByName(tiled_join(left, right, ["hub"]), allowMissingColumns=True)
+
+    pairs = met.select("hubs", "other_hubs", "founder").distinct()
+    scored = pairs.withColumn("n_hubs", F.size(F.array_intersect("hubs", "other_hubs")))
+    return materialize(top_k(scored, [F.desc("n_hubs"), "founder"], depth, ["hubs"]).drop("founder", "rank"))
+
+
+def _by_subset(circles: DataFrame, hubs: str) -> DataFrame:
+    """One row per circle and non-empty ``subset`` of its leading hubs."""
+    leading = f"slice({hubs}, 1, {_LEADING_HUBS})"
+    masks = circles.selectExpr("*", f"explode(sequence(1, shiftleft(1, size({leading})) - 1)) AS mask")
+    return masks.selectExpr(*circles.columns, f"filter({leading}, (hub, place) -> bit_get(mask, place) = 1) AS subset")

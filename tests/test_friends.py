@@ -7,11 +7,12 @@ from fractions import Fraction
 import pytest
 
 from tallyweave.jobs import friends as jobs
-from tallyweave.operators import friends, graph, similarity
+from tallyweave.operators import friends, graph, similarity, suggestions
 from tallyweave.operators.suggestions import suggest_friends
 from tallyweave.plans import friends as plans
 from tallyweave.plans import friends_sql
 from tallyweave.session import session_settings
+from tallyweave.settings import HUB_LISTERS
 from tallyweave.sources.friend_table import CommonFriendsTable
 from tallyweave.sources.tables import local_frame
 from tallyweave.sources.text import MalformedInputError
@@ -136,8 +137,10 @@ def test_stored_pairs_equal_a_run_over_everything(spark, table_name):
     assert_rows(table.changes("second again"), [])
 
 
-@pytest.mark.parametrize(("seed", "k"), [(1, 5), (2, 1)])
-def test_suggestions_around_hubs_equal_brute_force(spark, hot, seed, k):
+@pytest.mark.parametrize(("seed", "k", "hubs_per_person", "leading_hubs"), [(1, 5, 256, 6), (2, 1, 4, 2)])
+def test_suggestions_around_hubs_equal_brute_force(spark, hot, monkeypatch, seed, k, hubs_per_person, leading_hubs):
+    monkeypatch.setattr(suggestions, "_HUBS_PER_PERSON", hubs_per_person)
+    monkeypatch.setattr(suggestions, "_LEADING_HUBS", leading_hubs)
     lists = random_lists(seed)
     expected = []
     for person, listed in lists.items():
@@ -155,14 +158,16 @@ def test_similar_people_equal_brute_force(spark, threshold):
     assert_rows(similarity.similar_people(edges_of(spark, lists), float(threshold)), expected)
 
 
-def test_a_friend_listed_by_everyone_is_never_expanded(spark):
-    # Expanding this hub would make five billion pairs, and the test would not end.
-    size = 100_000
-    listed = "explode(array('hub', concat('twin', id div 2), concat('own', id))) AS friend"
-    edges = spark.range(size).selectExpr("string(id) AS person", listed)
-    assert suggest_friends(edges).count() == 5 * size
+def test_friends_listed_by_everyone_are_never_expanded(spark):
+    # Expanding these eight hubs would make 3.6 billion pairs, and the test would not end.
+    size = 30_000
+    friend = "slot || CASE WHEN slot <= 8 THEN 'hub' WHEN slot <= 11 THEN 'twin' || (id div 2) ELSE 'own' || id END"
+    slots = spark.range(size).selectExpr("id", "explode(sequence(1, 13)) AS slot")
+    edges = slots.selectExpr("string(id) AS person", f"{friend} AS friend")
+    assert_rows(suggest_friends(edges).groupBy("n_common").count(), [(11, size), (8, 4 * size)])
     assert similarity.similar_people(edges).count() == size // 2
-    assert friends.common_friends_of_links(edges).count() == 3 * size
+    assert similarity.similar_people_by_minhash(edges).count() == size // 2
+    assert friends.common_friends_of_links(edges).count() == 13 * size
     assert graph.triangles(edges).where("n_triangles > 0").count() == 0
 
 
@@ -187,9 +192,11 @@ def test_hops_follow_a_chain_that_hangs_off_a_crowd(spark, hot):
     assert_rows(graph.hops(edges), expected + [(person, 1, "hub") for person in crowd])
 
 
-def test_minhash_finds_nearly_all_similar_pairs_and_no_others(spark, folder):
+@pytest.mark.parametrize("crowded_above", [200, 3])
+def test_minhash_finds_nearly_all_similar_pairs_and_no_others(spark, folder, crowded_above):
     exact = {(a, b): jaccard for a, b, _, jaccard in fetch(folder, friends_sql.SIMILAR_PEOPLE)}
-    found = {(a, b): jaccard for a, b, jaccard in rows_of(plans.approx_similar_people(spark, folder))}
+    with session_settings(spark, {HUB_LISTERS.key: crowded_above}):
+        found = {(a, b): jaccard for a, b, jaccard in rows_of(plans.approx_similar_people(spark, folder))}
     assert found.items() <= exact.items()
     assert len(found) >= 0.9 * len(exact) > 0
     assert all(pair in found for pair, jaccard in exact.items() if jaccard == 1)
