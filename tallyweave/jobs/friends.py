@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyweave.operators import friends
 from tallyweave.operators.ordering import join_runs
 from tallyweave.sources import friend_files
-from tallyweave.sources.files import Location, Paths, as_paths, claim_output
+from tallyweave.sources.files import Location, Paths, as_paths, claim_output, literal
 from tallyweave.sources.tables import write_table
 from tallyweave.sources.text import quarantine, read_lines, require_empty_quarantine, split_by_status
 from tallyweave.workspace import materialize
@@ -77,8 +77,8 @@ def common_friends(
         friend_files.write_inverted_lists(friends.inverted_runs(friend_files.listings(parsed)), intermediate, mode)
         record.write_text(origin)
 
-    friend_files.write_common_friends(pairs_from_lists(spark, intermediate), output, mode)
-    return friend_files.read_common_friends(spark, output)
+    friend_files.write_common_friends(pairs_from_lists(spark, literal(intermediate)), output, mode)
+    return friend_files.read_common_friends(spark, literal(output))
 
 
 def common_friends_without_hubs(

@@ -20,7 +20,7 @@ from tallyweave.operators import cluster_reports
 from tallyweave.operators.kmeans import PointSet, Update
 from tallyweave.operators.nearest import label
 from tallyweave.sources import point_files
-from tallyweave.sources.files import Location, Paths, as_paths, claim_output
+from tallyweave.sources.files import Location, Paths, as_paths, claim_output, literal
 from tallyweave.sources.tables import local_frame, write_table
 from tallyweave.sources.text import quarantine, read_lines, require_empty_quarantine
 
@@ -135,7 +135,7 @@ def _run(
     updates = save_iterations(points, start, iterations, output)
     if not labels.is_complete():
         point_files.write_labels(label(points, updates[iterations[-1]].centers), str(labels), "overwrite")
-    return Clustering(updates, point_files.read_labels(spark, str(labels)))
+    return Clustering(updates, point_files.read_labels(spark, literal(labels)))
 
 
 def _store_arguments(folder: Location, arguments: dict, mode: str) -> None:

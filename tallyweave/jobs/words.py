@@ -14,7 +14,7 @@ from tallyweave.operators.word_sketches import daily_vocabulary_sketches
 from tallyweave.operators.words import WordRules
 from tallyweave.sources import word_files
 from tallyweave.sources.batch_table import BatchTable
-from tallyweave.sources.files import Paths, as_paths, claim_output
+from tallyweave.sources.files import Paths, as_paths, claim_output, literal
 from tallyweave.sources.tables import write_table
 from tallyweave.sources.text import accepted, quarantine, read_lines
 from tallyweave.workspace import materialize
@@ -24,7 +24,7 @@ def word_count(spark: SparkSession, inputs: Paths, output: str, *, overwrite: bo
     """Count the raw tokens of text files and write ``word<TAB>n`` lines sorted by word."""
     mode = claim_output(spark, output, overwrite, as_paths(inputs))
     word_files.write_counts(words.count_tokens(read_lines(spark, inputs)), output, mode)
-    return word_files.read_counts(spark, output)
+    return word_files.read_counts(spark, literal(output))
 
 
 def top_words(
@@ -53,7 +53,7 @@ def top_words(
         lines = stripped.select(F.col("cleaned").alias("line_text"))
     counts = words.count_words(lines, WordRules(stop_words, lowercase, min_length))
     word_files.write_ranked_report(words.most_frequent(counts, k), output, mode)
-    return word_files.read_ranked_report(spark, output)
+    return word_files.read_ranked_report(spark, literal(output))
 
 
 def count_with_totals(lines: DataFrame, rules: WordRules, output: str, *, overwrite: bool = False) -> DataFrame:

@@ -1,96 +1,10 @@
-"""Models of whole files, learned from ``postings``: rows of ``file_path``, ``word`` and its count ``n``.
+"""Filing texts by their words. ``postings`` are rows of ``file_path``, ``word`` and its count ``n``."""
 
-The postings are read several times, so pass a stored table.
-"""
-
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyweave.operators.sizing import spread
 from tallyweave.operators.skew import salted_join
-from tallyweave.sources.tables import local_frame
-from tallyweave.workspace import cached, materialize
-
-_VOCABULARY = "word string, slot int, n_files bigint"
-_TOPIC_STEPS = 16
-_MIN_FILES_PER_STEP = 500
-
-
-def _vocabulary(postings: DataFrame, size: int, max_files: int) -> list[tuple[str, int, int]]:
-    """The ``size`` most widespread words found in at most ``max_files`` files, numbered from 1."""
-    spread_of = postings.groupBy("word").agg(F.count("*").alias("n_files")).where(F.col("n_files") <= max_files)
-    chosen = spread_of.orderBy(F.desc("n_files"), "word").limit(size).collect()
-    return [(word, slot, n_files) for slot, (word, n_files) in enumerate(chosen, start=1)]
-
-
-def _file_sizes(postings: DataFrame) -> DataFrame:
-    return materialize(postings.groupBy("file_path").agg(F.sum("n").alias("n_words")))
-
-
-def _file_vectors(postings: DataFrame, sizes: DataFrame, vocabulary: list[tuple], weight: Column) -> DataFrame:
-    """Per file: ``n_words`` and sparse ``features``, no longer than the vocabulary however large the file is.
-
-    Slot 0 holds a tiny constant, so that a file with none of the words still has a row and a direction.
-    """
-    slots = F.broadcast(local_frame(postings.sparkSession, vocabulary, _VOCABULARY))
-    entries = postings.join(slots, "word").select("file_path", "slot", weight.cast("double").alias("weight"))
-    files = (
-        entries.unionByName(sizes.selectExpr("*", "0 AS slot", "1e-6 AS weight"), allowMissingColumns=True)
-        .repartition("file_path")
-        .groupBy("file_path")
-        .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("e"))
-    )
-    # JSON is the one way to build a sparse MLlib vector without leaving the JVM.
-    parts = f"struct(0 AS type, {len(vocabulary) + 1} AS size, e.slot AS indices, e.weight AS `values`)"
-    vector = F.from_json(F.expr(f"to_json(struct({parts} AS v))"), StructType().add("v", VectorUDT()))["v"]
-    return spread(materialize(files.select("file_path", "n_words", vector.alias("features"))))
-
-
-def cluster_files(postings: DataFrame, k: int, vocabulary_size: int = 2000, seed: int = 0) -> DataFrame:
-    """Per file: ``n_words`` and its ``cluster``, by spherical k-means on TF-IDF vectors."""
-    sizes = _file_sizes(postings)
-    n_files = sizes.count()
-    if not n_files:
-        return sizes.withColumn("cluster", F.lit(0))
-    tf_idf = (1 + F.ln("n")) * F.ln(n_files / F.col("n_files"))
-    vectors = _file_vectors(postings, sizes, _vocabulary(postings, vocabulary_size, n_files), tf_idf)
-    # Texts are all far apart, so a start that favours distant points would only pick odd ones.
-    learner = KMeans(k=k, distanceMeasure="cosine", initMode="random", seed=seed, predictionCol="cluster")
-    return learner.fit(vectors).transform(vectors).drop("features")
-
-
-def learn_topics(
-    postings: DataFrame,
-    k: int,
-    words_per_topic: int = 10,
-    vocabulary_size: int = 4000,
-    max_file_share: float = 0.2,
-    seed: int = 0,
-) -> DataFrame:
-    """Per file and ``topic``: the topic's ``share`` of the file and its ``top_words``, by online LDA.
-
-    Words found in more than ``max_file_share`` of the files would lead every topic, so they are not modelled.
-    """
-    sizes = _file_sizes(postings)
-    n_files = sizes.count()
-    if not n_files:
-        return local_frame(postings.sparkSession, [], "file_path string, topic int, share double, top_words string")
-    vocabulary = _vocabulary(postings, vocabulary_size, max(2, int(max_file_share * n_files)))
-    vectors = _file_vectors(postings, sizes, vocabulary, F.col("n"))
-    # The steps add up to one pass over a large corpus, and to several over a small one.
-    step_share = min(1.0, max(1 / _TOPIC_STEPS, _MIN_FILES_PER_STEP / n_files))
-    learner = LDA(k=k, maxIter=_TOPIC_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=seed)
-    with cached(vectors):
-        model = learner.fit(vectors)
-
-    heaviest = (-model.topicsMatrix().toArray()[1:].T).argsort(kind="stable")[:, :words_per_topic]
-    top_words = F.lit([" ".join(vocabulary[index][0] for index in topic) for topic in heaviest])
-    mixes = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    return model.transform(vectors).select("file_path", mixes).withColumn("top_words", top_words[F.col("topic")])
+from tallyweave.workspace import materialize
 
 
 def predict_labels(training: DataFrame, unlabelled: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.kmeans import PointSet, Update, block_totals, evaluate
-from tallyweave.operators.nearest import label, nearest
+from tallyweave.operators.nearest import XY, label, nearest
 from tallyweave.sources.tables import local_frame
 
 _CORESET_SIZE = 4000
@@ -60,17 +60,17 @@ def starting_centers(sample: np.ndarray, weights: np.ndarray, k: int, seed: int)
 
 
 def fit_without_start(
-    points: DataFrame, k: int, seed: int = 0, tolerance: float = 0.1, max_updates: int = 100
+    points: DataFrame, k: int, axes: Sequence[str] = XY, seed: int = 0, tolerance: float = 0.1, max_updates: int = 100
 ) -> Update:
-    """Learn ``k`` centres for points with ``x`` and ``y``, numbered by position, with their sizes and costs.
+    """Learn ``k`` centres, numbered by position, with their sizes and costs.
 
     A sample only suggests where to start. The centres are then updated on all points until none moves further
     than ``tolerance``.
     """
-    with PointSet(points) as cached:
+    with PointSet(points, axes) as cached:
         start = starting_centers(*coreset(cached, seed), k, seed)
         settled, _, _ = cached.converge(start, tolerance, max_updates)
-        return evaluate(cached.coordinates, np.array(sorted(settled.centers.tolist())))
+        return evaluate(cached.coordinates, np.array(sorted(settled.centers.tolist())), axes)
 
 
 def compare_cluster_counts(points: DataFrame, counts: Sequence[int], n_updates: int = 5, seed: int = 0) -> DataFrame:

@@ -9,7 +9,9 @@ MLlib's DataFrame k-means takes no starting centres and keeps no history, which
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import accumulate, islice, repeat
 
@@ -18,7 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import is_finite
-from tallyweave.operators.nearest import XY, Features, feature_columns, is_unrolled, label, nearest, sum_over_points
+from tallyweave.operators.nearest import (
+    XY,
+    Features,
+    distance_blocks,
+    feature_columns,
+    is_unrolled,
+    label,
+    near_a_border,
+    nearest,
+    sum_over_points,
+)
+from tallyweave.settings import BORDERLAND_POINTS
+
+# How far centres may drift, as a share of the distance between neighbouring ones, before a borderland is redrawn.
+_REACH = 0.1
 
 
 @dataclass(frozen=True)
@@ -47,6 +63,9 @@ class Totals:
     def from_table(cls, table: np.ndarray) -> Totals:
         return cls(table[:, 0].astype(np.int64), table[:, 1], table[:, 2:])
 
+    def __add__(self, other: Totals) -> Totals:
+        return Totals(self.sizes + other.sizes, self.costs + other.costs, self.sums + other.sums)
+
     def move(self, centers: np.ndarray) -> Update:
         """Move each centre that has points to their mean."""
         sizes = self.sizes[:, None]
@@ -84,27 +103,53 @@ class PointSet:
     def __init__(self, points: DataFrame, features: Features = XY):
         self.features = features
         self.coordinates = points.select(*feature_columns(features))
+        self._narrowed = ExitStack()
 
     def __enter__(self) -> PointSet:
         self.coordinates.persist()
         return self
 
     def __exit__(self, *error) -> None:
+        self._narrowed.close()
         self.coordinates.unpersist()
 
     def totals(self, *models: np.ndarray) -> list[Totals]:
         return cluster_totals(self.coordinates, models, self.features)
 
     def updates(self, start: np.ndarray) -> Iterator[Update]:
-        """Update after update, without end. Once nothing moves, the last is repeated with no further pass."""
-        centers = np.asarray(start, dtype=float)
+        """Update after update, without end.
+
+        Once the centres move slowly, a large set is narrowed to the points near a border between clusters. Once
+        nothing moves, the last update is repeated with no further pass.
+        """
+        centers, borderland = np.asarray(start, dtype=float), None
+        enough_points = BORDERLAND_POINTS.get(self.coordinates.sparkSession)
         while True:
-            update = self.totals(centers)[0].move(centers)
+            totals = borderland.totals(centers) if borderland else self.totals(centers)[0]
+            update = totals.move(centers)
             if np.array_equal(update.centers, centers):
                 yield from repeat(update)
             yield update
+
+            if borderland and _furthest_move(borderland.anchor, update.centers) > borderland.reach:
+                self._narrowed.close()
+                borderland = None
+            elif not borderland and totals.sizes.sum() >= enough_points:
+                borderland = self._narrow(centers, totals)
+                if borderland and borderland.inland.sizes.sum() < totals.sizes.sum() / 2:
+                    # In many dimensions most points are near a border, and drawing another would not pay.
+                    enough_points = math.inf
             centers = update.centers
 
+    def _narrow(self, centers: np.ndarray, totals: Totals) -> _Borderland | None:
+        """Cache the borderland of these centres, unless they move too fast for it to last two updates."""
+        reach = _REACH * _typical_spacing(centers)
+        if 2 * _furthest_move(centers, totals.move(centers).centers) > reach:
+            return None
+        # The slight excess over twice the reach covers floating-point error in the distances.
+        near = near_a_border(self.coordinates, centers, 2.01 * reach, self.features)
+        return _Borderland(self._narrowed.enter_context(PointSet(near, self.features)), centers, reach, totals)
+
     def fit(self, start: np.ndarray, n_updates: int) -> Update:
         """The last of a fixed number of updates."""
         if n_updates < 1:
@@ -118,7 +163,7 @@ class PointSet:
         """
         before = np.asarray(start, dtype=float)
         for made, update in enumerate(self.updates(before), start=1):
-            settled = bool(np.linalg.norm(update.centers - before, axis=1).max() <= tolerance)
+            settled = _furthest_move(before, update.centers) <= tolerance
             if settled or made >= max_updates:
                 return update, made, settled
             before = update.centers
@@ -135,6 +180,38 @@ class PointSet:
         return centers
 
 
+class _Borderland:
+    """The points that could change cluster while every centre stays within ``reach`` of its ``anchor``.
+
+    By the triangle inequality all other points, the inland, keep their cluster (Hamerly, "Making k-means even
+    faster", 2010). Their totals are carried along, so an update reads only the borderland and is still exact.
+    """
+
+    def __init__(self, points: PointSet, anchor: np.ndarray, reach: float, everyone: Totals):
+        self.points, self.anchor, self.reach = points, anchor, reach
+        (near,) = points.totals(anchor)
+        self.inland = Totals(everyone.sizes - near.sizes, everyone.costs - near.costs, everyone.sums - near.sums)
+
+    def totals(self, centers: np.ndarray) -> Totals:
+        """The totals of all points, inland included."""
+        sizes, sums, drift = self.inland.sizes[:, None], self.inland.sums, centers - self.anchor
+        extra_cost = (drift * (sizes * drift - 2 * (sums - sizes * self.anchor))).sum(axis=1)
+        inland = Totals(self.inland.sizes, np.maximum(self.inland.costs + extra_cost, 0.0), sums)
+        return inland + self.points.totals(centers)[0]
+
+
+def _furthest_move(before: np.ndarray, after: np.ndarray) -> float:
+    return float(np.linalg.norm(after - before, axis=1).max())
+
+
+def _typical_spacing(centers: np.ndarray) -> float:
+    """The median distance from a centre to the next one."""
+    if len(centers) < 2:
+        return 0.0
+    to_next = [np.partition(block, 1)[:, 1] for block in distance_blocks(centers, centers)]
+    return float(np.sqrt(np.median(np.concatenate(to_next))))
+
+
 def evaluate(points: DataFrame, centers: np.ndarray, features: Features = XY) -> Update:
     """The size and cost of each cluster, leaving the centres where they are."""
     totals = cluster_totals(points, [centers], features)[0]

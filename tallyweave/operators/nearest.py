@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators.statistics import sum_over_batches
+
 Features = str | Sequence[str]
 XY = ("x", "y")
 
@@ -60,52 +62,59 @@ def label(points: DataFrame, centers: np.ndarray, features: Features = XY) -> Da
     return points.withColumn("_nearest", find(*feature_columns(features))).select(*points.columns, "_nearest.*")
 
 
+def _with_distances(points: DataFrame, centers: np.ndarray, axes: Sequence[str]) -> tuple[DataFrame, str]:
+    """The points joined by the centres' coordinates, and the SQL for their comma-separated squared distances.
+
+    Arriving through a one-row generator, the centres are data rather than code. The code generated for one
+    iteration is therefore reused, already compiled, by all later ones.
+    """
+    names = [[f"_c{row}_{axis}" for axis in range(len(axes))] for row in range(len(centers))]
+    values = f"inline(array(struct({', '.join(map(sql_double, centers.flat))}))) AS ({', '.join(sum(names, []))})"
+    distances = (" + ".join(f"(`{a}` - {c}) * (`{a}` - {c})" for a, c in zip(axes, row)) for row in names)
+    return points.selectExpr("*", values), ", ".join(distances)
+
+
 def _label_unrolled(points: DataFrame, centers: np.ndarray, axes: Sequence[str]) -> DataFrame:
     kept = [f"`{name}`" for name in points.columns]
     per_step = max(1, _VALUES_PER_STEP // len(axes))
     best, best_distance = "0", "double('inf')"
     for first in range(0, len(centers), per_step):
-        step = centers[first : first + per_step]
-        names = [[f"_c{row}_{axis}" for axis in range(len(axes))] for row in range(len(step))]
-        # Arriving through a one-row generator, the centres are data rather than code. The code generated for
-        # one iteration is therefore reused, already compiled, by all later ones.
-        values = f"inline(array(struct({', '.join(map(sql_double, step.flat))}))) AS ({', '.join(sum(names, []))})"
-        distances = [" + ".join(f"(`{a}` - {c}) * (`{a}` - {c})" for a, c in zip(axes, row)) for row in names]
-        points = (
-            points.selectExpr("*", values)
-            .selectExpr(
-                *kept,
-                f"array({best_distance}, {', '.join(distances)}) AS _distances",
-                "array_min(_distances) AS _least",
-                "int(array_position(_distances, _least)) AS _place",
-                f"if(_place = 1, {best}, _place + {first - 2}) AS _best",
-            )
-            .selectExpr(*kept, "_best AS cluster", "_least AS squared_distance")
+        joined, distances = _with_distances(points, centers[first : first + per_step], axes)
+        compared = joined.selectExpr(
+            *kept,
+            f"array({best_distance}, {distances}) AS _distances",
+            "array_min(_distances) AS _least",
+            "int(array_position(_distances, _least)) AS _place",
+            f"if(_place = 1, {best}, _place + {first - 2}) AS _best",
         )
+        points = compared.selectExpr(*kept, "_best AS cluster", "_least AS squared_distance")
         best, best_distance = "cluster", "squared_distance"
     return points
 
 
+def near_a_border(points: DataFrame, centers: np.ndarray, margin: float, features: Features = XY) -> DataFrame:
+    """The points whose second-nearest centre, of two or more, is at most ``margin`` further than their nearest."""
+    if is_unrolled(features, centers) and centers.size <= _VALUES_PER_STEP:
+        joined, distances = _with_distances(points, centers, features)
+        ranked = joined.selectExpr("*", f"explode(array(sort_array(array({distances})))) AS _distances")
+        gap = F.expr("sqrt(_distances[1]) - sqrt(_distances[0])")
+    else:
+
+        @F.arrow_udf("double")
+        def find_gap(*columns: pa.Array) -> pa.Array:
+            closest = [np.partition(block, 1)[:, :2] for block in distance_blocks(as_matrix(columns), centers)]
+            return pa.array(np.diff(np.sqrt(np.vstack(closest))).ravel())
+
+        ranked, gap = points, find_gap(*feature_columns(features))
+    return ranked.where(F.nanvl(gap, F.lit(0.0)) <= margin).select(*points.columns)
+
+
 def sum_over_points(
     points: DataFrame, features: Features, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up an array of a fixed ``shape``, which ``statistic`` computes from any n-by-d block of points.
-
-    Each task sums its own blocks and Spark sums the tasks, so only the final array is collected.
-    """
-
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            total += statistic(as_matrix(batch.columns))
-        slots = np.flatnonzero(total)
-        yield pa.record_batch({"slot": slots, "value": total.ravel()[slots]})
-
-    partial = points.select(*feature_columns(features)).mapInArrow(task_total, "slot bigint, value double")
-    total = np.zeros(shape)
-    for slot, value in partial.groupBy("slot").sum("value").collect():
-        total.flat[slot] = value
-    return total
+    """Add up an array of a fixed ``shape``, which ``statistic`` computes from any n-by-d block of points."""
+    coordinates = points.select(*feature_columns(features))
+    return sum_over_batches(coordinates, lambda batch: statistic(as_matrix(batch.columns)), shape)
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

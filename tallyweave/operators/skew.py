@@ -97,6 +97,8 @@ class SaltedRows:
 
     def __enter__(self) -> "SaltedRows":
         self._rows = self.partitioned().sortWithinPartitions(*self._on).persist()
+        # Spark learns how a cache is partitioned only once it is filled, and would shuffle it again until then.
+        self._rows.write.format("noop").mode("append").save()
         return self
 
     def __exit__(self, *error) -> None:

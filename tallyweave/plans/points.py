@@ -127,8 +127,8 @@ def kmeans_auto_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the points into every number of clusters from 2 to 10 at once, and recommend one."""
-    return compare_cluster_counts(inputs.points(spark, data_dir), range(2, 11))
+    """Cluster the points into 3, 6, ... 21 clusters at once, and recommend one of those numbers."""
+    return compare_cluster_counts(inputs.points(spark, data_dir), range(3, 22, 3))
 
 
 def point_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

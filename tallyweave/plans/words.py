@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.text import folder_of
 from tallyweave.jobs import words as jobs
-from tallyweave.models import files as file_models
+from tallyweave.models.files import predict_labels
+from tallyweave.models.topics import cluster_files, learn_topics
 from tallyweave.operators import word_reports, word_sketches, words
 from tallyweave.operators.skew import salted_join
 from tallyweave.plans import inputs
@@ -133,12 +134,12 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the files into six clusters by the words they use."""
-    return file_models.cluster_files(materialize(_postings(spark, data_dir)), k=6)
+    return cluster_files(materialize(_postings(spark, data_dir)), k=6)
 
 
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn eight topics, and list each file's mix of them beside each topic's top words."""
-    return file_models.learn_topics(materialize(_postings(spark, data_dir)), k=8)
+    """Learn six topics, and list each file's mix of them beside each topic's top words."""
+    return learn_topics(materialize(_postings(spark, data_dir)), k=6)
 
 
 def file_folder_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def file_folder_model(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = materialize(salted_join(_postings(spark, data_dir), ages, ["file_path"], like=lines))
     folder = folder_of("file_path")
     trains = F.col("is_old") & (folder != UNFILED)
-    predicted = file_models.predict_labels(postings.where(trains).withColumn("label", folder), postings.where(~trains))
+    predicted = predict_labels(postings.where(trains).withColumn("label", folder), postings.where(~trains))
     return predicted.select("file_path", folder.alias("folder"), F.col("predicted").alias("predicted_folder"))
 
 

@@ -30,3 +30,6 @@ SMALL_INPUT_BYTES = Setting("spark.tallyweave.smallInputBytes", 8 << 20)
 
 # A stop list of up to this many entries may be written into the query plan; a longer one is joined.
 INLINE_STOP_WORDS = Setting("spark.tallyweave.inlineStopWords", 10_000)
+
+# From this many points on, k-means stops rereading those that are too far from any border to change cluster.
+BORDERLAND_POINTS = Setting("spark.tallyweave.borderlandPoints", 20_000_000)

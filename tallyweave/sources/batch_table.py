@@ -16,7 +16,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyweave.sources.files import Location
+from tallyweave.sources.files import Location, literal
 from tallyweave.sources.tables import local_frame
 
 _MARKERS = "_batches"
@@ -91,7 +91,7 @@ class BatchTable:
                 return False
             raise LookupError(f"table {self.name} does not exist")
         if self._describe("Type") != "MANAGED":
-            raise PermissionError(f"the catalog does not own the files of {self.name}, at {self.folder}")
+            raise PermissionError(f"the catalog does not own {self.name}; to drop it, remove {self.folder} yourself")
         self.spark.sql(f"DROP TABLE {self.name}")
         self._folder = None
         return True
@@ -200,7 +200,7 @@ class BatchTable:
         if not names:
             return local_frame(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", str(self.folder))
-        return reader.parquet(*(str(self.folder / name) for name in sorted(names))).select(*self.columns)
+        return reader.parquet(*(literal(self.folder / name) for name in sorted(names))).select(*self.columns)
 
     def _write(self, rows: DataFrame, batch: str, replaces: int = 0) -> None:
         # Each attempt gets a partition of its own, so what a failed one left behind is never mixed in.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import cached_property
@@ -22,6 +23,11 @@ def as_paths(paths: Paths) -> list[str]:
     return listed
 
 
+def literal(path: str | PathLike | Location) -> str:
+    """A path as Spark's readers must be given it, since they, unlike its writers, expand glob characters."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(path))
+
+
 class Location:
     """A path on a local disk, HDFS or an object store. Meant for markers and model files, not for data."""
 

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyweave.sources.files import literal
+
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write rows as a Parquet folder and return a scan of it."""
     rows.write.mode(mode).parquet(str(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.sources.files import Paths, as_paths, claim_output
+from tallyweave.sources.files import Paths, as_paths, claim_output, literal
 from tallyweave.sources.tables import write_table
 
 # The ``status`` that every parser gives a line it accepts. Any other status names the reason for rejecting it.
@@ -69,7 +69,7 @@ def quarantine(parsed: DataFrame, path: str, mode: str = "errorifexists", strict
 
 
 def require_empty_quarantine(spark: SparkSession, path: str) -> None:
-    count = spark.read.parquet(str(path)).count()
+    count = spark.read.parquet(literal(path)).count()
     if count:
         raise MalformedInputError(f"{count} malformed input lines were set aside in {path}")
 

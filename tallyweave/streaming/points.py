@@ -61,8 +61,7 @@ class _DayEnd:
     centers: np.ndarray
 
     def plus(self, day: datetime.date, more: Totals) -> "_DayEnd":
-        so_far = self.totals
-        totals = Totals(so_far.sizes + more.sizes, so_far.costs + more.costs, so_far.sums + more.sums)
+        totals = self.totals + more
         return _DayEnd(day, totals, totals.move(self.centers).centers)
 
     def rows(self) -> list[tuple]:

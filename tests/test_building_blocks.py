@@ -48,6 +48,11 @@ def test_salted_join_spreads_a_hot_key(spark, hot):
         assert largest_task_share(skew.salted_join(rows, lookup, ["key"])) < 0.15
 
 
+def test_cached_salted_rows_are_not_shuffled_again(spark, hot):
+    with skew.SaltedRows(skewed(spark, 600), ["key"]) as rows:
+        assert plan_of(rows.join(spark.range(100).toDF("key"))).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_tiled_join_spreads_the_matches_of_one_key(spark):
     with session_settings(spark, {settings.TILE_ROWS.key: 50}):
         rows = skewed(spark, 3000)

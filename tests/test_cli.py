@@ -59,6 +59,14 @@ def test_clustering_commands(run, tmp_path):
     assert run("kmeans", points, tmp_path / "fourth", "-k", 2) == 1
 
 
+def test_output_folders_may_hold_glob_characters(run, tmp_path):
+    text, odd = write_lines(tmp_path / "text", ["1, 234", "2, 234"]), tmp_path / "run [1] {a}*"
+    assert run("word-count", text, odd / "counts") == 0
+    assert run("common-friends", text, odd / "lists", odd / "shared", "--strict") == 0
+    assert run("kmeans", text, odd / "clusters", "--times", 0) == 0
+    assert text_lines(odd / "shared") == ["[1,2]\t[234]"]
+
+
 def test_table_commands(spark, run, table_name, tmp_path):
     puts = write_puts(tmp_path / "puts.parquet", ("1", "Home", "Province", "North"), ("1", "Contact", "Phone", "0"))
     assert run("table-create", table_name, "Home") == 0

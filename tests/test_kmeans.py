@@ -1,6 +1,7 @@
 """Clustering jobs and operators."""
 
 import math
+from itertools import islice
 from statistics import fmean, pstdev
 from unittest import mock
 
@@ -14,6 +15,7 @@ from tallyweave.operators.nearest import label
 from tallyweave.plans import inputs, points_sql
 from tallyweave.plans import points as plans
 from tallyweave.session import session_settings
+from tallyweave.settings import BORDERLAND_POINTS
 from tallyweave.sources import point_files
 from tallyweave.sources.tables import local_frame
 from tallyweave.sources.text import MalformedInputError
@@ -157,6 +159,24 @@ def test_an_empty_cluster_keeps_its_centre_and_its_number(spark):
         assert cached.fit([(50, 50), (9, 9)], 1).rows() == [(0, 50, 50, 0, 0), (1, 1, 0, 2, 162 + 130)]
 
 
+@pytest.mark.parametrize(("k", "features"), [(4, ["x", "y"]), (14, ["x", "y"]), (4, "vector")])
+def test_reading_only_the_borderland_changes_no_update(spark, k, features):
+    sample = np.random.default_rng(0).uniform(0, 100, (2000, 2)).tolist()
+    points = points_of(spark, *sample).selectExpr("*", "array(x, y) AS vector")
+    narrowing = mock.patch.object(kmeans, "near_a_border", wraps=kmeans.near_a_border)
+    with session_settings(spark, {BORDERLAND_POINTS.key: 0}), PointSet(points, features) as cached, narrowing as spy:
+        updates = list(islice(cached.updates(sample[:k]), 16))
+    assert spy.called
+
+    centers = sample[:k]
+    for update in updates:
+        moved, groups = brute_force.update(sample, centers)
+        assert update.sizes.tolist() == [len(group) for group in groups]
+        assert update.centers == pytest.approx(np.array(moved), rel=1e-12)
+        assert update.costs == pytest.approx([brute_force.cost(group, centers) for group in groups], rel=1e-10)
+        centers = moved
+
+
 def test_too_few_points_to_start_from(spark):
     with pytest.raises(ValueError, match="only 1"):
         kmeans.first_points(points_of(spark, (0, 0)), 2, order="x")

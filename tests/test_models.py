@@ -47,7 +47,7 @@ def test_file_clusters_follow_the_folders(spark):
 def test_topics_follow_the_folders(spark):
     mixes = words.corpus_topics(spark, data_dir("sf0.1")).toPandas()
     assert mixes.groupby("file_path").share.sum().to_numpy() == pytest.approx(1)
-    assert mixes.top_words.nunique() == 8
+    assert mixes.top_words.nunique() == 6
     main_topics = mixes.loc[mixes.groupby("file_path").share.idxmax()]
     assert purity(dict(zip(main_topics.file_path, main_topics.topic))) >= 0.7
 
@@ -127,7 +127,7 @@ def test_the_number_of_well_separated_groups_is_recommended(spark):
 
 def test_one_cluster_count_is_recommended_for_odd_points(spark, odd_dir):
     counts, costs, _, recommended = zip(*rows_of(points.kmeans_choose_k(spark, odd_dir)))
-    assert counts == tuple(range(2, 11)) and sum(recommended) == 1
+    assert counts == tuple(range(3, 22, 3)) and sum(recommended) == 1
     assert list(costs) == sorted(costs, reverse=True)
 
 
