@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.kmeans import cluster_totals
 from tallyweave.operators.nearest import XY, distance_blocks, label, sql_double, sum_over_points
+from tallyweave.operators.sizing import merge_group
 from tallyweave.sources.tables import local_frame
 
 
@@ -90,14 +91,17 @@ def silhouette(points: DataFrame, centers: np.ndarray) -> DataFrame:
     return local_frame(points.sparkSession, rows, "cluster int, n bigint, silhouette double")
 
 
-def radii(points: DataFrame, centers: np.ndarray, accuracy: int = 2000) -> DataFrame:
+def radii(points: DataFrame, centers: np.ndarray, sketch_size: int = 2000) -> DataFrame:
     """Per non-empty cluster: ``n``, and the distances ``r50``, ``r90``, ``r99`` that hold those shares of it.
 
-    They come from a mergeable quantile summary whose rank error is about ``n / accuracy``.
+    They come from a KLL quantile sketch. The default is exact up to 2000 points, and beyond that is almost always
+    within 0.15% of the true rank.
     """
-    quantiles = F.percentile_approx(F.sqrt("squared_distance"), [0.5, 0.9, 0.99], accuracy)
-    named = (quantiles[place].alias(name) for place, name in enumerate(["r50", "r90", "r99"]))
-    return label(points, centers).groupBy("cluster").agg(F.count("*").alias("n"), *named)
+    sketch = F.kll_sketch_agg_double(F.sqrt("squared_distance"), sketch_size).alias("sketch")
+    parts = label(points, centers).groupBy("cluster", merge_group()).agg(F.count("*").alias("n"), sketch)
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    quantiles = (F.kll_sketch_get_quantile_double(merged, F.lit(q / 100)).alias(f"r{q}") for q in (50, 90, 99))
+    return parts.groupBy("cluster").agg(F.sum("n").alias("n"), *quantiles)
 
 
 def density_grid(labelled: DataFrame, lowest: int = -1, highest: int = 101) -> DataFrame:

@@ -62,11 +62,8 @@ def links(listings: DataFrame) -> DataFrame:
 
 def from_both_ends(pairs: DataFrame) -> DataFrame:
     """Each row of :func:`links` as its two ends see it, adding ``person``, ``other``, ``lists``, ``listed_by``."""
-    ends = (
-        "inline(array((person_a, person_b, a_lists_b, b_lists_a), "
-        "(person_b AS person_a, person_a AS person_b, b_lists_a AS a_lists_b, a_lists_b AS b_lists_a))) "
-        "AS (person, other, lists, listed_by)"
-    )
+    from_a, from_b = "person_a, person_b, a_lists_b, b_lists_a", "person_b, person_a, b_lists_a, a_lists_b"
+    ends = f"stack(2, {from_a}, {from_b}) AS (person, other, lists, listed_by)"
     return pairs.selectExpr("*", ends).drop(*PAIR, "a_lists_b", "b_lists_a")
 
 

@@ -1,6 +1,7 @@
-"""Choosing task counts from the size of a DataFrame's input."""
+"""Keeping tasks at a sensible size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyweave.settings import SMALL_INPUT_BYTES
 
@@ -11,6 +12,8 @@ FULL_TASK_BYTES = 128 << 20
 # Spark does not cut a file into splits smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
 
+_MERGE_GROUPS = 256
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and cached tables that the rows are computed from. No job is run."""
@@ -39,3 +42,8 @@ def spread(scan: DataFrame) -> DataFrame:
     if 2 * size >= tasks * _MIN_SPLIT_BYTES or 2 * len(scan.inputFiles()) >= tasks:
         return scan
     return scan.repartition(tasks)
+
+
+def merge_group() -> Column:
+    """A key under which sketches are merged first, so that no single task merges one from every input task."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

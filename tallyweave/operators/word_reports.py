@@ -33,14 +33,14 @@ def index_by_file(lines: DataFrame, rules: WordRules) -> DataFrame:
     distinct_lines = lines.groupBy("line_id", "file_path", "line_text").agg(F.count("*").alias("copies"))
     # Sorted, a word's occurrences in a line are neighbours, and the first of them stands for the line.
     sorted_tokens = distinct_lines.withColumn("tokens", F.sort_array(tokens(rules.clean("line_text"))))
-    occurrences = sorted_tokens.select("*", F.posexplode_outer("tokens").alias("position", "word"))
-    first_in_line = ~F.col("word").eqNullSafe(F.get("tokens", F.col("position") - 1))
+    with_previous = F.inline(F.arrays_zip("tokens", F.array_prepend("tokens", ""))).alias("word", "previous")
+    occurrences = sorted_tokens.select("line_id", "file_path", "copies", with_previous)
     postings = (
         occurrences.where(rules.long_enough("word"))
         .groupBy("word", "file_path")
         .agg(
             F.sum("copies").alias("n"),
-            F.count_if(first_in_line).alias("n_lines"),
+            F.count_if(F.col("word") != F.col("previous")).alias("n_lines"),
             F.min("line_id").alias("first_line_id"),
         )
     )
@@ -68,12 +68,7 @@ def neighbouring_words(lines: DataFrame, rules: WordRules) -> DataFrame:
     line_tokens = tokens(rules.clean("line_text"))
     if stop_words is not None:
         kept = F.filter(line_tokens, lambda word: rules.long_enough(word) & ~word.isin(stop_words))
-        # The array comes out of a generator of its own, or the optimizer would copy its making into a filter.
-        pairs = (
-            lines.select(F.explode(F.array(kept)).alias("kept"))
-            .select("kept", F.posexplode("kept").alias("position", "word"))
-            .select("word", F.get("kept", F.col("position") + 1))
-        )
+        pairs = lines.select(kept.alias("kept")).selectExpr("inline(arrays_zip(kept, slice(kept, 2, size(kept))))")
     else:
         numbered = materialize(lines.select(F.monotonically_increasing_id().alias("line"), "line_text"))
         placed = numbered.select("line", F.posexplode(line_tokens).alias("position", "word"))

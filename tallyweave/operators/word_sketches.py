@@ -6,11 +6,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweave.operators.sizing import merge_group
 from tallyweave.operators.words import WordRules, words
 
-# Sketches are merged in this many groups first, so that no single task merges one per input partition.
-_MERGE_GROUPS = 256
-
 
 def daily_vocabulary_sketches(lines: DataFrame, rules: WordRules, precision: int = 14) -> DataFrame:
     """Per ``day`` of arrival: the exact ``n_words`` and a HyperLogLog ``sketch`` of the distinct words.
@@ -20,8 +18,10 @@ def daily_vocabulary_sketches(lines: DataFrame, rules: WordRules, precision: int
     dated = lines.withColumn("day", F.to_date("arrived_at"))
     return (
         words(dated, rules, keep=["day"])
+        .groupBy("day", merge_group())
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("word", precision).alias("sketch"))
         .groupBy("day")
-        .agg(F.count("*").alias("n_words"), F.hll_sketch_agg("word", precision).alias("sketch"))
+        .agg(F.sum("n").alias("n_words"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -58,12 +58,13 @@ def frequent_words(lines: DataFrame, rules: WordRules, min_share: float = 0.001)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
     summary = (
         words(lines, rules)
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy(merge_group())
         .agg(
             F.count("*").alias("n"),
             F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(counters)).alias("sketch"),
         )
-        .groupBy(F.lit(True).alias("any_words"))
+        # Unlike a plain aggregation, a constant key gives no row when there are no words.
+        .groupBy(F.lit(True))
         .agg(F.sum("n").alias("n_total"), merged.alias("sketch"))
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / min_share)))

@@ -61,12 +61,14 @@ class BatchTable:
         self._folder: Location | None = None
 
     def exists(self) -> bool:
-        """Whether the table exists.
+        """Whether the table exists. An unrelated table of this name is an error, so it is never written or dropped.
 
         Without a metastore, Spark forgets its tables when the session ends. A table whose files are still in
         the database's folder is registered again here, so that jobs can be restarted there too.
         """
         if self.spark.catalog.tableExists(self.name):
+            if not {"write_id", *self.columns} <= set(self.spark.table(self.name).columns):
+                raise ValueError(f"{self.name} is some other kind of table")
             return True
         database, table = self.name.split(".")
         folder = Location(self.spark, self.spark.catalog.getDatabase(database).locationUri) / table.lower()
@@ -167,10 +169,7 @@ class BatchTable:
 
     def _definition(self) -> str:
         partitions = ", ".join(["write_id", *self._partition_by])
-        return (
-            f"CREATE TABLE {self.name} ({self._schema}, write_id string) "
-            f"USING parquet PARTITIONED BY ({partitions})"
-        )
+        return f"CREATE TABLE {self.name} ({self._schema}, write_id string) USING parquet PARTITIONED BY ({partitions})"
 
     def _describe(self, field: str) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()

@@ -7,6 +7,7 @@ import math
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyweave.functions.calendar import week_start
 from tallyweave.functions.text import folder_of
@@ -22,10 +23,11 @@ def as_text_folder(lines: DataFrame, column: str = "line_text") -> str:
     return folder
 
 
-def as_text_folders(lines: DataFrame) -> list[str]:
-    """Write the non-null lines as text, with one scratch folder for each folder named in ``file_path``."""
+def as_text_folders(lines: DataFrame, max_folders: int = 64) -> list[str]:
+    """Write the non-null lines as text to several scratch folders, keeping each folder of ``file_path`` together."""
     root = Location(lines.sparkSession, scratch_path(lines.sparkSession, "folders"))
-    filed = lines.select(folder_of("file_path").alias("folder"), "line_text").dropna(subset="line_text")
+    folder = F.pmod(F.hash(folder_of("file_path")), F.lit(max_folders))
+    filed = lines.select(folder.alias("folder"), "line_text").dropna()
     filed.write.partitionBy("folder").text(str(root))
     return [str(root / name) for name in root.names() if name.startswith("folder=")] or [str(root)]
 

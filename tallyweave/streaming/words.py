@@ -58,7 +58,7 @@ def daily_top_words(
 
     Lines that are undated, or took longer than ``max_delay_seconds`` to arrive, go to ``<table>_set_aside``.
     That is judged from the line alone; a watermark would make it depend on how lines fall into batches.
-    Full counts are kept by day in ``<table>_counts``, and a batch ranks only the days that it adds to.
+    Full counts are kept in ``<table>_counts``, and a batch ranks only the days that it adds to.
     """
     spark = lines.sparkSession
 
@@ -68,7 +68,7 @@ def daily_top_words(
         return most_frequent(latest, k, by=["day"])
 
     ranking = BatchTable(spark, table, "day date, rank bigint, word string, n bigint", merge=leaders)
-    counts = BatchTable(spark, f"{table}_counts", _DAILY_COUNTS, merge=sum_counts, partition_by=["day"])
+    counts = BatchTable(spark, f"{table}_counts", _DAILY_COUNTS, merge=lambda rows: _by_day(sum_counts(rows)))
     set_aside = side_table(lines, f"{table}_set_aside", "reason")
     deadline = F.col("written_at") + F.make_dt_interval(secs=F.lit(max_delay_seconds))
     reason = F.when(F.col("written_at").isNull(), "undated").when(F.col("arrived_at") > deadline, "late")
@@ -76,10 +76,15 @@ def daily_top_words(
     def store(name: str, batch: DataFrame) -> None:
         set_aside.append(name, batch.withColumn("reason", reason).where(reason.isNotNull()))
         on_time = batch.where(reason.isNull()).withColumn("day", F.to_date("written_at"))
-        counts.append(name, count_words(on_time, rules, by=["day"]))
+        counts.append(name, _by_day(count_words(on_time, rules, by=["day"])))
         if name not in ranking.batches():
             days = [row.day for row in counts.rows_of(name).select("day").distinct().collect()]
             totals = sum_counts(counts.rows().where(F.col("day").isin(days)))
             ranking.append(name, most_frequent(totals, k, by=["day"]))
 
     return RunningStream(start(lines, store, [ranking, counts, set_aside], checkpoint, interval), ranking.read)
+
+
+def _by_day(counts: DataFrame) -> DataFrame:
+    """Sorted files let a read of a few days skip the others, without a small file for every day of every batch."""
+    return counts.sortWithinPartitions("day")

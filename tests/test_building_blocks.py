@@ -135,6 +135,13 @@ def test_a_read_whose_files_are_gone_fails_instead_of_missing_rows(spark, table_
         stale.collect()
 
 
+def test_an_unrelated_table_is_never_dropped(spark, table_name):
+    spark.range(1).write.saveAsTable(table_name)
+    with pytest.raises(ValueError, match="other kind of table"):
+        counts_table(spark, table_name).drop()
+    assert spark.table(table_name).count() == 1
+
+
 def test_table_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         counts_table(spark, "x; DROP TABLE y")

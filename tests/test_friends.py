@@ -16,7 +16,8 @@ from tallyweave.settings import HUB_LISTERS
 from tallyweave.sources.friend_table import CommonFriendsTable
 from tallyweave.sources.tables import local_frame
 from tallyweave.sources.text import MalformedInputError
-from tests.support import Stopped, assert_rows, fetch, rows_of, stopping_before, text_lines, write_lines
+from tallyweave.workspace import materialize
+from tests.support import Stopped, assert_rows, fetch, plan_of, rows_of, stopping_before, text_lines, write_lines
 
 # A small example with a known answer: two files of friend lists, and the friends that each pair shares.
 LISTS = [
@@ -171,6 +172,23 @@ def test_friends_listed_by_everyone_are_never_expanded(spark):
     assert graph.triangles(edges).where("n_triangles > 0").count() == 0
 
 
+def test_a_much_asked_edge_is_split_by_adaptive_execution(spark):
+    # Everyone lists b, so every pair with a asks whether a lists b.
+    crowd = spark.range(20_000, numPartitions=4).selectExpr("string(id) AS person")
+    edges = crowd.selectExpr("person", "'b' AS friend").union(edges_of(spark, {"a": "b"}))
+    pairs = crowd.selectExpr("person AS lighter", "'a' AS heavier")
+    as_at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, as_at_scale):
+        counted = friends.friends_shared_by(materialize(pairs), friends.edge_table(edges)).groupBy("lighter").count()
+        assert len(counted.collect()) == 20_000
+    assert "skew=true" in plan_of(counted)
+
+
 def test_components_of_a_long_chain_split_over_many_batches(spark):
     chain = {f"{number:03}": [f"{number + 1:03}"] for number in range(300) if number != 99}
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):

@@ -20,7 +20,17 @@ from tallyweave.sources import point_files
 from tallyweave.sources.tables import local_frame
 from tallyweave.sources.text import MalformedInputError
 from tests import brute_force
-from tests.support import Stopped, assert_rows, fetch, plan_of, rows_of, stopping_before, text_lines, write_lines
+from tests.support import (
+    Stopped,
+    assert_rows,
+    data_dir,
+    fetch,
+    plan_of,
+    rows_of,
+    stopping_before,
+    text_lines,
+    write_lines,
+)
 
 # An example with a known answer: 100 points, and below, the centres that two runs over them must reach.
 SAMPLE = """
@@ -244,6 +254,27 @@ def test_silhouette_equals_the_comparison_of_all_pairs(spark, odd_dir, odd_point
     assert_rows(cluster_reports.silhouette(points_of(spark, (0, 0), (1, 1)), [(0, 0)]), [(0, 2, 0.0)])
 
 
+@pytest.mark.parametrize("scale", [None, "sf0.1"])
+def test_radii_lie_within_half_a_percent_of_their_rank(spark, odd_dir, scale):
+    folder = data_dir(scale) if scale else odd_dir
+    listed = f"SELECT cluster, list_sort(list(sqrt(squared_distance))) FROM ({points_sql.LABELLED_POINTS}) GROUP BY ALL"
+    distances = dict(fetch(folder, listed))
+    rows = rows_of(plans.approx_cluster_radii(spark, folder))
+    assert {cluster: n for cluster, n, *_ in rows} == {cluster: len(own) for cluster, own in distances.items()}
+    for cluster, n, *radii in rows:
+        for share, radius in zip([0.5, 0.9, 0.99], radii):
+            lowest, highest = max(1, math.floor((share - 0.005) * n)), min(n, math.ceil((share + 0.005) * n))
+            assert distances[cluster][lowest - 1] <= radius <= distances[cluster][highest - 1]
+
+
+def test_clustering_no_points(spark, empty_dir):
+    for query in (plans.approx_cluster_radii, plans.kmeans_bisecting, plans.stream_kmeans):
+        assert_rows(query(spark, empty_dir), [])
+    unmoved = [(cluster, *center, 0) for cluster, center in enumerate(plans.GRID_OF_9)]
+    assert_rows(plans.kmeans_converge(spark, empty_dir), [(*row, 1, True) for row in unmoved])
+    assert_rows(plans.kmeans_sampled(spark, empty_dir), [(*row, 0) for row in unmoved])
+
+
 @pytest.mark.parametrize(("query", "allowed"), [(plans.kmeans_sampled, 1.05), (plans.kmeans_auto_start, 1.25)])
 def test_shortcuts_cost_little_more_than_a_full_fit(spark, folder, query, allowed):
     points = fetch(folder, f"SELECT x, y FROM ({points_sql.POINTS})")
