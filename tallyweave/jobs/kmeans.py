@@ -15,14 +15,16 @@ from itertools import islice, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweave.operators import cluster_reports
 from tallyweave.operators.kmeans import PointSet, Update
-from tallyweave.operators.nearest import label
+from tallyweave.operators.nearest import XY, label
 from tallyweave.sources import point_files
 from tallyweave.sources.files import Location, Paths, as_paths, claim_output, literal
 from tallyweave.sources.tables import local_frame, write_table
-from tallyweave.sources.text import quarantine, read_lines, require_empty_quarantine
+from tallyweave.sources.text import OK, quarantine, read_lines, require_empty_quarantine
+from tallyweave.workspace import cached
 
 # The built-in run: three starting centres as x,y pairs, and the number of updates after the first.
 DEFAULT_START = "86,43,5,36,16,58"
@@ -127,14 +129,18 @@ def _run(
 
     # From here on the folder is this run's own, so a step that it left half-written can be redone.
     rejected, labels = folder / REJECTED, folder / LABELS
-    if not rejected.is_complete():
-        quarantine(point_files.parse_points(lines), str(rejected), "overwrite")
-    if strict:
-        require_empty_quarantine(spark, str(rejected))
-    points = point_files.points(lines)
-    updates = save_iterations(points, start, iterations, output)
+    # One pass over the text serves both the quarantine and the iterations. Only bad lines keep their text in it.
+    if_bad = (F.when(F.col("status") != OK, F.col(name)).alias(name) for name in ("file_path", "line_text", "status"))
+    with cached(point_files.parse_points(lines).select(*XY, *if_bad)) as parsed:
+        if not rejected.is_complete():
+            quarantine(parsed, str(rejected), "overwrite")
+        if strict:
+            require_empty_quarantine(spark, str(rejected))
+        with PointSet(parsed.where(F.col("x").isNotNull()), are_cached=True) as points:
+            updates = save_iterations(points, start, iterations, output)
     if not labels.is_complete():
-        point_files.write_labels(label(points, updates[iterations[-1]].centers), str(labels), "overwrite")
+        labelled = label(point_files.points(lines), updates[iterations[-1]].centers)
+        point_files.write_labels(labelled, str(labels), "overwrite")
     return Clustering(updates, point_files.read_labels(spark, literal(labels)))
 
 
@@ -160,18 +166,17 @@ def read_iterations(spark: SparkSession, output: str, iterations: range) -> dict
     return {iteration: point_files.read_update(folder) for iteration, folder in complete}
 
 
-def save_iterations(points: DataFrame, start: np.ndarray, iterations: range, output: str) -> dict[int, Update]:
+def save_iterations(points: PointSet, start: np.ndarray, iterations: range, output: str) -> dict[int, Update]:
     """Make one update per iteration number, saving each under ``Data<number>`` as soon as it is done.
 
     Leading iterations that are already complete there are read instead of computed.
     """
-    spark = points.sparkSession
+    spark = points.coordinates.sparkSession
     done = read_iterations(spark, output, iterations)
     centers = done[max(done)].centers if done else start
-    with PointSet(points) as cached:
-        for iteration, update in zip(iterations[len(done) :], cached.updates(centers)):
-            point_files.write_update(_iteration_folder(spark, output, iteration), update)
-            done[iteration] = update
+    for iteration, update in zip(iterations[len(done) :], points.updates(centers)):
+        point_files.write_update(_iteration_folder(spark, output, iteration), update)
+        done[iteration] = update
     return done
 
 
@@ -210,10 +215,10 @@ def sweep(points: DataFrame, runs: DataFrame, output: str, *, overwrite: bool =
     spark = points.sparkSession
     mode = claim_output(spark, output, overwrite)
     waiting = runs.select("run_id", "times", "k", "start_centers").toLocalIterator()
-    with PointSet(points) as cached:
+    with PointSet(points) as point_set:
         while True:
             group = list(islice(waiting, _RUNS_PER_PASS))
-            outcomes = local_frame(spark, _sweep_group(cached, group), _SWEEP_SCHEMA)
+            outcomes = local_frame(spark, _sweep_group(point_set, group), _SWEEP_SCHEMA)
             stored = write_table(outcomes.coalesce(1), output, mode)
             if len(group) < _RUNS_PER_PASS:
                 return stored

@@ -96,7 +96,7 @@ def get_as_of(log: DataFrame, requests: DataFrame) -> DataFrame:
     columns = materialize(puts(log).groupBy(*CELL).agg(F.min("arrived_at").alias("first_put_at")))
     candidates = tiled_join(asked, columns, ["row_key", "col_family"])
     probes = candidates.where(F.col("first_put_at") <= F.col("asked_at")).drop("first_put_at")
-    answers = _highest_so_far(materialize(probes), puts(log), CELL, version(), "put")
+    answers = _highest_so_far(probes, puts(log), CELL, version(), "put")
     return answers.where(outlives("put.seq", "deleted_seq")).select("get_id", "qualifier", "put.cell_value", "put.seq")
 
 

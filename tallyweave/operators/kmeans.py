@@ -98,20 +98,23 @@ def block_totals(block: np.ndarray, centers: np.ndarray, weights: np.ndarray | f
 
 
 class PointSet:
-    """The coordinates of some points, cached for the length of a ``with`` block."""
+    """The coordinates of some points, cached for the length of a ``with`` block unless they ``are_cached``."""
 
-    def __init__(self, points: DataFrame, features: Features = XY):
+    def __init__(self, points: DataFrame, features: Features = XY, are_cached: bool = False):
         self.features = features
         self.coordinates = points.select(*feature_columns(features))
+        self._caches = not are_cached
         self._narrowed = ExitStack()
 
     def __enter__(self) -> PointSet:
-        self.coordinates.persist()
+        if self._caches:
+            self.coordinates.persist()
         return self
 
     def __exit__(self, *error) -> None:
         self._narrowed.close()
-        self.coordinates.unpersist()
+        if self._caches:
+            self.coordinates.unpersist()
 
     def totals(self, *models: np.ndarray) -> list[Totals]:
         return cluster_totals(self.coordinates, models, self.features)

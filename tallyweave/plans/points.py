@@ -58,8 +58,10 @@ def kmeans_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and list every iteration's centres, sizes and cost, to see how a clustering settles."""
-    points, output = inputs.points(spark, data_dir), scratch_path(spark, "iterations")
-    return jobs.history_frame(spark, jobs.save_iterations(points, BUILT_IN_START, range(BUILT_IN_UPDATES), output))
+    output = scratch_path(spark, "iterations")
+    with PointSet(inputs.points(spark, data_dir)) as cached:
+        updates = jobs.save_iterations(cached, BUILT_IN_START, range(BUILT_IN_UPDATES), output)
+    return jobs.history_frame(spark, updates)
 
 
 def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:

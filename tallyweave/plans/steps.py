@@ -7,7 +7,7 @@ from tallyweave.functions import ids, text
 from tallyweave.jobs import cells as cell_jobs
 from tallyweave.jobs import kmeans as kmeans_jobs
 from tallyweave.operators import cells, friends, students, words
-from tallyweave.operators.kmeans import cluster_totals
+from tallyweave.operators.kmeans import PointSet, cluster_totals
 from tallyweave.operators.nearest import label
 from tallyweave.operators.words import WordRules
 from tallyweave.plans import inputs
@@ -157,9 +157,9 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two updates from the saved centres, as they stand in the folders ``Data0`` and ``Data1``."""
-    points, centers = inputs.points(spark, data_dir), inputs.saved_centers(spark, data_dir)
     folder = scratch_path(spark, "iterations")
-    kmeans_jobs.save_iterations(points, centers, range(2), folder)
+    with PointSet(inputs.points(spark, data_dir)) as cached:
+        kmeans_jobs.save_iterations(cached, inputs.saved_centers(spark, data_dir), range(2), folder)
     return kmeans_jobs.history_frame(spark, kmeans_jobs.read_iterations(spark, folder, range(2)))
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyweave import cli
+from tallyweave.plans.catalog import all_queries
 from tests import odd_tables
 from tests.support import assert_rows, text_lines, write_lines
 
@@ -88,6 +89,12 @@ def test_query_command(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
 
 
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__.replace('``', '`')} |" in listed
+
+
 def test_a_table_outlives_the_process_that_made_it(tmp_path):
     def run_process(*arguments):
         session = ["--master", "local[1]", "--conf", f"spark.sql.warehouse.dir={tmp_path / 'warehouse'}"]
