@@ -139,30 +139,35 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     The matches of a heavy key form a rectangle, which is cut into tiles of about ``tileRows`` rows a side.
     The task count is fixed here, since adaptive execution would merge tiles by their small input size.
     """
-    keys = list(keys)
-    side = TILE_ROWS.get(left.sparkSession)
-    marks = left.selectExpr(*keys, "1 AS _l", "0 AS _r").union(right.selectExpr(*keys, "0", "1"))
-    sizes = marks.dropna().groupBy(*keys).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
-    matches = F.col("_l").cast("double") * F.col("_r")
-    heaviest = sizes.where(matches > side * side).orderBy(matches.desc()).limit(MAX_HOT_KEYS).collect()
-
-    tasks = _join_tasks(left, right)
-    if heaviest:
-        grids = [(*key, _shard_count(n, side), _shard_count(m, side)) for *key, n, m in heaviest]
-        grid = _key_table(left, keys, grids, "_tile_rows", "_tile_columns")
-        left = _to_tiles(left, grid, keys, tasks, own="_tile_row", across="_tile_column")
-        right = _to_tiles(right, grid, keys, tasks, own="_tile_column", across="_tile_row")
-        keys += ["_tile_row", "_tile_column"]
-        tasks = max(tasks, min(MAX_TASKS, sum(n * m for *_, n, m in grids) // _TILES_PER_TASK))
-    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
-    return joined.drop("_tile_row", "_tile_column")
-
-
-def _to_tiles(rows: DataFrame, grid: DataFrame, keys: list[str], tasks: int, own: str, across: str) -> DataFrame:
-    """Put each row in one strip of its key's grid and copy it to every tile of that strip.
-
-    The rows are dealt out first: stored by key, all of a hot key's copies would be made by a few tasks.
-    """
-    placed = rows.repartition(tasks, *rows.columns).join(grid, keys, "left")
-    strip = _own_shard(rows, f"{own}s").alias(own)
-    return placed.select(*rows.columns, strip, _every_shard(f"{across}s").alias(across))
+    left, right, on = _partition_into_tiles(left, right, list(keys))
+    return left.join(right, on).drop("_tile_row", "_tile_column")
+
+
+def _partition_into_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    side, tasks = TILE_ROWS.get(left.sparkSession), _join_tasks(left, right)
+    marks = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
+    # A key that only one side has makes no matches, but its rows are shuffled all the same.
+    counts = map(F.expr, ["greatest(count_if(_left), 1) AS _n", "greatest(count_if(NOT _left), 1) AS _m"])
+    work = F.col("_n").cast("double") * F.col("_m")
+    sizes = marks.dropna().groupBy(*keys).agg(*counts)
+    heaviest = sizes.where(work > side * side).orderBy(work.desc()).limit(MAX_HOT_KEYS).collect()
+    if not heaviest:
+        return left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys
+
+    per_task = _TILES_PER_TASK * side * side
+    tasks = max(tasks, _shard_count(sum(n * m for *_, n, m in heaviest), per_task))
+    grids = [(*key, _shard_count(n, side), _shard_count(m, side)) for *key, n, m in heaviest]
+    grid = _key_table(left, keys, grids, "_tile_rows", "_tile_columns")
+    on = [*keys, "_tile_row", "_tile_column"]
+
+    def to_tiles(rows: DataFrame, own: str, across: str, n_copies: int) -> DataFrame:
+        """Put each row in one strip of its key's grid and copy it to every tile of that strip."""
+        if n_copies > per_task:
+            # Stored by key, all of a hot key's copies would be made by a few tasks.
+            rows = rows.repartition(tasks, *rows.columns)
+        tile = _own_shard(rows, f"{own}s").alias(own), _every_shard(f"{across}s").alias(across)
+        return rows.join(grid, keys, "left").select(*rows.columns, *tile).repartition(tasks, *on)
+
+    left = to_tiles(left, "_tile_row", "_tile_column", sum(n * _shard_count(m, side) for *_, n, m in heaviest))
+    right = to_tiles(right, "_tile_column", "_tile_row", sum(m * _shard_count(n, side) for *_, n, m in heaviest))
+    return left, right, on

@@ -59,6 +59,12 @@ def test_tiled_join_spreads_the_matches_of_one_key(spark):
         assert largest_task_share(skew.tiled_join(rows, rows.toDF("key", "other"), ["key"])) < 0.1
 
 
+def test_tiling_spreads_a_hot_key_that_the_other_side_lacks(spark):
+    with session_settings(spark, {**NO_MERGED_TASKS, settings.TILE_ROWS.key: 50, settings.SMALL_INPUT_BYTES.key: 0}):
+        tiled, _, _ = skew._partition_into_tiles(skewed(spark, 30_000), spark.range(2, 100).toDF("key"), ["key"])
+        assert largest_task_share(tiled) < 0.15
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_totals_equal_a_sequential_scan(spark, hot, keys):
     rows = skewed(spark, 300).withColumn("value", F.expr("if(id % 7 < 3, NULL, id * 37 % 101)"))
