@@ -76,7 +76,8 @@ def _through_hubs_alone(followers: DataFrame, edges: DataFrame, k: int) -> Itera
         members = top_k(followers, ["person"], depth, ["hubs"]).selectExpr("hubs AS other_hubs", "person AS friend")
         reachable = salted_join(_closest_circles(asking_circles, circles, depth), members, ["other_hubs"])
         head = top_k(reachable.drop("other_hubs"), [F.desc("n_hubs"), "friend"], depth, ["hubs"]).drop("rank")
-        offers = materialize(salted_join(asking, head, ["hubs"]).drop("hubs").join(listed, EDGE, "left"))
+        # Stored, the heads have a known size, so that Spark does not broadcast the followers to them instead.
+        offers = materialize(salted_join(asking, materialize(head), ["hubs"]).drop("hubs").join(listed, EDGE, "left"))
         yield offers.where(eligible).select(*friends.as_pair(*EDGE), "n_hubs")
 
         too_short = (F.count("*") == depth) & (F.count_if(eligible) < k)
