@@ -90,15 +90,20 @@ def _propose_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = np.concatenate([batch.hash_person_a, batch.hash_person_b])
         lowest_first = pd.DataFrame({"id": ends, "hash": hashes}).drop_duplicates("id").sort_values("hash")
         ids = lowest_first["id"].to_numpy()
-        a, b = pd.Index(ids).get_indexer(ends).reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = lowest_connected(len(ids), *pd.Index(ids).get_indexer(ends).reshape(2, -1))
         yield pd.DataFrame({"person": ids, "hash": lowest_first["hash"].to_numpy()[root], "root": ids[root]})
 
 
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node of one batch, numbered from 0, the lowest node that links from ``a`` to ``b`` connect it to."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def hops(listings: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """``hops`` from the nearest source, walking edges either way, and ``via``, the lowest id one hop nearer.
 
