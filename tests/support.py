@@ -8,10 +8,10 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyweave import settings
-from tallyweave.plans.inputs import SCHEMAS
 from tallyweave.sources.files import Location
 
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -28,16 +28,16 @@ EVERYTHING_IS_HOT = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
