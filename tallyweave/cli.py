@@ -15,7 +15,7 @@ from tallyweave.session import build_session
 from tallyweave.sources import point_files
 from tallyweave.sources.cell_table import CellTable
 from tallyweave.sources.files import claim_output
-from tallyweave.sources.text import read_lines
+from tallyweave.sources.text import quarantine, read_lines
 
 
 def _merge_counts(spark: SparkSession, inputs: list[str], output: str, rejected: str, overwrite: bool) -> None:
@@ -31,11 +31,15 @@ def _friend_pairs(spark: SparkSession, inputs: list[str], output: str, overwrite
     friends.pairs_from_lists(spark, inputs).write.mode(mode).parquet(output)
 
 
-def _label_points(spark: SparkSession, inputs: list[str], output: str, centers: str, overwrite: bool) -> None:
+def _label_points(
+    spark: SparkSession, inputs: list[str], output: str, centers: str, strict: bool, overwrite: bool
+) -> None:
     """Label x,y lines against a saved iteration, without updating it."""
-    claim_output(spark, f"{output}/{kmeans.LABELS}", overwrite, [*inputs, centers])
-    points = point_files.points(read_lines(spark, inputs))
-    kmeans.save_labels(points, point_files.read_centers(spark, centers), output, overwrite=overwrite)
+    for step in (kmeans.LABELS, kmeans.REJECTED):
+        mode = claim_output(spark, f"{output}/{step}", overwrite, [*inputs, centers])
+    lines, saved = read_lines(spark, inputs), point_files.read_centers(spark, centers)
+    quarantine(point_files.parse_points(lines), f"{output}/{kmeans.REJECTED}", mode, strict)
+    kmeans.save_labels(point_files.points(lines), saved, output, overwrite=overwrite)
 
 
 def _create_table(spark: SparkSession, table: str, families: list[str]) -> None:
@@ -71,7 +75,10 @@ def _compact(spark: SparkSession, table: str) -> None:
 
 def _drop_table(spark: SparkSession, table: str, if_exists: bool) -> None:
     """Drop a wide-column table with its data."""
-    print("dropped" if CellTable(spark, table).drop(if_exists) else "no such table")
+    stored = CellTable(spark, table)
+    print("dropped" if stored.drop(if_exists) else "no such table")
+    for folder in filter(None, (stored.log.leftovers(), stored.rejected.leftovers())):
+        print(f"nothing uses {folder} any more; remove it to free its space")
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None, overwrite: bool) -> None:
@@ -93,7 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
     switches = {
         "--overwrite": "replace existing output",
         "--strict": "fail on malformed lines instead of only setting them aside",
-        "--resume": "keep the complete steps of a stopped run with the same arguments",
+        "--resume": "keep the complete steps of a stopped run with the same arguments and input files",
+        "--continued-lines": "let a very long inverted list take several lines",
         "--if-exists": "do not fail if there is no such table",
     }
 
@@ -119,7 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--rejected", required=True, help="folder for malformed lines")
 
     restartable = ["--strict", "--resume", "--overwrite"]
-    option = command("common-friends", friends.common_friends, "inputs+", "intermediate", "output", *restartable)
+    folders = ["inputs+", "intermediate", "output"]
+    option = command("common-friends", friends.common_friends, *folders, "--continued-lines", *restartable)
     option("--rejected", help="folder for malformed lines (default <intermediate>-rejected)")
     command("friend-pairs", _friend_pairs, "inputs+", "output", "--overwrite")
 
@@ -131,7 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--snapshot", required=True, help="file or folder of cx,cy<TAB>... lines")
     option("--saved-iteration", type=int, required=True, help="the iteration that the snapshot holds")
     option("--last-iteration", type=int, default=kmeans.DEFAULT_TIMES, help="where to end (default %(default)s)")
-    option = command("label-points", _label_points, "inputs+", "output", "--overwrite")
+    option = command("label-points", _label_points, "inputs+", "output", "--strict", "--overwrite")
     option("--centers", required=True, help="file or folder of cx,cy<TAB>... lines")
 
     command("table-create", _create_table, "table", "families+")

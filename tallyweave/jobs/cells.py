@@ -22,7 +22,8 @@ def import_students(table: CellTable, records: DataFrame, reports: str, *, overw
 
     The first six fields are loaded, and a scan of all rows and everyone's ``Home`` family are written to
     ``<reports>/scan`` and ``<reports>/homes``. Then English joins an existing family, which needs no change to
-    the table, and e-mail joins a new one, which must be declared first. Running it again changes no cell.
+    the table, and e-mail joins a new one, which must be declared first. Running it again changes no cell, and
+    compacts the table, so that it does not grow either.
     """
     spark = records.sparkSession
     scan, homes = f"{reports}/scan", f"{reports}/homes"
@@ -30,15 +31,19 @@ def import_students(table: CellTable, records: DataFrame, reports: str, *, overw
     claim_output(spark, homes, overwrite)
     run = uuid.uuid4().hex
 
-    table.create(students.FIRST_FAMILIES)
+    is_new = table.create(students.FIRST_FAMILIES)
     table.apply(f"records-{run}", students.record_puts(records, students.FIRST_FIELDS))
-    write_table(table.scan(), scan, mode)
-    write_table(table.cells("Home"), homes, mode)
+    # A table's first batch of puts is already one row per cell.
+    current = cells.puts(table.log.rows()) if is_new else materialize(table.cells())
+    write_table(cells.scan_as_maps(current), scan, mode)
+    write_table(current.where(F.col("col_family") == "Home"), homes, mode)
 
     table.apply(f"english-{run}", students.record_puts(records, ["english"]))
     if "Contact" not in table.families():
         table.add_family("Contact")
     table.apply(f"email-{run}", students.record_puts(records, ["email"]))
+    if not is_new:
+        table.compact()
     return table.cells()
 
 

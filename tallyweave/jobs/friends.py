@@ -3,15 +3,15 @@
 An output folder that exists is refused before any work is done, unless ``overwrite`` is set.
 """
 
-import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators import friends
-from tallyweave.operators.ordering import join_runs
 from tallyweave.sources import friend_files
-from tallyweave.sources.files import Location, Paths, as_paths, claim_output, literal
+from tallyweave.sources.files import Location, Paths, as_paths, claim_output, describe_inputs, literal
+from tallyweave.sources.friend_table import CommonFriendsTable
 from tallyweave.sources.tables import write_table
 from tallyweave.sources.text import quarantine, read_lines, require_empty_quarantine, split_by_status
 from tallyweave.workspace import materialize
@@ -28,16 +28,19 @@ def load_adjacency(lines: DataFrame, output: str, rejected: str, *, overwrite: b
 def save_inverted_lists(listings: DataFrame, output: str, *, overwrite: bool = False) -> DataFrame:
     """Write everyone who lists each friend as text. Returns ``friend``, ``persons`` and ``n_persons``."""
     mode = claim_output(listings.sparkSession, output, overwrite)
-    runs = materialize(friends.inverted_runs(listings))
-    friend_files.write_inverted_lists(runs, output, mode)
-    return join_runs(runs, ["friend"], ",").toDF("friend", "persons", "n_persons")
+    lists = materialize(friends.inverted_lists(listings))
+    friend_files.write_inverted_lists(lists, output, mode)
+    return lists
 
 
 def pairs_from_lists(spark: SparkSession, lists: Paths) -> DataFrame:
     """Expand saved inverted lists, and nothing else, into ``person_a``, ``person_b``, ``friend`` rows."""
+    return friends.friend_pairs(_saved_edges(spark, lists))
+
+
+def _saved_edges(spark: SparkSession, lists: Paths) -> DataFrame:
     saved = friend_files.read_inverted_lists(spark, lists)
-    listings = saved.select(F.explode("persons").alias("person"), "friend")
-    return friends.friend_pairs(friends.edge_table(listings))
+    return friends.edge_table(saved.select(F.explode("persons").alias("person"), "friend"))
 
 
 def common_friends(
@@ -48,6 +51,7 @@ def common_friends(
     *,
     rejected: str | None = None,
     strict: bool = False,
+    continued_lines: bool = False,
     resume: bool = False,
     overwrite: bool = False,
 ) -> DataFrame:
@@ -55,32 +59,57 @@ def common_friends(
 
     The first step leaves inverted lists at ``intermediate``, and malformed lines at ``rejected``, by default
     ``<intermediate>-rejected``; with ``strict`` any such line fails the job. The second step turns the lists
-    into ``[a,b]<TAB>[f1,f2]`` lines at ``output``.
+    into ``[a,b]<TAB>[f1,f2]`` lines at ``output``. With ``continued_lines`` a hub's list takes several lines.
 
-    With ``resume``, complete lists that were made from the same input paths are kept, and the input is not
-    read again. Replacing anything else that a stopped run left behind takes ``overwrite``.
+    With ``resume``, complete lists are kept if the input files have not changed since, and a second step that was
+    stopped is run again. Replacing anything that a stopped run had committed takes ``overwrite``.
     """
     paths = as_paths(inputs)
     rejected = rejected or f"{str(intermediate).rstrip('/')}-rejected"
-    mode = claim_output(spark, output, overwrite, [*paths, intermediate, rejected])
-    origin = json.dumps(sorted(Location(spark, path).uri for path in paths))
+    origin, report = describe_inputs(spark, paths), Location(spark, output)
     record = Location(spark, intermediate) / _INPUTS_FILE
-
-    if resume and record.exists() and record.read_text() == origin:
-        if strict:
-            require_empty_quarantine(spark, rejected)
+    earlier = (resume and record.read_json()) or {}
+    has_lists = earlier.get("inputs") == origin
+    is_own_output = has_lists and earlier["output"] == report.uri
+
+    if has_lists and strict:
+        require_empty_quarantine(spark, rejected)
+    if is_own_output and not overwrite and report.is_complete():
+        return friend_files.read_common_friends(spark, literal(output))
+    if is_own_output and set(report.names()) <= {"_temporary"}:
+        mode = "append"
     else:
+        mode = claim_output(spark, output, overwrite, [*paths, intermediate, rejected])
+
+    if not has_lists:
         claim_output(spark, intermediate, overwrite, [*paths, output, rejected])
         claim_output(spark, rejected, overwrite, [*paths, output, intermediate])
         parsed = friend_files.parse_adjacency(read_lines(spark, paths))
         quarantine(parsed, rejected, mode, strict)
-        friend_files.write_inverted_lists(friends.inverted_runs(friend_files.listings(parsed)), intermediate, mode)
-        record.write_text(origin)
-
-    friend_files.write_common_friends(pairs_from_lists(spark, literal(intermediate)), output, mode)
+        listings = friend_files.listings(parsed)
+        if continued_lines:
+            friend_files.write_continued_lists(friends.inverted_runs(listings), intermediate, mode)
+        else:
+            friend_files.write_inverted_lists(friends.inverted_lists(listings), intermediate, mode)
+    # An older report that is still to be overwritten must not pass for this run's.
+    record.write_json({"inputs": origin, "output": None if report.is_complete() else report.uri})
+
+    friend_files.write_common_friends(_saved_edges(spark, literal(intermediate)), output, mode)
     return friend_files.read_common_friends(spark, literal(output))
 
 
+def apply_removals(table: CommonFriendsTable, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Apply named batches of removals, return the pairs that lost friends, and compact the table.
+
+    After a stop among the batches, the same call picks up at the first unfinished one.
+    """
+    for name, removals in batches:
+        table.remove(name, removals)
+    losses = materialize(table.losses())
+    table.compact()
+    return losses
+
+
 def common_friends_without_hubs(
     listings: DataFrame, max_listed: int, hubs_output: str, *, overwrite: bool = False
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Clustering jobs. A run fills one output folder:
 
-* ``part-*.json``: the arguments of the run, by which a restart recognizes it
+* ``part-*.json``: the arguments of the run and a digest of its input files, by which a restart recognizes it
 * ``Rejected``: malformed lines, with the reason
 * ``Data0``, ``Data1``, ...: the centres, sizes and costs after each update, each readable alone
 * ``FinalRank``: ``cluster<TAB>original line`` for every point
@@ -21,7 +21,7 @@ from tallyweave.operators import cluster_reports
 from tallyweave.operators.kmeans import PointSet, Update
 from tallyweave.operators.nearest import XY, label
 from tallyweave.sources import point_files
-from tallyweave.sources.files import Location, Paths, as_paths, claim_output, literal
+from tallyweave.sources.files import Location, Paths, as_paths, claim_output, describe_inputs, literal
 from tallyweave.sources.tables import local_frame, write_table
 from tallyweave.sources.text import OK, quarantine, read_lines, require_empty_quarantine
 from tallyweave.workspace import cached
@@ -122,7 +122,7 @@ def _run(
 ) -> Clustering:
     folder = Location(spark, output)
     lines = read_lines(spark, paths)
-    inputs = sorted(Location(spark, path).uri for path in paths)
+    inputs = describe_inputs(spark, paths)
     arguments = {"inputs": inputs, "start": start.tolist(), "first": iterations[0], "last": iterations[-1]}
     if not (resume and _stored_arguments(folder) == arguments):
         _store_arguments(folder, arguments, claim_output(spark, output, overwrite, paths))

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators import words
-from tallyweave.operators.word_reports import index_by_file
+from tallyweave.operators.word_reports import evenness, index_by_file
 from tallyweave.operators.word_sketches import daily_vocabulary_sketches
 from tallyweave.operators.words import WordRules
 from tallyweave.sources import word_files
 from tallyweave.sources.batch_table import BatchTable
 from tallyweave.sources.files import Paths, as_paths, claim_output, literal
 from tallyweave.sources.tables import write_table
-from tallyweave.sources.text import accepted, quarantine, read_lines
+from tallyweave.sources.text import accepted, quarantine, read_lines, write_lines
 from tallyweave.workspace import materialize
 
 
@@ -56,6 +56,36 @@ def top_words(
     return word_files.read_ranked_report(spark, literal(output))
 
 
+def extend_stop_list(
+    lines: DataFrame,
+    rules: WordRules,
+    stop_list: str,
+    report: str,
+    *,
+    min_evenness: float = 0.5,
+    k: int = 100,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Add the words that are spread evenly over the files to the stop list, and redo the ranked report.
+
+    Writes the old entries and the added words to ``stop_list``. Returns every ``word`` with ``n``, ``evenness``,
+    whether it was ``added``, and its ``rank`` if it is in the report.
+    """
+    spark = lines.sparkSession
+    old_list = [] if rules.stop_words is None else rules.stop_words.inputFiles()
+    mode = claim_output(spark, stop_list, overwrite, [report, *old_list])
+    claim_output(spark, report, overwrite, [stop_list, *old_list])
+
+    judged = materialize(evenness(lines, rules).withColumn("added", F.round("evenness", 9) >= min_evenness))
+    entries = judged.where("added").select("word")
+    if rules.stop_words is not None:
+        entries = rules.stop_words.select("word").dropna().union(entries)
+    write_lines(entries, stop_list, mode)
+    top = words.most_frequent(judged.where("NOT added"), k)
+    word_files.write_ranked_report(top, report, mode)
+    return judged.join(top.drop("n"), "word", "left")
+
+
 def count_with_totals(lines: DataFrame, rules: WordRules, output: str, *, overwrite: bool = False) -> DataFrame:
     """Write the counts of the cleaned words, and return one row on how many tokens each rule dropped."""
     mode = claim_output(lines.sparkSession, output, overwrite)

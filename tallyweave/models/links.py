@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators import friends
 from tallyweave.operators.friends import EDGE, PAIR
-from tallyweave.operators.skew import tiled_join
+from tallyweave.operators.pairing import Pairs
 from tallyweave.workspace import materialize
 
 # Counts enter as whole-number logarithms. Any number of pairs then collapses into a few thousand weighted
@@ -28,11 +28,13 @@ def candidate_features(edges: DataFrame) -> DataFrame:
     are, and ``listed_by`` says whether the candidate already lists the person.
     """
     weighed = materialize(friends.with_degrees(edges.select(*EDGE)))
-    met = tiled_join(friends.as_side(weighed, "a"), friends.as_side(weighed, "b"), ["friend"])
-    evidence = met.where("person_a < person_b").unionByName(friends.link_marks(weighed), allowMissingColumns=True)
+    ends = [f"{side}.{name} AS {name}_{side}" for side in "ab" for name in ("person", "n_friends")]
+    listers = Pairs(weighed, "friend", F.struct("person", "n_friends", "n_listed_by"))
+    met = listers.all().selectExpr("friend", "a.n_listed_by", *ends)
+    evidence = met.unionByName(friends.link_marks(weighed), allowMissingColumns=True)
     pairs = evidence.groupBy(*PAIR).agg(
         F.count("friend").alias("n_common"),
-        F.sum(1 / F.col("n_listed_by_a")).alias("closeness"),
+        F.sum(1 / F.col("n_listed_by")).alias("closeness"),
         *(F.max(name).alias(name) for name in ("n_friends_a", "n_friends_b")),
         *friends.link_directions(),
     )

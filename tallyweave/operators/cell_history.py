@@ -1,11 +1,14 @@
 """Questions about a wide-column table's past: versions, changes, and reads as of a moment."""
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.cells import CELL, deletes, for_requests, not_deleted, outlives, puts, version
+from tallyweave.operators.cells import CELL, deletes, for_requests, log_keeping, not_deleted, outlives, puts, version
 from tallyweave.operators.ordering import running_maxima, top_k
 from tallyweave.operators.skew import salted_join, tiled_join
 from tallyweave.workspace import materialize
@@ -19,6 +22,43 @@ def newest_versions(log: DataFrame, k: int = 3) -> DataFrame:
     return newest.join(counts, CELL).selectExpr(*CELL, "cell_value", "int(rank) AS version", "seq", "n_versions")
 
 
+@dataclass(frozen=True)
+class Retention:
+    """How many ``versions`` of a cell a family keeps, and for how many ``days``. None sets no limit."""
+
+    versions: int | None = 1
+    days: int | None = None
+
+    def __post_init__(self):
+        if (self.versions is not None and self.versions < 1) or (self.days or 0) < 0:
+            raise ValueError(f"expected at least one version and no negative days, got {self}")
+
+
+def stored_versions(log: DataFrame) -> DataFrame:
+    """The distinct versions that no delete hides, each with the earliest ``stored_at`` of its puts."""
+    return not_deleted(puts(log).groupBy(*CELL, "cell_value", "seq").agg(F.min("stored_at").alias("stored_at")), log)
+
+
+def compact_versions(log: DataFrame) -> DataFrame:
+    """The shortest log with the same :func:`stored_versions`."""
+    return log_keeping(stored_versions(log), log)
+
+
+def expire(log: DataFrame, today: datetime.date, limits: Mapping[str, Retention]) -> DataFrame:
+    """The log of each cell's newest versions, less those stored longer before midnight than its family allows."""
+    versions = materialize(stored_versions(log))
+
+    def kept(family: str, retention: Retention) -> DataFrame:
+        own = versions.where(F.col("col_family") == family)
+        if retention.versions is not None:
+            own = top_k(own, [F.desc("seq"), F.desc("cell_value")], retention.versions, CELL).drop("rank")
+        if retention.days is not None:
+            own = own.where(F.to_date("stored_at") >= today - datetime.timedelta(retention.days))
+        return own
+
+    return log_keeping(reduce(DataFrame.union, map(kept, limits, limits.values())), log)
+
+
 def write_conflicts(log: DataFrame) -> DataFrame:
     """The writes whose outcome hangs on a tie-break, because several share one ``seq``.
 

@@ -13,15 +13,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.ordering import join_runs, number_rows, sorted_runs
+from tallyweave.operators.ordering import join_runs, number_rows, running_sums, sorted_runs
 from tallyweave.operators.sizing import is_small
-from tallyweave.operators.skew import salted_join, tiled_join
+from tallyweave.operators.skew import join_tasks, salted_join, tiled_join
 from tallyweave.workspace import materialize
 
 PUT, DELETE = "put", "delete"
 CELL = ["row_key", "col_family", "qualifier"]
 LOG_SCHEMA = "op string, row_key string, col_family string, qualifier string, cell_value string, seq bigint"
 
+# A long scan is answered in pages of this many rows, which go to different tasks.
+_PAGE_ROWS = 1024
+
 
 def rejection_reason(families: Sequence[str]) -> Column:
     """Why a mutation cannot be applied to a table with these families, or null if it can."""
@@ -80,10 +83,14 @@ def outlives(seq: Column | str, deleted_seq: Column | str) -> Column:
     return deleted.isNull() | (put > deleted)
 
 
-def not_deleted(written: DataFrame, log: DataFrame) -> DataFrame:
-    """Those rows, derived from the log's puts and having ``row_key`` and ``seq``, that no delete hides."""
-    marked = salted_join(written, _last_deletes(log), ["row_key"], "left", like=log)
-    return marked.where(outlives("seq", "deleted_seq")).select(*written.columns)
+def not_deleted(reduced: DataFrame, log: DataFrame) -> DataFrame:
+    """Those rows, aggregated from the log's puts and having ``row_key`` and ``seq``, that no delete hides.
+
+    Hot keys are looked for among these rows, where a row that is merely rewritten often is no longer one.
+    """
+    stored = reduced if is_small(log) else materialize(reduced)
+    marked = salted_join(stored, _last_deletes(log), ["row_key"], "left")
+    return marked.where(outlives("seq", "deleted_seq")).select(*reduced.columns)
 
 
 def current_cells(log: DataFrame) -> DataFrame:
@@ -93,10 +100,14 @@ def current_cells(log: DataFrame) -> DataFrame:
 
 
 def compact_log(log: DataFrame) -> DataFrame:
-    """The shortest equivalent log: the current cells, and each row's last delete to hide puts that come late."""
-    kept = current_cells(log).select(F.lit(PUT).alias("op"), "*")
+    """The shortest equivalent log."""
+    return log_keeping(current_cells(log), log)
+
+
+def log_keeping(kept: DataFrame, log: DataFrame) -> DataFrame:
+    """A log of puts of the kept cells, and of each row's last delete, to hide puts that come late."""
     markers = _last_deletes(log).select(F.lit(DELETE).alias("op"), "row_key", F.col("deleted_seq").alias("seq"))
-    return kept.unionByName(markers, allowMissingColumns=True)
+    return kept.select(F.lit(PUT).alias("op"), "*").unionByName(markers, allowMissingColumns=True)
 
 
 def records_as_puts(records: DataFrame, columns: Mapping[str, tuple[str, str]], seq: str) -> DataFrame:
@@ -138,6 +149,33 @@ def get(log: DataFrame, requests: DataFrame) -> DataFrame:
     return answers.select(*requests.columns, "qualifier", "cell_value")
 
 
+def scan_ranges(cells: DataFrame, scans: DataFrame) -> DataFrame:
+    """Answer scans from a ``start_key`` up to a ``stop_key``, in one ``col_family`` or, if that is null, in all.
+
+    A null or empty bound is open. Returns the ``scan_id`` with each cell found, and ``row_no``, which numbers a
+    scan's rows from 1. There is no range join: the bounds are sorted in among the row keys, which turns each scan
+    into an interval of row numbers, so the work follows the size of the answer.
+    """
+    stored = materialize(cells.select(*CELL, "cell_value"))
+    # A cell is in two scopes: that of its family and that of all families, which is the empty list.
+    scoped = stored.withColumn("scope", F.explode(F.array(F.array("col_family"), F.array())))
+    keys = scoped.select("scope", "row_key").distinct().withColumn("is_key", F.lit(1))
+    ends = "stack(2, coalesce(start_key, ''), true, nullif(stop_key, ''), false) AS (row_key, is_start)"
+    bounds = scans.selectExpr("scan_id", "array_compact(array(col_family)) AS scope", ends, "0 AS is_key")
+    order = ["scope", F.asc_nulls_last("row_key"), "is_key", "scan_id"]
+    timeline = materialize(keys.unionByName(bounds, allowMissingColumns=True))
+    numbered = materialize(running_sums(timeline, order, {"number": F.col("is_key")}))
+
+    interval = F.expr("max(if(is_start, number, 0)) AS skipped"), F.expr("max(if(is_start, 0, number)) AS last")
+    intervals = numbered.where("is_key = 0").groupBy("scan_id").agg(*interval).where("skipped < last")
+    pages = intervals.selectExpr("*", f"explode(sequence(skipped + 1, last, {_PAGE_ROWS})) AS page")
+    in_page = f"explode(sequence(page, least(page + {_PAGE_ROWS - 1}, last))) AS number"
+    wanted = pages.repartition(join_tasks(stored), "scan_id", "page").selectExpr("scan_id", "skipped", in_page)
+    row_numbers = numbered.where("is_key = 1").select("scope", "row_key", "number")
+    found = tiled_join(wanted, materialize(salted_join(scoped, row_numbers, ["scope", "row_key"])), ["number"])
+    return found.selectExpr("scan_id", "number - skipped AS row_no", *CELL, "cell_value")
+
+
 def scan_as_text(cells: DataFrame) -> DataFrame:
     """Per row: ``row_no`` in byte order of the key, ``n_cells``, and ``cells`` as ``family:qualifier=value;...``."""
     item = F.concat("col_family", F.lit(":"), "qualifier", F.lit("="), "cell_value")

@@ -8,7 +8,8 @@ those that take ``edges`` expect each once, in a table that is cheap to read aga
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.ordering import sorted_runs
+from tallyweave.operators.ordering import join_runs, sorted_runs
+from tallyweave.operators.pairing import Pairs
 from tallyweave.operators.skew import salted_join, tiled_join
 from tallyweave.workspace import materialize
 
@@ -85,6 +86,11 @@ def inverted_runs(listings: DataFrame) -> DataFrame:
     return sorted_runs(listings.select(*EDGE).distinct(), ["friend"], ["person"], F.col("person"), ",")
 
 
+def inverted_lists(listings: DataFrame) -> DataFrame:
+    """Per ``friend``: everyone who lists them, sorted and comma-joined, as ``persons``, and ``n_persons``."""
+    return join_runs(inverted_runs(listings), ["friend"], ",").toDF("friend", "persons", "n_persons")
+
+
 def as_side(rows: DataFrame, side: str, on: str = "friend") -> DataFrame:
     """Suffix every column but one, ahead of a join on that column."""
     return rows.toDF(*(name if name == on else f"{name}_{side}" for name in rows.columns))
@@ -93,11 +99,10 @@ def as_side(rows: DataFrame, side: str, on: str = "friend") -> DataFrame:
 def friend_pairs(edges: DataFrame) -> DataFrame:
     """One row ``person_a``, ``person_b``, ``friend`` for every two people who list the same friend.
 
-    A friend with d listers gives d(d-1)/2 rows. That is the answer itself, so it cannot be avoided, but the
-    join is tiled: no task makes more than a bounded share of a hub's pairs.
+    A friend with d listers gives d(d-1)/2 rows. That is the answer itself, so it cannot be avoided, but each
+    is made once, and no task makes more than a bounded share of a hub's pairs.
     """
-    joined = tiled_join(as_side(edges, "a"), as_side(edges, "b"), ["friend"])
-    return joined.where(F.col("person_a") < F.col("person_b")).select(*PAIR, "friend")
+    return Pairs(edges, "friend", F.col("person")).all().selectExpr("a AS person_a", "b AS person_b", "friend")
 
 
 def pairs_involving(chosen: DataFrame, others: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Large groups are cut into consecutive slices by range partitioning. Each slice i
 one summary row per slice is needed to stitch the slices together.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +55,21 @@ def running_maxima(
     return _running(rows, keys, order, values, F.max, F.greatest)
 
 
+def partition_by_sample(rows: DataFrame, column: str, sample: Sequence[str], tasks: int) -> DataFrame:
+    """Range-partition rows by a string column, given a sample of its values, and number each row's ``range``.
+
+    Spark's own range partitioning computes all the rows once more to sample them.
+    """
+    ordered = sorted(sample)
+    bounds = sorted({ordered[len(ordered) * part // tasks] for part in range(1, tasks)}) if ordered else []
+    listed, found = F.from_json(F.lit(json.dumps(bounds)), "array<string>"), F.col("range")
+    ranged = rows.withColumn("range", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
+        is_beyond = F.get(listed, found + (step - 1)) <= F.col(column)
+        ranged = ranged.withColumn("range", F.when(is_beyond, found + step).otherwise(found))
+    return ranged.repartitionById(len(bounds) + 1, "range") if bounds else ranged.repartition(1)
+
+
 def _with_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotKeys | None]:
     """Large inputs are stored first, since finding and splitting their hot keys reads them several times."""
     if is_small(rows):

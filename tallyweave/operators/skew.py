@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyweave.operators.sizing import is_small
@@ -106,7 +107,7 @@ class SaltedRows:
 
     def partitioned(self) -> DataFrame:
         """The rows shuffled so that each ordinary key, and each shard of a hot one, is in a single task."""
-        return self._rows.repartition(_join_tasks(self._rows), *self._on)
+        return self._rows.repartition(join_tasks(self._rows), *self._on)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with few rows per key, copying those of a hot key to each of its shards."""
@@ -125,7 +126,8 @@ def salted_join(
     return SaltedRows(rows, keys, like).join(lookup, how)
 
 
-def _join_tasks(*sides: DataFrame) -> int:
+def join_tasks(*sides: DataFrame) -> int:
+    """The tasks for a step whose work is far larger than its input, which adaptive execution would misjudge."""
     spark = sides[0].sparkSession
     cores = spark.sparkContext.defaultParallelism
     if all(is_small(side) for side in sides):
@@ -143,8 +145,20 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right, on).drop("_tile_row", "_tile_column")
 
 
+def tiled_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """The tiles of :func:`tiled_join` as pairs of groups, for a function that reduces a tile without listing it."""
+    left, right, on = _partition_into_tiles(left, right, list(keys))
+    return left.groupBy(*on).cogroup(right.groupBy(*on))
+
+
+def tasks_for_matches(n_matches: float, *sides: DataFrame) -> int:
+    """Enough tasks for each to make only a few tiles' worth of matches."""
+    side = TILE_ROWS.get(sides[0].sparkSession)
+    return max(join_tasks(*sides), _shard_count(n_matches, _TILES_PER_TASK * side * side))
+
+
 def _partition_into_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    side, tasks = TILE_ROWS.get(left.sparkSession), _join_tasks(left, right)
+    side, tasks = TILE_ROWS.get(left.sparkSession), join_tasks(left, right)
     marks = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
     # A key that only one side has makes no matches, but its rows are shuffled all the same.
     counts = map(F.expr, ["greatest(count_if(_left), 1) AS _n", "greatest(count_if(NOT _left), 1) AS _m"])

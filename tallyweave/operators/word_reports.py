@@ -176,3 +176,18 @@ def keyness(counts: DataFrame, archive: DataFrame) -> DataFrame:
 
     ratio = surprise(here, size_here, excess) + surprise(there, size_there, -excess)
     return merged.where(here > 0).withColumn("keyness", F.signum(excess) * ratio)
+
+
+def evenness(lines: DataFrame, rules: WordRules) -> DataFrame:
+    """Per ``word``: ``n``, and its ``evenness``, which is 1 if it is spread over the files just as all words are.
+
+    That is the sum, over the files, of the smaller of the file's share of the word and its share of all words:
+    one minus the deviation of proportions (Gries, 2008).
+    """
+    postings = materialize(count_words(lines, rules, by=["file_path"]))
+    files = materialize(postings.groupBy("file_path").agg(F.sum("n").alias("n_file")))
+    totals = postings.groupBy("word").agg(F.sum("n").alias("n_word"))
+    sized = salted_join(salted_join(postings, files, ["file_path"]), totals, ["word"], like=postings)
+    overlap = F.least(F.col("n") / F.col("n_word"), F.col("n_file") / files.agg(F.sum("n_file")).scalar())
+    by_word = sized.withColumn("overlap", overlap).groupBy("word")
+    return by_word.agg(F.sum("n").alias("n"), F.sum("overlap").alias("evenness"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.text import clean, delete_matches, tokens
 from tallyweave.operators.ordering import running_sums, top_k
+from tallyweave.operators.sizing import is_small
+from tallyweave.operators.skew import salted_join
 from tallyweave.workspace import materialize
 
 # Deeper nests of regular expressions overflow the stack of Spark's analyzer.
@@ -61,8 +63,16 @@ def cleaned_tokens(lines: DataFrame, rules: WordRules, keep: Sequence[str] = ())
 
 
 def words(lines: DataFrame, rules: WordRules, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per occurrence of a word."""
-    return rules.without_stop_words(cleaned_tokens(lines, rules, keep))
+    """One row per occurrence of a word. Frequent words are salted if the stop list is too large to broadcast."""
+    occurrences = cleaned_tokens(lines, rules, keep)
+    if rules.stop_words is None:
+        return occurrences
+    stop_words = rules.stop_words.select("word")
+    if is_small(stop_words):
+        kept = occurrences.join(F.broadcast(stop_words), "word", "left_anti")
+    else:
+        kept = salted_join(occurrences, stop_words.distinct(), ["word"], "left_anti")
+    return kept.select(*occurrences.columns)
 
 
 def count_tokens(lines: DataFrame) -> DataFrame:

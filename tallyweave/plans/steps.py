@@ -118,7 +118,7 @@ def explode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_inverted_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges as they come back from saved inverted lists."""
     folder = scratch_path(spark, "lists")
-    friend_files.write_inverted_lists(friends.inverted_runs(inputs.listings(spark, data_dir)), folder)
+    friend_files.write_inverted_lists(friends.inverted_lists(inputs.listings(spark, data_dir)), folder)
     return friend_files.read_inverted_lists(spark, folder).select("friend", F.explode("persons").alias("person"))
 
 
@@ -132,7 +132,7 @@ def write_common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the shared-friends report."""
     folder = scratch_path(spark, "shared")
     edges = friends.edge_table(inputs.listings(spark, data_dir))
-    friend_files.write_common_friends(friends.friend_pairs(edges), folder)
+    friend_files.write_common_friends(edges, folder)
     return _lines_in(spark, folder)
 
 

@@ -1,8 +1,9 @@
 """A catalog table that takes its rows in named batches, each exactly once.
 
 Plain Parquet tables cannot update rows, so a batch is appended as a partition of its own and reads merge the
-partitions. An update then costs as much as the batch, however large the table is. A batch counts only once
-its marker file exists, so a write that stops midway is never seen and can simply be repeated.
+partitions. An update then costs as much as the batch, however large the table is. A batch counts only once a
+numbered marker file names it, so a write that stops midway is never seen and can simply be repeated. The newest
+marker lists all live partitions, so no step has to go through the table's history.
 
 One writer at a time is assumed.
 """
@@ -19,20 +20,24 @@ from pyspark.sql.types import StructType
 from tallyweave.sources.files import Location, literal
 from tallyweave.sources.tables import local_frame
 
+_DEFINITION = "_table.json"
 _MARKERS = "_batches"
+_NAMES = "_names"
+_DROPS = "_drops"
 
 # This many partitions of one tier are compacted into one of the next. A read then merges, and a row is
 # rewritten, a number of times that grows only with the logarithm of the number of batches.
 BATCHES_PER_TIER = 16
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class _Write(NamedTuple):
-    """A finished partition: a batch, or a compaction that replaces the newest few partitions before it."""
+    """A finished partition: a batch, or, above tier 0, a compaction of several partitions."""
 
     write_id: str
-    replaces: int
-    batch: str
-    tier: int = 0
+    batch: str | None
+    tier: int
 
 
 class BatchTable:
@@ -47,7 +52,7 @@ class BatchTable:
         spark: SparkSession,
         name: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Merge = lambda rows: rows,
         partition_by: Sequence[str] = (),
     ):
         if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
@@ -58,7 +63,8 @@ class BatchTable:
         self._schema = schema
         self._merge = merge
         self._partition_by = list(partition_by)
-        self._folder: Location | None = None
+        self._found: tuple[Location, Location] | None = None
+        self._n_markers = 0
 
     def exists(self) -> bool:
         """Whether the table exists. An unrelated table of this name is an error, so it is never written or dropped.
@@ -66,55 +72,84 @@ class BatchTable:
         Without a metastore, Spark forgets its tables when the session ends. A table whose files are still in
         the database's folder is registered again here, so that jobs can be restarted there too.
         """
-        if self.spark.catalog.tableExists(self.name):
-            if not {"write_id", *self.columns} <= set(self.spark.table(self.name).columns):
-                raise ValueError(f"{self.name} is some other kind of table")
-            return True
-        database, table = self.name.split(".")
-        folder = Location(self.spark, self.spark.catalog.getDatabase(database).locationUri) / table.lower()
-        if not (folder / "_schema").exists():
+        registered, folder, records = self._locate()
+        definition = (records / _DEFINITION).read_json()
+        self._found, self._n_markers = None, 0
+        if definition is None:
             return False
-        self.spark.sql(self._definition() + " LOCATION {folder}", folder=str(folder))
-        self.spark.catalog.recoverPartitions(self.name)
+        if definition["columns"] != self.columns:
+            raise ValueError(f"{self.name} is some other kind of table")
+        if not registered:
+            self._register(folder)
+        self._found = folder, records
         return True
 
-    def create(self) -> bool:
-        """Create the table unless it exists, and say whether it was created."""
+    def create(self, **properties: object) -> bool:
+        """Create the table with its properties, all or nothing, unless it exists. Says whether it was created."""
         if self.exists():
             return False
-        self.spark.sql(self._definition())
-        (self.folder / "_schema").write_text(self._schema)
+        registered, folder, records = self._locate()
+        if (records / _MARKERS).exists():
+            raise ValueError(f"{folder} holds batches, but no definition of a table that this version can read")
+        if not registered:
+            was_begun = (folder / _DEFINITION).exists()
+            self._register(folder if was_begun else None)
+            _, folder, records = self._locate()
+        (records / _DEFINITION).write_json({"columns": self.columns, "properties": properties})
+        self._found = folder, records
         return True
 
     def drop(self, if_exists: bool = False) -> bool:
-        """Have the catalog drop the table with its files, and say whether there was one."""
+        """Drop the table, and say whether there was one. A table of the same name will start empty.
+
+        The catalog removes the files of a table that it manages. Those of a table that an earlier process left,
+        without a metastore, are only marked as dropped: see :meth:`leftovers`.
+        """
         if not self.exists():
             if if_exists:
                 return False
             raise LookupError(f"table {self.name} does not exist")
-        if self._describe("Type") != "MANAGED":
-            raise PermissionError(f"the catalog does not own {self.name}; to drop it, remove {self.folder} yourself")
+        (self.folder / _DROPS / uuid.uuid4().hex).write_text()
         self.spark.sql(f"DROP TABLE {self.name}")
-        self._folder = None
+        self._found = None
         return True
 
+    def leftovers(self) -> Location | None:
+        """The folder of a dropped table whose files are still there, for its owner to remove."""
+        _, folder, _ = self._locate()
+        return folder if (folder / _DROPS).exists() and not self.exists() else None
+
     @property
     def folder(self) -> Location:
-        if self._folder is None:
-            if not self.exists():
-                raise LookupError(f"table {self.name} does not exist")
-            self._folder = Location(self.spark, self._describe("Location"))
-        return self._folder
+        return self._places()[0]
+
+    @property
+    def records(self) -> Location:
+        """Where the small files that describe the table are kept."""
+        return self._places()[1]
 
-    def batches(self) -> list[str]:
-        """The names of all finished batches, oldest first, including those since compacted."""
-        return [write.batch for write in self._writes() if not write.replaces]
+    def properties(self) -> dict:
+        return (self.records / _DEFINITION).read_json()["properties"]
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name was finished, even if it has since been compacted."""
+        number = self._name_file(batch).read_json()
+        written = None if number is None else self._marker(number["marker"]).read_json()
+        return written is not None and _Write(*written[-1]).batch == batch
+
+    def recent_batches(self) -> list[str]:
+        """The names of the finished batches that are not compacted yet, oldest first."""
+        return [write.batch for write in self._live_writes() if not write.tier]
+
+    def is_new(self) -> bool:
+        """Whether no batch was ever finished."""
+        return not self._live_writes()
 
     def append(self, batch: str, rows: DataFrame) -> bool:
         """Add a batch unless one of that name is already in, and say whether it was added."""
-        if batch in self.batches():
+        if self.has_batch(batch):
             return False
-        self._write(rows, batch)
+        self._write(rows, batch, replacing=[])
         return True
 
     def read(self) -> DataFrame:
@@ -131,13 +166,14 @@ class BatchTable:
         live = self._live_writes()
         return self._scan([live[self._position(live, batch)]])
 
-    def compact(self) -> None:
-        """Replace all batches by their merged rows.
+    def compact(self, merge: Merge | None = None) -> None:
+        """Replace all batches by their merged rows, or by what another ``merge`` makes of them.
 
         Reads switch over when the merged partition's marker appears, and only then does the catalog drop the
         older partitions. A stop at any point leaves the table complete.
         """
-        self._merge_into_one(self._live_writes())
+        if live := self._live_writes():
+            self._write((merge or self._merge)(self._scan(live)), None, replacing=live)
         self._drop_unused_partitions()
 
     def compact_if_fragmented(self) -> None:
@@ -148,16 +184,12 @@ class BatchTable:
         if self._full_tier():
             self._drop_unused_partitions()
             while tier := self._full_tier():
-                self._merge_into_one(tier)
+                self._write(self._merge(self._scan(tier)), None, replacing=tier)
 
     def _full_tier(self) -> list[_Write]:
         newest = self._live_writes()[-BATCHES_PER_TIER:]
         return newest if len(newest) == BATCHES_PER_TIER and len({write.tier for write in newest}) == 1 else []
 
-    def _merge_into_one(self, newest: list[_Write]) -> None:
-        if newest:
-            self._write(self._merge(self._scan(newest)), "compacted", replaces=len(newest))
-
     def _drop_unused_partitions(self) -> None:
         live = {write.write_id for write in self._live_writes()}
         for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
@@ -167,45 +199,81 @@ class BatchTable:
                 literals = {column: unquote(value) for column, value in values.items()}
                 self.spark.sql(f"ALTER TABLE {self.name} DROP PARTITION ({spec})", **literals)
 
-    def _definition(self) -> str:
+    def _locate(self) -> tuple[bool, Location, Location]:
+        """Whether the catalog knows the name, the folder that goes with it, and that of the newest records."""
+        registered = self.spark.catalog.tableExists(self.name)
+        if registered:
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+            details = {row.col_name: row.data_type for row in described}
+            if not {"write_id", *self.columns} <= details.keys():
+                raise ValueError(f"{self.name} is some other kind of table")
+            folder = Location(self.spark, details["Location"])
+        else:
+            database, table = self.name.split(".")
+            folder = Location(self.spark, self.spark.catalog.getDatabase(database).locationUri) / table.lower()
+        n_drops = len((folder / _DROPS).names())
+        return registered, folder, folder / f"_after_drop_{n_drops}" if n_drops else folder
+
+    def _places(self) -> tuple[Location, Location]:
+        if self._found is None and not self.exists():
+            raise LookupError(f"table {self.name} does not exist")
+        return self._found
+
+    def _register(self, folder: Location | None) -> None:
+        """Enter the table in the catalog: as a managed one, or as an external one over an existing folder."""
         partitions = ", ".join(["write_id", *self._partition_by])
-        return f"CREATE TABLE {self.name} ({self._schema}, write_id string) USING parquet PARTITIONED BY ({partitions})"
+        create = f"CREATE TABLE {self.name} ({self._schema}, write_id string) USING parquet"
+        if folder is None:
+            self.spark.sql(f"{create} PARTITIONED BY ({partitions})")
+        else:
+            self.spark.sql(f"{create} PARTITIONED BY ({partitions}) LOCATION {{folder}}", folder=str(folder))
 
-    def _describe(self, field: str) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return {row.col_name: row.data_type for row in details}[field]
+    def _marker(self, number: int) -> Location:
+        return self.records / _MARKERS / f"{number:010d}.json"
 
-    def _writes(self) -> list[_Write]:
-        markers = (name.split(".", 2) for name in (self.folder / _MARKERS).names())
-        return [_Write(write_id, int(replaces), unquote(batch)) for write_id, replaces, batch in markers]
+    def _name_file(self, batch: str) -> Location:
+        return self.records / _NAMES / f"{quote(batch, safe='')}.json"
 
     def _live_writes(self) -> list[_Write]:
-        live: list[_Write] = []
-        for write in self._writes():
-            kept = len(live) - write.replaces
-            live[kept:] = [write._replace(tier=max((old.tier + 1 for old in live[kept:]), default=0))]
-        return live
+        # Markers have no gaps, so the newest is found by doubling and halving steps from the last one seen.
+        step = 1
+        while step:
+            if self._marker(self._n_markers + step - 1).exists():
+                self._n_markers, step = self._n_markers + step, 2 * step
+            else:
+                step //= 2
+        while self._n_markers:
+            if written := self._marker(self._n_markers - 1).read_json():
+                return [_Write(*write) for write in written]
+            self._n_markers -= 1
+        return []
 
     def _position(self, writes: list[_Write], batch: str) -> int:
         for index, write in enumerate(writes):
-            if write.batch == batch and not write.replaces:
+            if write.batch == batch:
                 return index
         raise LookupError(f"{self.name} has no batch {batch!r}, or has compacted it")
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         # Reading by path fixes the files now, and sees batches that another process wrote. An empty batch may
         # have no folder.
-        names = {f"write_id={write.write_id}" for write in writes}.intersection(self.folder.names())
-        if not names:
+        folders = (self.folder / f"write_id={write.write_id}" for write in writes)
+        paths = [literal(folder) for folder in folders if folder.exists()]
+        if not paths:
             return local_frame(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", str(self.folder))
-        return reader.parquet(*(literal(self.folder / name) for name in sorted(names))).select(*self.columns)
+        return reader.parquet(*paths).select(*self.columns)
 
-    def _write(self, rows: DataFrame, batch: str, replaces: int = 0) -> None:
+    def _write(self, rows: DataFrame, batch: str | None, replacing: list[_Write]) -> None:
+        kept = [write for write in self._live_writes() if write not in replacing]
+        number = self._n_markers
         # Each attempt gets a partition of its own, so what a failed one left behind is never mixed in.
-        write_id = f"{len(self._writes()):010d}-{uuid.uuid4().hex[:8]}"
+        write_id = f"{number:010d}-{uuid.uuid4().hex[:8]}"
         columns = [name for name in self.columns if name not in self._partition_by] + self._partition_by
         partitions = ", ".join([f"write_id = '{write_id}'", *self._partition_by])
         insert = f"INSERT INTO {self.name} PARTITION ({partitions}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(insert, rows=rows.select(*columns))
-        (self.folder / _MARKERS / f"{write_id}.{replaces}.{quote(batch, safe='')}").write_text()
+        if batch is not None:
+            self._name_file(batch).write_json({"marker": number})
+        tier = max((write.tier + 1 for write in replacing), default=0)
+        self._marker(number).write_json([*kept, _Write(write_id, batch, tier)])

@@ -1,12 +1,13 @@
 """A stored wide-column table with bulk writes and reads."""
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.operators import cells
+from tallyweave.operators import cell_history, cells
 from tallyweave.operators.cells import CELL, DELETE, LOG_SCHEMA, PUT
 from tallyweave.sources.batch_table import BatchTable
 
@@ -30,16 +31,11 @@ class CellTable:
         return self.log.exists()
 
     def create(self, families: Sequence[str]) -> bool:
-        """Create the table with its families. If it exists, change nothing and return False."""
+        """Create the table with all its families in one step. If it exists, change nothing and return False."""
         if not families or not all(families) or len(set(families)) < len(families):
             raise ValueError(f"expected one or more distinct, non-empty family names, got {families}")
-        self.log.create()
         self.rejected.create()
-        if self.families():
-            return False
-        for family in families:
-            self._declare(family)
-        return True
+        return self.log.create(families=list(families))
 
     def drop(self, if_exists: bool = False) -> bool:
         """Drop the table with its data and families. A missing one raises ``LookupError`` unless ``if_exists``."""
@@ -48,32 +44,33 @@ class CellTable:
         return dropped
 
     def families(self) -> list[str]:
-        return [unquote(name.removeprefix("family=")) for name in (self.log.folder / _FAMILIES).names()]
+        added = (unquote(name.removeprefix("family=")) for name in (self.log.records / _FAMILIES).names())
+        return sorted([*self.log.properties()["families"], *added])
 
     def add_family(self, family: str) -> None:
         """Declare another family. No stored cell is touched."""
         if not family or family in self.families():
             raise ValueError(f"family {family!r} is empty or already declared")
-        self._declare(family)
-
-    def _declare(self, family: str) -> None:
-        (self.log.folder / _FAMILIES / f"family={quote(family, safe='')}").write_text()
+        (self.log.records / _FAMILIES / f"family={quote(family, safe='')}").write_text()
 
     def apply(self, batch: str, mutations: DataFrame, keep_history: bool = False) -> bool:
         """Merge a batch of puts and deletes, each with its own ``seq``. Returns False if it was already in.
 
         Values that the batch itself overwrites are not stored, unless ``keep_history`` is set.
         """
-        if batch in self.log.batches():
+        if self.log.has_batch(batch):
             return False
         families = self.families()
         judged = mutations.withColumn("reason", cells.rejection_reason(families))
         self.rejected.append(batch, judged.where(F.col("reason").isNotNull()))
-        log = cells.valid_log(mutations, families)
-        stored = log if keep_history else cells.newest_per_cell(log)
+        stored = self._to_store(mutations, families, keep_history)
         # Sorted files let a read of a few keys skip most row groups.
         return self.log.append(batch, stored.sortWithinPartitions("col_family", "row_key"))
 
+    def _to_store(self, mutations: DataFrame, families: Sequence[str], keep_history: bool) -> DataFrame:
+        log = cells.valid_log(mutations, families)
+        return log if keep_history else cells.newest_per_cell(log)
+
     def load(self, batch: str, initial: DataFrame) -> bool:
         """Bulk-load cells as a baseline that any put, earlier or later, overrides."""
         return self.apply(batch, _as_mutations(initial, PUT, F.lit(_BEFORE_ANY_PUT)))
@@ -110,5 +107,35 @@ class CellTable:
         return cells.scan_as_maps(self.cells())
 
 
+class VersionedCellTable(CellTable):
+    """A table that keeps every version of a cell, with the time it was ``stored_at``, until it is expired.
+
+    That time is a mutation's ``arrived_at``, or the present where a batch has no such column.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        super().__init__(spark, name)
+        schema = f"{LOG_SCHEMA}, stored_at timestamp_ntz"
+        self.log = BatchTable(spark, name, schema, merge=cell_history.compact_versions, partition_by=["col_family"])
+
+    def _to_store(self, mutations: DataFrame, families: Sequence[str], keep_history: bool) -> DataFrame:
+        stored_at = F.col("arrived_at") if "arrived_at" in mutations.columns else F.localtimestamp()
+        return cells.valid_log(mutations.withColumn("stored_at", stored_at), families, keep=["stored_at"])
+
+    def versions(self) -> DataFrame:
+        """Every distinct version that no delete hides, with its ``seq`` and ``stored_at``."""
+        return cell_history.stored_versions(self.log.rows())
+
+    def expire(self, today: datetime.date, limits: Mapping[str, cell_history.Retention]) -> None:
+        """Rewrite the table with only the versions that each family's limits keep; by default one, forever.
+
+        Deletes stay, to hide older puts that come late. A stop midway leaves the table as it was.
+        """
+        if unknown := limits.keys() - set(self.families()):
+            raise ValueError(f"limits were given for undeclared families: {sorted(unknown)}")
+        retention = {family: limits.get(family, cell_history.Retention()) for family in self.families()}
+        self.log.compact(lambda log: cell_history.expire(log, today, retention))
+
+
 def _as_mutations(rows: DataFrame, op: str, seq: Column) -> DataFrame:
     return rows.select(F.lit(op).alias("op"), *CELL, "cell_value", seq.cast("bigint").alias("seq"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterable, Sequence
@@ -101,8 +102,15 @@ class Location:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._storage.setTimes(self._handle, epoch_millis, -1)
+    def read_json(self) -> dict | list | None:
+        """The content of a small file, or None if it is missing or was cut short by a stop."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
+    def write_json(self, content: dict | list) -> None:
+        self.write_text(json.dumps(content), replace=True)
 
     def make_temporary_folder(self, prefix: str) -> Location:
         """Make a new, uniquely named folder below this one that is removed when the JVM exits."""
@@ -112,6 +120,13 @@ class Location:
         return folder
 
 
+def describe_inputs(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The absolute input paths, then a digest of the names, sizes and times of their files. No content is read."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    digest = "count(*) || ' files, digest ' || hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return [*sorted(Location(spark, path).uri for path in paths), files.selectExpr(digest).collect()[0][0]]
+
+
 def claim_output(
     spark: SparkSession, path: str | PathLike, overwrite: bool, protected: Iterable[str | PathLike] = ()
 ) -> str:

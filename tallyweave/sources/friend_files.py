@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.ids import clean_id_list, split_ids, trim_id
+from tallyweave.operators.ordering import partition_by_sample
+from tallyweave.operators.pairing import Pairs
 from tallyweave.sources.files import Paths
 from tallyweave.sources.text import OK, read_lines, write_key_values
 
+_SAMPLED_PAIRS_PER_TASK = 20
+
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``person`` and the array ``friends`` to ``person, friend friend ...`` lines.
@@ -38,10 +42,15 @@ def listings(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.select("person", F.explode_outer("friends").alias("friend"), *keep).dropna(subset="friend")
 
 
-def write_inverted_lists(runs: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``friend<TAB>p1,p2`` lines in ascending byte order of the friend.
+def write_inverted_lists(lists: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one ``friend<TAB>p1,p2`` line per friend, in ascending byte order of the friend."""
+    write_key_values(lists, "friend", "persons", path, mode, order=["friend"])
+
+
+def write_continued_lists(runs: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Like :func:`write_inverted_lists`, but a hub's list continues on further lines under the same friend.
 
-    The list of a hub that is too long for one task continues on the next lines, under the same friend.
+    This is for lists beyond the 2 GB that Spark allows one line.
     """
     write_key_values(runs, "friend", "items", path, mode, order=["friend", "run"])
 
@@ -57,20 +66,17 @@ def _bracketed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
-def pair_label() -> Column:
-    """``[a,b]``, the key of a shared-friends line."""
-    return _bracketed(F.concat_ws(",", "person_a", "person_b"))
-
-
-def write_common_friends(pairs: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``person_a``, ``person_b``, ``friend`` rows as ``[a,b]<TAB>[f1,f2]`` lines sorted by their key.
+def write_common_friends(edges: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the friends that each pair shares as ``[a,b]<TAB>[f1,f2]`` lines sorted by their key.
 
-    These rows are the bulk of the whole job. A single range shuffle both gathers each pair's friends and puts
-    the pairs in order.
+    The pairs are the bulk of the whole job. They are made once, and a single range shuffle both gathers each
+    pair's friends and puts the pairs in order.
     """
-    by_pair = pairs.select(pair_label().alias("pair"), "friend").repartitionByRange("pair")
+    pairs, label = Pairs(edges, "friend", F.col("person")), _bracketed(F.concat_ws(",", "a", "b")).alias("pair")
+    sample = [pair for (pair,) in pairs.sample(_SAMPLED_PAIRS_PER_TASK * pairs.tasks).select(label).collect()]
+    by_pair = partition_by_sample(pairs.all().select(label, "friend"), "pair", sample, pairs.tasks)
     friends = F.array_join(F.sort_array(F.collect_list("friend")), ",")
-    lines = by_pair.groupBy("pair").agg(_bracketed(friends).alias("friends")).sortWithinPartitions("pair")
+    lines = by_pair.groupBy("range", "pair").agg(_bracketed(friends).alias("friends")).sortWithinPartitions("pair")
     write_key_values(lines, "pair", "friends", path, mode)
 
 

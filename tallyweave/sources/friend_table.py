@@ -1,58 +1,112 @@
-"""A stored table of shared friends that is kept current as edges arrive."""
+"""A stored table of shared friends that is kept current as edges arrive and are removed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.operators.friends import EDGE, PAIR, collect_common_friends, pairs_involving
+from tallyweave.operators.friends import EDGE, PAIR, pairs_involving
 from tallyweave.operators.skew import salted_join
 from tallyweave.sources.batch_table import BatchTable
+from tallyweave.workspace import materialize
 
 
 class CommonFriendsTable:
     """Shared friends in the table ``name``, and the edges they follow from in ``<name>_edges``.
 
-    Edges are only ever added, so a pair's friends only grow. A batch stores just the friends that each pair
-    gains: those reached through a new edge. Pairs made of two old edges are never computed again.
+    A batch stores only what it changes, with a ``sign`` of 1 or -1: the edges that come or go, and the friends
+    that each pair gains or loses through them. Pairs made of two untouched edges are never computed again.
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        schema = "person_a string, person_b string, friends array<string>, n_common bigint"
-        self.pairs = BatchTable(spark, name, schema, merge=_merge_lists)
-        self.edges = BatchTable(spark, f"{name}_edges", "person string, friend string")
+        schema = "person_a string, person_b string, sign int, friends array<string>"
+        self.pairs = BatchTable(spark, name, schema, merge=_net_lists)
+        self.edges = BatchTable(spark, f"{name}_edges", "person string, friend string, sign int", merge=_net)
+        self.rejected = BatchTable(spark, f"{name}_rejected", "person string, friend string, reason string")
 
     def create(self) -> None:
-        """Create both tables unless they exist."""
+        """Create the tables of pairs and edges unless they exist."""
         self.pairs.create()
         self.edges.create()
 
     def add(self, batch: str, listings: DataFrame) -> None:
-        """Add a named batch of edges. Edges that are already stored change nothing, under any name.
+        """Add a named batch of edges. Edges that are already stored change nothing, under any name."""
+        if not self.edges.has_batch(batch):
+            offered = listings.select(*EDGE).distinct()
+            stored = _net(self.edges.rows().join(offered, EDGE, "left_semi"))
+            self.edges.append(batch, offered.join(stored, EDGE, "left_anti").withColumn("sign", F.lit(1)))
+        self._update_pairs()
+
+    def remove(self, batch: str, removals: DataFrame) -> None:
+        """Remove a named batch of edges. A null ``friend`` stands for every edge from or to the ``person``.
 
-        The edges are committed first. Pairs are then made for every batch that lacks them, so this also
-        finishes the work of an earlier call that stopped between the two.
+        Removals that match nothing change nothing. Those without a person go to ``<name>_rejected``.
         """
-        self.edges.append(batch, listings.select(*EDGE).distinct().join(self.edges.rows(), EDGE, "left_anti"))
-        finished = set(self.pairs.batches())
-        for name in self.edges.batches():
-            if name not in finished:
-                new = self.edges.rows_of(name)
-                touched = new.select("friend").distinct()
-                old = salted_join(self.edges.rows(before=name), touched, ["friend"], "left_semi")
-                self.pairs.append(name, collect_common_friends(pairs_involving(new, old)))
+        if not self.edges.has_batch(batch):
+            self.rejected.create()
+            self.rejected.append(batch, removals.where("person IS NULL").withColumn("reason", F.lit("no_person")))
+            stored, people = self.edges.rows(), removals.where("friend IS NULL").select("person").distinct()
+            matches = [salted_join(stored, people.toDF(end), [end], "left_semi") for end in EDGE]
+            matches.append(stored.join(removals.select(*EDGE).distinct(), EDGE, "left_semi"))
+            gone = reduce(DataFrame.unionByName, map(_net, matches)).distinct()
+            self.edges.append(batch, gone.withColumn("sign", F.lit(-1)))
+        self._update_pairs()
+
+    def _update_pairs(self) -> None:
+        """Make the pairs of every batch of edges that lacks them, which also finishes a call that was stopped."""
+        for batch in self.edges.recent_batches():
+            if not self.pairs.has_batch(batch):
+                changed = self.edges.rows_of(batch)
+                touched = changed.select("friend").distinct()
+                before = _net(salted_join(self.edges.rows(before=batch), touched, ["friend"], "left_semi"))
+                pairs = pairs_involving(changed, materialize(before.join(changed, EDGE, "left_anti")))
+                self.pairs.append(batch, _as_lists(pairs.withColumnRenamed("sign_x", "sign").repartition(*PAIR)))
 
     def read(self) -> DataFrame:
-        """Per pair: the sorted array ``friends`` and ``n_common``."""
-        return self.pairs.read()
+        """Per pair that shares a friend: the sorted array ``friends`` and ``n_common``."""
+        return self.pairs.read().select(*PAIR, "friends", _count("friends").alias("n_common"))
 
     def changes(self, batch: str) -> DataFrame:
         """The pairs that gained friends in a batch: ``n_before``, ``n_common`` and the array ``added``."""
-        gained = self.pairs.rows_of(batch)
+        gained = self.pairs.rows_of(batch).where("sign > 0")
         earlier = self.pairs.rows(before=batch).join(gained, PAIR, "left_semi")
-        before = earlier.groupBy(*PAIR).agg(F.sum("n_common").alias("n_before"))
+        before = earlier.groupBy(*PAIR).agg(F.sum(F.col("sign") * _count("friends")).alias("n_before"))
         compared = gained.join(before, PAIR, "left").fillna({"n_before": 0})
-        return compared.selectExpr(*PAIR, "n_before", "n_before + n_common AS n_common", "friends AS added")
+        return compared.selectExpr(*PAIR, "n_before", "n_before + size(friends) AS n_common", "friends AS added")
+
+    def losses(self) -> DataFrame:
+        """The pairs that lost friends since the last compaction, with the arrays ``removed`` and ``friends``.
+
+        ``n_common`` counts the friends that are left, and ``n_before`` those and the removed ones together.
+        """
+        rows = self.pairs.rows()
+        all_lost = F.sort_array(F.array_distinct(F.flatten(F.collect_list("friends"))))
+        lost = rows.where("sign < 0").groupBy(*PAIR).agg(all_lost.alias("removed"))
+        left = _net_lists(rows.join(lost, PAIR, "left_semi"))
+        both = lost.join(left, PAIR, "left").withColumn("friends", F.coalesce("friends", F.array()))
+        sizes = _count(F.array_union("friends", "removed")).alias("n_before"), _count("friends").alias("n_common")
+        return both.select(*PAIR, *sizes, "removed", "friends")
+
+    def compact(self) -> None:
+        """Rewrite both tables without the removed edges and the pairs that have no shared friend left."""
+        self._update_pairs()
+        self.pairs.compact()
+        self.edges.compact()
+
+
+def _count(ids: Column | str) -> Column:
+    return F.size(ids).cast("bigint")
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    """Let rows that differ only in their ``sign`` cancel out."""
+    summed = changes.groupBy(*changes.drop("sign").columns).agg(F.sum("sign").cast("int").alias("sign"))
+    return summed.where("sign != 0")
+
+
+def _as_lists(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR, "sign").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
 
 
-def _merge_lists(gains: DataFrame) -> DataFrame:
-    friends = F.sort_array(F.flatten(F.collect_list("friends")))
-    return gains.repartition(*PAIR).groupBy(*PAIR).agg(friends.alias("friends"), F.sum("n_common").alias("n_common"))
+def _net_lists(changes: DataFrame) -> DataFrame:
+    return _as_lists(_net(changes.repartition(*PAIR).select(*PAIR, "sign", F.explode("friends").alias("friend"))))

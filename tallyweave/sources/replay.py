@@ -4,38 +4,44 @@ These serve backfills, and runs of the file and stream jobs on data that is kept
 """
 
 import math
-import time
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyweave.functions.calendar import week_start
 from tallyweave.functions.text import folder_of
 from tallyweave.operators.sizing import input_bytes, spread, task_count
 from tallyweave.sources.files import Location
+from tallyweave.sources.text import BYTE_ORDER_MARK, write_lines
 from tallyweave.workspace import scratch_path
 
 
 def as_text_folder(lines: DataFrame, column: str = "line_text") -> str:
     """Write the non-null lines to a scratch folder of text files, in no particular order."""
     folder = scratch_path(lines.sparkSession, "lines")
-    spread(lines.select(column).dropna()).write.text(folder)
+    write_lines(spread(lines.select(column).dropna()), folder)
     return folder
 
 
 def as_text_folders(lines: DataFrame, max_folders: int = 64) -> list[str]:
-    """Write the non-null lines as text to several scratch folders, keeping each folder of ``file_path`` together."""
+    """Write the non-null lines as text to several scratch folders, keeping each folder of ``file_path`` together.
+
+    Lines that begin with U+FEFF get a folder of their own, where that character can be protected.
+    """
     root = Location(lines.sparkSession, scratch_path(lines.sparkSession, "folders"))
     folder = F.pmod(F.hash(folder_of("file_path")), F.lit(max_folders))
     filed = lines.select(folder.alias("folder"), "line_text").dropna()
-    filed.write.partitionBy("folder").text(str(root))
-    return [str(root / name) for name in root.names() if name.startswith("folder=")] or [str(root)]
+    is_marked, seen = F.col("line_text").startswith(BYTE_ORDER_MARK), Observation()
+    filed.observe(seen, F.bool_or(is_marked).alias("any")).where(~is_marked).write.partitionBy("folder").text(str(root))
+    folders = [str(root / name) for name in root.names() if name.startswith("folder=")] or [str(root)]
+    return [*folders, as_text_folder(filed.where(is_marked))] if seen.get["any"] else folders
 
 
 def as_ordered_text(lines: DataFrame) -> str:
     """Write the lines as text files that, read in name order, follow ``line_no``."""
     folder = scratch_path(lines.sparkSession, "ordered")
-    lines.orderBy("line_no").select("line_text").write.text(folder)
+    write_lines(lines.orderBy("line_no").select("line_text"), folder)
     return folder
 
 
@@ -49,15 +55,22 @@ def weekly_batches(rows: DataFrame) -> list[tuple[str, DataFrame]]:
 
 
 def as_stream(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Replay rows as a file stream of about ``batches`` micro-batches. A sorted DataFrame keeps its order."""
+    """Replay rows as a file stream of about ``batches`` micro-batches, in no particular order."""
     spark = rows.sparkSession
-    root = Location(spark, scratch_path(spark, "arrivals"))
+    folder = scratch_path(spark, "arrivals")
     files = batches * task_count(input_bytes(rows) // batches, spark.sparkContext.defaultParallelism)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(str(root))
-
-    # A file stream takes the oldest files first.
-    parts = [name for name in root.names() if name.startswith("part-")]
-    for second, name in enumerate(parts, start=int(time.time()) - len(parts)):
-        (root / name).set_modified(1000 * second)
-    options = {"maxFilesPerTrigger": math.ceil(len(parts) / batches), "maxFileAge": f"{len(parts) + 1}s"}
-    return spark.readStream.schema(rows.schema).options(**options).parquet(str(root))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
+    per_batch = math.ceil(len(spark.read.schema(rows.schema).parquet(folder).inputFiles()) / batches)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+
+
+def week_by_week(rows: DataFrame) -> Iterator[DataFrame]:
+    """Deliver rows to one file stream a week of ``arrived_at`` at a time, yielding the stream after each delivery.
+
+    Run the stream to its end each time. A week's files do not exist before that, so the order of the batches
+    does not rest on modification times, which some object stores do not keep.
+    """
+    inbox = scratch_path(rows.sparkSession, "arrivals")
+    for _, week in weekly_batches(rows) or [(None, rows)]:
+        week.write.mode("append").parquet(inbox)
+        yield rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)

@@ -1,5 +1,6 @@
 """Folders of text lines, and what to do with lines that cannot be parsed."""
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tallyweave.sources.tables import write_table
 # The ``status`` that every parser gives a line it accepts. Any other status names the reason for rejecting it.
 OK = "ok"
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 class MalformedInputError(ValueError):
     """Input that a job was told not to skip, or cannot do without, could not be parsed."""
@@ -34,6 +37,20 @@ def read_short_list(spark: SparkSession, path: str, limit: int, keep: str = "val
     return [row.kept for row in rows]
 
 
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a single column as text files that read back unchanged.
+
+    Readers take U+FEFF at the start of a file for a byte-order mark, so a file that would begin with that
+    character is given a real mark first.
+    """
+    line = F.col("line")
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    protected = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
+    writer = lines.toDF("line").select(protected.otherwise(line)).write.mode(mode).option("maxRecordsPerFile", 0)
+    # Under an attempt number of its own, a write never commits the tasks that a stopped one left in the folder.
+    writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31)).text(str(path))
+
+
 def write_key_values(
     rows: DataFrame,
     key: Column | str,
@@ -48,7 +65,7 @@ def write_key_values(
     sorted sequence although many tasks write them.
     """
     ordered = rows.orderBy(*order) if order else rows
-    ordered.select(F.concat_ws("\t", key, value)).write.mode(mode).text(str(path))
+    write_lines(ordered.select(F.concat_ws("\t", key, value)), path, mode)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -70,13 +70,18 @@ class _DayEnd:
 
 
 def daily_kmeans(
-    lines: DataFrame, start_centers: np.ndarray, table: str, checkpoint: str, interval: str | None = None
+    lines: DataFrame,
+    start_centers: np.ndarray,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    strict: bool = False,
 ) -> RunningStream:
     """Move centres once per day of arrival, without revisiting earlier points, and keep each day's in ``table``.
 
     A day's points go to the nearest centre as it stood before that day, and each centre then becomes the mean
     of all points it was ever given. A day may span batches, and a batch days. Days must come in order: points
-    of a day that is already closed go to ``<table>_late``.
+    of a day that is already closed go to ``<table>_late``, or with ``strict`` fail the stream.
     """
     spark = lines.sparkSession
     centers = np.asarray(start_centers, dtype=float)
@@ -85,14 +90,17 @@ def daily_kmeans(
     late = side_table(lines, f"{table}_late", "reason")
 
     def store(name: str, batch: DataFrame) -> None:
-        if name in days.batches():
+        if days.has_batch(name):
             return
         closed, current = [origin, origin, *_last_two_days(days, len(centers))][-2:]
         points = point_files.points(batch).withColumn("day", F.to_date("arrived_at"))
         rows = []
-        with cached(points.select("day", "x", "y")) as coordinates:
+        # In a cache that is sorted by day, each day's pass skips the blocks of the other days.
+        with cached(points.select("day", "x", "y").sortWithinPartitions("day")) as coordinates:
             arrived = sorted(row.day for row in coordinates.select("day").distinct().collect())
             if arrived and arrived[0] < current.day:
+                if strict:
+                    raise ValueError(f"points of {arrived[0]} arrived after those of {current.day}")
                 late.append(name, points.where(F.col("day") < current.day).withColumn("reason", F.lit("closed_day")))
             for day in (day for day in arrived if day >= current.day):
                 if day > current.day:

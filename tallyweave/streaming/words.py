@@ -28,7 +28,7 @@ def running_word_count(
 
     def store(name: str, batch: DataFrame) -> None:
         fresh = batch.select("line_id", "line_text").distinct()
-        if seen.batches():
+        if not seen.is_new():
             lowest, highest = batch.agg(F.min(block), F.max(block)).first()
             masks = seen.rows().where(F.col("block").between(lowest, highest))
             is_copy = (F.col("block") == block) & (F.col("mask").bitwiseAND(bit) != 0)
@@ -77,7 +77,7 @@ def daily_top_words(
         set_aside.append(name, batch.withColumn("reason", reason).where(reason.isNotNull()))
         on_time = batch.where(reason.isNull()).withColumn("day", F.to_date("written_at"))
         counts.append(name, _by_day(count_words(on_time, rules, by=["day"])))
-        if name not in ranking.batches():
+        if not ranking.has_batch(name):
             days = [row.day for row in counts.rows_of(name).select("day").distinct().collect()]
             totals = sum_counts(counts.rows().where(F.col("day").isin(days)))
             ranking.append(name, most_frequent(totals, k, by=["day"]))
