@@ -7,17 +7,24 @@ friends, which are expanded into pairs and counted, and the intersection of the
 That scores every pair that shares an ordinary friend. For all other pairs only the hubs count, so people with
 the same hubs, a *circle*, have the same ranking of candidates. The head of that ranking is worked out once per
 circle, and each member takes from it the first few whom they do not list yet.
+
+With up to six hubs a person, that is linear. Beyond six, circles that share a further hub are compared in tiles,
+by matrix products inside the tasks. That work grows with the square of those circles, but only the best few of
+each tile's rows are shuffled.
 """
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators import friends
 from tallyweave.operators.friends import EDGE, PAIR
 from tallyweave.operators.ordering import top_k
-from tallyweave.operators.skew import salted_join, tiled_join
+from tallyweave.operators.skew import salted_join, tiled_cogroup
 from tallyweave.settings import HUB_LISTERS
 from tallyweave.workspace import materialize, materialize_and_count
 
@@ -27,6 +34,8 @@ _HUBS_PER_PERSON = 256
 # A circle is filed under every subset of its first few hubs, so under at most 2**6 - 1.
 _LEADING_HUBS = 6
 
+_MATRIX_CELLS = 1 << 22
+
 
 def suggest_friends(listings: DataFrame, k: int = 5) -> DataFrame:
     """Each person's ``k`` best candidates, not yet on their list: ``rank``, ``candidate`` and ``n_common``.
@@ -68,53 +77,100 @@ def _through_hubs_alone(followers: DataFrame, edges: DataFrame, k: int) -> Itera
 
     Whoever already lists too many of them is asked again with a longer head, so nothing is cut off.
     """
-    circles = materialize(followers.groupBy("hubs").agg(F.min("person").alias("founder")))
+    circles = materialize(followers.groupBy("hubs").agg(F.min("person").alias("circle")))
+    members = materialize(salted_join(followers, circles, ["hubs"]).drop("hubs"))
     listed = edges.withColumn("listed", F.lit(True))
     eligible = F.col("listed").isNull() & (F.col("friend") != F.col("person"))
-    asking, asking_circles, depth = followers, circles, 2 * k + 2
+    asking, asking_circles, depth = members, circles, 2 * k + 2
     while True:
-        members = top_k(followers, ["person"], depth, ["hubs"]).selectExpr("hubs AS other_hubs", "person AS friend")
-        reachable = salted_join(_closest_circles(asking_circles, circles, depth), members, ["other_hubs"])
-        head = top_k(reachable.drop("other_hubs"), [F.desc("n_hubs"), "friend"], depth, ["hubs"]).drop("rank")
-        # Stored, the heads have a known size, so that Spark does not broadcast the followers to them instead.
-        offers = materialize(salted_join(asking, materialize(head), ["hubs"]).drop("hubs").join(listed, EDGE, "left"))
+        first_members = top_k(members, ["person"], depth, ["circle"]).selectExpr("circle AS other", "person AS friend")
+        reachable = salted_join(_closest_circles(asking_circles, circles, depth), first_members, ["other"])
+        head = top_k(reachable.drop("other"), [F.desc("n_hubs"), "friend"], depth, ["circle"]).drop("rank")
+        offers = materialize(salted_join(asking, head, ["circle"]).join(listed, EDGE, "left"))
         yield offers.where(eligible).select(*friends.as_pair(*EDGE), "n_hubs")
 
         too_short = (F.count("*") == depth) & (F.count_if(eligible) < k)
-        unanswered = offers.groupBy("person").agg(too_short.alias("too_short")).where("too_short")
-        asking, n_asking = materialize_and_count(asking.join(unanswered, "person", "left_semi"))
+        unanswered = offers.groupBy("person", "circle").agg(too_short.alias("too_short")).where("too_short")
+        asking, n_asking = materialize_and_count(unanswered.drop("too_short"))
         if not n_asking:
             return
-        asking_circles = materialize(circles.join(asking.select("hubs").distinct(), "hubs"))
+        asking_circles = materialize(circles.join(asking.select("circle").distinct(), "circle"))
         depth *= 16
 
 
 def _closest_circles(asking: DataFrame, circles: DataFrame, depth: int) -> DataFrame:
-    """For each asking circle's ``hubs``, the ``depth`` circles, ``other_hubs``, that share most of them, ``n_hubs``.
+    """For each asking ``circle``, the ``depth`` circles, ``other``, that share most of its ``hubs``: ``n_hubs``.
 
-    Ties go to the lowest ``founder``, a circle's lowest id, so these circles hold the ``depth`` best candidates.
-    A circle that shares only leading hubs is outranked by every one with a lower founder that is filed under the
-    same subset of them, so only the first of those are looked at. The less popular hubs are joined directly.
+    A circle is named by its lowest id, and ties go to the lowest name, so these hold the ``depth`` best candidates.
+    A pair may be found several times, never with too high a count, and at least once with its true one.
     """
-    others = circles.selectExpr("hubs AS other_hubs", "founder")
-    first = top_k(_by_subset(others, "other_hubs"), ["founder"], depth, ["subset"]).drop("rank")
-    met = salted_join(_by_subset(asking.select("hubs"), "hubs"), first, ["subset"])
+    # A circle that shares only leading hubs is outranked by every lower one that is filed under the same subset.
+    filed = top_k(_by_subset(circles), ["circle"], depth, ["subset"])
+    lists = filed.groupBy("subset").agg(F.collect_list("circle").alias("others"))
+    met = salted_join(_by_subset(asking), lists, ["subset"]).selectExpr("circle", "size(subset) AS n_hubs", "others")
+    assured = F.max(F.when(F.size("others") == depth, F.col("n_hubs")).otherwise(1)).over(Window.partitionBy("circle"))
+    useful = materialize(met.withColumn("floor", assured).where("n_hubs >= floor"))
+    found = useful.select("circle", F.explode("others").alias("other"), "n_hubs")
 
     if not circles.where(F.size("hubs") > _LEADING_HUBS).isEmpty():
-        own = asking.select("hubs", F.posexplode("hubs").alias("place", "hub"))
-        theirs = others.select("*", F.posexplode("other_hubs").alias("other_place", "hub"))
-        leading = F.col("place") < _LEADING_HUBS
-        trailing_there = theirs.where(F.col("other_place") >= _LEADING_HUBS)
-        for left, right in [(own.where(~leading), theirs), (own.where(leading), trailing_there)]:
-            met = met.unionByName(tiled_join(left, right, ["hub"]), allowMissingColumns=True)
+        floored = asking.join(useful.select("circle", "floor").distinct(), "circle")
+        found = found.union(_through_further_hubs(floored, circles, depth))
+    best = found.groupBy("circle", "other").agg(F.max("n_hubs").alias("n_hubs"))
+    return materialize(top_k(best, [F.desc("n_hubs"), "other"], depth, ["circle"]).drop("rank"))
 
-    pairs = met.select("hubs", "other_hubs", "founder").distinct()
-    scored = pairs.withColumn("n_hubs", F.size(F.array_intersect("hubs", "other_hubs")))
-    return materialize(top_k(scored, [F.desc("n_hubs"), "founder"], depth, ["hubs"]).drop("founder", "rank"))
 
-
-def _by_subset(circles: DataFrame, hubs: str) -> DataFrame:
-    """One row per circle and non-empty ``subset`` of its leading hubs."""
-    leading = f"slice({hubs}, 1, {_LEADING_HUBS})"
+def _by_subset(circles: DataFrame) -> DataFrame:
+    """One row per ``circle`` and non-empty ``subset`` of its leading hubs."""
+    leading = f"slice(hubs, 1, {_LEADING_HUBS})"
     masks = circles.selectExpr("*", f"explode(sequence(1, shiftleft(1, size({leading})) - 1)) AS mask")
-    return masks.selectExpr(*circles.columns, f"filter({leading}, (hub, place) -> bit_get(mask, place) = 1) AS subset")
+    return masks.selectExpr("circle", f"filter({leading}, (hub, place) -> bit_get(mask, place) = 1) AS subset")
+
+
+def _through_further_hubs(asking: DataFrame, circles: DataFrame, depth: int) -> DataFrame:
+    """The best pairs whose least popular shared hub is, for either circle, not among the leading ones.
+
+    Under that hub, only the hubs up to it can be shared. A circle is left out where those are too few to reach
+    its ``floor``, the count that ``depth`` other circles are already known to have.
+    """
+
+    def by_hub(rows: DataFrame) -> DataFrame:
+        placed = rows.select("*", F.posexplode("hubs").alias("place", "hub"))
+        return placed.withColumn("hubs", F.slice("hubs", 1, F.col("place") + 1))
+
+    is_further = F.col("place") >= _LEADING_HUBS
+    own = by_hub(asking).where("place + 1 >= floor").withColumn("is_further", is_further)
+    meets = F.explode(F.when(is_further, F.lit([True, False])).otherwise(F.lit([True])))
+    theirs = by_hub(circles.withColumnRenamed("circle", "other")).withColumn("is_further", meets)
+    id_type = circles.schema["circle"].dataType.simpleString()
+    return tiled_cogroup(own, theirs, ["hub", "is_further"]).applyInArrow(
+        lambda rows, columns: _best_of_tile(rows, columns, depth), f"circle {id_type}, other {id_type}, n_hubs int"
+    )
+
+
+def _best_of_tile(own: pa.Table, theirs: pa.Table, depth: int) -> pa.Table:
+    theirs = theirs.sort_by("other")
+    shared = _overlaps(own["hubs"], theirs["hubs"])
+    merit = shared.astype(np.int64) * len(theirs) - np.arange(len(theirs))
+    best = np.argpartition(-merit, depth - 1)[:, :depth] if len(theirs) > depth else np.indices(merit.shape)[1]
+    rows, places = np.nonzero(np.take_along_axis(shared, best, axis=1) >= own["floor"].to_numpy()[:, None])
+    columns = best[rows, places]
+    found = [own["circle"].take(rows), theirs["other"].take(columns), shared[rows, columns]]
+    return pa.table(found, ["circle", "other", "n_hubs"])
+
+
+def _overlaps(row_lists: pa.ChunkedArray, column_lists: pa.ChunkedArray) -> np.ndarray:
+    """How many ids each list of one side shares with each of the other, by products of membership matrices."""
+    ids = pc.unique(pc.list_flatten(row_lists))
+    ids = ids.filter(pc.is_in(ids, pc.unique(pc.list_flatten(column_lists))))
+    step = max(1, _MATRIX_CELLS // (len(row_lists) + len(column_lists)))
+
+    def membership(lists: pa.ChunkedArray, some_ids: pa.Array) -> np.ndarray:
+        numbers = pc.index_in(pc.list_flatten(lists), some_ids).fill_null(-1).to_numpy()
+        matrix = np.zeros((len(lists), len(some_ids) + 1), np.float32)
+        matrix[np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), numbers] = 1
+        return matrix[:, :-1]
+
+    total = np.zeros((len(row_lists), len(column_lists)), np.float32)
+    for some_ids in (ids[first : first + step] for first in range(0, len(ids), step)):
+        total += membership(row_lists, some_ids) @ membership(column_lists, some_ids).T
+    return total.astype(np.int32)
