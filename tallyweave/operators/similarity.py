@@ -1,68 +1,59 @@
 """People with similar friend lists, found without going through every pair that shares a friend."""
 
+import math
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators import friends
 from tallyweave.operators.ordering import number_rows
-from tallyweave.operators.skew import SaltedRows, salted_join, tiled_join
-from tallyweave.settings import HUB_LISTERS
-from tallyweave.workspace import materialize, materialize_and_count
+from tallyweave.operators.skew import salted_join, tiled_join
+from tallyweave.workspace import materialize
+
+_SIGNATURE_BITS = 64
 
 
 def similar_people(listings: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     """Every pair whose lists have at least the given Jaccard similarity, with ``n_common`` and ``jaccard``."""
     threshold, edges = _exact(min_jaccard), friends.edge_table(listings)
-    return _verify(_prefix_candidates(edges, threshold), edges, threshold)
-
+    return _verify(_prefix_candidates(edges, friends.list_sizes(edges), threshold), edges, threshold)
 
-def similar_people_by_minhash(
-    listings: DataFrame, min_jaccard: float = 0.5, bands: int = 36, hashes_per_band: int = 3
-) -> DataFrame:
-    """Most of the :func:`similar_people`, from a fixed number of buckets per person however long the lists are.
 
-    Two people are compared if all MinHash values of some band agree. A pair of similarity s is found with
-    probability ``1 - (1 - s ** hashes_per_band) ** bands`` or more: 99% at 0.5 with the defaults, and always for
-    equal lists. Every candidate is checked exactly, so no returned pair is wrong.
+def similar_people_by_minhash(listings: DataFrame, min_jaccard: float = 0.5, recall: float = 0.99) -> DataFrame:
+    """Most of the :func:`similar_people`, comparing the lists of far fewer pairs.
 
-    A hub fills some buckets with people who share little else. Those are not expanded into pairs; their members
-    go through the exact search instead.
+    Each list is reduced, in one aggregation, to one bit of each of 64 MinHash values (Li and Koenig, "b-Bit Minwise
+    Hashing", 2010). Candidates whose signatures differ too much are dropped as they are made, before any shuffle.
+    A pair at the threshold passes with probability ``recall`` or more, and equal lists always do. The pairs that
+    pass are checked exactly, so no returned pair is wrong.
     """
     threshold, edges = _exact(min_jaccard), friends.edge_table(listings)
-    # Each list is brought together first, so its copies for the bands are reduced where they are made.
-    together = SaltedRows(edges, ["person"]).partitioned()
-    banded = together.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    minima = [F.min(F.xxhash64("friend", "band", F.lit(number))) for number in range(hashes_per_band)]
-    summary = F.xxhash64(*minima).alias("bucket"), F.count("*").alias("n_friends")
-    buckets = materialize(banded.groupBy("person", "band").agg(*summary).select("bucket", "person", "n_friends"))
-
-    too_full = buckets.groupBy("bucket").count().where(F.col("count") > HUB_LISTERS.get(edges.sparkSession))
-    crowded, n_crowded = materialize_and_count(too_full.select("bucket"))
-    if not n_crowded:
-        return _verify(_bucket_candidates(buckets, threshold), edges, threshold)
-    quiet = materialize(salted_join(buckets, crowded, ["bucket"], "left_anti"))
-    crowd = salted_join(buckets, crowded, ["bucket"], "left_semi").select("person").distinct()
-    crowd_edges = materialize(salted_join(edges, crowd, ["person"], "left_semi"))
-    candidates = _bucket_candidates(quiet, threshold).union(_prefix_candidates(crowd_edges, threshold))
-    return _verify(candidates, edges, threshold)
-
-
-def _bucket_candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
-    met = tiled_join(*(friends.as_side(buckets, side, on="bucket") for side in "xy"), ["bucket"])
-    return _hopeful(met, F.col("n_friends_x"), threshold)
-
-
-def _prefix_candidates(edges: DataFrame, threshold: Fraction) -> DataFrame:
+    bits = " | ".join(f"shiftleft(min(xxhash64(hashed, {bit})) & 1, {bit})" for bit in range(_SIGNATURE_BITS))
+    by_person = edges.withColumn("hashed", F.xxhash64("friend")).groupBy("person")
+    people = by_person.agg(F.count("*").alias("n_friends"), F.expr(bits).alias("signature"))
+    is_alike = F.expr("bit_count(signature_x ^ signature_y)") <= _likely_differences(float(1 - threshold) / 2, recall)
+    return _verify(_prefix_candidates(edges, people, threshold).where(is_alike), edges, threshold)
+
+
+def _likely_differences(chance: float, confidence: float) -> int:
+    """How many bits of two signatures differ at most, with this confidence, if each does with this chance."""
+    n = _SIGNATURE_BITS
+    at_most = accumulate(math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n))
+    return sum(probability < confidence for probability in at_most)
+
+
+def _prefix_candidates(edges: DataFrame, people: DataFrame, threshold: Fraction) -> DataFrame:
     """Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 
     With each list ordered from its rarest friend to its most popular, a similar pair's first shared friend must
     leave enough entries on both lists to reach the threshold. Hubs come last, so they are joined only for people
-    whose lists are mostly hubs.
+    whose lists are mostly hubs. The columns of ``people``, ``n_friends`` among them, come along for both.
     """
     from_the_end = [F.desc("n_listed_by"), F.desc("friend")]
-    placed = number_rows(friends.with_degrees(edges), from_the_end, "n_left", ["person"]).drop("n_listed_by")
+    weighed = salted_join(salted_join(edges, friends.popularity(edges), ["friend"]), people, ["person"], like=edges)
+    placed = number_rows(weighed, from_the_end, "n_left", ["person"]).drop("n_listed_by")
     n_left, size = F.col("n_left"), F.col("n_friends")
     as_longer = materialize(placed.where(_reaches(threshold, n_left, size, n_left)))
     as_shorter = as_longer.where(_reaches(threshold, n_left, size, size))
@@ -84,12 +75,12 @@ def _reaches(threshold: Fraction, shared: Column, size: Column, other_size: Colu
 def _hopeful(met: DataFrame, most_shared: Column, threshold: Fraction) -> DataFrame:
     """The pairs, shorter list first, that could still be similar if they shared ``most_shared`` friends."""
     shorter_first = F.expr("(n_friends_x, person_x) < (n_friends_y, person_y)")
-    hopeful = met.where(shorter_first & _reaches(threshold, most_shared, F.col("n_friends_x"), F.col("n_friends_y")))
-    return hopeful.selectExpr("person_x AS lighter", "person_y AS heavier", "n_friends_x", "n_friends_y")
+    return met.where(shorter_first & _reaches(threshold, most_shared, F.col("n_friends_x"), F.col("n_friends_y")))
 
 
-def _verify(candidates: DataFrame, edges: DataFrame, threshold: Fraction) -> DataFrame:
+def _verify(hopeful: DataFrame, edges: DataFrame, threshold: Fraction) -> DataFrame:
     """Count what the candidates really share, and keep the similar ones."""
+    candidates = hopeful.selectExpr("person_x AS lighter", "person_y AS heavier", "n_friends_x", "n_friends_y")
     shared = friends.friends_shared_by(materialize(candidates.distinct()), edges)
     counted = shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_common"))
     n_common, size, other_size = map(F.col, ["n_common", "n_friends_x", "n_friends_y"])
