@@ -11,13 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyweave.models.seeding import coreset, starting_centers
+from tallyweave.models.seeding import candidates, starting_centers
 from tallyweave.operators.kmeans import PointSet
-from tallyweave.operators.nearest import XY, nearest, sum_over_points
+from tallyweave.operators.nearest import XY, sum_over_points
 from tallyweave.sources.tables import local_frame
 
 _SCHEMA = "component int, weight double, mean_x double, mean_y double, var_x double, var_y double, cov_xy double"
-_WARM_UP_STEPS = 60
 _MOMENTS = 7
 
 
@@ -29,7 +28,7 @@ class Mixture:
     means: np.ndarray
     spreads: np.ndarray
 
-    def moments(self, block: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    def moments(self, block: np.ndarray) -> np.ndarray:
         """Each component's share of a block: sums of 1, dx, dy, dx², dy², dx·dy and the log-density.
 
         Offsets are taken from the component's own mean, which keeps the sums accurate far from the origin.
@@ -42,7 +41,7 @@ class Mixture:
         peak = log_joint.max(axis=0)
         shares = np.exp(log_joint - peak)
         density = shares.sum(axis=0)
-        shares *= weights / density
+        shares /= density
         terms = [1.0, dx, dy, dx * dx, dy * dy, dx * dy, peak + np.log(density)]
         return np.column_stack([(shares * term).sum(axis=1) for term in terms])
 
@@ -57,32 +56,25 @@ class Mixture:
 
 
 def fit_mixture(
-    points: DataFrame,
-    k: int,
-    seed: int = 0,
-    min_variance: float = 0.01,
-    tolerance: float = 1e-3,
-    max_steps: int = 100,
+    points: DataFrame, k: int, seed: int = 0, min_variance: float = 0.01, tolerance: float = 1e-3
 ) -> DataFrame:
     """Fit ``k`` components to all points, and return one row for each, numbered by position.
 
-    A small sample gives the start. Each step is then one pass over all points, until the mean log-density
-    gains less than ``tolerance``. ``min_variance`` is added to both axes of every component.
+    The clusters of a k-means|| start give the first components. Each step is then one pass over all points, until
+    the mean log-density gains less than ``tolerance``. ``min_variance`` is added to both axes of every component.
     """
     with PointSet(points) as cached:
-        sample, weights = coreset(cached, seed)
-        means = starting_centers(sample, weights, k, seed)
-        variance = np.average(nearest(sample, means)[1], weights=weights) / 2 + min_variance
-        mixture = Mixture(np.full(k, 1 / k), means, np.tile([variance, variance, 0.0], (k, 1)))
-        for _ in range(_WARM_UP_STEPS):
-            mixture = mixture.refit(mixture.moments(sample, weights), min_variance)
+        means = starting_centers(*candidates(cached, k, seed), k, seed)
+        (clusters,) = cached.totals(means)
+        variances = clusters.costs / np.maximum(clusters.sizes, 1) / 2 + min_variance
+        mixture = Mixture(np.full(k, 1 / k), means, np.column_stack([variances, variances, np.zeros(k)]))
 
         before = -np.inf
-        for _ in range(max_steps):
+        while True:
             moments = sum_over_points(cached.coordinates, XY, mixture.moments, (k, _MOMENTS))
             mixture = mixture.refit(moments, min_variance)
             mean_log_density = moments[:, -1].sum() / moments[:, 0].sum()
-            if mean_log_density - before < tolerance:
+            if not mean_log_density - before > tolerance:
                 break
             before = mean_log_density
 

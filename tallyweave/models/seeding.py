@@ -1,5 +1,6 @@
 """K-means when the starting centres, or even the number of clusters, are not given."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -7,40 +8,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.kmeans import PointSet, Update, block_totals, evaluate
-from tallyweave.operators.nearest import XY, label, nearest
+from tallyweave.operators.nearest import XY, Features, label, nearest
 from tallyweave.sources.tables import local_frame
+from tallyweave.workspace import cached
 
-_CORESET_SIZE = 4000
+_ROUNDS = 5
+_DRAWS_PER_CENTER = 16
 _RESTARTS = 12
-_LOCAL_UPDATES = 40
 
 
-def coreset(points: PointSet, seed: int, size: int = _CORESET_SIZE) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` points, and weights under which they stand in for all points when judging centres.
+def candidates(points: PointSet, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points among which ``k`` good centres are found, and the number of all points that are nearest to each.
 
-    Far points are drawn more often and weigh less, so rare strays that dominate the cost are not missed
-    (Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018). Priority sampling fixes the
-    sample's size in advance.
+    This is k-means|| (Bahmani et al., "Scalable K-Means++", 2012). Each round reads all points and draws some,
+    with odds in proportion to their squared distance from those drawn before. The draws race on a hash of the
+    coordinates, so they do not depend on how the rows are partitioned.
     """
-    axes = list(points.features)
-    n, mean, variance = points.coordinates.agg(
-        F.count("*"), F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes))
-    ).first()
-    if not n:
-        raise ValueError("there are no points to learn from")
-    importance = 1 + F.col("squared_distance") / (variance or 1.0)
-    drawn = label(points.coordinates, [mean], axes).select(
-        *axes, importance.alias("importance"), (importance / (1 - F.rand(seed))).alias("priority")
-    )
-    sample = np.array(drawn.orderBy(F.desc("priority")).limit(size + 1).collect())
-    cutoff = sample[size, -1] if len(sample) > size else 0.0
-    return sample[:size, :-2], np.maximum(1.0, cutoff / sample[:size, -2])
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+    axes = points.coordinates.columns
+    drawn: list[np.ndarray] = []
+    with cached(points.coordinates.groupBy(*axes).agg(F.count("*").alias("copies"))) as distinct:
+        for number in range(_ROUNDS):
+            rows, odds = distinct, F.col("copies")
+            if drawn:
+                rows, odds = label(distinct, drawn, points.features), odds * F.col("squared_distance")
+            wait = -F.log((F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(number), *axes), 12) + 0.5) / 2**52)
+            racing = rows.select((odds / wait).alias("speed"), *axes).orderBy(F.desc("speed"), *axes)
+            drawn += [np.ravel(point) for speed, *point in racing.limit(_DRAWS_PER_CENTER * k).collect() if speed]
+            if not drawn:
+                raise ValueError("there are no points to learn from")
+    return np.array(drawn), points.totals(np.array(drawn))[0].sizes.astype(float)
 
 
 def starting_centers(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The cheapest of several k-means++ starts, each refined on the small weighted sample alone."""
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
+    """The cheapest of several k-means++ starts, each refined on the weighted :func:`candidates` until it settles."""
     random = np.random.default_rng(seed)
 
     def attempt() -> np.ndarray:
@@ -49,42 +51,41 @@ def starting_centers(sample: np.ndarray, weights: np.ndarray, k: int, seed: int)
             odds = odds if odds.sum() > 0 else weights
             centers = np.vstack([centers, sample[random.choice(len(sample), p=odds / odds.sum())]])
             odds = weights * nearest(sample, centers)[1]
-        for _ in range(_LOCAL_UPDATES):
-            mass, _, *sums = block_totals(sample, centers, weights).T
-            before, centers = centers, np.divide(sums, mass, out=centers.T.copy(), where=mass > 0).T
-            if np.array_equal(before, centers):
-                break
-        return centers
+        cost = math.inf
+        while True:
+            mass, costs, *sums = block_totals(sample, centers, weights).T
+            if not costs.sum() < cost:
+                return centers
+            cost, centers = costs.sum(), np.divide(sums, mass, out=centers.T.copy(), where=mass > 0).T
 
     return min((attempt() for _ in range(_RESTARTS)), key=lambda centers: weights @ nearest(sample, centers)[1])
 
 
-def fit_without_start(
-    points: DataFrame, k: int, axes: Sequence[str] = XY, seed: int = 0, tolerance: float = 0.1, max_updates: int = 100
-) -> Update:
+def fit_without_start(points: DataFrame, k: int, axes: Features = XY, seed: int = 0, tolerance: float = 0.1) -> Update:
     """Learn ``k`` centres, numbered by position, with their sizes and costs.
 
-    A sample only suggests where to start. The centres are then updated on all points until none moves further
-    than ``tolerance``.
+    From a k-means|| start, the centres are updated on all points until none moves further than ``tolerance``.
     """
-    with PointSet(points, axes) as cached:
-        start = starting_centers(*coreset(cached, seed), k, seed)
-        settled, _, _ = cached.converge(start, tolerance, max_updates)
-        return evaluate(cached.coordinates, np.array(sorted(settled.centers.tolist())), axes)
+    with PointSet(points, axes) as point_set:
+        settled, _, _ = point_set.converge(starting_centers(*candidates(point_set, k, seed), k, seed), tolerance)
+        return evaluate(point_set.coordinates, np.array(sorted(settled.centers.tolist())), axes)
 
 
-def compare_cluster_counts(points: DataFrame, counts: Sequence[int], n_updates: int = 5, seed: int = 0) -> DataFrame:
+def compare_cluster_counts(
+    points: DataFrame, counts: Sequence[int], tolerance: float = 0.1, seed: int = 0
+) -> DataFrame:
     """Fit one clustering per number of clusters ``k``, and give each its ``cost`` and ``variance_ratio``.
 
     The ratio (Calinski and Harabasz, 1974) weighs the spread between clusters against that within them, and the
-    ``k`` with the highest is ``recommended``. All the fits share one sample and every pass over the points.
+    ``k`` with the highest is ``recommended``. The fits share every pass over the points, and each goes on until
+    none of its centres moves further than ``tolerance``.
     """
     if not counts or min(counts) < 2:
         raise ValueError("expected one or more cluster counts of at least 2")
-    with PointSet(points) as cached:
-        sample, weights = coreset(cached, seed)
-        fitted = cached.fit_many([(starting_centers(sample, weights, k, seed), n_updates) for k in (1, *counts)])
-        whole, *splits = cached.totals(*fitted)
+    with PointSet(points) as point_set:
+        drawn, weights = candidates(point_set, max(counts), seed)
+        runs = [(starting_centers(drawn, weights, k, seed), math.inf) for k in (1, *counts)]
+        whole, *splits = point_set.totals(*point_set.fit_many(runs, tolerance))
 
     n, spread = int(whole.sizes[0]), float(whole.costs[0])
     costs = [float(split.costs.sum()) for split in splits]

@@ -159,7 +159,7 @@ class PointSet:
             raise ValueError(f"at least one update is needed, got {n_updates}")
         return next(islice(self.updates(start), n_updates - 1, None))
 
-    def converge(self, start: np.ndarray, tolerance: float, max_updates: int) -> tuple[Update, int, bool]:
+    def converge(self, start: np.ndarray, tolerance: float, max_updates: float = math.inf) -> tuple[Update, int, bool]:
         """Update until no centre moves further than ``tolerance``, or ``max_updates`` times.
 
         Returns the last update, the number made, and whether the tolerance was met.
@@ -171,14 +171,17 @@ class PointSet:
                 return update, made, settled
             before = update.centers
 
-    def fit_many(self, runs: Sequence[tuple[np.ndarray, int]]) -> list[np.ndarray]:
-        """The final centres of independent ``(start, n_updates)`` runs that share every pass over the points."""
+    def fit_many(self, runs: Sequence[tuple[np.ndarray, float]], tolerance: float = 0.0) -> list[np.ndarray]:
+        """The final centres of independent ``(start, n_updates)`` runs that share every pass over the points.
+
+        A run ends early once no centre moves further than ``tolerance``, so ``n_updates`` may be infinite.
+        """
         centers = [np.asarray(start, dtype=float) for start, _ in runs]
         remaining = [n_updates for _, n_updates in runs]
         while active := [run for run, left in enumerate(remaining) if left > 0]:
             for run, totals in zip(active, self.totals(*(centers[run] for run in active))):
                 moved = totals.move(centers[run]).centers
-                remaining[run] = 0 if np.array_equal(moved, centers[run]) else remaining[run] - 1
+                remaining[run] = 0 if _furthest_move(centers[run], moved) <= tolerance else remaining[run] - 1
                 centers[run] = moved
         return centers
 
