@@ -1,7 +1,8 @@
 """Clusters and topics of files, learned from ``postings``: stored rows of ``file_path``, ``word`` and its count ``n``.
 
-Each file becomes a sparse vector over the most widespread words, so the models have a fixed size however large
-the corpus or any one file is. Every fitting step is one pass over all the vectors.
+Each file becomes a sparse vector, into whose slots every one of its words is hashed (Weinberger et al., 2009).
+So the models have a fixed size however large the corpus, its vocabulary or any one file is, and no vocabulary is
+collected. Every fitting step is one pass over all the vectors, and fitting goes on until it no longer gains.
 """
 
 from __future__ import annotations
@@ -16,15 +17,21 @@ from pyspark.sql import functions as F
 
 from tallyweave.models.seeding import fit_without_start
 from tallyweave.operators.nearest import nearest
+from tallyweave.operators.ordering import top_k
 from tallyweave.operators.sizing import spread
+from tallyweave.operators.skew import salted_join
 from tallyweave.operators.statistics import sum_over_batches
-from tallyweave.sources.tables import local_frame
-from tallyweave.workspace import materialize, materialize_and_count
+from tallyweave.workspace import materialize
 
-_POWER_STEPS = 4
-_SPARE_DIRECTIONS = 10
-_TOPIC_STEPS = 4
-_MIX_STEPS = 10
+SLOTS = 1 << 14
+
+_SPARE_DIRECTIONS = 6
+
+# Fitting ends when the directions gain less than this share in strength, the topics less than this in mean
+# log-likelihood, and a file's mix of topics moves less than this.
+_DIRECTION_TOLERANCE = 0.005
+_TOPIC_TOLERANCE = 0.002
+_MIX_TOLERANCE = 0.005
 
 # Pseudo-counts that keep every topic possible for every file, and every word for every topic.
 _TOPIC_PRIOR = 0.1
@@ -33,153 +40,169 @@ _WORD_PRIOR = 0.01
 
 @dataclass(frozen=True)
 class _Block:
-    """A batch of files as a sparse files-by-words matrix."""
+    """A batch of files as a sparse files-by-slots matrix."""
 
     n_files: int
     files: np.ndarray
-    words: np.ndarray
+    slots: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def from_arrow(cls, slots: pa.ListArray, counts: pa.ListArray) -> _Block:
+    def from_arrow(cls, slots: pa.ListArray, values: pa.ListArray) -> _Block:
         files = np.repeat(np.arange(len(slots)), slots.value_lengths())
-        return cls(len(slots), files, np.asarray(slots.flatten()), np.asarray(counts.flatten()))
+        return cls(len(slots), files, np.asarray(slots.flatten()), np.asarray(values.flatten()))
 
-    def per_file(self, by_word: np.ndarray) -> np.ndarray:
-        """This matrix times a words-by-k one."""
-        sums = [np.bincount(self.files, self.values * column[self.words], self.n_files) for column in by_word.T]
+    def per_file(self, by_slot: np.ndarray) -> np.ndarray:
+        """This matrix times a slots-by-k one."""
+        sums = [np.bincount(self.files, self.values * column[self.slots], self.n_files) for column in by_slot.T]
         return np.array(sums, dtype=float).T
 
-    def per_word(self, by_file: np.ndarray, n_words: int) -> np.ndarray:
+    def per_slot(self, by_file: np.ndarray, n_slots: int) -> np.ndarray:
         """The transpose of this matrix times a files-by-k one."""
-        sums = [np.bincount(self.words, self.values * column[self.files], n_words) for column in by_file.T]
+        sums = [np.bincount(self.slots, self.values * column[self.files], n_slots) for column in by_file.T]
         return np.array(sums, dtype=float).T
 
-    def tf_idf(self, idf: np.ndarray) -> _Block:
-        """Damped counts weighted by rarity, with each file scaled to unit length."""
-        weights = (1 + np.log(self.values)) * idf[self.words]
-        return replace(self, values=weights / np.sqrt(np.bincount(self.files, weights**2))[self.files])
+    def with_unit_rows(self) -> _Block:
+        return replace(self, values=self.values / np.sqrt(np.bincount(self.files, self.values**2))[self.files])
+
+    def of_files(self, wanted: np.ndarray) -> _Block:
+        kept = wanted[self.files]
+        return _Block(self.n_files, self.files[kept], self.slots[kept], self.values[kept])
 
 
 class _FileVectors:
-    """Every file's counts of the ``size`` most widespread words found in at most ``max_share`` of the files."""
-
-    def __init__(self, postings: DataFrame, size: int, max_share: float):
-        sizes, n_files = materialize_and_count(postings.groupBy("file_path").agg(F.sum("n").alias("n_words")))
-        usable = postings.groupBy("word").count().where(F.col("count") <= max(2, max_share * n_files))
-        vocabulary = usable.orderBy(F.desc("count"), "word").limit(size).collect()
-        self.words = [word for word, _ in vocabulary]
-        self.idf = np.log([(n_files + 1) / count for _, count in vocabulary])
-
-        slots = F.broadcast(local_frame(postings.sparkSession, enumerate(self.words), "slot int, word string"))
-        entries = postings.join(slots, "word").selectExpr("file_path", "struct(slot, double(n) AS n) AS entry")
-        # A file's size goes in as a row of its own, so that a file with none of the words is kept.
-        by_file = entries.unionByName(sizes, allowMissingColumns=True).repartition("file_path").groupBy("file_path")
-        files = by_file.agg(F.max("n_words").alias("n_words"), F.collect_list("entry").alias("e"))
-        self.table = spread(materialize(files.selectExpr("file_path", "n_words", "e.slot AS slots", "e.n AS counts")))
-
-    def sum_per_word(self, statistic: Callable[[_Block], np.ndarray], width: int) -> np.ndarray:
-        """Add up a words-by-``width`` statistic over all files."""
-        vectors, shape = self.table.select("slots", "counts"), (len(self.words), width)
+    """Every file's ``slots``, with the weighted ``counts`` and ``damped`` counts of the words hashed to them.
+
+    A word's weight falls as it spreads to all files, where it says little, and is also low while it is in only a
+    few, where it is mostly noise. No word's weight is zero.
+    """
+
+    def __init__(self, postings: DataFrame, n_slots: int):
+        self.n_slots = n_slots
+        n_files, spread_to = postings.select("file_path").distinct().count(), F.count("*")
+        weight = (F.log((n_files + 1) / spread_to) * spread_to / (spread_to + 3)).alias("weight")
+        by_word = postings.groupBy("word").agg(weight, F.sum("n").alias("n_word"))
+        self.words = materialize(by_word.withColumn("slot", F.pmod(F.xxhash64("word"), F.lit(n_slots))))
+
+        sums = "sum(n) AS n", "sum(n * weight) AS count", "sum((1 + ln(n)) * weight) AS damped"
+        entries = salted_join(postings, self.words, ["word"]).groupBy("file_path", "slot").agg(*map(F.expr, sums))
+        vector = F.collect_list(F.struct("slot", "count", "damped")).alias("v")
+        files = entries.repartition("file_path").groupBy("file_path").agg(F.sum("n").alias("n_words"), vector)
+        columns = "file_path", "n_words", "v.slot AS slots", "v.count AS counts", "v.damped"
+        self.table = spread(materialize(files.selectExpr(*columns)))
+
+    def sum(self, values: str, statistic: Callable[[_Block], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+        """Add up a statistic of one kind of ``values`` over all files."""
+        vectors = self.table.select("slots", values)
         return sum_over_batches(vectors, lambda batch: statistic(_Block.from_arrow(*batch.columns)), shape)
 
 
-def _for_each_file(compute: Callable[[_Block], np.ndarray]) -> Column:
-    """An array column of each file's row of a files-by-k result."""
+def _for_each_row(compute: Callable[[_Block], np.ndarray], slots: Column | str, values: Column | str) -> Column:
+    """An array column of each sparse vector's row of a result with k columns."""
 
     @F.arrow_udf("array<double>")
-    def rows(slots: pa.Array, counts: pa.Array) -> pa.Array:
-        result = compute(_Block.from_arrow(slots, counts))
+    def rows(slots: pa.Array, values: pa.Array) -> pa.Array:
+        result = compute(_Block.from_arrow(slots, values))
         return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())
 
-    return rows("slots", "counts")
+    return rows(slots, values)
 
 
 def _fit_clusters(vectors: _FileVectors, k: int, seed: int) -> Callable[[_Block], np.ndarray]:
-    """A function that gives the files of a block their cluster.
+    """A function that gives the files of a block of damped counts their cluster.
 
     Raw word vectors are all nearly equally far apart. So the files are first projected on the ``k`` strongest
-    directions of their TF-IDF matrix, found by power iteration, and k-means runs on the projections.
+    directions of their matrix, found by power iteration, and k-means runs on the projections.
     """
-    idf, n_words = vectors.idf, len(vectors.words)
-    basis = np.random.default_rng(seed).normal(size=(n_words, min(n_words, k + _SPARE_DIRECTIONS)))
+    basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(vectors.n_slots, k + _SPARE_DIRECTIONS)))[0]
 
     def stretch(block: _Block) -> np.ndarray:
-        weighted = block.tf_idf(idf)
-        return weighted.per_word(weighted.per_file(basis), n_words)
+        scaled = block.with_unit_rows()
+        return scaled.per_slot(scaled.per_file(basis), len(basis))
 
-    for _ in range(_POWER_STEPS):
-        basis = np.linalg.svd(vectors.sum_per_word(stretch, basis.shape[1]), full_matrices=False)[0]
+    before, strength = -1.0, 0.0
+    while strength - before > _DIRECTION_TOLERANCE * strength:
+        basis, strengths, _ = np.linalg.svd(vectors.sum("damped", stretch, basis.shape), full_matrices=False)
+        before, strength = strength, strengths[:k].sum()
 
     def project(block: _Block) -> np.ndarray:
-        projected = block.tf_idf(idf).per_file(basis[:, :k])
+        projected = block.with_unit_rows().per_file(basis[:, :k])
         return projected / np.maximum(np.linalg.norm(projected, axis=1, keepdims=True), 1e-12)
 
-    axes = {f"axis_{place}": F.col("point")[place] for place in range(min(k, n_words))}
-    points = vectors.table.select(_for_each_file(project).alias("point")).withColumns(axes)
-    centers = fit_without_start(points, k, list(axes), seed, tolerance=0.01).centers
+    points = vectors.table.select(_for_each_row(project, "slots", "damped").alias("point"))
+    centers = fit_without_start(points, k, "point", seed, tolerance=0.01).centers
     return lambda block: nearest(project(block), centers)[0]
 
 
-def cluster_files(postings: DataFrame, k: int, vocabulary_size: int = 4000, seed: int = 0) -> DataFrame:
+def cluster_files(postings: DataFrame, k: int, n_slots: int = SLOTS, seed: int = 0) -> DataFrame:
     """Per file: ``n_words`` and its ``cluster``, from 0 to ``k - 1``, by its words alone."""
-    vectors = _FileVectors(postings, vocabulary_size, max_share=1.0)
+    vectors = _FileVectors(postings, n_slots)
     cluster = F.lit(0)
-    if vectors.words:
+    if not postings.isEmpty():
         assign = _fit_clusters(vectors, k, seed)
-        cluster = _for_each_file(lambda block: assign(block)[:, None].astype(float))[0].cast("int")
+        cluster = _for_each_row(lambda block: assign(block)[:, None].astype(float), "slots", "damped")[0].cast("int")
     return vectors.table.select("file_path", "n_words", cluster.alias("cluster"))
 
 
 def learn_topics(
-    postings: DataFrame,
-    k: int,
-    words_per_topic: int = 10,
-    vocabulary_size: int = 4000,
-    max_file_share: float = 0.3,
-    seed: int = 0,
+    postings: DataFrame, k: int, words_per_topic: int = 10, n_slots: int = SLOTS, seed: int = 0
 ) -> DataFrame:
     """Per file and ``topic``: the topic's ``share`` of the file, and its ``top_words``.
 
-    This is probabilistic latent semantic analysis (Hofmann, 1999), fitted by expectation-maximization. Starting
-    each topic from a cluster of files makes a few passes enough, and the result repeatable. Words found in more
-    than ``max_file_share`` of the files would lead every topic, so they are not modelled.
+    This is probabilistic latent semantic analysis (Hofmann, 1999) of the weighted counts, fitted by
+    expectation-maximization. Starting each topic from a cluster of files makes a few passes enough, and the
+    result repeatable.
     """
-    vectors = _FileVectors(postings, vocabulary_size, max_file_share)
-    topics = _fit_topics(vectors, k, seed) if vectors.words else np.empty((0, k))
-    heaviest = (-topics.T).argsort(kind="stable")[:, :words_per_topic]
-    top_words = F.lit([" ".join(vectors.words[slot] for slot in slots) for slots in heaviest])
-    shares = F.posexplode(_for_each_file(lambda block: _explain(block, topics)[0])).alias("topic", "share")
-    return vectors.table.select("file_path", shares).withColumn("top_words", top_words[F.col("topic")])
+    vectors = _FileVectors(postings, n_slots)
+    topics = np.ones((n_slots, k)) if postings.isEmpty() else _fit_topics(vectors, k, seed)
+    shares = F.posexplode(_for_each_row(lambda block: _best_mixes(block, topics), "slots", "counts"))
+    mixes = vectors.table.select("file_path", shares.alias("topic", "share"))
+    return mixes.withColumn("top_words", F.lit(_top_words(vectors.words, topics, words_per_topic))[F.col("topic")])
 
 
-def _fit_topics(vectors: _FileVectors, k: int, seed: int) -> np.ndarray:
-    """A words-by-``k`` matrix whose columns are the topics' word distributions."""
-    n_words, assign = len(vectors.words), _fit_clusters(vectors, k, seed)
+def _top_words(words: DataFrame, topics: np.ndarray, n: int) -> list[str]:
+    """Per topic, the ``n`` words with the most weighted occurrences beyond an even share among the topics."""
+    excess = topics / topics.sum(axis=1, keepdims=True) - 1 / topics.shape[1]
+    merits = _for_each_row(lambda block: block.per_file(excess), F.array("slot"), F.expr("array(n_word * weight)"))
+    judged = words.select("word", F.posexplode(merits).alias("topic", "merit"))
+    best = sorted(top_k(judged, [F.desc("merit"), "word"], n, ["topic"]).select("rank", "topic", "word").collect())
+    return [" ".join(row.word for row in best if row.topic == topic) for topic in range(topics.shape[1])]
 
-    def distributions(word_counts: Callable[[_Block], np.ndarray]) -> np.ndarray:
-        counts = vectors.sum_per_word(word_counts, k) + _WORD_PRIOR
-        return counts / counts.sum(axis=0)
 
-    def expected_counts(block: _Block) -> np.ndarray:
-        mixes, unexplained = _explain(block, topics)
-        return topics * unexplained.per_word(mixes, n_words)
+def _fit_topics(vectors: _FileVectors, k: int, seed: int) -> np.ndarray:
+    """A slots-by-``k`` matrix whose columns are the topics' distributions."""
+    n_slots, assign = vectors.n_slots, _fit_clusters(vectors, k, seed)
+
+    def expectations(block: _Block) -> np.ndarray:
+        """Per slot: the count that each topic explains, and then the log-likelihood."""
+        mixes = _best_mixes(block, topics)
+        chances = _chances(block, mixes, topics)
+        explained = topics * replace(block, values=block.values / chances).per_slot(mixes, n_slots)
+        return np.column_stack([explained, np.bincount(block.slots, block.values * np.log(chances), n_slots)])
 
-    topics = distributions(lambda block: block.per_word(np.eye(k)[assign(block)], n_words))
-    for _ in range(_TOPIC_STEPS):
-        topics = distributions(expected_counts)
-    return topics
+    counts = vectors.sum("damped", lambda block: block.per_slot(np.eye(k)[assign(block)], n_slots), (n_slots, k))
+    gain, likelihood = np.inf, -np.inf
+    while True:
+        topics = (counts + _WORD_PRIOR) / (counts + _WORD_PRIOR).sum(axis=0)
+        if not gain > _TOPIC_TOLERANCE:
+            return topics
+        counts, terms = np.hsplit(vectors.sum("counts", expectations, (n_slots, k + 1)), [k])
+        gain, likelihood = terms.sum() / counts.sum() - likelihood, terms.sum() / counts.sum()
 
 
-def _explain(block: _Block, topics: np.ndarray) -> tuple[np.ndarray, _Block]:
-    """Each file's best mix of fixed topics, and its counts divided by their probability under that mix."""
-    chances = topics[block.words]
+def _chances(block: _Block, mixes: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """The probability of each entry's slot under its file's mix of topics."""
+    return np.einsum("ij,ij->i", mixes.take(block.files, axis=0), topics.take(block.slots, axis=0))
 
-    def unexplained(mixes: np.ndarray) -> _Block:
-        return replace(block, values=block.values / np.einsum("ij,ij->i", mixes[block.files], chances))
 
+def _best_mixes(block: _Block, topics: np.ndarray) -> np.ndarray:
+    """Each file's best mix of fixed topics. A file is left alone once its own mix has settled."""
     mixes = np.full((block.n_files, topics.shape[1]), 1 / topics.shape[1])
-    for _ in range(_MIX_STEPS):
-        weights = mixes * unexplained(mixes).per_file(topics) + _TOPIC_PRIOR
-        mixes = weights / weights.sum(axis=1, keepdims=True)
-    return mixes, unexplained(mixes)
+    moving = np.ones(block.n_files, bool)
+    while moving.any():
+        unexplained = replace(block, values=block.values / _chances(block, mixes, topics))
+        weights = mixes * unexplained.per_file(topics) + _TOPIC_PRIOR
+        before, mixes = mixes, np.where(moving[:, None], weights / weights.sum(axis=1, keepdims=True), mixes)
+        moving = np.abs(mixes - before).max(axis=1) > _MIX_TOLERANCE
+        block = block.of_files(moving)
+    return mixes
