@@ -1,6 +1,6 @@
 """The shape of the whole friend graph: triangles, components, distances, influence and communities.
 
-Every function takes ``person``, ``friend`` rows, repeats allowed, and returns one row per id at either end of
+Every function takes ``person``, ``friend`` rows, repeats allowed. Most return one row per id at either end of
 an edge. No neighbour list is ever collected: hubs are salted in joins and pre-aggregated in counts.
 """
 
@@ -24,13 +24,31 @@ _PASSES_PER_CHECKPOINT = 5
 # A search drops the edges it has finished with once its frontier is this many times smaller than its progress.
 _TRICKLE = 50
 
+# While its frontier does not grow, a search advances up to this many levels in one plan.
+_LONGEST_STRIDE = 8
+
+# Finished levels are folded into one table whenever this many of like size have piled up.
+_LEVELS_PER_FOLD = 8
+
 
 def _both_ways(listings: DataFrame) -> DataFrame:
     return listings.selectExpr("stack(2, person, friend, friend, person) AS (person, other)")
 
 
 def triangles(listings: DataFrame) -> DataFrame:
-    """``n_neighbors``, ``n_triangles`` and the ``clustering`` coefficient, ignoring direction and self-loops.
+    """``n_neighbors``, ``n_triangles`` and the ``clustering`` coefficient, ignoring direction and self-loops."""
+    neighbours, found = _neighbours_and_triangles(listings)
+    corners = found.select(F.explode(F.array(*found.columns)).alias("person"))
+    counts = corners.groupBy("person").agg(F.count("*").alias("n_triangles"))
+
+    degree = F.col("n_neighbors")
+    clustering = F.when(degree >= 2, F.col("n_triangles") / (degree / 2 * (degree - 1))).otherwise(0.0)
+    counted = neighbours.join(counts, "person", "left").fillna({"n_triangles": 0})
+    return counted.withColumn("clustering", clustering)
+
+
+def _neighbours_and_triangles(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``person`` with ``n_neighbors``, and the three corners of each triangle.
 
     Each link is pointed at its end with more neighbours. Every triangle then appears once, and no id has more
     than the square root of twice the links to walk, however popular it is.
@@ -39,16 +57,33 @@ def triangles(listings: DataFrame) -> DataFrame:
     apart = F.col("person_a") != F.col("person_b")
     ends = pairs.select(F.explode(F.array(*PAIR)).alias("person"), apart.alias("apart"))
     neighbours = materialize(ends.groupBy("person").agg(F.count_if("apart").alias("n_neighbors")))
-
     upward = materialize(friends.orient(pairs.where(apart), neighbours).select("lighter", "heavier"))
-    found = friends.friends_shared_by(upward, upward.toDF(*friends.EDGE))
-    corners = found.select(F.explode(F.array("lighter", "heavier", "friend")).alias("person"))
-    counts = corners.groupBy("person").agg(F.count("*").alias("n_triangles"))
+    return neighbours, friends.friends_shared_by(upward, upward.toDF(*friends.EDGE))
 
-    degree = F.col("n_neighbors")
-    clustering = F.when(degree >= 2, F.col("n_triangles") / (degree / 2 * (degree - 1))).otherwise(0.0)
-    counted = neighbours.join(counts, "person", "left").fillna({"n_triangles": 0})
-    return counted.withColumn("clustering", clustering)
+
+def tight_circles(listings: DataFrame, min_common: int = 3) -> DataFrame:
+    """The largest set of links whose ends all have ``min_common`` common neighbours within it (Cohen's truss, 2008).
+
+    Per link: the pair, ``n_common`` and ``circle``, the lowest id that such links connect it to. Direction and
+    self-loops are ignored. Triangles are listed once; each pass then drops those that rest on a weak link, until
+    none does.
+    """
+    if min_common < 1:
+        raise ValueError(f"min_common must be at least 1, got {min_common}")
+    _, found = _neighbours_and_triangles(listings)
+    corners = found.select(F.sort_array(F.array(*found.columns)).alias("ids"))
+    standing, n_before = materialize_and_count(corners.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c"))
+    while True:
+        sides = standing.selectExpr("*", "stack(3, a, b, a, c, b, c) AS (person_a, person_b)")
+        strong = sides.groupBy(*PAIR).agg(F.count("*").alias("n_common")).where(F.col("n_common") >= min_common)
+        backed = salted_join(sides, strong, PAIR, "left_semi").groupBy(*standing.columns).count()
+        standing, n_left = materialize_and_count(backed.where("count = 3").drop("count"))
+        if n_left == n_before:
+            break
+        n_before = n_left
+    links = materialize(strong)
+    circles = components(links.toDF(*friends.EDGE, "n_common")).selectExpr("person AS person_a", "component AS circle")
+    return salted_join(links, circles, ["person_a"])
 
 
 def components(listings: DataFrame) -> DataFrame:
@@ -108,38 +143,61 @@ def hops(listings: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """``hops`` from the nearest source, walking edges either way, and ``via``, the lowest id one hop nearer.
 
     ``sources`` has one column of ids and defaults to the most listed id. Both results are null for ids that
-    cannot be reached. The search has no depth limit; each level shuffles only the frontier and its neighbours.
+    cannot be reached. There is no depth limit; each level shuffles only the newest ids and their neighbours.
     """
     edges = friends.edge_table(listings)
     if sources is None:
         sources = friends.popularity(edges).orderBy(F.desc("n_listed_by"), "friend").limit(1).select("friend")
-    start = sources.toDF("person").distinct().withColumn("via", F.lit(None).cast(edges.schema["person"].dataType))
-    levels = [level.withColumn("hops", F.lit(depth)) for depth, level in enumerate(_levels(_both_ways(edges), start))]
-    ids = _both_ways(edges).select("person").distinct()
-    return ids.join(reduce(DataFrame.union, levels), "person", "left").select("person", "hops", "via")
+    nobody = F.lit(None).cast(edges.schema["person"].dataType)
+    start = sources.toDF("person").distinct().withColumns({"hops": F.lit(0), "via": nobody})
+    ids = materialize(_both_ways(edges).select("person").distinct())
+    steps = _both_ways(edges).where("person != other").union(ids.select("person", "person"))
+    return ids.join(_search(steps, materialize(start)), "person", "left")
+
+
+def _search(steps: DataFrame, start: DataFrame) -> DataFrame:
+    """Breadth-first search along steps from ``person`` to ``other``, which lead from every id to itself as well."""
+    tiers, recent, depth, stride, width = [[start]], [start], 0, 1, start.count()
 
+    def reached() -> DataFrame:
+        return reduce(DataFrame.union, (levels for tier in tiers for levels in tier))
 
-def _levels(steps: DataFrame, start: DataFrame) -> list[DataFrame]:
-    """Breadth-first search: the ``person`` and ``via`` rows at each distance from the start."""
-    frontier, size = materialize_and_count(start)
-    levels = [frontier]
-    while size:
+    while width:
         n_reached, may_prune = 0, not is_small(steps)
         with SaltedRows(steps, ["person"]) as neighbours:
-            while size and not (may_prune and n_reached > _TRICKLE * size):
-                n_reached += size
-                stepped = neighbours.join(frontier.select("person")).selectExpr("other AS person", "person AS via")
-                # A neighbour of this level is new unless it is on this level or the one before.
-                known = reduce(DataFrame.union, levels[-2:]).select("person")
-                met = stepped.unionByName(known, allowMissingColumns=True).groupBy("person")
-                judged = met.agg(F.min("via").alias("via"), F.expr("every(via IS NOT NULL) AS is_new"))
-                frontier, size = materialize_and_count(judged.where("is_new").drop("is_new"))
-                levels.append(frontier)
-        if size:
+            while width and not (may_prune and n_reached > _TRICKLE * width):
+                further = _advance(neighbours, reduce(DataFrame.union, recent), depth, stride)
+                levels, size = materialize_and_count(further)
+                _pile_up(tiers, levels)
+                recent, depth, n_reached = [recent[-1], levels], depth + stride, n_reached + size
+                # Fewer ids than levels mean that the last level is empty.
+                is_growing, width = size > width * stride, size // stride
+                stride = 1 if is_growing else min(2 * stride, _LONGEST_STRIDE)
+        if width:
             # Only thin chains are left. Following them should not scan the whole graph once per link.
-            reached = reduce(DataFrame.union, levels).selectExpr("person AS other")
-            steps = materialize(salted_join(steps, reached, ["other"], "left_anti"))
-    return levels
+            steps = materialize(salted_join(steps, reached().selectExpr("person AS other"), ["other"], "left_anti"))
+    return reached()
+
+
+def _advance(neighbours: SaltedRows, recent: DataFrame, depth: int, stride: int) -> DataFrame:
+    """The next ``stride`` levels after ``depth``. A level's neighbours are new unless on it or the one before."""
+    known = recent.where(F.col("hops") >= depth - 1)
+    arrival = F.expr("if(other = person, struct(hops, via), struct(hops + 1 AS hops, person AS via))")
+    for level in range(depth, depth + stride):
+        stepped = neighbours.join(known).where((F.col("hops") == level) | (F.col("other") == F.col("person")))
+        known = stepped.groupBy("other").agg(F.min(arrival).alias("best")).selectExpr("other AS person", "best.*")
+    return known.where(F.col("hops") > depth)
+
+
+def _pile_up(tiers: list[list[DataFrame]], levels: DataFrame) -> None:
+    """Add finished levels to the lowest tier, and fold each tier that is then full into one table of the next."""
+    for tier in tiers:
+        tier.append(levels)
+        if len(tier) < _LEVELS_PER_FOLD:
+            return
+        levels = materialize(reduce(DataFrame.union, tier))
+        tier.clear()
+    tiers.append([levels])
 
 
 def influence(listings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
