@@ -1,5 +1,6 @@
-"""Wide-column queries over ``student_records``, ``cell_mutations`` and ``cell_gets``."""
+"""Wide-column queries over ``student_records``, ``cell_mutations``, ``cell_gets`` and ``cell_scans``."""
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyweave.jobs import cells as jobs
 from tallyweave.models.scores import fit_score_model
 from tallyweave.operators import cell_history, cell_reports, cells, students
+from tallyweave.operators.cell_history import Retention
 from tallyweave.operators.students import FAMILIES, FIRST_COURSES, FIRST_FAMILIES, FIRST_FIELDS
 from tallyweave.plans import inputs
 from tallyweave.sources import replay
-from tallyweave.sources.cell_table import CellTable
+from tallyweave.sources.cell_table import CellTable, VersionedCellTable
 from tallyweave.sources.tables import local_frame
 from tallyweave.streaming.cells import upsert_cells
 from tallyweave.workspace import materialize, scratch_path, scratch_table
@@ -19,6 +21,9 @@ from tallyweave.workspace import materialize, scratch_path, scratch_table
 # Starting centres over the Chinese, Math and Physics scores.
 SCORE_PROFILES = [(50, 50, 50), (80, 60, 60), (60, 80, 80), (90, 90, 90)]
 
+RETENTION = {"Description": Retention(2, days=14), "Courses": Retention(3), "Contact": Retention(None, days=7)}
+EXPIRY_DAY = datetime.date(2025, 3, 31)
+
 
 def _new_table(spark: SparkSession) -> CellTable:
     return CellTable(spark, scratch_table(spark, "students"))
@@ -109,6 +114,15 @@ def cells_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.log.rows()
 
 
+def cells_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole write log, then keep only each family's newest versions that are still within their life."""
+    table = VersionedCellTable(spark, scratch_table(spark, "students"))
+    table.create(FAMILIES)
+    table.apply("log", _mutations(spark, data_dir))
+    table.expire(EXPIRY_DAY, RETENTION)
+    return cells.puts(table.log.rows())
+
+
 def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests, each for one family of one row."""
     return cells.get(inputs.student_log(spark, data_dir), inputs.table(spark, data_dir, "cell_gets").drop("asked_at"))
@@ -124,6 +138,12 @@ def cells_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.scan_as_text(cells.current_cells(inputs.student_log(spark, data_dir)))
 
 
+def cells_scan_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all scans, each from a start key up to a stop key, in one family or in all."""
+    current = cells.current_cells(inputs.student_log(spark, data_dir))
+    return cells.scan_ranges(current, inputs.table(spark, data_dir, "cell_scans"))
+
+
 def cells_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the three newest values of every cell, to audit overwrites."""
     return cell_history.newest_versions(inputs.student_log(spark, data_dir))

@@ -201,3 +201,18 @@ points AS MATERIALIZED (
 {updates_sql("profiles", _PROFILES, 6, _COURSES)}
 SELECT * EXCLUDE (squared_distance) FROM ({labelled_sql("profiles_6", _COURSES)})
 """
+
+CELLS_EXPIRE = f"""
+SELECT {_CELL}, cell_value, seq, min(arrived_at) AS stored_at FROM ({_surviving()}) GROUP BY {_CELL}, cell_value, seq
+QUALIFY (col_family = 'Contact' OR row_number() OVER (PARTITION BY {_CELL} ORDER BY seq DESC, cell_value DESC)
+                                   <= CASE col_family WHEN 'Description' THEN 2 WHEN 'Courses' THEN 3 ELSE 1 END)
+    AND (col_family IN ('Courses', 'Home') OR stored_at >= DATE '2025-03-31' - if(col_family = 'Contact', 7, 14))
+"""
+
+CELLS_SCAN_RANGES = f"""
+WITH {_CURRENT}
+SELECT scan_id, dense_rank() OVER (PARTITION BY scan_id ORDER BY row_key) AS row_no, cells.* EXCLUDE (seq)
+FROM cell_scans s JOIN cells
+  ON row_key >= coalesce(start_key, '') AND (coalesce(stop_key, '') = '' OR row_key < stop_key)
+ AND (s.col_family IS NULL OR s.col_family = cells.col_family)
+"""

@@ -42,7 +42,7 @@ def inverted_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the inverted lists, then expand the saved text into the pairs who list each friend."""
     lists = scratch_path(spark, "lists")
-    friend_files.write_inverted_lists(friends.inverted_runs(inputs.listings(spark, data_dir)), lists)
+    friend_files.write_inverted_lists(friends.inverted_lists(inputs.listings(spark, data_dir)), lists)
     return jobs.pairs_from_lists(spark, lists)
 
 
@@ -67,6 +67,15 @@ def common_friends_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _comma_joined(table.changes("last-week"), "added")
 
 
+def common_friends_after_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove people and links from a stored shared-friends table, week by week, and report the pairs that changed."""
+    table = CommonFriendsTable(spark, scratch_table(spark, "shared"))
+    table.create()
+    table.add("history", inputs.listings(spark, data_dir))
+    losses = jobs.apply_removals(table, replay.weekly_batches(inputs.table(spark, data_dir, "friend_removals")))
+    return _comma_joined(_comma_joined(losses), "removed")
+
+
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest to each person the five people, not yet on their list, with whom they share most friends."""
     return suggest_friends(inputs.listings(spark, data_dir))
@@ -78,7 +87,7 @@ def similar_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly all pairs whose friend lists overlap by at least half, through MinHash buckets."""
+    """Find nearly all pairs whose friend lists overlap by at least half, screened by MinHash signatures."""
     return similarity.similar_people_by_minhash(inputs.listings(spark, data_dir)).drop("n_common")
 
 
@@ -97,6 +106,11 @@ def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.triangles(inputs.listings(spark, data_dir))
 
 
+def friend_tight_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strip the graph down to circles in which three common friends, all inside the circle, back every link."""
+    return graph.tight_circles(inputs.listings(spark, data_dir), min_common=3)
+
+
 def province_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the links within and between home provinces, taken from each student's newest record of one."""
     records = inputs.table(spark, data_dir, "student_records").dropna(subset=["row_key", "province"])

@@ -212,3 +212,19 @@ SELECT community, (n_ends - n_leaving) // 2 AS n_inside, n_leaving, n_leaving /
        (n_ends - n_leaving) / sum(n_ends) OVER () - pow(n_ends / sum(n_ends) OVER (), 2) AS modularity
 FROM counts
 """
+
+COMMON_FRIENDS_AFTER_REMOVALS = f"""
+WITH {_GRAPH},
+marked AS MATERIALIZED (
+    SELECT person, friend,
+           EXISTS (SELECT 1 FROM friend_removals r WHERE r.person = e.person AND r.friend = e.friend)
+           OR EXISTS (SELECT 1 FROM friend_removals r WHERE r.friend IS NULL AND r.person IN (e.person, e.friend))
+           AS gone
+    FROM edges e
+)
+SELECT a.person AS person_a, b.person AS person_b, count(*) AS n_before,
+       count(*) FILTER (NOT (a.gone OR b.gone)) AS n_common,
+       string_agg(friend, ',' ORDER BY friend) FILTER (a.gone OR b.gone) AS removed,
+       coalesce(string_agg(friend, ',' ORDER BY friend) FILTER (NOT (a.gone OR b.gone)), '') AS friends
+FROM marked a JOIN marked b USING (friend) WHERE a.person < b.person GROUP BY 1, 2 HAVING n_common < n_before
+"""

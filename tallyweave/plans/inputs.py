@@ -20,6 +20,7 @@ SCHEMAS = {
     "skip_patterns": "line_no bigint, regex_text string",
     "count_lines": _LINES,
     "friend_lines": f"{_LINES}, {_TIMES}",
+    "friend_removals": "line_id bigint, person string, friend string, arrived_at timestamp_ntz",
     "point_lines": f"{_LINES}, {_TIMES}",
     "center_lines": "line_no bigint, line_text string",
     "kmeans_runs": "run_id bigint, times int, k int, start_centers string",
@@ -32,6 +33,7 @@ SCHEMAS = {
         f"seq bigint, op string, row_key string, col_family string, qualifier string, cell_value string, {_TIMES}"
     ),
     "cell_gets": "get_id bigint, row_key string, col_family string, asked_at timestamp_ntz",
+    "cell_scans": "scan_id bigint, start_key string, stop_key string, col_family string",
 }
 
 # The Mondays on which the third and the last week of the data begin, for queries that compare before and after.

@@ -8,6 +8,7 @@ from tallyweave.models.mixture import fit_mixture
 from tallyweave.models.seeding import compare_cluster_counts, fit_without_start
 from tallyweave.operators import cluster_reports, kmeans
 from tallyweave.operators.bisecting import bisect
+from tallyweave.operators.density import density_clusters
 from tallyweave.operators.kmeans import PointSet
 from tallyweave.operators.nearest import label
 from tallyweave.plans import inputs
@@ -138,6 +139,12 @@ def point_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_mixture(inputs.points(spark, data_dir), k=9)
 
 
+def point_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find groups of any shape, and the noise between them, with a radius that shrinks as points are added."""
+    points = inputs.points(spark, data_dir)
+    return density_clusters(points, squared_radius=20_000 / max(1, points.count()), min_points=20)
+
+
 def kmeans_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every point against the saved centres, without moving them."""
     points, centers = inputs.points(spark, data_dir), inputs.saved_centers(spark, data_dir)
@@ -194,6 +201,7 @@ def stream_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the three built-in centres day by day over the points as a stream."""
-    lines = replay.as_stream(inputs.table(spark, data_dir, "point_lines").orderBy("arrived_at", "line_id"))
     table, checkpoint = scratch_table(spark, "centers"), scratch_path(spark, "checkpoint")
-    return streams.daily_kmeans(lines, BUILT_IN_START, table, checkpoint).finish()
+    for lines in replay.week_by_week(inputs.table(spark, data_dir, "point_lines")):
+        days = streams.daily_kmeans(lines, BUILT_IN_START, table, checkpoint, strict=True).finish()
+    return days

@@ -104,6 +104,12 @@ def stop_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_reports.audit_stop_list(inputs.corpus(spark, data_dir), entries)
 
 
+def stop_list_extend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the evenly spread filler words that the stop list misses, and redo the ranked report without them."""
+    lines, rules = inputs.corpus(spark, data_dir), inputs.word_rules(spark, data_dir)
+    return jobs.extend_stop_list(lines, rules, scratch_path(spark, "stop-list"), scratch_path(spark, "report"))
+
+
 def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many raw spellings cleaning merges into each word, and the most frequent one."""
     return word_reports.spelling_variants(inputs.corpus(spark, data_dir), inputs.word_rules(spark, data_dir))

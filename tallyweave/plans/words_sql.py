@@ -181,3 +181,18 @@ counts AS (
 SELECT day, row_number() OVER (PARTITION BY day ORDER BY n DESC, word) AS rank, word, n
 FROM counts QUALIFY rank <= 10
 """
+
+STOP_LIST_EXTEND = f"""
+WITH {_WORDS},
+shares AS (
+    SELECT word, count(*) AS n_here, n_here / sum(count(*)) OVER (PARTITION BY word) AS of_word,
+           sum(count(*)) OVER (PARTITION BY file_path) / sum(count(*)) OVER () AS of_all
+    FROM words GROUP BY word, file_path
+),
+judged AS (
+    SELECT word, sum(n_here)::BIGINT AS n, sum(least(of_word, of_all)) AS evenness, round(evenness, 9) >= 0.5 AS added
+    FROM shares GROUP BY word
+),
+placed AS (SELECT *, row_number() OVER (PARTITION BY added ORDER BY n DESC, word) AS place FROM judged)
+SELECT word, n, evenness, added, if(added OR place > 100, NULL, place) AS rank FROM placed
+"""
