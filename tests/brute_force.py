@@ -1,9 +1,12 @@
 """Plain-Python versions of the iterative jobs, too slow for real data but easy to check by eye."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from statistics import fmean
 
+import numpy as np
+
 Point = Sequence[float]
 
 
@@ -47,3 +50,39 @@ def replay_cells(mutations: Sequence[tuple]) -> list[tuple]:
         else:
             table = {cell: version for cell, version in table.items() if cell[0] != key}
     return [(*cell, *version) for cell, version in table.items()]
+
+
+def lowest_reachable(neighbours: dict) -> dict:
+    """For each node, the lowest one that it is connected to."""
+    names = {}
+    for start in sorted(neighbours):
+        waiting = [start]
+        while waiting:
+            if (node := waiting.pop()) not in names:
+                names[node] = start
+                waiting.extend(neighbours[node])
+    return names
+
+
+def tight_links(edges: Sequence[tuple], min_common: int) -> list[tuple]:
+    """Both ends, common neighbours and circle of the links that are left once weak ones are removed in turn."""
+    near = defaultdict(set)
+    for a, b in edges:
+        near[a] |= {b} - {a}
+        near[b] |= {a} - {b}
+    while weak := [(a, b) for a in near for b in near[a] if len(near[a] & near[b]) < min_common]:
+        for a, b in weak:
+            near[a].remove(b)
+    circles = lowest_reachable(near)
+    return [(a, b, len(near[a] & near[b]), circles[a]) for a in near for b in near[a] if a < b]
+
+
+def density_roles(points: Sequence[tuple], squared_radius: float, min_points: int) -> list[tuple]:
+    """The key, role and cluster of ``(key, x, y)`` points, measuring every distance."""
+    keys, xs, ys = map(np.array, zip(*points))
+    with np.errstate(over="ignore"):
+        near = {key: keys[(xs - x) ** 2 + (ys - y) ** 2 <= squared_radius].tolist() for key, x, y in points}
+    core = {key for key in near if len(near[key]) >= min_points}
+    names = lowest_reachable({key: core.intersection(near[key]) for key in core})
+    joined = {key: min((names[other] for other in near[key] if other in core), default=None) for key in near}
+    return [(key, "core" if key in core else "noise" if to is None else "border", to) for key, to in joined.items()]

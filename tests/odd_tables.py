@@ -68,7 +68,7 @@ def make(seed: int) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
-    return tables
+    return {**tables, "friend_removals": _removals(dice), "cell_scans": _scans(dice)}
 
 
 def _time(dice: random.Random) -> datetime.datetime:
@@ -117,6 +117,19 @@ def _friends(dice: random.Random) -> list[tuple]:
     return _lines(dice, texts + texts[:15], ["campus/1", "campus/2", "mobile/1", "odd [name]*/1", "loose"])
 
 
+def _removals(dice: random.Random) -> list[tuple]:
+    links = [(str(dice.randrange(40)), dice.choice(["7", "7", "3", "07", " 7", "7 3", ""])) for _ in range(30)]
+    links += [("23", None), ("twin1", None), ("23", "7"), ("5", "5"), ("isle2", "isle1"), ("unknown", None)]
+    links += [(None, "7"), (None, None), ("", None), ("7 ", None)]
+    return [(number, *link, _time(dice)) for number, link in enumerate(links + links[25:])]
+
+
+def _scans(dice: random.Random) -> list[tuple]:
+    ranges = [(_key(dice), _key(dice), dice.choice([None, _family(dice)])) for _ in range(40)]
+    ranges += [("7", "7 ", None)] * 15 + [(None, None, None), ("", "", "Home"), ("é", None, None), ("1", "9", "")]
+    return [(number, *bounds) for number, bounds in enumerate(ranges)]
+
+
 def _points(dice: random.Random) -> list[tuple]:
     blobs = [(15, 20), (80, 30), (45, 85)]
     texts = [f"{dice.gauss(x, 9):.3f},{dice.gauss(y, 6):.2f}" for x, y in dice.choices(blobs, k=160)] + ["0,0"] * 80

@@ -2,19 +2,21 @@
 
 import itertools
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyweave import settings, workspace
 from tallyweave.operators import ordering, skew
+from tallyweave.operators.pairing import Pairs
 from tallyweave.operators.words import sum_counts
 from tallyweave.session import session_settings
 from tallyweave.sources import batch_table
 from tallyweave.sources.batch_table import BatchTable
 from tallyweave.sources.files import Location
 from tallyweave.sources.tables import local_frame
-from tests.support import assert_rows, plan_of, rows_of
+from tests.support import Stopped, assert_rows, plan_of, rows_of, stopping_before
 
 NO_MERGED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 16}
 
@@ -94,6 +96,25 @@ def test_top_k_trims_each_task_before_the_shuffle(spark):
     assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
 
 
+@pytest.mark.parametrize("tile_rows", [4, 500])
+def test_pairs_are_made_once_and_sampled_evenly(spark, tile_rows):
+    rows = spark.range(90).selectExpr("if(id < 40, -1, id % 10) AS key", "id")
+    expected = [(key, a, b) for (key, a), (other, b) in itertools.combinations(rows_of(rows), 2) if key == other]
+    with session_settings(spark, {settings.TILE_ROWS.key: tile_rows}):
+        pairs = Pairs(rows, "key", F.col("id"))
+    assert_rows(pairs.all(), expected)
+    sample = rows_of(pairs.sample(400))
+    assert pairs.count == len(expected) and set(sample) <= set(expected)
+    assert sum(key == -1 for key, _, _ in sample) == pytest.approx(400 * 780 / 880, rel=0.1)
+
+
+def test_partitions_by_a_sample_are_ordered_and_balanced(spark):
+    values = spark.range(1000).selectExpr("format_string('%03d', id) AS value")
+    ranged = ordering.partition_by_sample(values, "value", [f"{number:03}" for number in range(0, 1000, 10)], 5)
+    extents = ranged.groupBy(F.spark_partition_id()).agg(F.min("value"), F.count("*"))
+    assert_rows(extents, [(part, f"{200 * part:03}", 200) for part in range(5)])
+
+
 def counts_table(spark, name):
     return BatchTable(spark, name, "word string, n bigint", merge=sum_counts)
 
@@ -103,7 +124,7 @@ def test_a_failed_write_is_never_seen(spark, table_name):
     table.create()
     with pytest.raises(Exception, match="boom"):
         table.append("batch", spark.range(9).selectExpr("'a' AS word", "if(id = 8, raise_error('boom'), 1) AS n"))
-    assert table.batches() == [] and table.read().count() == 0
+    assert table.is_new() and not table.has_batch("batch") and table.read().count() == 0
     assert table.append("batch", spark.range(9).selectExpr("'a' AS word", "1 AS n"))
     assert_rows(table.read(), [("a", 9)])
 
@@ -115,7 +136,7 @@ def test_batch_names_are_remembered_through_compaction(spark, table_name):
     for name in names:
         table.append(name, one)
     table.compact()
-    assert table.batches() == names and not table.append("a", one)
+    assert all(map(table.has_batch, names)) and not table.has_batch("c") and not table.append("a", one)
     assert_rows(table.rows(), [("a", 3)])
 
 
@@ -131,6 +152,30 @@ def test_compaction_merges_the_newest_batches_and_leaves_older_ones_alone(spark,
     assert_rows(table.rows(), [("a", 4), ("a", 2), ("a", 1)])
 
 
+def test_a_marker_that_was_cut_short_or_went_to_another_batch_does_not_count(spark, table_name):
+    table, one = counts_table(spark, table_name), local_frame(spark, [("a", 1)], "word string, n bigint")
+    table.create()
+    table.append("first", one)
+    with stopping_before("_batches"), pytest.raises(Stopped) as stop:
+        table.append("stopped", one)
+    Location(spark, str(stop.value)).write_text('[["00')
+
+    reopened = counts_table(spark, table_name)
+    assert reopened.append("other", one) and reopened.append("stopped", one)
+    assert_rows(reopened.read(), [("a", 3)])
+
+
+def test_appending_and_reading_list_no_folder(spark, table_name):
+    table, one = counts_table(spark, table_name), local_frame(spark, [("a", 1)], "word string, n bigint")
+    table.create()
+    with mock.patch.object(Location, "names", side_effect=AssertionError):
+        for name in "abca":
+            table.append(name, one)
+            table.compact_if_fragmented()
+        assert_rows(table.read(), [("a", 3)])
+    assert counts_table(spark, table_name).recent_batches() == ["a", "b", "c"]
+
+
 def test_a_read_whose_files_are_gone_fails_instead_of_missing_rows(spark, table_name):
     table = counts_table(spark, table_name)
     table.create()

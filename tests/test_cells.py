@@ -1,5 +1,6 @@
 """Stored wide-column tables. The students here are made up for the tests."""
 
+import datetime
 import itertools
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,14 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyweave.jobs import cells as jobs
-from tallyweave.operators import cell_reports, cells, students
+from tallyweave.operators import cell_history, cell_reports, cells, students
+from tallyweave.operators.cell_history import Retention
 from tallyweave.plans import cells as plans
 from tallyweave.plans import cells_sql, inputs
 from tallyweave.session import session_settings
-from tallyweave.sources.cell_table import CellTable
+from tallyweave.sources import replay
+from tallyweave.sources.cell_table import CellTable, VersionedCellTable
 from tallyweave.sources.tables import local_frame
+from tallyweave.streaming.cells import upsert_cells
 from tests import brute_force
-from tests.support import Stopped, assert_rows, fetch, plan_of, rows_of, stopping_before
+from tests.support import Stopped, assert_matches_sql, assert_rows, fetch, plan_of, rows_of, stopping_before
 
 
 def put(key, qualifier, value, seq, family="Home"):
@@ -56,6 +60,23 @@ def test_creating_again_changes_nothing(spark, table, table_name):
     assert table.families() == ["Home", "Odd/name, =%"]
 
 
+@pytest.mark.parametrize("files_written", [0, 1])
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_a_stop_while_creating_loses_no_cell(spark, odd_dir, table_name, tmp_path, files_written, as_stream):
+    table, mutations = CellTable(spark, table_name), inputs.table(spark, odd_dir, "cell_mutations")
+    with stopping_before(table_name, skip=files_written), pytest.raises(Stopped):
+        table.create(students.FAMILIES)
+    with pytest.raises(LookupError):
+        table.apply("too early", mutations)
+
+    with stopping_before("_families"):
+        if as_stream:
+            upsert_cells(replay.as_stream(mutations, 1), students.FAMILIES, table_name, tmp_path).finish()
+        else:
+            assert table.create(students.FAMILIES) and table.apply("all", mutations)
+    assert_matches_sql(table.cells(), odd_dir, cells_sql.CELLS_APPLY_LOG)
+
+
 def test_a_family_cannot_be_declared_twice(table):
     table.add_family("home")
     with pytest.raises(ValueError, match="already declared"):
@@ -118,7 +139,7 @@ def test_compaction_frees_space_and_survives_a_stop(spark, table):
     odd = "Odd/name, =%"
     history = [put("1", "q", "old", 1, odd), put("1", "q", "new", 2, odd), put("2", "q", "x", 1), delete("2", 3)]
     table.apply("batch", log_of(spark, *history), keep_history=True)
-    with stopping_before("compacted"), pytest.raises(Stopped):
+    with stopping_before("_batches"), pytest.raises(Stopped):
         table.compact()
     assert_rows(table.log.rows(), history)
 
@@ -135,15 +156,59 @@ def test_dropping_removes_files_and_families(spark, table):
     assert not any(folder.exists() for folder in folders)
     with pytest.raises(LookupError):
         table.cells()
-    assert table.create(["New"]) and table.families() == ["New"] and table.log.batches() == []
+    assert table.create(["New"]) and table.families() == ["New"] and table.log.is_new()
 
 
-def test_importing_again_changes_no_cell(spark, odd_dir, table_name, tmp_path):
+def test_importing_again_changes_no_cell_and_stores_no_copy(spark, odd_dir, table_name, tmp_path):
     table, records = CellTable(spark, table_name), inputs.table(spark, odd_dir, "student_records")
     first = rows_of(jobs.import_students(table, records, tmp_path))
     homes = [cell for cell in first if cell[1] == "Home"]
     assert_rows(spark.read.parquet(str(tmp_path / "homes")), homes)
     assert_rows(jobs.import_students(table, records, tmp_path, overwrite=True), first)
+    assert table.log.rows().count() == len(first)
+
+
+def test_expiry_limits_versions_before_age_and_survives_a_stop(spark, table_name):
+    def arriving(*mutations):
+        rows = [(*mutation, datetime.datetime(2025, 3, day)) for mutation, day in mutations]
+        return local_frame(spark, rows, f"{cells.LOG_SCHEMA}, arrived_at timestamp_ntz")
+
+    table, today, limits = VersionedCellTable(spark, table_name), datetime.date(2025, 3, 20), {"Home": Retention(2, 10)}
+    table.create(["Home", "Other"])
+    home = [(put("1", "q", "third", 1), 19), (put("1", "q", "just kept", 2), 10), (put("1", "q", "too old", 3), 9)]
+    other = [(put("1", "q", "older", 1, "Other"), 1), (put("1", "q", "newer", 2, "Other"), 1), (delete("2", 5), 1)]
+    table.apply("first", arriving(*home, *other, (home[2][0], 19)))
+    with stopping_before("_batches"), pytest.raises(Stopped):
+        table.expire(today, limits)
+    assert table.versions().count() == 5
+
+    table.expire(today, limits)
+    table.apply("late", arriving((put("2", "q", "deleted", 4), 19)))
+    table.expire(today, limits)
+    assert_rows(table.log.rows().select("cell_value"), [("just kept",), ("newer",), (None,)])
+
+
+def test_range_scans_span_pages_and_number_only_the_rows_they_find(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_PAGE_ROWS", 2)
+    stored = log_of(spark, *(put(key, "q", "v", 1) for key in ("1", "10", "2", "3")), put("11", "q", "v", 1, "Other"))
+    ranges = [(0, "", None, "Home"), (1, "10", "2", None), (2, "3", "1", None), (3, None, None, "")]
+    found = cells.scan_ranges(stored, local_frame(spark, ranges, inputs.SCHEMAS["cell_scans"]))
+    expected = [(0, 1, "1"), (0, 2, "10"), (0, 3, "2"), (0, 4, "3"), (1, 1, "10"), (1, 2, "11")]
+    assert_rows(found.select("scan_id", "row_no", "row_key"), expected)
+
+
+def test_write_conflicts_worked_by_hand(spark):
+    rivals, retried = [put("1", "q", "a", 5), put("1", "q", "b", 5), put("1", "q", "c", 6)], [put("2", "q", "a", 5)] * 2
+    log = log_of(spark, *rivals, *retried, put("3", "q", "a", 7), delete("3", 7), delete("2", 6))
+    expected = [("1", "Home", "q", 5, 2, False, "b"), ("3", "Home", "q", 7, 1, True, None)]
+    assert_rows(cell_history.write_conflicts(log), expected)
+
+
+def test_hot_rows_worked_by_hand(spark):
+    # Sixteen operations on four rows make a mean of 4, which row 2 only equals.
+    log = log_of(spark, *(put(key, "q", "v", 1) for key in "11111122223"), delete("1", 2))
+    requests = local_frame(spark, zip([*"1114", None]), "row_key string")
+    assert_rows(cell_reports.hot_rows(log, requests, factor=1), [("1", 7, 3, 10 / 16)])
 
 
 def test_cluster_labels_are_written_back(spark, odd_dir, table_name):

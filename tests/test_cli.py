@@ -5,6 +5,7 @@ import json
 import subprocess
 import sys
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,6 +61,13 @@ def test_clustering_commands(run, tmp_path):
     assert run("kmeans", points, tmp_path / "fourth", "-k", 2) == 1
 
 
+def test_labelling_sets_malformed_lines_aside(spark, run, tmp_path):
+    points, centers = write_lines(tmp_path / "points", ["1,1", "x,y"]), write_lines(tmp_path / "centers", ["0,0\t"])
+    assert run("label-points", points, tmp_path / "strict", "--centers", centers, "--strict") == 1
+    assert run("label-points", points, tmp_path / "out", "--centers", centers) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "Rejected")).drop("file_path"), [("x,y", "bad_number")])
+
+
 def test_output_folders_may_hold_glob_characters(run, tmp_path):
     text, odd = write_lines(tmp_path / "text", ["1, 234", "2, 234"]), tmp_path / "run [1] {a}*"
     assert run("word-count", text, odd / "counts") == 0
@@ -95,14 +103,25 @@ def test_every_query_is_documented():
         assert f"| `{name}` | {query.__doc__.replace('``', '`')} |" in listed
 
 
-def test_a_table_outlives_the_process_that_made_it(tmp_path):
+def test_a_table_outlives_the_process_that_made_it_until_another_drops_it(spark, run, table_name, tmp_path, capsys):
+    warehouse = Path(urlparse(spark.catalog.getDatabase("default").locationUri).path)
+
     def run_process(*arguments):
-        session = ["--master", "local[1]", "--conf", f"spark.sql.warehouse.dir={tmp_path / 'warehouse'}"]
+        session = ["--master", "local[1]", "--conf", f"spark.sql.warehouse.dir={warehouse}"]
         command = [sys.executable, "-m", "tallyweave", *session, *map(str, arguments)]
-        return subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+        return subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=300).returncode
 
     puts = write_puts(tmp_path / "puts.parquet", ("1", "Home", "Province", "North"), ("1", "Other", "q", "v"))
-    assert run_process("table-create", "people", "Home").returncode == 0
-    assert run_process("table-apply", "people", puts, "--batch", "first").returncode == 0
-    assert run_process("table-scan", "people", tmp_path / "scan").returncode == 0
+    assert run_process("table-create", table_name, "Home") == 0
+    assert run_process("table-apply", table_name, puts, "--batch", "first") == 0
+    assert run("table-scan", table_name, tmp_path / "scan") == 0
     assert text_lines(tmp_path / "scan") == ['{"row_key":"1","families":{"Home":{"Province":"North"}}}']
+
+    assert [run("table-drop", table_name) for _ in range(2)] == [0, 1]
+    assert f"{warehouse / table_name} any more" in capsys.readouterr().out
+    assert run("table-create", table_name, "Other") == run("table-apply", table_name, puts, "--batch", "first") == 0
+    assert run_process("table-scan", table_name, tmp_path / "again") == 0
+    assert text_lines(tmp_path / "again") == ['{"row_key":"1","families":{"Other":{"q":"v"}}}']
+
+    foreign = Path(write_lines(warehouse / f"{table_name}_foreign" / "file", ["not a table of cells"]))
+    assert run("table-drop", f"{table_name}_foreign") == 1 and list(foreign.parent.iterdir()) == [foreign]

@@ -3,6 +3,7 @@
 import itertools
 import random
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 
@@ -12,12 +13,23 @@ from tallyweave.operators.suggestions import suggest_friends
 from tallyweave.plans import friends as plans
 from tallyweave.plans import friends_sql
 from tallyweave.session import session_settings
-from tallyweave.settings import HUB_LISTERS
+from tallyweave.settings import HUB_LISTERS, TILE_ROWS
 from tallyweave.sources.friend_table import CommonFriendsTable
 from tallyweave.sources.tables import local_frame
 from tallyweave.sources.text import MalformedInputError
 from tallyweave.workspace import materialize
-from tests.support import Stopped, assert_rows, fetch, plan_of, rows_of, stopping_before, text_lines, write_lines
+from tests import brute_force
+from tests.support import (
+    EVERYTHING_IS_HOT,
+    Stopped,
+    assert_rows,
+    fetch,
+    plan_of,
+    rows_of,
+    stopping_before,
+    text_lines,
+    write_lines,
+)
 
 # A small example with a known answer: two files of friend lists, and the friends that each pair shares.
 LISTS = [
@@ -89,12 +101,28 @@ def test_malformed_lines_are_set_aside_or_fail_a_strict_run(spark, tmp_path):
 def test_restart_uses_complete_lists_of_the_same_input_only(spark, tmp_path):
     text = write_lines(tmp_path / "in", ["a, x", "b, x"])
     jobs.common_friends(spark, text, tmp_path / "lists", tmp_path / "first")
-    write_lines(tmp_path / "in", ["this would, change", "the result, change"])
     resumed = jobs.common_friends(spark, text, tmp_path / "lists", tmp_path / "second", resume=True)
     assert_rows(resumed, [("a", "b", ["x"], 1)])
     other = write_lines(tmp_path / "other", ["c, y"])
     with pytest.raises(FileExistsError):
         jobs.common_friends(spark, other, tmp_path / "lists", tmp_path / "third", resume=True)
+    write_lines(tmp_path / "in", ["this would, change", "the result, change"])
+    with pytest.raises(FileExistsError):
+        jobs.common_friends(spark, text, tmp_path / "lists", tmp_path / "third", resume=True)
+
+
+def test_resume_alone_finishes_a_run_stopped_in_its_second_step(spark, tmp_path):
+    text, out = write_lines(tmp_path / "in", ["a, x", "b, x"]), tmp_path / "out"
+    with mock.patch.object(jobs.friend_files, "write_common_friends", side_effect=Stopped), pytest.raises(Stopped):
+        jobs.common_friends(spark, text, tmp_path / "lists", out)
+    write_lines(out / "_temporary" / "0" / "task_1_0001_m_000000" / "part-00000-stopped.txt", ["[a,b]\t[x]"])
+    for _ in range(2):
+        jobs.common_friends(spark, text, tmp_path / "lists", out, resume=True)
+        assert text_lines(out) == ["[a,b]\t[x]"]
+
+    write_lines(tmp_path / "foreign" / "_temporary" / "file", ["not this run's"])
+    with pytest.raises(FileExistsError):
+        jobs.common_friends(spark, text, tmp_path / "lists", tmp_path / "foreign", resume=True)
 
 
 def test_restart_redoes_unfinished_lists(spark, tmp_path):
@@ -106,10 +134,22 @@ def test_restart_redoes_unfinished_lists(spark, tmp_path):
     assert_rows(redone, [("a", "b", ["x"], 1)])
 
 
-def test_a_hub_is_saved_on_several_lines_and_read_back_whole(spark, hot, tmp_path):
+@pytest.mark.parametrize("thresholds", [{}, EVERYTHING_IS_HOT])
+def test_a_hub_is_saved_on_one_line_whatever_the_thresholds(spark, tmp_path, thresholds):
     people = [f"{number:02}" for number in range(40)]
-    lists = jobs.save_inverted_lists(edges_of(spark, dict.fromkeys(people, ["hub"])), tmp_path / "lists")
+    text = write_lines(tmp_path / "in", [f"{person}, hub" for person in people])
+    with session_settings(spark, thresholds):
+        lists = jobs.save_inverted_lists(edges_of(spark, dict.fromkeys(people, ["hub"])), tmp_path / "saved")
+        jobs.common_friends(spark, text, tmp_path / "lists", tmp_path / "out")
     assert_rows(lists, [("hub", ",".join(people), 40)])
+    assert text_lines(tmp_path / "saved") == text_lines(tmp_path / "lists") == ["hub\t" + ",".join(people)]
+    assert text_lines(tmp_path / "out") == [f"[{a},{b}]\t[hub]" for a, b in itertools.combinations(people, 2)]
+
+
+def test_on_request_a_hub_takes_several_lines_and_is_read_back_whole(spark, hot, tmp_path):
+    people = [f"{number:02}" for number in range(40)]
+    text = write_lines(tmp_path / "in", [f"{person}, hub" for person in people])
+    jobs.common_friends(spark, text, tmp_path / "lists", tmp_path / "out", continued_lines=True)
     parts = [line.removeprefix("hub\t") for line in text_lines(tmp_path / "lists")]
     assert len(parts) > 1 and ",".join(parts) == ",".join(people)
     pairs = jobs.pairs_from_lists(spark, tmp_path / "lists")
@@ -138,16 +178,33 @@ def test_stored_pairs_equal_a_run_over_everything(spark, table_name):
     assert_rows(table.changes("second again"), [])
 
 
-@pytest.mark.parametrize(("seed", "k", "hubs_per_person", "leading_hubs"), [(1, 5, 256, 6), (2, 1, 4, 2)])
-def test_suggestions_around_hubs_equal_brute_force(spark, hot, monkeypatch, seed, k, hubs_per_person, leading_hubs):
-    monkeypatch.setattr(suggestions, "_HUBS_PER_PERSON", hubs_per_person)
-    monkeypatch.setattr(suggestions, "_LEADING_HUBS", leading_hubs)
+def test_removals_survive_a_stop_and_leave_only_the_pairs_of_the_remaining_edges(spark, table_name):
+    table = CommonFriendsTable(spark, table_name)
+    table.create()
+    table.add("all", edges_of(spark, {"a": "xyz", "b": "xyz", "c": "x", "y": "z"}))
+    batches = [("one", edges_of(spark, {"c": "xx", None: "x"})), ("two", edges_of(spark, {"y": [None], "c": "x"}))]
+    with stopping_before(f"{table_name}/_batches", skip=1), pytest.raises(Stopped):
+        jobs.apply_removals(table, batches)
+    emptied = [(a, b, 1, 0, [lost], []) for a in "ab" for b, lost in ("cx", "yz")]
+    assert_rows(jobs.apply_removals(table, batches), [("a", "b", 3, 2, ["y"], ["x", "z"]), *emptied])
+    assert_rows(table.pairs.rows(), [("a", "b", 1, ["x", "z"])])
+    assert_rows(table.rejected.read(), [(None, "x", "no_person")])
+
+    table.add("back", edges_of(spark, {"c": "x"}))
+    assert_rows(table.read(), [("a", "b", ["x", "z"], 2), ("a", "c", ["x"], 1), ("b", "c", ["x"], 1)])
+
+
+@pytest.mark.parametrize(("seed", "k", "hubs", "leading", "tile"), [(1, 5, 256, 6, 4), (2, 1, 4, 2, 12)])
+def test_suggestions_around_hubs_equal_brute_force(spark, hot, monkeypatch, seed, k, hubs, leading, tile):
+    monkeypatch.setattr(suggestions, "_HUBS_PER_PERSON", hubs)
+    monkeypatch.setattr(suggestions, "_LEADING_HUBS", leading)
     lists = random_lists(seed)
     expected = []
     for person, listed in lists.items():
         scored = [(-len(listed & theirs), other) for other, theirs in lists.items() if other not in {person, *listed}]
         expected += [(person, rank, other, -n) for rank, (n, other) in enumerate(sorted(scored)[:k], 1) if n]
-    assert_rows(suggest_friends(edges_of(spark, lists), k), expected)
+    with session_settings(spark, {TILE_ROWS.key: tile}):
+        assert_rows(suggest_friends(edges_of(spark, lists), k), expected)
 
 
 @pytest.mark.parametrize("threshold", ["0.3", "0.75", "1"])
@@ -210,11 +267,33 @@ def test_hops_follow_a_chain_that_hangs_off_a_crowd(spark, hot):
     assert_rows(graph.hops(edges), expected + [(person, 1, "hub") for person in crowd])
 
 
-@pytest.mark.parametrize("crowded_above", [200, 3])
-def test_minhash_finds_nearly_all_similar_pairs_and_no_others(spark, folder, crowded_above):
+def test_hops_round_a_long_ring_in_strides(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_LEVELS_PER_FOLD", 2)
+    ring = edges_of(spark, {f"{number:02}": [f"{(number + 1) % 36:02}"] for number in range(36)})
+    expected = [(f"{n:02}", min(n, 36 - n), f"{n - 1 if n <= 18 else (n + 1) % 36:02}") for n in range(1, 36)]
+    assert_rows(graph.hops(ring), [("00", 0, None), *expected])
+
+
+def test_tight_circles_equal_brute_force(spark, folder):
+    expected = brute_force.tight_links(fetch(folder, f"SELECT person, friend FROM ({friends_sql.EDGES})"), 3)
+    assert expected
+    assert_rows(plans.friend_tight_circles(spark, folder), expected)
+
+
+def test_community_quality_worked_by_hand(spark):
+    # A triangle and a single link, joined by a bridge: five links, and so ten ends.
+    edges = edges_of(spark, {"a": "abc", "b": "ac", "c": "x", "x": "y"})
+    membership = local_frame(spark, zip("abcxy", "AAAXX"), "person string, community string")
+    expected = [("A", 3, 1, 1 / 7, 0.6 - 0.49), ("X", 1, 1, 1 / 3, 0.2 - 0.09)]
+    assert_rows(graph.community_quality(edges, membership), expected)
+
+
+def test_minhash_finds_nearly_all_similar_pairs_and_no_others_whatever_the_thresholds(spark, folder):
     exact = {(a, b): jaccard for a, b, _, jaccard in fetch(folder, friends_sql.SIMILAR_PEOPLE)}
-    with session_settings(spark, {HUB_LISTERS.key: crowded_above}):
-        found = {(a, b): jaccard for a, b, jaccard in rows_of(plans.approx_similar_people(spark, folder))}
+    rows = rows_of(plans.approx_similar_people(spark, folder))
+    with session_settings(spark, {HUB_LISTERS.key: 3, "spark.sql.shuffle.partitions": 7}):
+        assert_rows(plans.approx_similar_people(spark, folder), rows)
+    found = {(a, b): jaccard for a, b, jaccard in rows}
     assert found.items() <= exact.items()
     assert len(found) >= 0.9 * len(exact) > 0
     assert all(pair in found for pair, jaccard in exact.items() if jaccard == 1)

@@ -288,3 +288,11 @@ def test_shortcuts_cost_little_more_than_a_full_fit(spark, folder, query, allowe
     if query is plans.kmeans_auto_start:
         assert centers == sorted(centers)
         assert all(math.dist(center, brute_force.mean(group)) <= 0.5 for center, group in zip(centers, groups) if group)
+
+
+def test_a_run_is_not_resumed_on_changed_input(spark, tmp_path):
+    write_lines(tmp_path / "in" / "first", ["1,1", "3,3"])
+    jobs.cluster(spark, tmp_path / "in", tmp_path / "out", times=0)
+    write_lines(tmp_path / "in" / "second", ["8,8"])
+    with pytest.raises(FileExistsError):
+        jobs.cluster(spark, tmp_path / "in", tmp_path / "out", times=0, resume=True)

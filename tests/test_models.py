@@ -11,6 +11,7 @@ from tallyweave.models import files
 from tallyweave.models.mixture import fit_mixture
 from tallyweave.models.scores import fit_score_model
 from tallyweave.models.seeding import compare_cluster_counts, fit_without_start
+from tallyweave.models.topics import cluster_files
 from tallyweave.plans import cells, cells_sql, friends, friends_sql, points, points_sql, words, words_sql
 from tallyweave.sources.tables import local_frame
 from tests.support import assert_rows, data_dir, fetch, rows_of
@@ -44,6 +45,13 @@ def test_file_clusters_follow_the_folders(spark):
     assert purity(groups) >= 0.7
 
 
+def test_files_that_differ_only_in_the_least_widespread_words_are_told_apart(spark):
+    word = "if(place <= 4500, 'common' || place, 'rare' || id % 2 || '-' || place) AS word"
+    places = spark.range(12).selectExpr("id", "explode(sequence(1, 4600)) AS place")
+    clusters = rows_of(cluster_files(places.selectExpr("string(id) AS file_path", word, "1L AS n"), k=2))
+    assert {(int(path) % 2, cluster) for path, _, cluster in clusters} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
 def test_topics_follow_the_folders(spark):
     mixes = words.corpus_topics(spark, data_dir("sf0.1")).toPandas()
     assert mixes.groupby("file_path").share.sum().to_numpy() == pytest.approx(1)
@@ -131,6 +139,12 @@ def test_one_cluster_count_is_recommended_for_odd_points(spark, odd_dir):
     assert list(costs) == sorted(costs, reverse=True)
 
 
+def test_learned_starts_do_not_depend_on_partitioning(spark):
+    sample = local_frame(spark, np.random.default_rng(1).uniform(0, 20, (5000, 2)).tolist(), "x double, y double")
+    first, second = (fit_without_start(sample.repartition(parts), 7) for parts in (3, 7))
+    assert first.sizes.tolist() == second.sizes.tolist() and first.centers == pytest.approx(second.centers)
+
+
 def test_point_models_cope_with_nothing_but_copies(spark):
     copies = spark.range(50).select(F.lit(3.0).alias("x"), F.lit(4.0).alias("y"))
     assert np.isfinite(rows_of(fit_mixture(copies, 3))).all()

@@ -169,6 +169,14 @@ def test_daily_kmeans_with_split_days_and_a_straggler(spark, odd_dir, tables, ta
     assert_rows(side_table(inbox.stream, f"{table_name}_late", "reason").read(), [(*straggler, "closed_day")])
 
 
+def test_strict_daily_kmeans_fails_on_a_straggler(spark, table_name, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "point_lines")
+    inbox.deliver(*([(day, "f", "1,1", None, datetime.datetime(2025, 3, day))] for day in (4, 3)))
+    running = points.daily_kmeans(inbox.stream, [(0, 0)], table_name, tmp_path / "checkpoint", strict=True)
+    with pytest.raises(StreamingQueryException, match="arrived after"):
+        running.finish()
+
+
 def test_a_stream_that_keeps_running_is_current_after_each_batch(spark, table_name, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "corpus_lines")
     running = words.running_word_count(inbox.stream, table_name, tmp_path / "checkpoint", interval="100 milliseconds")

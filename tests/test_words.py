@@ -1,6 +1,7 @@
 """Word jobs, formats and sketches. All text here is made up for the tests."""
 
 import datetime
+import math
 from collections import Counter
 
 import pytest
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from tallyweave.jobs import words as jobs
 from tallyweave.operators import word_reports, word_sketches, words
 from tallyweave.operators.words import WordRules
-from tallyweave.plans import inputs, words_sql
+from tallyweave.plans import inputs, steps, words_sql
 from tallyweave.plans import words as plans
 from tallyweave.session import session_settings
-from tallyweave.sources import word_files
+from tallyweave.sources import replay, word_files
 from tallyweave.sources.tables import local_frame
+from tallyweave.sources.text import read_lines
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -187,3 +189,37 @@ def test_frequent_words_keep_their_error_bounds(spark, folder):
 def test_sketches_of_an_empty_corpus(spark, empty_dir):
     assert_rows(plans.approx_frequent_words(spark, empty_dir), [])
     assert_rows(plans.approx_vocabulary(spark, empty_dir), [])
+
+
+def test_sorted_queries_return_their_rows_in_order(spark, odd_dir):
+    by_word, by_count = steps.sort_by_key(spark, odd_dir).collect(), steps.sort_by_count_desc(spark, odd_dir).collect()
+    assert len(by_word) > 10 and by_word == sorted(by_word, key=lambda row: row.word.encode())
+    assert by_count == sorted(by_word, key=lambda row: -row.n)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_leading_zero_width_no_break_space_survives_staging_and_saving(spark, tmp_path, order):
+    texts = ["\ufeffa", " \ufeffa \ufeff"][::order]
+    lines = local_frame(spark, [("f/1", text) for text in texts], "file_path string, line_text string").coalesce(1)
+    counts = jobs.word_count(spark, replay.as_text_folder(lines), tmp_path / "counts")
+    assert_rows(counts, [("\ufeff", 1), ("\ufeffa", 2)])
+    assert_rows(read_lines(spark, replay.as_text_folders(lines)).select("line_text"), zip(texts))
+
+
+def test_keyness_worked_by_hand(spark):
+    # Both corpora have ten tokens, so half of each word's occurrences are expected in either.
+    counts = local_frame(spark, [("same", 4), ("more", 3), ("less", 1), ("new", 2)], word_files.COUNTS_SCHEMA)
+    archive = local_frame(spark, [("same", 1), ("same", 3), ("more", 1), ("less", 3), ("old", 2)], counts.schema)
+    lead = 2 * (3 * math.log(3 / 2) + math.log(1 / 2))
+    expected = [("same", 4, 4, 0.0), ("more", 3, 1, lead), ("less", 1, 3, -lead), ("new", 2, 0, 4 * math.log(2))]
+    assert_rows(word_reports.keyness(counts, archive), expected)
+
+
+def test_the_extended_stop_list_gives_the_ranked_report_that_comes_with_it(spark, tmp_path):
+    rows = [(name, f"the very {name} {name}") for name in ("ant", "bee", "cow")]
+    lines = local_frame(spark, rows, "file_path string, line_text string")
+    rules = WordRules(word_files.read_stop_words(spark, write_lines(tmp_path / "old", ["the"])))
+    jobs.extend_stop_list(lines, rules, tmp_path / "new", tmp_path / "report", k=2)
+    assert text_lines(tmp_path / "new") == ["the", "very"]
+    jobs.top_words(spark, replay.as_text_folder(lines), tmp_path / "again", stop_list=tmp_path / "new", k=2)
+    assert text_lines(tmp_path / "report") == text_lines(tmp_path / "again") == ["1\tant times: 2", "2\tbee times: 2"]
