@@ -35,6 +35,9 @@ _MIN_LEAF_ROWS = 2
 _MIN_LEAF_SHARE = 0.002
 _TOLERANCE = 1e-5
 
+_BLUR = 0.6
+_MIN_BLURRED_ROWS = 2000
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -113,7 +116,9 @@ def fit_quality_model(
 
     truth = table["label"].to_numpy()
     matrix = table["values"].combine_chunks().flatten().to_numpy().reshape(len(truth), len(statistics))
-    intercept, weights = fit_rules(dict(zip(statistics, matrix.T)), truth, n_trees, depth, penalty)
+    strength = penalty / math.sqrt(max(1, len(truth)))
+    matrix, truth = _blurred(matrix, truth)
+    intercept, weights = fit_rules(dict(zip(statistics, matrix.T)), truth, n_trees, depth, strength)
     return RuleEnsemble(intercept, weights, stop_words)
 
 
@@ -122,8 +127,20 @@ def score_quality(documents: DataFrame, model: RuleEnsemble, text_column: str =
     return documents.withColumn("score", model.score(F.col(text_column)))
 
 
+def _blurred(examples: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Copies of the examples with each statistic scaled at random, the less the more examples there are.
+
+    Many thresholds separate a few examples equally well. Blurring favours those with a wide margin (Chapelle et
+    al., "Vicinal Risk Minimization", 2000).
+    """
+    n = max(1, len(truth))
+    copies = np.repeat(np.arange(len(truth)), math.ceil(_MIN_BLURRED_ROWS / n))
+    scales = np.random.default_rng(0).lognormal(sigma=_BLUR * n**-0.2, size=(len(copies), examples.shape[1]))
+    return examples[copies] * scales, truth[copies]
+
+
 def fit_rules(
-    sample: Sample, truth: np.ndarray, n_trees: int, depth: int, penalty: float
+    sample: Sample, truth: np.ndarray, n_trees: int, depth: int, strength: float
 ) -> tuple[float, dict[Rule, float]]:
     """The intercept, and the rules whose weights are not zero, heaviest first."""
     prior = math.log((truth.sum() + 0.5) / (len(truth) - truth.sum() + 0.5))
@@ -134,7 +151,7 @@ def fit_rules(
     if not candidates:
         return prior, {}
     rules, met = zip(*candidates.values())
-    intercept, *weights = lasso_logistic(np.array(met), truth, penalty / math.sqrt(len(truth))).tolist()
+    intercept, *weights = lasso_logistic(np.array(met), truth, strength).tolist()
     ranked = sorted(zip(rules, weights), key=lambda pair: -abs(pair[1]))
     return intercept, {rule: weight for rule, weight in ranked if weight}
 

@@ -78,7 +78,7 @@ def test_lasso_reaches_the_optimum_and_drops_useless_features():
 
 def test_rules_capture_an_interaction():
     a, b, noise = np.random.default_rng(3).random((3, 3000))
-    _, weights = fit_rules(dict(zip(STATISTICS, (a, b, noise))), 1.0 * ((a > 0.5) & (b <= 0.3)), 20, 3, 0.05)
+    _, weights = fit_rules(dict(zip(STATISTICS, (a, b, noise))), 1.0 * ((a > 0.5) & (b <= 0.3)), 20, 3, 0.001)
     heaviest = {(part.statistic, part.above, round(part.threshold, 1)) for part in next(iter(weights))}
     assert heaviest == {(STATISTICS[0], True, 0.5), (STATISTICS[1], False, 0.3)} and len(weights) < 6
 
