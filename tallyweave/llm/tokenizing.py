@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import struct
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -10,15 +11,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
-from tallyweave.llm.batches import bounds_of, cut_bytes, flat_bytes, in_categories
+from tallyweave.llm.batches import cut_bytes, flat_bytes, in_categories
 
 # Token ids are handed around as bytes, in this type.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 750_000
 _LONGEST_REMEMBERED = 48
-_PIECES_PER_CALL = 256
+
+# The Latin and Cyrillic blocks, whose letters are normalized one by one, whatever letters stand beside them.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x480)])))
 
 _WHITE_SPACE = b" \t\n\r"
 _PUNCTUATION = b".,;:!?"
@@ -59,7 +63,8 @@ class Encoder:
     """Encodes the texts of one task, with the ids that ``encode(text, add_special_tokens=False)`` gives.
 
     Most words of a corpus have been met before. Where the tokenizer is known to treat words separately, texts
-    are cut between words and only new pieces go through it, which is several times faster.
+    are cut between words and only new pieces go through it, which is several times faster. Of those, a plain word
+    needs no splitting, and is handed straight to the tokenizer's model.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -73,6 +78,10 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def cuts_between_words(self) -> bool:
         splitters = _steps(self._tokenizer.pre_tokenizer, "pretokenizers")
@@ -81,10 +90,29 @@ class Encoder:
             _all_among(_steps(self._tokenizer.normalizer, "normalizers"), _LOCAL_NORMALIZERS)
             and _all_among(splitters[:1] or [{}], _WORD_SPLITTERS)
             and _all_among(splitters[1:], _BYTE_MAPPERS)
-            and all(re.fullmatch(r"[\w<|/>\[\]]+", token.content) for token in added)
+            and all(re.fullmatch(r"[<\[][\w|/]+[>\]]", token.content) for token in added)
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the steps ahead of the model make of each plain letter, and of a space before a word."""
+        if not self.cuts_between_words:
+            return {}
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> list[str]:
+            normalized = normalizer.normalize_str(text) if normalizer is not None else text
+            return [word for word, _ in splitter.pre_tokenize_str(normalized)]
+
+        letters = {ord(letter): spelled(letter)[0] for letter in _PLAIN_LETTERS if len(spelled(f"a{letter}a")) == 1}
+        return {**letters, ord(" "): spelled(" a")[0].removesuffix("a")}
+
+    @cached_property
+    def _plain_word(self) -> re.Pattern:
+        letters = "".join(map(chr, self._spelling)).replace(" ", "")
+        return re.compile(f" ?[{letters}]+" if letters else "(?!)")
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, each followed by the end id, and the bounds between the texts' ids."""
         data, text_bounds = flat_bytes(texts)
@@ -96,28 +124,23 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        recall = self._remembered.get
+        distinct = [recall(piece) or self._learn(piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
         id_bytes, piece_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         ids = np.insert(id_bytes.view(ID_TYPE), bounds[1:], self._vocabulary.end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[first : first + _PIECES_PER_CALL]
-            words = [pieces[place].decode() for place in places]
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, ID_TYPE).tobytes()
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(places))
-            bounds = (bounds_of(lengths) * ID_TYPE.itemsize).tolist()
-            has_room = len(self._remembered) < _REMEMBERED_PIECES
-            for place, start, end in zip(places, bounds, bounds[1:]):
-                found[place] = ids[start:end]
-                if has_room and len(pieces[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[pieces[place]] = found[place]
-        return found
+    def _learn(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if self._plain_word.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= _LONGEST_REMEMBERED and len(self._remembered) < _REMEMBERED_PIECES:
+            self._remembered[piece] = packed
+        return packed
 
 
 def _is_one_of(data: np.ndarray, values: bytes) -> np.ndarray:

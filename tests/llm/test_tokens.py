@@ -25,7 +25,8 @@ from tests.support import assert_rows, data_dir, plan_of
 
 WORDS, BYTES = ("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 2)
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 　᠎﻿.,;!'\0aZ9éΣİ中😀́", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+SPACES = " \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\u180e\ufeff"
+FRAGMENTS = [*SPACES, *".,;!'\0aZ9éΣİ中😀\u0301", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
@@ -52,6 +53,12 @@ def test_encoding_word_by_word_changes_no_id(kind, texts):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [ids_of(kind, text) for text in texts]
 
 
+@pytest.mark.parametrize("kind", [WORDS, BYTES])
+def test_words_of_every_european_letter_get_their_usual_ids(kind):
+    text = " ".join(f"{letter} a{letter} {letter}{chr(ord(letter) + 1)}b" for letter in map(chr, range(0x41, 0x530)))
+    assert loaded(kind)[2].encode(pa.array([text]))[0].tolist() == ids_of(kind, text)
+
+
 def test_other_tokenizers_get_whole_texts():
     definition = json.loads(loaded(BYTES)[0].definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True
@@ -133,7 +140,8 @@ def test_store_returns_every_document_and_any_range(spark, awkward, tmp_path, ti
 
     everything = [value for *_, ids in expected for value in ids]
     chunks = store.index().orderBy("start").collect()
-    assert list(accumulate((chunk.n_ids for chunk in chunks), initial=0)) == [*(c.start for c in chunks), len(everything)]
+    *starts, total = accumulate((chunk.n_ids for chunk in chunks), initial=0)
+    assert (starts, total) == ([chunk.start for chunk in chunks], len(everything))
     for start, stop in [(777, 12_345), (10**9, 10**9 + 1)]:
         parts = sorted(store.ids_between(start, stop).collect())
         assert b"".join(part.token_ids for part in parts) == as_bytes(everything[start:stop])
