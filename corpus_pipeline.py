@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the tokens of every row, copies included, into sequences of at most 2,048. Returns a row per sequence."""
-    return pack_documents(docs, packing_vocabulary(), capacity=2048)
+    return pack_documents(docs, packing_vocabulary(), capacity=2048).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
