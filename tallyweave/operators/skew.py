@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Hot keys are found first and split into shards. Only the ``MAX_HOT_KEYS`` heaviest keys are split, which
-bounds what is collected and broadcast. Every other key is joined in the ordinary way and, being lighter than
-all of those, is less than ``1 / MAX_HOT_KEYS`` of the work.
+Hot keys are found first and split into shards. At most ``MAX_HOT_KEYS`` are collected and broadcast. In a
+lookup join any further key is less than ``1 / MAX_HOT_KEYS`` of the rows, and is left to adaptive execution. In a
+many-to-many join, whose output that cannot foresee, further keys are tiled too, through a stored table.
 
 A row's shard is a hash of its content, so a retried task sends it to the same place. Exact copies of a row
 therefore share a shard: count or drop them first.
@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tallyweave.operators.sizing import is_small
 from tallyweave.settings import HOT_KEY_ROWS, TILE_ROWS
 from tallyweave.sources.tables import local_frame
+from tallyweave.workspace import materialize
 
 MAX_HOT_KEYS = 10_000
 MAX_TASKS = 100_000
@@ -158,30 +159,35 @@ def tasks_for_matches(n_matches: float, *sides: DataFrame) -> int:
 
 
 def _partition_into_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    side, tasks = TILE_ROWS.get(left.sparkSession), join_tasks(left, right)
+    side = TILE_ROWS.get(left.sparkSession)
     marks = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
     # A key that only one side has makes no matches, but its rows are shuffled all the same.
     counts = map(F.expr, ["greatest(count_if(_left), 1) AS _n", "greatest(count_if(NOT _left), 1) AS _m"])
-    work = F.col("_n").cast("double") * F.col("_m")
     sizes = marks.dropna().groupBy(*keys).agg(*counts)
-    heaviest = sizes.where(work > side * side).orderBy(work.desc()).limit(MAX_HOT_KEYS).collect()
+    strips = (f"int(least(ceil({count} / {side}), {MAX_TASKS}))" for count in ("_n", "_m"))
+    heavy = sizes.where(f"double(_n) * _m > {side * side}").selectExpr(*keys, *strips)
+    grid, tiles = heavy.toDF(*keys, "_tile_rows", "_tile_columns"), F.expr("double(_tile_rows) * _tile_columns")
+    heaviest = grid.orderBy(tiles.desc()).limit(MAX_HOT_KEYS).collect()
     if not heaviest:
+        tasks = join_tasks(left, right)
         return left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys
 
-    per_task = _TILES_PER_TASK * side * side
-    tasks = max(tasks, _shard_count(sum(n * m for *_, n, m in heaviest), per_task))
-    grids = [(*key, _shard_count(n, side), _shard_count(m, side)) for *key, n, m in heaviest]
-    grid = _key_table(left, keys, grids, "_tile_rows", "_tile_columns")
+    if are_all := len(heaviest) < MAX_HOT_KEYS:
+        grid = _key_table(left, keys, heaviest, "_tile_rows", "_tile_columns")
+        n_tiles = sum(n_rows * n_columns for *_, n_rows, n_columns in heaviest)
+    else:
+        grid = materialize(grid)
+        (n_tiles,) = grid.agg(F.sum(tiles)).first()
+    tasks = tasks_for_matches(n_tiles * side * side, left, right)
     on = [*keys, "_tile_row", "_tile_column"]
 
-    def to_tiles(rows: DataFrame, own: str, across: str, n_copies: int) -> DataFrame:
+    def to_tiles(rows: DataFrame, own: str, across: str) -> DataFrame:
         """Put each row in one strip of its key's grid and copy it to every tile of that strip."""
-        if n_copies > per_task:
+        if n_tiles > _TILES_PER_TASK * side:
             # Stored by key, all of a hot key's copies would be made by a few tasks.
             rows = rows.repartition(tasks, *rows.columns)
+        placed = rows.join(grid, keys, "left") if are_all else salted_join(rows, grid, keys, "left")
         tile = _own_shard(rows, f"{own}s").alias(own), _every_shard(f"{across}s").alias(across)
-        return rows.join(grid, keys, "left").select(*rows.columns, *tile).repartition(tasks, *on)
+        return placed.select(*rows.columns, *tile).repartition(tasks, *on)
 
-    left = to_tiles(left, "_tile_row", "_tile_column", sum(n * _shard_count(m, side) for *_, n, m in heaviest))
-    right = to_tiles(right, "_tile_column", "_tile_row", sum(m * _shard_count(n, side) for *_, n, m in heaviest))
-    return left, right, on
+    return to_tiles(left, "_tile_row", "_tile_column"), to_tiles(right, "_tile_column", "_tile_row"), on

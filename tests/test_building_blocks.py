@@ -96,6 +96,14 @@ def test_top_k_trims_each_task_before_the_shuffle(spark):
     assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
 
 
+def test_tiled_join_splits_more_heavy_keys_than_it_broadcasts(spark, hot, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    rows = spark.range(120).selectExpr("id % 4 AS key", "id")
+    joined = skew.tiled_join(rows, rows.toDF("key", "other"), ["key"]).withColumn("task", F.spark_partition_id())
+    per_key = joined.groupBy("key").agg(F.count_distinct("id", "other"), F.count("*"), F.count_distinct("task") > 1)
+    assert_rows(per_key, [(key, 900, 900, True) for key in range(4)])
+
+
 @pytest.mark.parametrize("tile_rows", [4, 500])
 def test_pairs_are_made_once_and_sampled_evenly(spark, tile_rows):
     rows = spark.range(90).selectExpr("if(id < 40, -1, id % 10) AS key", "id")
