@@ -63,9 +63,10 @@ def _get(spark: SparkSession, table: str, requests: str, output: str, overwrite:
     cells.get(CellTable(spark, table).log.rows(), spark.read.parquet(requests)).write.mode(mode).parquet(output)
 
 
-def _scan(spark: SparkSession, table: str, output: str, overwrite: bool) -> None:
+def _scan(spark: SparkSession, table: str, output: str, by_cell: bool, overwrite: bool) -> None:
     """Write every row of a wide-column table as a line of JSON, in row-key order."""
-    CellTable(spark, table).scan().write.mode(claim_output(spark, output, overwrite)).json(output)
+    mode, stored = claim_output(spark, output, overwrite), CellTable(spark, table)
+    (stored.cells().orderBy(*cells.CELL) if by_cell else stored.scan()).write.mode(mode).json(output)
 
 
 def _compact(spark: SparkSession, table: str) -> None:
@@ -102,6 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--strict": "fail on malformed lines instead of only setting them aside",
         "--resume": "keep the complete steps of a stopped run with the same arguments and input files",
         "--continued-lines": "let a very long inverted list take several lines",
+        "--by-cell": "write a line per cell, so that a very wide row is spread over tasks",
         "--if-exists": "do not fail if there is no such table",
     }
 
@@ -148,7 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("table-apply", _apply, "table", "mutations")
     option("--batch", required=True, help="name under which the batch is remembered")
     command("table-get", _get, "table", "requests", "output", "--overwrite")
-    command("table-scan", _scan, "table", "output", "--overwrite")
+    command("table-scan", _scan, "table", "output", "--by-cell", "--overwrite")
     command("table-compact", _compact, "table")
     command("table-drop", _drop_table, "table", "--if-exists")
 

@@ -20,7 +20,7 @@ from tallyweave.workspace import materialize
 def import_students(table: CellTable, records: DataFrame, reports: str, *, overwrite: bool = False) -> DataFrame:
     """Build the student table from records, widening it as it goes, and return its cells.
 
-    The first six fields are loaded, and a scan of all rows and everyone's ``Home`` family are written to
+    The first six fields are loaded, and all cells in row-key order and everyone's ``Home`` family go to
     ``<reports>/scan`` and ``<reports>/homes``. Then English joins an existing family, which needs no change to
     the table, and e-mail joins a new one, which must be declared first. Running it again changes no cell, and
     compacts the table, so that it does not grow either.
@@ -35,7 +35,7 @@ def import_students(table: CellTable, records: DataFrame, reports: str, *, overw
     table.apply(f"records-{run}", students.record_puts(records, students.FIRST_FIELDS))
     # A table's first batch of puts is already one row per cell.
     current = cells.puts(table.log.rows()) if is_new else materialize(table.cells())
-    write_table(cells.scan_as_maps(current), scan, mode)
+    write_table(current.orderBy(*cells.CELL), scan, mode)
     write_table(current.where(F.col("col_family") == "Home"), homes, mode)
 
     table.apply(f"english-{run}", students.record_puts(records, ["english"]))

@@ -5,6 +5,7 @@ import itertools
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -164,6 +165,8 @@ def test_importing_again_changes_no_cell_and_stores_no_copy(spark, odd_dir, tabl
     first = rows_of(jobs.import_students(table, records, tmp_path))
     homes = [cell for cell in first if cell[1] == "Home"]
     assert_rows(spark.read.parquet(str(tmp_path / "homes")), homes)
+    scanned = pq.read_table(sorted((tmp_path / "scan").glob("part-*")))["row_key"].to_pylist()
+    assert len(scanned) > len(homes) and scanned == sorted(scanned)
     assert_rows(jobs.import_students(table, records, tmp_path, overwrite=True), first)
     assert table.log.rows().count() == len(first)
 

@@ -85,6 +85,8 @@ def test_table_commands(spark, run, table_name, tmp_path):
     assert run("table-scan", table_name, tmp_path / "scan") == 0
     families = {"Contact": {"Phone": "0"}, "Home": {"Province": "North"}}
     assert [json.loads(line) for line in text_lines(tmp_path / "scan")] == [{"row_key": "1", "families": families}]
+    assert run("table-scan", table_name, tmp_path / "cells", "--by-cell") == 0
+    assert [json.loads(line)["cell_value"] for line in text_lines(tmp_path / "cells")] == ["0", "North"]
 
     spark.sql("SELECT '1' AS row_key, 'Home' AS col_family").write.parquet(str(tmp_path / "requests"))
     assert run("table-get", table_name, tmp_path / "requests", tmp_path / "answers") == 0
