@@ -12,7 +12,7 @@ from tallyweave.operators.nearest import XY, Features, label, nearest
 from tallyweave.sources.tables import local_frame
 from tallyweave.workspace import cached
 
-_ROUNDS = 5
+_PASSES = 5
 _DRAWS_PER_CENTER = 16
 _RESTARTS = 12
 
@@ -20,7 +20,7 @@ _RESTARTS = 12
 def candidates(points: PointSet, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Points among which ``k`` good centres are found, and the number of all points that are nearest to each.
 
-    This is k-means|| (Bahmani et al., "Scalable K-Means++", 2012). Each round reads all points and draws some,
+    This is k-means|| (Bahmani et al., "Scalable K-Means++", 2012). Each pass reads all points and draws some,
     with odds in proportion to their squared distance from those drawn before. The draws race on a hash of the
     coordinates, so they do not depend on how the rows are partitioned.
     """
@@ -29,7 +29,7 @@ def candidates(points: PointSet, k: int, seed: int) -> tuple[np.ndarray, np.ndar
     axes = points.coordinates.columns
     drawn: list[np.ndarray] = []
     with cached(points.coordinates.groupBy(*axes).agg(F.count("*").alias("copies"))) as distinct:
-        for number in range(_ROUNDS):
+        for number in range(_PASSES):
             rows, odds = distinct, F.col("copies")
             if drawn:
                 rows, odds = label(distinct, drawn, points.features), odds * F.col("squared_distance")

@@ -77,7 +77,7 @@ class BatchTable:
         self._found, self._n_markers = None, 0
         if definition is None:
             return False
-        if definition["columns"] != self.columns:
+        if not set(self.columns) <= set(definition["columns"]):
             raise ValueError(f"{self.name} is some other kind of table")
         if not registered:
             self._register(folder)

@@ -22,7 +22,7 @@ class CommonFriendsTable:
         schema = "person_a string, person_b string, sign int, friends array<string>"
         self.pairs = BatchTable(spark, name, schema, merge=_net_lists)
         self.edges = BatchTable(spark, f"{name}_edges", "person string, friend string, sign int", merge=_net)
-        self.rejected = BatchTable(spark, f"{name}_rejected", "person string, friend string, reason string")
+        self.rejected = BatchTable(spark, f"{name}_rejected_removals", "person string, friend string, reason string")
 
     def create(self) -> None:
         """Create the tables of pairs and edges unless they exist."""
@@ -40,7 +40,7 @@ class CommonFriendsTable:
     def remove(self, batch: str, removals: DataFrame) -> None:
         """Remove a named batch of edges. A null ``friend`` stands for every edge from or to the ``person``.
 
-        Removals that match nothing change nothing. Those without a person go to ``<name>_rejected``.
+        Removals that match nothing change nothing. Those without a person go to ``<name>_rejected_removals``.
         """
         if not self.edges.has_batch(batch):
             self.rejected.create()

@@ -267,7 +267,7 @@ def test_hops_follow_a_chain_that_hangs_off_a_crowd(spark, hot):
     assert_rows(graph.hops(edges), expected + [(person, 1, "hub") for person in crowd])
 
 
-def test_hops_round_a_long_ring_in_strides(spark, monkeypatch):
+def test_hops_along_a_long_ring_in_strides(spark, monkeypatch):
     monkeypatch.setattr(graph, "_LEVELS_PER_FOLD", 2)
     ring = edges_of(spark, {f"{number:02}": [f"{(number + 1) % 36:02}"] for number in range(36)})
     expected = [(f"{n:02}", min(n, 36 - n), f"{n - 1 if n <= 18 else (n + 1) % 36:02}") for n in range(1, 36)]

@@ -27,6 +27,7 @@ FRAGILE_WHEN_EMPTY = [
     "cluster_profile",
     "cells_add_family",
     "cells_compact",
+    "cells_scan_ranges",
     "stream_word_count",
     "stream_mutual_links",
 ]

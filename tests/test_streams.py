@@ -111,7 +111,7 @@ def test_mutual_links_keep_their_state_when_a_stored_batch_is_offered_again(spar
     times = [datetime.datetime(2025, 3, day) for day in (3, 4, 5, 6)]
     inbox.deliver(*([(0, "f", text, None, time)] for text, time in zip(["x, y", "x, z", "a, b", "b, a"], times)))
     # The third batch is stored, and the crash comes in the compaction after it.
-    with stopping_before("compacted"), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping_before("_batches", skip=3), pytest.raises(StreamingQueryException, match="Stopped"):
         friends.mutual_links(inbox.stream, table_name, tmp_path / "checkpoint").finish()
     result = friends.mutual_links(inbox.stream, table_name, tmp_path / "checkpoint").finish()
     assert_rows(result, [("a", "b", times[2], times[3])])
