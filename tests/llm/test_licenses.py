@@ -79,7 +79,7 @@ def test_sample_documents_match_a_plain_search(spark):
         "All rights reserved": "LicenseRef-All-Rights-Reserved",
     }
     documents = read_table(spark, data_dir("sf0.01"), "documents").collect()
-    expected = {(row.doc_id, name, notice) for row in documents for notice, name in notices.items() if notice in row.text}
+    expected = {(row.doc_id, notices[notice], notice) for row in documents for notice in notices if notice in row.text}
     found = license_matches(spark, data_dir("sf0.01")).collect()
     assert expected and {(row.doc_id, row.license, row.matched_text) for row in found if row.coverage == 1} == expected
     assert {row.doc_id for row in found} == {row.doc_id for row in documents}

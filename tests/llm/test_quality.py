@@ -115,5 +115,5 @@ def test_held_out_accuracy_even_if_held_out_labels_lie(spark, tmp_path):
     assert len(scores) == documents.count() and scores == rows_of(quality_scores(spark, data_dir("sf0.01")))
     truth = {row.doc_id: row.quality for row in labels.collect()}
     for label in (0, 1):
-        predictions = [predicted for doc_id, held_out, _, predicted in scores if held_out and truth.get(doc_id) == label]
+        predictions = [guess for doc_id, held_out, _, guess in scores if held_out and truth.get(doc_id) == label]
         assert predictions.count(label) / len(predictions) > 0.85
