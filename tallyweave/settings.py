@@ -22,7 +22,7 @@ HOT_KEY_ROWS = Setting("spark.tallyweave.hotKeyRows", 100_000)
 # Rows per side of one tile in a many-to-many join.
 TILE_ROWS = Setting("spark.tallyweave.tileRows", 500)
 
-# A friend, or a MinHash bucket, with more people than this is not expanded into pairs in a search for best matches.
+# A friend with more listers than this is not expanded into pairs in a search for best matches.
 HUB_LISTERS = Setting("spark.tallyweave.hubListers", 200)
 
 # Inputs estimated at no more than this are not searched for hot keys: even their hottest key is a small task.
