@@ -1,5 +1,6 @@
 """File formats for words: stop lists, pattern lists, count tables, ranked reports and SequenceFiles."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +11,6 @@ COUNTS_SCHEMA = "word string, n bigint"
 INT32_MAX = 2**31 - 1
 MAX_PATTERNS = 10_000
 
-_SEQUENCE_FILE_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-_SEQUENCE_FILE_TYPES = {
-    "keyClass": "org.apache.hadoop.io.Text",
-    "valueClass": "org.apache.hadoop.io.IntWritable",
-}
-
 
 def read_stop_words(spark: SparkSession, paths: Paths) -> DataFrame:
     """A stop list with one entry per line, exactly as written, in a ``word`` column. Fails if it is missing."""
@@ -81,11 +76,34 @@ def write_sequence_file(counts: DataFrame, path: str) -> None:
     fitted = F.col("n").try_cast("int")
     too_large = F.raise_error(F.concat(F.lit("count does not fit 32 bits: "), "word"))
     pairs = counts.select("word", F.when(fitted.isNull(), too_large).otherwise(fitted))
-    # Spark offers this format only through the RDD API.
-    pairs.rdd.map(tuple).saveAsNewAPIHadoopFile(str(path), _SEQUENCE_FILE_FORMAT, **_SEQUENCE_FILE_TYPES)
+    spark = counts.sparkSession
+    tuples = getattr(pairs._jdf, "as")(_tuple_encoder(spark)).rdd()
+    factories = _scala_object(spark, "org.apache.spark.WritableFactory")
+    writer = _scala_object(spark, "org.apache.spark.rdd.RDD").rddToSequenceFileRDDFunctions(
+        tuples, *_class_tags(spark), factories.stringWritableFactory(), factories.intWritableFactory()
+    )
+    writer.saveAsSequenceFile(str(path), _scala_object(spark, "scala.None"))
 
 
 def read_sequence_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a SequenceFile of text keys and 32-bit counts as ``word`` and ``n``."""
-    pairs = spark.sparkContext.sequenceFile(str(path), **_SEQUENCE_FILE_TYPES)
-    return spark.createDataFrame(pairs, COUNTS_SCHEMA, verifySchema=False)
+    context, converters = spark._jsc.sc(), _scala_object(spark, "org.apache.spark.WritableConverter")
+    from_writables = converters.stringWritableConverterFn(), converters.intWritableConverterFn()
+    tuples = context.sequenceFile(str(path), context.defaultMinPartitions(), *_class_tags(spark), *from_writables)
+    pairs = DataFrame(spark._jsparkSession.createDataset(tuples, _tuple_encoder(spark)).toDF(), spark)
+    return pairs.selectExpr("_1 AS word", "bigint(_2) AS n")
+
+
+def _scala_object(spark: SparkSession, name: str) -> JavaObject:
+    """SequenceFiles go through Spark's Scala API, since its Python one would pickle every row."""
+    return getattr(getattr(spark._jvm, f"{name}$"), "MODULE$")
+
+
+def _class_tags(spark: SparkSession) -> tuple[JavaObject, JavaObject]:
+    tags = _scala_object(spark, "scala.reflect.ClassTag")
+    return tags.apply(spark._jvm.java.lang.Class.forName("java.lang.String")), tags.Int()
+
+
+def _tuple_encoder(spark: SparkSession) -> JavaObject:
+    encoders = _scala_object(spark, "org.apache.spark.sql.Encoders")
+    return encoders.tuple(encoders.STRING(), encoders.INT())
