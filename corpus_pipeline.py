@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns that they were given, extra ones included. An empty table stays empty through every stage.
+
+From the shell: ``python corpus_pipeline.py TABLES OUTPUT``, or the same under ``spark-submit``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,8 @@ from tallyweave.llm.packing import pack_documents
 from tallyweave.llm.queries import packing_vocabulary, read_documents
 from tallyweave.llm.simhash import drop_near_duplicates
 from tallyweave.llm.substring_dedup import strip_repeats
+from tallyweave.session import build_session
+from tallyweave.sources.files import claim_output
 from tallyweave.workspace import materialize
 
 
@@ -63,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session("corpus-pipeline")
+    claim_output(spark, arguments.output, overwrite=False)
+    run(spark, arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
