@@ -66,10 +66,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from a sample of at most ``max_passages`` passages, of about twenty words each, of labelled documents.
 
-    Languages get equal shares of the sample, which is drawn by hashing the text, so partitioning does not affect
-    it. Passages are spliced at random into code-switched chains, in which every word has the label of its
-    document. Repeated passages count once. Rows with a null label or text, or with no letter, teach nothing, and a
-    model that learned nothing calls everything ``und``. More than ``MAX_LANGUAGES`` labels raise an error.
+    Languages get equal shares of the sample, a few passages from anywhere in each drawn document. Draws hash the
+    text, so partitioning does not affect them. Passages are spliced at random into code-switched chains, in which
+    every word has the label of its document.
+
+    Repeated passages count once. Rows with a null label or text, or with no letter, teach nothing, and a model
+    that learned nothing calls everything ``und``. More than ``MAX_LANGUAGES`` labels raise an error.
     """
     sample = _sample_passages(documents, max_passages, text_column, label_column)
     languages = sorted(pc.unique(sample["language"]).to_pylist()) or [UNDETERMINED]

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tallyweave.llm.columns import let
 from tallyweave.llm.text_statistics import STOP_WORDS, Ratio, text_counts
 
+# The ratios do not drift with the length of a text, so rules learned on short texts hold for very long ones.
 STATISTICS = (
     Ratio("n_words"),
     Ratio("word_chars", "n_words"),
-    Ratio("n_distinct_words", "n_words"),
+    Ratio("n_echo_words", "n_words"),
+    Ratio("n_repeat_words", "n_words"),
     Ratio("n_stop_words", "n_words"),
     Ratio("n_symbols", "n_words"),
     Ratio("n_capitals", "word_chars"),

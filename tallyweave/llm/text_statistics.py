@@ -41,6 +41,17 @@ class _Parts:
         return F.size(F.filter(self.lines, lambda line: line.rlike(pattern)))
 
 
+def _neighbours(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with the next."""
+    n_pairs = F.greatest(F.size(values) - 1, F.lit(0))
+    return F.zip_with(F.slice(values, 1, n_pairs), F.slice(values, 2, n_pairs), combine)
+
+
+def _echo_words(parts: _Parts) -> Column:
+    """The words that equal the one before."""
+    return F.size(F.array_remove(_neighbours(parts.words, lambda a, b: a == b), False))
+
+
 def _repeat_words(parts: _Parts) -> Column:
     """The words that lie in a window of ``REPEAT_WINDOW`` words which occurs more than once."""
     n_windows = F.size(parts.words) - (REPEAT_WINDOW - 1)
@@ -48,20 +59,16 @@ def _repeat_words(parts: _Parts) -> Column:
     def window_at(start: Column) -> Column:
         return F.concat_ws(" ", F.slice(parts.words, start, REPEAT_WINDOW))
 
-    def neighbours(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-        n_pairs = F.size(values) - 1
-        return F.zip_with(F.slice(values, 1, n_pairs), F.slice(values, 2, n_pairs), combine)
-
     def both_if_equal(a: Column, b: Column) -> Column:
         return F.when(a["window"] == b["window"], F.array(a["start"], b["start"]))
 
     def words_covered(starts: Column) -> Column:
-        advances = neighbours(starts, lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW)))
+        advances = _neighbours(starts, lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW)))
         return F.aggregate(advances, F.lit(REPEAT_WINDOW), lambda total, advance: total + advance)
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        pairs = let(F.sort_array(placed), lambda ordered: neighbours(ordered, both_if_equal))
+        pairs = let(F.sort_array(placed), lambda ordered: _neighbours(ordered, both_if_equal))
         covered = let(F.sort_array(F.flatten(F.array_compact(pairs))), words_covered)
         # Most texts repeat no window, which hashing shows faster than sorting.
         return F.when(F.size(F.array_distinct(windows)) < n_windows, covered).otherwise(0)
@@ -72,7 +79,7 @@ def _repeat_words(parts: _Parts) -> Column:
 _COUNTS: dict[str, Callable[[_Parts], Column]] = {
     "n_words": lambda parts: F.size(parts.words),
     "word_chars": lambda parts: F.length(F.concat_ws("", parts.words)),
-    "n_distinct_words": lambda parts: F.size(F.array_distinct(parts.words)),
+    "n_echo_words": _echo_words,
     "n_stop_words": lambda parts: F.size(F.filter(parts.words, lambda word: F.lower(word).isin(*parts.stop_words))),
     "n_repeat_words": _repeat_words,
     "n_symbols": lambda parts: parts.matches(SYMBOL),

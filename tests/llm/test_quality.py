@@ -117,3 +117,11 @@ def test_held_out_accuracy_even_if_held_out_labels_lie(spark, tmp_path):
     for label in (0, 1):
         predictions = [guess for doc_id, held_out, _, guess in scores if held_out and truth.get(doc_id) == label]
         assert predictions.count(label) / len(predictions) > 0.85
+
+
+def test_a_clean_text_far_longer_than_any_example_is_still_good(spark):
+    documents, labels = (read_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
+    good = rows_of(documents.join(labels, "doc_id").where("quality = 1 AND lang = 'en'").select("text").distinct())
+    book = texts_frame(spark, ["\n".join(text for (text,) in good)])
+    judged = apply_quality_rules(score_quality(book, fit_quality_model(documents, labels))).first()
+    assert judged.n_words > 50_000 and judged.kept and judged.score > 0.9
