@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyweave.operators import friends
 from tallyweave.operators.friends import EDGE, PAIR
 from tallyweave.operators.ordering import top_k
-from tallyweave.operators.skew import salted_join, tiled_cogroup
+from tallyweave.operators.skew import join_tasks, salted_join, tiled_cogroup
 from tallyweave.settings import HUB_LISTERS
 from tallyweave.workspace import materialize, materialize_and_count
 
@@ -122,7 +122,8 @@ def _closest_circles(asking: DataFrame, circles: DataFrame, depth: int) -> DataF
 def _by_subset(circles: DataFrame) -> DataFrame:
     """One row per ``circle`` and non-empty ``subset`` of its leading hubs."""
     leading = f"slice(hubs, 1, {_LEADING_HUBS})"
-    masks = circles.selectExpr("*", f"explode(sequence(1, shiftleft(1, size({leading})) - 1)) AS mask")
+    dealt = circles.repartition(join_tasks(circles), "circle")
+    masks = dealt.selectExpr("*", f"explode(sequence(1, shiftleft(1, size({leading})) - 1)) AS mask")
     return masks.selectExpr("circle", f"filter({leading}, (hub, place) -> bit_get(mask, place) = 1) AS subset")
 
 
