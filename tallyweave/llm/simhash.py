@@ -89,7 +89,9 @@ def drop_near_duplicates(
     """Keep exactly one row, with the lowest id, of each group of :func:`near_duplicate_groups`."""
     _, leaders = _fingerprints_and_leaders(documents, shingle_words, max_distance, id_column, text_column)
     key = unused_name(documents, "_document")
-    keyed = documents.withColumn(key, document_key(id_column, text_column)).dropDuplicates([key])
+    # With keys of exactly one type, the join keeps the partitioning that dropping repeated rows has made.
+    own_key = document_key(id_column, text_column).cast(leaders.schema["leader"].dataType)
+    keyed = documents.withColumn(key, own_key).dropDuplicates([key])
     return keyed.join(leaders.select(F.col("leader").alias(key)).distinct(), key).drop(key)
 
 
