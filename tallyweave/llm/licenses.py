@@ -36,9 +36,17 @@ _FIELD_BITS = 20
 _POINT = 1 << 2 * _FIELD_BITS
 _MATCH = 2 * _POINT + (1 << _FIELD_BITS)
 
-_FIELDS = "licenses array<struct<license: string, category: string, coverage: double, start: bigint, end: bigint>>"
+_FIELDS = """licenses array<struct<
+    license: string, category: string, coverage: double, start: bigint, end: bigint, matched_text: string>>"""
 _MATCH_TYPE = pa.struct(
-    {"license": pa.string(), "category": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+    {
+        "license": pa.string(),
+        "category": pa.string(),
+        "coverage": pa.float64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "matched_text": pa.string(),
+    }
 )
 
 
@@ -52,10 +60,11 @@ def scan_licenses(
     """Add the ``licenses`` found in each whole text, in the order of the text, with no shuffle.
 
     A match has the template's ``license`` and ``category``; ``coverage``, the share of its words that were found
-    in order, at least ``min_coverage``; and its ``start`` and exclusive ``end`` in code points, from 0. Inserted or
-    missing words may shift the text against the template by ``band`` words, or a third of the template if that is
-    less. Where matches overlap, the best alignment wins, then the higher coverage, then the earlier template.
-    Null and empty texts get an empty list.
+    in order, at least ``min_coverage``; its ``start`` and exclusive ``end`` in code points, from 0; and the
+    ``matched_text`` between them. Inserted or missing words may shift the text against the template by ``band``
+    words, or a third of the template if that is less. Where matches overlap, the best alignment wins, then the
+    higher coverage, then the earlier template. Null and empty texts get an empty list, and a very long one all
+    its matches. Rows are scanned one by one, repeated or not, and a column named ``licenses`` is replaced.
     """
     if not 0 < min_coverage <= 1 or not 0 <= band <= 1000:
         raise ValueError("min_coverage must be above 0 and at most 1, and band from 0 to 1000")
@@ -134,7 +143,8 @@ class LicenseIndex:
             places = np.array([text_bounds[match.text], words.starts[match.first], words.ends[match.end - 1]])
             characters = places - np.searchsorted(inner_bytes, places)
             template, span = self.templates[match.template], characters[1:] - characters[0]
-            found[match.text].append((template.license, template.category, match.coverage, *span))
+            wording = data[places[1] : places[2]].tobytes().decode()
+            found[match.text].append((template.license, template.category, match.coverage, *span, wording))
         return pa.StructArray.from_arrays([pa.array(found, pa.list_(_MATCH_TYPE))], ["licenses"])
 
     def _numbers(self, words: Words) -> np.ndarray:

@@ -71,10 +71,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every licence found, with the text that matched, and a row of nulls for a document with none."""
-    matches = scan_licenses(read_documents(spark, data_dir)).select("doc_id", "text", F.inline_outer("licenses"))
-    matched = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
-    span = F.col("start").alias("span_start"), F.col("end").alias("span_end"), matched.alias("matched_text")
-    return matches.select("doc_id", "license", "category", "coverage", *span)
+    matches = scan_licenses(read_documents(spark, data_dir)).select("doc_id", F.inline_outer("licenses"))
+    return matches.withColumnsRenamed({"start": "span_start", "end": "span_end"})
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

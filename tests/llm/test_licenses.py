@@ -5,7 +5,7 @@ import pytest
 from tallyweave.llm.license_templates import TEMPLATES, Template
 from tallyweave.llm.licenses import LicenseIndex, align, scan_licenses, winnow
 from tallyweave.llm.queries import license_matches, read_table
-from tests.llm.support import assert_clashes_survive, prose, with_clashes
+from tests.llm.support import assert_clashes_survive, prose, texts_frame, with_clashes
 from tests.support import data_dir, plan_of, rows_of
 
 INDEX = LicenseIndex(TEMPLATES, min_coverage=0.75, band=16)
@@ -70,6 +70,14 @@ def test_awkward_rows(awkward):
     assert rows_of(with_any.select("doc_id", "licenses.license")) == [(107, ["MIT"])]
 
 
+def test_a_long_text_gives_a_row_for_each_of_its_many_notices(spark, tmp_path):
+    notice, line = "All rights\u00a0reserved", "é😀 All rights\u00a0reserved.\n"
+    texts_frame(spark, [line * 20_000]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = license_matches(spark, str(tmp_path)).select("span_start", "span_end", "matched_text")
+    starts = range(line.index(notice), 20_000 * len(line), len(line))
+    assert sorted(map(tuple, found.collect())) == [(start, start + len(notice), notice) for start in starts]
+
+
 def test_sample_documents_match_a_plain_search(spark):
     notices = {
         "Released under the MIT License": "MIT",
