@@ -16,7 +16,7 @@ from tallyweave.operators import friends
 from tallyweave.operators.friends import PAIR
 from tallyweave.operators.sizing import is_small
 from tallyweave.operators.skew import SaltedRows, salted_join
-from tallyweave.workspace import materialize, materialize_and_count
+from tallyweave.workspace import Generations, materialize, materialize_and_count
 
 # How many passes of a fixed-length loop run as one plan before their result is stored.
 _PASSES_PER_CHECKPOINT = 5
@@ -72,12 +72,14 @@ def tight_circles(listings: DataFrame, min_common: int = 3) -> DataFrame:
         raise ValueError(f"min_common must be at least 1, got {min_common}")
     _, found = _neighbours_and_triangles(listings)
     corners = found.select(F.sort_array(F.array(*found.columns)).alias("ids"))
-    standing, n_before = materialize_and_count(corners.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c"))
+    # The strong links are counted from the triangles of the pass before the last.
+    passes = Generations(keep=2)
+    standing, n_before = passes.store_and_count(corners.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c"))
     while True:
         sides = standing.selectExpr("*", "stack(3, a, b, a, c, b, c) AS (person_a, person_b)")
         strong = sides.groupBy(*PAIR).agg(F.count("*").alias("n_common")).where(F.col("n_common") >= min_common)
         backed = salted_join(sides, strong, PAIR, "left_semi").groupBy(*standing.columns).count()
-        standing, n_left = materialize_and_count(backed.where("count = 3").drop("count"))
+        standing, n_left = passes.store_and_count(backed.where("count = 3").drop("count"))
         if n_left == n_before:
             break
         n_before = n_left
@@ -93,19 +95,19 @@ def components(listings: DataFrame) -> DataFrame:
     id is merged into the lowest-hashing id near it. A pass removes a quarter of the ids or more on average,
     so the number of passes is logarithmic even for long chains, and each is smaller than the last.
     """
-    pairs, n_pairs = materialize_and_count(listings.select(*friends.as_pair(*friends.EDGE)).distinct())
-    merges = []
+    passes, merges = Generations(), []
+    pairs, n_pairs = passes.store_and_count(listings.select(*friends.as_pair(*friends.EDGE)).distinct())
     while n_pairs or not merges:
         merges.append(materialize(_pick_roots(pairs, seed=len(merges))))
         renamed = friends.look_up_ends(pairs, merges[-1], "root")
         contracted = renamed.select(*friends.as_pair("root_a", "root_b")).where("person_a != person_b")
-        pairs, n_pairs = materialize_and_count(contracted.distinct())
+        pairs, n_pairs = passes.store_and_count(contracted.distinct())
 
     # Undoing the merges from the smallest up touches the full set of ids only once.
     roots = merges.pop()
     for merge in reversed(merges):
         followed = salted_join(merge, roots.toDF("root", "last_root"), ["root"], "left")
-        roots = materialize(followed.select("person", F.coalesce("last_root", "root").alias("root")))
+        roots = passes.store(followed.select("person", F.coalesce("last_root", "root").alias("root")))
     names = roots.groupBy("root").agg(F.min("person").alias("component"), F.count("*").alias("n_members"))
     return salted_join(roots, names, ["root"]).select("person", "component", "n_members")
 
@@ -158,6 +160,7 @@ def hops(listings: DataFrame, sources: DataFrame | None = None) -> DataFrame:
 def _search(steps: DataFrame, start: DataFrame) -> DataFrame:
     """Breadth-first search along steps from ``person`` to ``other``, which lead from every id to itself as well."""
     tiers, recent, depth, stride, width = [[start]], [start], 0, 1, start.count()
+    pruned = Generations()
 
     def reached() -> DataFrame:
         return reduce(DataFrame.union, (levels for tier in tiers for levels in tier))
@@ -175,7 +178,7 @@ def _search(steps: DataFrame, start: DataFrame) -> DataFrame:
                 stride = 1 if is_growing else min(2 * stride, _LONGEST_STRIDE)
         if width:
             # Only thin chains are left. Following them should not scan the whole graph once per link.
-            steps = materialize(salted_join(steps, reached().selectExpr("person AS other"), ["other"], "left_anti"))
+            steps = pruned.store(salted_join(steps, reached().selectExpr("person AS other"), ["other"], "left_anti"))
     return reached()
 
 
@@ -228,11 +231,12 @@ def influence(listings: DataFrame, iterations: int = 20, damping: float = 0.85)
 
     scores = ids.select(credited("person")).groupBy("person").agg((F.count("*") * share).alias("score"))
     received = F.expr("sum(base + weight * score) AS score")
+    passes = Generations()
     with SaltedRows(flows, ["person"]) as outgoing:
         for done in range(1, iterations + 1):
             scores = outgoing.join(scores).groupBy(F.col("friend").alias("person")).agg(received)
             if done % _PASSES_PER_CHECKPOINT == 0 or done == iterations:
-                scores = materialize(scores)
+                scores = passes.store(scores)
     return scores.where(F.col("person") != pool)
 
 
@@ -246,13 +250,14 @@ def communities(listings: DataFrame, iterations: int = 8) -> DataFrame:
     ballots = materialize(listings.selectExpr(with_self).distinct())
     labels = ballots.where(F.col("voter") == F.col("person")).toDF("person", "community")
     winner = F.expr("min(struct(-votes, community)).community AS community")
+    passes = Generations()
     with SaltedRows(ballots, ["voter"]) as voters:
         for done in range(1, iterations + 1):
             cast = voters.join(labels.toDF("voter", "community"))
             votes = cast.groupBy("person", "community").agg(F.count("*").alias("votes"))
             labels = votes.groupBy("person").agg(winner)
             if done % _PASSES_PER_CHECKPOINT == 0 or done == iterations:
-                labels = materialize(labels)
+                labels = passes.store(labels)
     sizes = labels.groupBy("community").agg(F.count("*").alias("n_members"))
     return salted_join(labels, sizes, ["community"]).select("person", "community", "n_members")
 

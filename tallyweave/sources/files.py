@@ -112,12 +112,19 @@ class Location:
     def write_json(self, content: dict | list) -> None:
         self.write_text(json.dumps(content), replace=True)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder below this one that is removed when the JVM exits."""
-        folder = Location(self.spark, self.uri) / f"{prefix}{uuid.uuid4().hex}"
-        folder._storage.mkdirs(folder._handle)
-        folder._storage.deleteOnExit(folder._handle)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that is removed when the JVM exits. No other location can be removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.uri.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
+        self._storage.mkdirs(self._handle)
+        self._storage.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents now."""
+        self._storage.delete(self._handle, True)
+        self._storage.cancelDeleteOnExit(self._handle)
 
 
 def describe_inputs(spark: SparkSession, paths: Sequence[str]) -> list[str]:

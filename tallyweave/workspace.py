@@ -1,21 +1,21 @@
 """Scratch space on shared storage, for intermediate results that must outlive a lost executor.
 
 Each Spark application makes one folder of its own below ``spark.checkpoint.dir``. That folder is removed
-when the application ends; nothing else is ever removed from here.
+when the application ends, and a loop frees its own outdated copies before then. Nothing else is ever removed.
 """
 
 import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.sources.files import Location
+from tallyweave.sources.files import Location, TemporaryFolder
 from tallyweave.sources.tables import write_table
 
 _folders: dict[str, Location] = {}
@@ -39,7 +39,7 @@ def _application_folder(spark: SparkSession) -> Location:
     with _lock:
         if application not in _folders:
             parent = Location(spark, shared_folder(spark))
-            _folders[application] = parent.make_temporary_folder("tallyweave_")
+            _folders[application] = TemporaryFolder(parent, "tallyweave_")
         return _folders[application]
 
 
@@ -75,11 +75,42 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, with the number of rows written, which a loop thus learns without another job."""
+    return _counted(materialize, rows)
+
+
+def _counted(store: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
-    copy = materialize(rows.observe(written, F.count("*").alias("n")))
+    copy = store(rows.observe(written, F.count("*").alias("n")))
     return copy, written.get["n"]
 
 
+class Generations:
+    """The successive states of a loop, stored as by :func:`materialize`, of which only the newest ``keep`` stay.
+
+    The space that a loop takes thus does not grow with its passes. A state is removed only once the next is
+    completely written, so a lost executor can always start again from stored rows.
+    """
+
+    def __init__(self, keep: int = 1):
+        if keep < 1:
+            raise ValueError(f"keep must be at least 1, got {keep}")
+        self._keep = keep
+        self._folders: list[TemporaryFolder] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next state and return a scan of it. Scans of outdated states must not be used again."""
+        folder = TemporaryFolder(_application_folder(rows.sparkSession), "generation-")
+        copy = write_table(rows, str(folder / "rows"))
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        return copy
+
+    def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`store`, with the number of rows written."""
+        return _counted(self.store, rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor memory and disk for the length of a block. Lost parts are recomputed."""
