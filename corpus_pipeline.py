@@ -19,7 +19,7 @@ from tallyweave.llm.simhash import drop_near_duplicates
 from tallyweave.llm.substring_dedup import strip_repeats
 from tallyweave.session import build_session
 from tallyweave.sources.files import claim_output
-from tallyweave.workspace import materialize
+from tallyweave.workspace import Generations
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read again."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to shared storage and read again, and is freed once the next one is written.
+    """
+    docs, results = read_documents(spark, sf_dir), Generations()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
