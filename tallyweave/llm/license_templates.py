@@ -1,5 +1,6 @@
 """The licence wordings that are looked for unless the caller gives others."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 
@@ -38,6 +39,9 @@ _NAMES = (
     ("CC-BY-NC-ND-4.0", "restricted", "CC BY-NC-ND 4.0", "cc nc nd 4"),
 )
 
+# How the official notices of Creative Commons spell out the terms of an identifier.
+_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
 # The grants and standard headers of common licences, as their stewards publish them.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -78,6 +82,18 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+
+def _spelled_from_identifier(identifier: str, category: str) -> Iterator[Template]:
+    """The SPDX tags of a licence and, if it is from Creative Commons, its official notice."""
+    for name in dict.fromkeys([identifier, identifier.replace("-only", "-or-later")]):
+        # Older tags leave out "-only".
+        yield Template(name, category, f"SPDX-License-Identifier: {name}", name.removesuffix("-only"))
+    if identifier.startswith("CC-"):
+        _, *terms, version = identifier.split("-")
+        name = f"{'-'.join(_COMMONS_TERMS[term] for term in terms)} {version}"
+        yield Template(identifier, category, f"Creative Commons {name} International License", name)
+
+
 TEMPLATES = (
     Template("MIT", "permissive", _MIT),
     Template("ISC", "permissive", _ISC),
@@ -94,4 +110,5 @@ TEMPLATES = (
         for identifier, category, name, required in _NAMES
         for lead_in in _LEAD_INS
     ),
+    *(template for identifier, category, *_ in _NAMES for template in _spelled_from_identifier(identifier, category)),
 )

@@ -58,6 +58,20 @@ def test_notices_that_follow_each_other_are_all_found():
     assert [match[0] for match in found] == [*["LicenseRef-All-Rights-Reserved"] * 2, "CC-BY-NC-4.0", "CC-BY-4.0"]
 
 
+@pytest.mark.parametrize(
+    "text, licenses",
+    [
+        ("// SPDX-License-Identifier: GPL-2.0\n#include <stdio.h>", ["GPL-2.0-only"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"]),
+        ("# SPDX-License-Identifier: Zlib", []),
+        ("Shared under a Creative Commons Attribution-NonCommercial 4.0 license.", ["CC-BY-NC-4.0"]),
+        ("Creative Commons Attribution 3.0 International License", []),
+    ],
+)
+def test_tags_and_spelled_out_names_give_the_licence_that_they_name(text, licenses):
+    assert [match[0] for match in found_in(text)] == licenses
+
+
 def test_lookalikes_fragments_and_wordings_across_documents_are_not_matches():
     assert not found_in("Released under the Acme License.", TEMPLATES[0].text[:200], "All rights", "reserved", "")
 
