@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.settings import SMALL_INPUT_BYTES
+from tallyweave.settings import SHUFFLE_TASK_BYTES, SMALL_INPUT_BYTES
+
+MAX_TASKS = 100_000
 
 # Below the first size a task costs more to start than to run. The second is Spark's usual scan split.
 MIN_TASK_BYTES = 128 << 10
@@ -14,11 +16,22 @@ _MIN_SPLIT_BYTES = 4 << 20
 
 _MERGE_GROUPS = 256
 
+# The size that Spark gives a source about which it knows nothing.
+_UNKNOWN_SIZE = 2**63 - 1
+
+
+def _source_sizes(rows: DataFrame) -> list[int]:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size())]
+
+
+def _session_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and cached tables that the rows are computed from. No job is run."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(_source_sizes(rows))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -31,6 +44,22 @@ def task_count(size: int, cores: int) -> int:
     return max(1, min(cores, size // MIN_TASK_BYTES), size // FULL_TASK_BYTES)
 
 
+def shuffle_tasks(rows: DataFrame, growth: float = 1.0) -> int:
+    """The tasks for shuffling ``growth`` times the input of the rows, so that they do not grow with it.
+
+    A source of unknown size asks for the session's number of partitions.
+    """
+    spark, sizes = rows.sparkSession, _source_sizes(rows)
+    known = int(growth * sum(size for size in sizes if size < _UNKNOWN_SIZE))
+    tasks = max(task_count(known, spark.sparkContext.defaultParallelism), known // SHUFFLE_TASK_BYTES.get(spark))
+    return max(min(tasks, MAX_TASKS), _session_partitions(rows) if max(sizes) >= _UNKNOWN_SIZE else 1)
+
+
+def widened(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Prepare rows to be grouped or joined by the keys in ``tasks`` tasks, if the session would give them fewer."""
+    return rows.repartition(tasks, *keys) if tasks > _session_partitions(rows) else rows
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few megabytes out to all cores, ahead of heavy per-row work.
 

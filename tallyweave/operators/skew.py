@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallyweave.operators.sizing import is_small
+from tallyweave.operators.sizing import MAX_TASKS, is_small
 from tallyweave.settings import HOT_KEY_ROWS, TILE_ROWS
 from tallyweave.sources.tables import local_frame
 from tallyweave.workspace import materialize
 
 MAX_HOT_KEYS = 10_000
-MAX_TASKS = 100_000
 
 # Rows that a key at the hot threshold is expected to have in the sample used to find hot keys.
 _SAMPLED_PER_SHARD = 200

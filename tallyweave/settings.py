@@ -28,6 +28,9 @@ HUB_LISTERS = Setting("spark.tallyweave.hubListers", 200)
 # Inputs estimated at no more than this are not searched for hot keys: even their hottest key is a small task.
 SMALL_INPUT_BYTES = Setting("spark.tallyweave.smallInputBytes", 8 << 20)
 
+# Where a whole table is shuffled, a task gets about this many of its stored bytes at most.
+SHUFFLE_TASK_BYTES = Setting("spark.tallyweave.shuffleTaskBytes", 32 << 20)
+
 # A stop list of up to this many entries may be written into the query plan; a longer one is joined.
 INLINE_STOP_WORDS = Setting("spark.tallyweave.inlineStopWords", 10_000)
 
