@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.llm.columns import unused_name, with_fields
+from tallyweave.operators.sizing import shuffle_tasks
 from tallyweave.sources.tables import local_frame
 from tallyweave.workspace import materialize
 
@@ -21,6 +22,8 @@ BROADCAST_SOURCES = 10_000
 # A document with more copies than this is dealt out to several tasks, each of which makes at most this many.
 _COPIES_PER_ROW = 64
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def mix_sources(
     documents: DataFrame,
@@ -51,7 +54,7 @@ def mix_sources(
     rate, draw, count, first, copy, place = (
         unused_name(documents, name) for name in ("_rate", "_draw", "_count", "_first", "_copy", "_place")
     )
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(documents.sparkSession.conf.get(_PARTITIONS)), shuffle_tasks(documents, growth=epochs))
 
     rated = _with_rates(documents, source_column, rates, n_sources, rate)
     drawn = rated.withColumn(draw, F.xxhash64(F.lit(seed), id_column, text_column))

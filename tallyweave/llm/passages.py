@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyweave.llm.batches import bounds_of, cut_lists, flat_bytes, run_bounds, run_minima
 from tallyweave.llm.columns import let
 from tallyweave.llm.suffix_arrays import words_at
-from tallyweave.operators.sizing import task_count
+from tallyweave.operators.sizing import shuffle_tasks, task_count, widened
 
 _SHARDS_PER_BLOCK = 8
 _STRETCHES_PER_SHARD = 4
@@ -53,10 +53,12 @@ def shared_passages(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
     n_blocks = max(task_count(size or 0, cores), (size or 0) // (_SHARDS_PER_BLOCK * shard_bytes))
 
     stretches = usable.select("doc_id", "version", F.inline(_stretches(length, shard_bytes // _STRETCHES_PER_SHARD)))
-    blocks = stretches.withColumn("block", F.pmod(F.xxhash64("doc_id", "version", "start"), F.lit(n_blocks)))
+    placed = stretches.withColumn("block", F.pmod(F.xxhash64("doc_id", "version", "start"), F.lit(n_blocks)))
+    tasks = shuffle_tasks(texts)
+    blocks = widened(placed, tasks, "block")
     anchors = blocks.groupBy("block").applyInArrow(lambda block: _list_anchors(length, n_blocks, block), _ANCHORS)
-    homes = anchors.groupBy("bucket").applyInArrow(_find_homes, _HOMES)
-    together = blocks.groupBy("block").cogroup(homes.groupBy("block"))
+    homes = widened(anchors, tasks, "bucket").groupBy("bucket").applyInArrow(_find_homes, _HOMES)
+    together = blocks.groupBy("block").cogroup(widened(homes, tasks, "block").groupBy("block"))
     return together.applyInArrow(lambda block, answers: _cut_passages(length, block, answers), _PASSAGES)
 
 

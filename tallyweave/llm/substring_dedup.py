@@ -24,8 +24,7 @@ from tallyweave.llm.batches import bound_batches, cut_bytes, cut_lists, flat_byt
 from tallyweave.llm.columns import document_key, let, unused_name, with_fields
 from tallyweave.llm.passages import hash_strings, shared_passages
 from tallyweave.llm.suffix_arrays import as_strings, common_prefixes, merge_runs, suffix_array, words_at
-from tallyweave.operators.sizing import task_count
-from tallyweave.operators.skew import MAX_TASKS
+from tallyweave.operators.sizing import MAX_TASKS, shuffle_tasks, task_count, widened
 from tallyweave.session import session_settings
 from tallyweave.settings import Setting
 from tallyweave.workspace import materialize
@@ -87,7 +86,10 @@ def _with_spans(documents: DataFrame, length: int, id_column: str, text_column:
     key = unused_name(documents, "_document")
     keyed = documents.withColumn(key, document_key(id_column, text_column).cast("struct<doc_id long, version long>"))
     spans = _repeated_spans(keyed.select(f"{key}.*", _bytes_of(text_column).alias("data")), length)
-    joined = keyed.join(spans.select(F.struct("doc_id", "version").alias(key), F.col("spans").alias(name)), key, "left")
+    # With keys of exactly one type, the join keeps the partitioning that it is given.
+    same_key = F.struct("doc_id", "version").cast(keyed.schema[key].dataType).alias(key)
+    found = spans.select(same_key, F.col("spans").alias(name))
+    joined = widened(keyed, shuffle_tasks(documents), key).join(found, key, "left")
     return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
 
 
@@ -112,7 +114,9 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge_bucket(length, batches)
 
-    return _store(_joined_spans(findings.groupBy("bucket").applyInArrow(merge, _SPAN)))
+    merge_tasks = shuffle_tasks(passages)
+    repeats = widened(findings, merge_tasks, "bucket").groupBy("bucket").applyInArrow(merge, _SPAN)
+    return _store(_joined_spans(widened(repeats, merge_tasks, "doc_id", "version")))
 
 
 def _store(rows: DataFrame) -> DataFrame:

@@ -30,15 +30,13 @@ from pyspark.sql.types import StructType
 
 from tallyweave.llm.batches import bound_batches, bounds_of, cut_bytes, valid_text
 from tallyweave.llm.tokenizing import ID_TYPE, Encoder, Vocabulary
-from tallyweave.operators.sizing import input_bytes, task_count
+from tallyweave.operators.sizing import shuffle_tasks
 from tallyweave.sources.files import Location, literal
 from tallyweave.sources.tables import write_table
 
 # A table with a row per shard is broadcast, so their number is bounded.
 MAX_SHARDS = 1_000_000
 
-_INPUT_BYTES_PER_SHARD = 32 << 20
-
 _CHUNKS = """
 chunk bigint, ids_before bigint, n_ids bigint, n_bytes bigint, checksum bigint,
 doc_ids array<{id_type}>, doc_tokens array<bigint>, frame_bounds array<bigint>, frames binary
@@ -126,7 +124,7 @@ class TokenStore:
             raise FileExistsError(f"{self._folder} already exists")
         planes = PlaneFormat(vocabulary.id_bits(), plane_bits, block_ids)
         texts = documents.select(id_column, valid_text(text_column)).toDF("doc_id", "text")
-        shards = texts.repartitionByRange(min(n_shards or _shard_count(texts), MAX_SHARDS), "doc_id")
+        shards = texts.repartitionByRange(min(n_shards or shuffle_tasks(texts), MAX_SHARDS), "doc_id")
 
         schema = StructType.fromDDL(_CHUNKS.format(id_type=texts.schema["doc_id"].dataType.simpleString()))
         write_shard = partial(_write_shard, vocabulary, planes, chunk_ids, level, to_arrow_schema(schema))
@@ -171,15 +169,6 @@ class TokenStore:
         return _with_starts(chunks, self.index().where("chunk = 0").select("shard", "start"))
 
 
-def _shard_count(texts: DataFrame) -> int:
-    """Enough shards for the size of the input's files, or the session's number of partitions if it has none."""
-    spark = texts.sparkSession
-    if not texts.inputFiles():
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = input_bytes(texts)
-    return max(task_count(size, spark.sparkContext.defaultParallelism), size // _INPUT_BYTES_PER_SHARD)
-
-
 def _with_starts(chunks: DataFrame, shard_starts: DataFrame) -> DataFrame:
     """Give each chunk its ``start`` among all ids, from that of its shard, without moving the chunk."""
     return chunks.join(F.broadcast(shard_starts), "shard").withColumn("start", F.col("start") + F.col("ids_before"))
