@@ -1,8 +1,11 @@
 """Keeping tasks at a sensible size."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.session import session_settings
 from tallyweave.settings import SHUFFLE_TASK_BYTES, SMALL_INPUT_BYTES
 
 MAX_TASKS = 100_000
@@ -19,6 +22,8 @@ _MERGE_GROUPS = 256
 # The size that Spark gives a source about which it knows nothing.
 _UNKNOWN_SIZE = 2**63 - 1
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def _source_sizes(rows: DataFrame) -> list[int]:
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
@@ -26,7 +31,7 @@ def _source_sizes(rows: DataFrame) -> list[int]:
 
 
 def _session_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_PARTITIONS))
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -60,6 +65,15 @@ def widened(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > _session_partitions(rows) else rows
 
 
+def sized_shuffles(rows: DataFrame, growth: float = 1.0) -> AbstractContextManager[None]:
+    """Give the jobs that run within a block :func:`shuffle_tasks` partitions, if the session would give them fewer.
+
+    Unlike with :func:`widened`, aggregations still combine rows before they shuffle them, as hot keys require.
+    """
+    tasks = shuffle_tasks(rows, growth)
+    return session_settings(rows.sparkSession, {_PARTITIONS: tasks} if tasks > _session_partitions(rows) else {})
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few megabytes out to all cores, ahead of heavy per-row work.
 

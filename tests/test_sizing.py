@@ -1,4 +1,4 @@
-from tallyweave.operators.sizing import input_bytes, shuffle_tasks, widened
+from tallyweave.operators.sizing import input_bytes, shuffle_tasks, sized_shuffles, widened
 from tallyweave.session import session_settings
 from tallyweave.settings import SHUFFLE_TASK_BYTES
 from tallyweave.sources.tables import write_table
@@ -16,3 +16,15 @@ def test_a_source_of_unknown_size_is_not_taken_for_a_huge_one(spark, tmp_path):
     unknown = spark.createDataFrame([(1,)], "id bigint")
     joined = write_table(spark.range(1000), tmp_path / "ids").join(unknown, "id")
     assert shuffle_tasks(unknown) == shuffle_tasks(joined) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_shuffles_are_widened_only_for_large_input_and_only_within_the_block(spark, tmp_path):
+    def partitions():
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    stored, usual = write_table(spark.range(1000), tmp_path / "ids"), partitions()
+    with sized_shuffles(stored):
+        assert partitions() == usual
+    with session_settings(spark, {SHUFFLE_TASK_BYTES.key: input_bytes(stored) // 7}), sized_shuffles(stored, growth=2):
+        assert partitions() == 14
+    assert partitions() == usual
