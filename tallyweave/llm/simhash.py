@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tallyweave.llm.batches import bound_batches, run_bounds
 from tallyweave.llm.columns import document_key, unused_name
 from tallyweave.operators.graph import components, lowest_connected
-from tallyweave.operators.skew import salted_join
+from tallyweave.operators.sizing import shuffle_tasks, sized_shuffles, widened
+from tallyweave.operators.skew import find_hot_keys, salted_join
 from tallyweave.settings import Setting
 from tallyweave.workspace import materialize, materialize_and_count
 
@@ -74,9 +75,10 @@ def near_duplicate_groups(
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits, so all texts without a word
     form one group. Sharing an id links nothing, and a null id names a group only if it has no other.
     """
-    fingerprints, leaders = _fingerprints_and_leaders(documents, shingle_words, max_distance, id_column, text_column)
-    led = salted_join(fingerprints, leaders, ["fingerprint"])
-    return led.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    fingerprints = _fingerprints(documents, shingle_words, id_column, text_column)
+    with sized_shuffles(fingerprints, growth=max_distance + 1):
+        led = salted_join(fingerprints, _leaders(fingerprints, max_distance), ["fingerprint"])
+        return materialize(led.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")))
 
 
 def drop_near_duplicates(
@@ -87,12 +89,16 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Keep exactly one row, with the lowest id, of each group of :func:`near_duplicate_groups`."""
-    _, leaders = _fingerprints_and_leaders(documents, shingle_words, max_distance, id_column, text_column)
+    fingerprints = _fingerprints(documents, shingle_words, id_column, text_column)
     key = unused_name(documents, "_document")
+    with sized_shuffles(fingerprints, growth=max_distance + 1):
+        leaders = materialize(_leaders(fingerprints, max_distance).select(F.col("leader").alias(key)).distinct())
     # With keys of exactly one type, the join keeps the partitioning that dropping repeated rows has made.
-    own_key = document_key(id_column, text_column).cast(leaders.schema["leader"].dataType)
-    keyed = documents.withColumn(key, own_key).dropDuplicates([key])
-    return keyed.join(leaders.select(F.col("leader").alias(key)).distinct(), key).drop(key)
+    keyed = documents.withColumn(key, document_key(id_column, text_column).cast(leaders.schema[key].dataType))
+    if much_repeated := find_hot_keys(fingerprints.select(F.col("document").alias(key)), [key]):
+        repeats, others = much_repeated.split(keyed)
+        keyed = others.unionByName(repeats.dropDuplicates([key]))
+    return widened(keyed, shuffle_tasks(documents), key).dropDuplicates([key]).join(leaders, key).drop(key)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -139,13 +145,15 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little").tobytes(), "little", signed=True)
 
 
-def _fingerprints_and_leaders(
-    documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
-) -> tuple[DataFrame, DataFrame]:
-    """Each ``document`` with its ``fingerprint``, and each distinct ``fingerprint`` with its group's ``leader``."""
+def _fingerprints(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
+    """Each ``document`` with its ``fingerprint``."""
     bound_batches(documents.sparkSession)
     hashed = fingerprint(F.col(text_column), shingle_words).alias("fingerprint")
-    fingerprints = materialize(documents.select(document_key(id_column, text_column).alias("document"), hashed))
+    return materialize(documents.select(document_key(id_column, text_column).alias("document"), hashed))
+
+
+def _leaders(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its group's ``leader``."""
     lowest = F.min(F.struct(F.col("document.doc_id").isNull(), "document"))["document"]
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(lowest.alias("document")))
 
@@ -155,7 +163,7 @@ def _fingerprints_and_leaders(
     grouped = members.where(F.col("component").isNotNull())
     led = salted_join(grouped, grouped.groupBy("component").agg(lowest.alias("leader")), ["component"])
     alone = members.where(F.col("component").isNull())
-    return fingerprints, led.select("fingerprint", "leader").union(alone.select("fingerprint", "document"))
+    return led.select("fingerprint", "leader").union(alone.select("fingerprint", "document"))
 
 
 def _buckets(fingerprints: DataFrame, parts: int) -> DataFrame:

@@ -9,8 +9,9 @@ from tallyweave.llm.queries import simhash_groups
 from tallyweave.llm.simhash import BUCKET_ROWS, close_links, close_pairs, drop_near_duplicates, near_duplicate_groups
 from tallyweave.session import session_settings
 from tallyweave.sources.tables import local_frame
+from tallyweave.workspace import materialize
 from tests.llm.support import ascii_words, assert_clashes_survive, awkward_rows, prose, texts_frame, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def simhash(text):
@@ -85,3 +86,11 @@ def test_one_row_of_each_group_stays(awkward):
     assert_clashes_survive(kept)
     copies = {None, 101, 102, 105, 106}
     assert_rows(kept.select("doc_id"), zip([*({row[0] for row in awkward_rows()} - copies), 6]))
+
+
+def test_much_repeated_rows_are_combined_ahead_of_the_others(spark, hot):
+    rows = [(None, None), (5, prose(1)), (7, prose(2))]
+    repeated = local_frame(spark, rows + rows[:2] * 200 + [(9, prose(1))] * 200, "doc_id bigint, text string")
+    kept = drop_near_duplicates(materialize(repeated))
+    assert "Union" in plan_of(kept)
+    assert_rows(kept, rows)

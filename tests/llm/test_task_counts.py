@@ -4,9 +4,11 @@ import pytest
 
 from tallyweave.llm import queries
 from tallyweave.llm.passages import shared_passages
+from tallyweave.llm.simhash import drop_near_duplicates
 from tallyweave.operators.sizing import input_bytes
 from tallyweave.session import session_settings
 from tallyweave.settings import SHUFFLE_TASK_BYTES
+from tests.support import assert_rows
 
 TASKS = 7
 
@@ -44,3 +46,12 @@ def test_more_tasks_cost_the_substring_search_no_further_shuffle(spark, awkward,
         joining = shuffles_run_for(queries.repeated_substrings(spark, awkward_dir))
     assert (len(routing), len(joining)) == (3, 2), routing + joining
     assert all(f", {TASKS})" in shuffle for shuffle in routing + joining)
+
+
+def test_near_duplicates_are_dropped_in_one_wider_shuffle_of_the_text(awkward):
+    expected = drop_near_duplicates(awkward).collect()
+    with as_if_large(awkward):
+        kept = drop_near_duplicates(awkward)
+        shuffles = shuffles_run_for(kept)
+    assert_rows(kept, expected)
+    assert [f", {TASKS})" in shuffle for shuffle in shuffles] == [True, True], shuffles
