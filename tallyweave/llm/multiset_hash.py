@@ -22,6 +22,14 @@ LANE_BITS = 16
 _MODULUS = 1 << LANE_BITS
 _DIGITS = LANE_BITS // 4
 
+# A lane of a paragraph is one of the sixteen odd numbers from -15 to 15, picked by a nibble of a 64-bit hash.
+_HASHES = LANES // 16
+_TOP_NIBBLE = 15
+
+# One addition sums four nibbles, each in a field of 16 bits. A block has too few paragraphs to overflow a field.
+_FOUR_NIBBLES = 0x000F_000F_000F_000F
+_BLOCK_PARAGRAPHS = 2048
+
 
 def fingerprint_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Add the ``fingerprint`` of each whole text, with no shuffle. Equal texts get equal fingerprints."""
@@ -31,12 +39,13 @@ def fingerprint_documents(documents: DataFrame, text_column: str = "text") -> Da
 def fingerprint(text: Column) -> Column:
     """An array of ``LANES`` numbers of ``LANE_BITS`` bits."""
     paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
-    digests = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
 
-    def add_paragraph(sums: Column, digest: Column) -> Column:
-        return F.transform(sums, lambda total, lane: _wrapped(total + _lane_value(digest, lane)))
+    def sum_of_blocks(digests: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(digests) + 1, F.lit(_BLOCK_PARAGRAPHS))
+        blocks = F.transform(firsts, lambda first: F.slice(digests, first, _BLOCK_PARAGRAPHS))
+        return F.aggregate(F.transform(blocks, _block_sum), F.array_repeat(F.lit(0), LANES), add)
 
-    return F.aggregate(digests, F.array_repeat(F.lit(0), LANES), add_paragraph)
+    return let(F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256))), sum_of_blocks)
 
 
 def add(first: Column, second: Column) -> Column:
@@ -96,9 +105,23 @@ def from_hex(digits: Column) -> Column:
     return F.transform(lanes, lambda lane: F.conv(lane, 16, 10).cast("int"))
 
 
-def _lane_value(digest: Column, lane: Column) -> Column:
-    """One of the sixteen odd numbers from -15 to 15."""
-    return F.shiftright(F.xxhash64(lane, digest), 59).cast("int").bitwiseOR(1)
+def _block_sum(digests: Column) -> Column:
+    """The sum of the vectors of a block's paragraphs, given their digests."""
+
+    def packed_sums(hashes: Column) -> Column:
+        def nibbles_at(shift: int) -> Column:
+            zero = F.lit(0).cast("bigint")
+            return F.aggregate(hashes, zero, lambda sums, h: sums + F.shiftright(h, shift).bitwiseAND(_FOUR_NIBBLES))
+
+        return F.array(*map(nibbles_at, range(0, 16, 4)))
+
+    def lanes(packed: Column) -> Column:
+        fields = (F.shiftright(packed, shift).bitwiseAND(0xFFFF).cast("int") for shift in range(0, 64, 16))
+        return F.array(*(2 * field - _TOP_NIBBLE * F.size(digests) for field in fields))
+
+    numbers = F.lit(list(range(_HASHES)))
+    hashes = F.transform(numbers, lambda number: F.transform(digests, lambda digest: F.xxhash64(number, digest)))
+    return F.flatten(F.transform(F.flatten(F.transform(hashes, packed_sums)), lanes))
 
 
 def _wrapped(value: Column) -> Column:

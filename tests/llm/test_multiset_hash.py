@@ -14,11 +14,13 @@ from tests.support import assert_rows, plan_of
 
 
 def lanes_of(text):
-    seeds = [xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42) for lane in range(LANES)]
+    seeds = [xxhash.xxh64_intdigest(number.to_bytes(4, "little"), 42) for number in range(LANES // 16)]
+    nibbles = [shift + field for shift in range(0, 16, 4) for field in range(0, 64, 16)]
     sums = np.zeros(LANES, np.int64)
     for paragraph in filter(None, (text or "").split("\n")):
         digest = hashlib.sha256(paragraph.encode()).digest()
-        sums += np.array([xxhash.xxh64_intdigest(digest, seed) for seed in seeds], np.uint64).view(np.int64) >> 59 | 1
+        hashes = [xxhash.xxh64_intdigest(digest, seed) for seed in seeds]
+        sums += [2 * (value >> nibble & 15) - 15 for value in hashes for nibble in nibbles]
     return (sums % 2**16).tolist()
 
 
@@ -29,6 +31,11 @@ def test_awkward_rows_match_summing_in_python_without_running_python(awkward):
     assert_rows(hashed.select("doc_id", "fingerprint"), [(row[0], lanes_of(row[1])) for row in awkward_rows()])
 
 
+def test_no_lane_carries_into_another_however_many_paragraphs_there_are(spark):
+    texts = ["again\n" * n for n in (2047, 2048, 2049, 9000)] + ["\n".join(map(str, range(4096)))]
+    assert_rows(texts_frame(spark, texts).select(fingerprint(F.col("text"))), [(lanes_of(text),) for text in texts])
+
+
 def test_order_does_not_matter_but_multiplicity_does(spark):
     texts = texts_frame(spark, ["a\nb\nb", "b\n\na\nb\n", "a\nb", "a\na\nb", "a", "a b b"])
     first, *others = (row[0] for row in texts.select(to_hex(fingerprint(F.col("text")))).collect())
