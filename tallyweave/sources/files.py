@@ -102,6 +102,12 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, name: str) -> None:
+        """Give a file another name in the same folder. A file of that name is never replaced."""
+        target = Location(self.spark, self._handle.getParent().toString()) / name
+        if target.exists() or not self._storage.rename(self._handle, target._handle):
+            raise OSError(f"could not rename {self} to {name}")
+
     def read_json(self) -> dict | list | None:
         """The content of a small file, or None if it is missing or was cut short by a stop."""
         try:

@@ -9,12 +9,13 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.session import session_settings
 from tallyweave.sources.files import Location, TemporaryFolder
 from tallyweave.sources.tables import write_table
 
@@ -111,6 +112,11 @@ class Generations:
         return _counted(self.store, rows)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle space of each write within a block as it ends, rather than at some later time."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor memory and disk for the length of a block. Lost parts are recomputed."""
