@@ -2,7 +2,7 @@
 
 import unicodedata
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,7 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches of bytes between consecutive bounds; the reverse of :func:`flat_bytes`."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
@@ -102,9 +102,15 @@ def in_categories(data: np.ndarray, categories: str) -> np.ndarray:
         return np.array([unicodedata.category(chr(point))[0] in categories for point in points], bool)
 
     found = np.frombuffer(bytearray(data).translate(listed(range(128)).tobytes() + bytes(128)), bool)
-    wide = np.flatnonzero(data >= 0x80)
-    distinct, character = np.unique(code_points(data[wide]), return_inverse=True)
-    found[wide] = listed(distinct.tolist())[character][np.cumsum(data[wide] >= 0xC0) - 1]
+    first = 0
+    while first < len(data):
+        stop = first + BATCH_BYTES
+        while stop < len(data) and data[stop] & 0xC0 == 0x80:
+            stop += 1
+        wide = first + np.flatnonzero(data[first:stop] >= 0x80)
+        distinct, character = np.unique(code_points(data[wide]), return_inverse=True)
+        found[wide] = listed(distinct.tolist())[character][np.cumsum(data[wide] >= 0xC0) - 1]
+        first = stop
     return found
 
 
@@ -112,8 +118,8 @@ def in_categories(data: np.ndarray, categories: str) -> np.ndarray:
 class Words:
     """The words of a batch of texts. Those of text ``t`` are numbered from ``bounds[t]`` up to ``bounds[t + 1]``.
 
-    Word ``w`` is ``vocabulary[entries[w]]``, in lower case, and spans bytes ``starts[w]`` up to ``ends[w]`` of
-    the batch. Work that depends only on a word's spelling is done once per entry of the vocabulary.
+    Word ``w`` is ``vocabulary[entries[w]]``, and spans bytes ``starts[w]`` up to ``ends[w]`` of the batch. Work
+    that depends only on a word's spelling is done once per entry of the vocabulary.
     """
 
     vocabulary: pa.Array
@@ -124,17 +130,33 @@ class Words:
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, categories: str) -> Words:
-    """Take as words the runs of characters in the given Unicode categories, with any marks among them."""
+    """Take as words, in lower case, the runs of characters in the given Unicode categories and any marks among them."""
     data, text_bounds = flat_bytes(texts)
-    inside = in_categories(data, f"{categories}M")
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[text_bounds] = False
-    starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+    starts, ends = _stretches(in_categories(data, f"{categories}M"), text_bounds)
     more_than_marks = np.logical_or.reduceat(in_categories(data, categories), starts)
     starts, ends = starts[more_than_marks], ends[more_than_marks]
+    words = _words_between(data, text_bounds, starts, ends)
+    return replace(words, vocabulary=pc.utf8_lower(words.vocabulary))
+
+
+def split_at_spaces(texts: pa.Array | pa.ChunkedArray) -> Words:
+    """Take as words, just as they are written, the runs of characters other than ASCII white space."""
+    data, text_bounds = flat_bytes(texts)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    return _words_between(data, text_bounds, *_stretches(~is_space, text_bounds))
+
+
+def _stretches(inside: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of marked bytes within each text."""
+    continues = np.zeros(len(inside) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[text_bounds] = False
+    return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+
 
-    gaps_and_words = cut_bytes(data, np.concatenate([[0], np.column_stack([starts, ends]).ravel()]))
-    spelled = gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)).dictionary_encode()
-    vocabulary = pc.utf8_lower(spelled.dictionary.cast(pa.large_string()))
+def _words_between(data: np.ndarray, text_bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
+    edges = np.zeros(2 * len(starts) + 1, np.int64)
+    edges[1::2], edges[2::2] = starts, ends
+    spelled = cut_bytes(data, edges).take(np.arange(1, len(edges) - 1, 2)).dictionary_encode()
+    vocabulary = spelled.dictionary.cast(pa.large_string())
     return Words(vocabulary, spelled.indices.to_numpy(), starts, ends, np.searchsorted(starts, text_bounds))
