@@ -1,6 +1,7 @@
-"""Ready-made queries that apply each operator to the whole ``documents`` table of a folder of Parquet tables.
+"""Ready-made queries that apply each operator to a whole table of a folder of Parquet tables.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` has ``doc_id`` and ``quality``.
+``pages`` has ``page_id``, ``url`` and ``html``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tallyweave.llm.simhash import near_duplicate_groups
 from tallyweave.llm.substring_dedup import find_repeats
 from tallyweave.llm.token_files import TokenStore
 from tallyweave.llm.tokenizing import Vocabulary
+from tallyweave.llm.warc import read_archives, write_archives
 from tallyweave.operators.sizing import spread
 from tallyweave.sources.files import literal
 from tallyweave.workspace import scratch_path
@@ -108,3 +110,11 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TokenStore(spark, scratch_path(spark, "tokens"))
     store.write(read_table(spark, data_dir, "documents"), Vocabulary.load("byte_bpe_50k.json", end_id=2))
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC, in segments of 8 KB, and read back the kind and the whole payload of each record."""
+    archives = scratch_path(spark, "archives")
+    write_archives(spread(read_table(spark, data_dir, "pages")), archives, segment_bytes=8192, chunk_bytes=4096)
+    payload = F.length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
+    return read_archives(spark, archives).select("page_id", *payload, "record_type", "refers_to")

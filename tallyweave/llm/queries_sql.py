@@ -50,3 +50,14 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed, failed_rules = '' AS kept, failed_rules
 FROM judged
 """
+
+ARCHIVED_PAGES = """
+WITH grouped AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS last_id
+    FROM pages
+),
+judged AS (SELECT *, strlen(payload) >= 1000 AND page_id IS DISTINCT FROM last_id AS is_revisit FROM grouped)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, last_id, NULL) AS refers_to
+FROM judged
+"""
