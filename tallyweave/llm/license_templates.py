@@ -1,114 +1,277 @@
-"""The licence wordings that are looked for unless the caller gives others."""
+"""The licence wordings that are looked for unless the caller gives others.
+
+The long licences are in ``license_texts``, whole and as their stewards publish them, named by SPDX identifier.
+They are there only to be searched for; none of them applies to this library.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
+from itertools import product
+
+PERMISSIVE, COPYLEFT, PUBLIC_DOMAIN, RESTRICTED = "permissive", "copyleft", "public domain", "restricted"
+
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence. A match must hold all the ``required`` words, which tell similar wordings apart."""
+    """One wording of a licence. Its ``form`` says whether that is the whole text, a grant, header, notice or tag.
+
+    Two kinds of words tell similar wordings apart. A match must hold all the ``required`` words. It is ruled out
+    by any of the comma-separated ``excluded`` phrases within or beside it, unless the wording has that phrase too.
+    """
 
     license: str
     category: str
     text: str
     required: str = ""
+    excluded: str = ""
+    form: str = "text"
 
 
-# Usual ways to begin a one-line notice.
+# Usual ways to begin a one-line notice, and the phrases that turn one into its opposite.
 _LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_DENIALS = "not licensed, not released, not distributed"
+
+# The terms of Creative Commons licences, and how notices spell them out.
+_COMMONS_TERMS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivs", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
+_COMMONS_LICENCES = {
+    "BY": PERMISSIVE,
+    "BY-SA": COPYLEFT,
+    "BY-ND": RESTRICTED,
+    "BY-NC": RESTRICTED,
+    "BY-NC-SA": RESTRICTED,
+    "BY-NC-ND": RESTRICTED,
+}
+_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "": ""}
+
+# Phrases with which an edited copy of a free licence is no longer that licence.
+_LIMITS = "noncommercial, non commercial, not for commercial, no commercial"
+
+# Usual ways to forbid commercial use without naming a licence, and the words of each that must be present.
+_BANS = (
+    ("for non-commercial use only", "non commercial use"),
+    ("for noncommercial use only", "noncommercial use"),
+    ("for non-commercial purposes only", "non commercial purposes"),
+    ("for noncommercial purposes only", "noncommercial purposes"),
+    ("not for commercial use", "not for commercial"),
+    ("may not be used for commercial purposes", "not commercial"),
+)
 
 # SPDX identifier, category, the name as notices give it, and the words of the name that must be present.
 _NAMES = (
-    ("MIT", "permissive", "the MIT License", "mit"),
-    ("ISC", "permissive", "the ISC License", "isc"),
-    ("BSD-2-Clause", "permissive", "the BSD 2-Clause License", "bsd 2"),
-    ("BSD-3-Clause", "permissive", "the BSD 3-Clause License", "bsd 3"),
-    ("Apache-2.0", "permissive", "the Apache License, Version 2.0", "apache 2"),
-    ("MPL-2.0", "copyleft", "the Mozilla Public License, version 2.0", "mozilla 2"),
-    ("GPL-2.0-only", "copyleft", "the GNU General Public License, version 2", "gnu 2"),
-    ("GPL-3.0-only", "copyleft", "the GNU General Public License, version 3", "gnu 3"),
-    ("LGPL-2.1-only", "copyleft", "the GNU Lesser General Public License, version 2.1", "lesser 2 1"),
-    ("LGPL-3.0-only", "copyleft", "the GNU Lesser General Public License, version 3", "lesser 3"),
-    ("AGPL-3.0-only", "copyleft", "the GNU Affero General Public License, version 3", "affero 3"),
-    ("CC0-1.0", "public domain", "CC0 1.0", "cc0"),
-    ("CC-BY-4.0", "permissive", "CC BY 4.0", "cc by 4"),
-    ("CC-BY-SA-4.0", "copyleft", "CC BY-SA 4.0", "cc sa 4"),
-    ("CC-BY-ND-4.0", "restricted", "CC BY-ND 4.0", "cc nd 4"),
-    ("CC-BY-NC-4.0", "restricted", "CC BY-NC 4.0", "cc nc 4"),
-    ("CC-BY-NC-SA-4.0", "restricted", "CC BY-NC-SA 4.0", "cc nc sa 4"),
-    ("CC-BY-NC-ND-4.0", "restricted", "CC BY-NC-ND 4.0", "cc nc nd 4"),
+    ("MIT", PERMISSIVE, "the MIT License", "mit"),
+    ("MIT-0", PERMISSIVE, "the MIT No Attribution License", "mit no attribution"),
+    ("ISC", PERMISSIVE, "the ISC License", "isc"),
+    ("0BSD", PERMISSIVE, "the BSD Zero Clause License", "bsd zero"),
+    ("BSD-2-Clause", PERMISSIVE, "the BSD 2-Clause License", "bsd 2"),
+    ("BSD-3-Clause", PERMISSIVE, "the BSD 3-Clause License", "bsd 3"),
+    ("BSD-4-Clause", PERMISSIVE, "the BSD 4-Clause License", "bsd 4"),
+    ("Apache-2.0", PERMISSIVE, "the Apache License, Version 2.0", "apache 2"),
+    ("MPL-1.1", COPYLEFT, "the Mozilla Public License, version 1.1", "mozilla 1"),
+    ("MPL-2.0", COPYLEFT, "the Mozilla Public License, version 2.0", "mozilla 2"),
+    ("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0", "cc0"),
+    ("Unlicense", PUBLIC_DOMAIN, "the Unlicense", "unlicense"),
 )
 
-# How the official notices of Creative Commons spell out the terms of an identifier.
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+# The GNU licences: SPDX identifier without its ending, the words before "Public License", and the version.
+_GNU_LICENCES = (
+    ("GPL-1.0", "General", "1"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.0", "Lesser General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+_LATER_VERSIONS = (" or later", " or any later version")
 
-# The grants and standard headers of common licences, as their stewards publish them.
-_MIT = """
+# The licences in ``license_texts``.
+_LONG_LICENCES = {
+    PERMISSIVE: "Apache-2.0 Artistic-1.0-Perl",
+    PUBLIC_DOMAIN: "CC0-1.0",
+    COPYLEFT: """GFDL-1.2-only GFDL-1.3-only GPL-1.0-only GPL-2.0-only GPL-3.0-only
+        LGPL-2.0-only LGPL-2.1-only LGPL-3.0-only MPL-1.1 MPL-2.0""",
+}
+
+# The paragraphs of the short licences and of standard headers, as their stewards publish them.
+_MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation
 the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
-permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright
+permit persons to whom the Software is furnished to do so"""
+_MIT_CONDITION = """, subject to the following conditions: The above copyright
 notice and this permission notice shall be included in all copies or substantial portions of the Software.
 """
-_ISC = """
+_MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
+granted"""
+_ISC_CONDITION = """, provided that the above copyright notice and this permission notice appear in all copies.
+"""
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
+AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE.
 """
-_BSD = """
+_BSD_GRANT = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
 conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
 this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
 distribution.
 """
-_BSD_THIRD_CLAUSE = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
-products derived from this software without specific prior written permission.
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by the organization.
+"""
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
-_APACHE = """
+_UNLICENSE_GRANT = """
+This is free and unencumbered software released into the public domain.
+"""
+_UNLICENSE_REST = """
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions that
+recognize copyright laws, the author or authors of this software dedicate any and all copyright interest in the
+software to the public domain. We make this dedication for the benefit of the public at large and to the detriment
+of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+present and future rights to this software under copyright law.
+""" + _MIT_DISCLAIMER.replace(" OR\nCOPYRIGHT HOLDERS", "")
+_APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
 the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
 applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
 WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License.
 """
-_GPL = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version {version} of the License, or (at your option)
-any later version.
-"""
-_MPL = """
+_MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_GNU_GRANT = """
+This program is free software: you can redistribute it and/or modify it under the terms of the {name}
+"""
+_GNU_VERSION = {
+    "only": "version {version} as published by the Free Software Foundation.",
+    "or-later": """as published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version.""",
+}
+_GNU_DISCLAIMER = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
+You should have received a copy of the {name} along with this program.
+"""
 
 
-def _spelled_from_identifier(identifier: str, category: str) -> Iterator[Template]:
-    """The SPDX tags of a licence and, if it is from Creative Commons, its official notice."""
-    for name in dict.fromkeys([identifier, identifier.replace("-only", "-or-later")]):
-        # Older tags leave out "-only".
-        yield Template(name, category, f"SPDX-License-Identifier: {name}", name.removesuffix("-only"))
-    if identifier.startswith("CC-"):
-        _, *terms, version = identifier.split("-")
-        name = f"{'-'.join(_COMMONS_TERMS[term] for term in terms)} {version}"
-        yield Template(identifier, category, f"Creative Commons {name} International License", name)
-
-
-TEMPLATES = (
-    Template("MIT", "permissive", _MIT),
-    Template("ISC", "permissive", _ISC),
-    Template("BSD-2-Clause", "permissive", _BSD),
-    Template("BSD-3-Clause", "permissive", _BSD + _BSD_THIRD_CLAUSE, "endorse"),
-    Template("Apache-2.0", "permissive", _APACHE, "apache"),
-    Template("GPL-2.0-or-later", "copyleft", _GPL.format(version=2), "gnu 2 later"),
-    Template("GPL-3.0-or-later", "copyleft", _GPL.format(version=3), "gnu 3 later"),
-    Template("MPL-2.0", "copyleft", _MPL, "mozilla"),
-    Template("Unlicense", "public domain", "This is free and unencumbered software released into the public domain."),
-    Template("LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved."),
-    *(
-        Template(identifier, category, f"{lead_in} {name}.", required)
-        for identifier, category, name, required in _NAMES
-        for lead_in in _LEAD_INS
-    ),
-    *(template for identifier, category, *_ in _NAMES for template in _spelled_from_identifier(identifier, category)),
-)
+def _short_licences() -> Iterator[Template]:
+    """Each whole, and as the grant alone, which is often all that a file quotes."""
+    three_clauses = f"{_BSD_GRANT}3. {_BSD_ENDORSEMENT}"
+    four_clauses = f"{_BSD_GRANT}3. {_BSD_ADVERTISING}4. {_BSD_ENDORSEMENT}"
+    for identifier, category, grant, rest, required in (
+        ("MIT", PERMISSIVE, _MIT_GRANT + _MIT_CONDITION, _MIT_DISCLAIMER, "notice"),
+        ("MIT-0", PERMISSIVE, None, _MIT_GRANT + _MIT_DISCLAIMER, ""),
+        ("ISC", PERMISSIVE, _ISC_GRANT + _ISC_CONDITION, _ISC_DISCLAIMER, "notice"),
+        ("0BSD", PERMISSIVE, None, _ISC_GRANT + _ISC_DISCLAIMER, ""),
+        ("BSD-2-Clause", PERMISSIVE, _BSD_GRANT, _BSD_DISCLAIMER, ""),
+        ("BSD-3-Clause", PERMISSIVE, three_clauses, _BSD_DISCLAIMER, "endorse"),
+        ("BSD-4-Clause", PERMISSIVE, four_clauses, _BSD_DISCLAIMER, "advertising endorse"),
+        ("Unlicense", PUBLIC_DOMAIN, _UNLICENSE_GRANT, _UNLICENSE_REST, "unencumbered"),
+    ):
+        yield Template(identifier, category, (grant or "") + rest, required, _LIMITS)
+        if grant:
+            yield Template(identifier, category, grant, required, _LIMITS, "grant")
+
+
+def _long_licences() -> Iterator[Template]:
+    # The Affero licence is nearly all the text of the GPL, and one section with this heading.
+    excluded = f"{_LIMITS}, remote network interaction"
+    for category, identifiers in _LONG_LICENCES.items():
+        for identifier in identifiers.split():
+            text = (files(__package__) / "license_texts" / f"{identifier}.txt").read_text("utf-8")
+            yield Template(identifier, category, text, excluded=excluded)
+    yield Template("Apache-2.0", PERMISSIVE, _APACHE_HEADER, "apache", _LIMITS, "header")
+    yield Template("MPL-2.0", COPYLEFT, _MPL_HEADER, "mozilla", _LIMITS, "header")
+    title = "GNU Affero General Public License, Version 3, 19 November 2007"
+    yield Template("AGPL-3.0-only", COPYLEFT, title, "affero 3", form="notice")
+
+
+def _notices(identifier: str, category: str, name: str, required: str, excluded: str) -> Iterator[Template]:
+    for lead_in in _LEAD_INS:
+        yield Template(identifier, category, f"{lead_in} {name}.", required, f"{excluded}, {_DENIALS}", "notice")
+
+
+def _tag(identifier: str, category: str, excluded: str) -> Template:
+    # Older tags leave out "-only".
+    required = f"SPDX {identifier.removesuffix('-only')}"
+    return Template(identifier, category, f"SPDX-License-Identifier: {identifier}", required, excluded, "tag")
+
+
+def _named_licences() -> Iterator[Template]:
+    for identifier, category, name, required in _NAMES:
+        yield from _notices(identifier, category, name, required, _LIMITS)
+        yield _tag(identifier, category, _LIMITS)
+
+
+def _gnu_licences() -> Iterator[Template]:
+    for (stem, kind, version), choice in product(_GNU_LICENCES, _GNU_VERSION):
+        identifier, name, initials = f"{stem}-{choice}", f"GNU {kind} Public License", stem.partition("-")[0]
+        excluded = f"{_LIMITS}, later, affero" + ("" if initials == "LGPL" else ", lesser, library general")
+        grant, required = _GNU_GRANT + _GNU_VERSION[choice], f"{kind} {version} {choice.removeprefix('only')}"
+        for form, text in (("header", grant + _GNU_DISCLAIMER), ("grant", grant)):
+            yield Template(identifier, COPYLEFT, text.format(name=name, version=version), required, excluded, form)
+        yield _tag(identifier, COPYLEFT, excluded)
+        for ending in [""] if choice == "only" else _LATER_VERSIONS:
+            spelled, short = f"the {name}, version {version}{ending}", f"{initials}v{version}{ending}"
+            yield from _notices(identifier, COPYLEFT, spelled, f"{kind} {version}{ending}", excluded)
+            yield from _notices(identifier, COPYLEFT, f"the {short}", short, excluded)
+
+
+def _commons_licences() -> Iterator[Template]:
+    """A notice that gives no version gets an identifier without one."""
+    for (terms, category), (version, scope) in product(_COMMONS_LICENCES.items(), _COMMONS_VERSIONS.items()):
+        identifier, short = f"CC-{terms}-{version}".rstrip("-"), f"CC {terms} {version}".rstrip()
+        absent = (term for term in _COMMONS_TERMS if term not in terms)
+        excluded = ", ".join(spelled for term in absent for spelled in (term, *_COMMONS_TERMS[term]))
+        yield from _notices(identifier, category, short, short, excluded)
+        if version:
+            yield _tag(identifier, category, excluded)
+        for spelled in product(*(_COMMONS_TERMS[term] for term in terms.split("-"))):
+            name = f"Commons {'-'.join(spelled)} {version}"
+            text = " ".join(f"Creative {name} {scope} License".split())
+            yield Template(identifier, category, text, name, excluded, "notice")
+
+
+def _restrictions() -> Iterator[Template]:
+    yield Template(ALL_RIGHTS_RESERVED, RESTRICTED, "All rights reserved.", "reserved", form="notice")
+    either_use = "commercial and non, commercial or non, and noncommercial, or noncommercial, and commercial"
+    for text, required in _BANS:
+        yield Template("LicenseRef-Non-Commercial", RESTRICTED, text, required, either_use, "notice")
+
+
+_MAKERS = (_short_licences, _long_licences, _named_licences, _gnu_licences, _commons_licences, _restrictions)
+
+TEMPLATES = tuple(dict.fromkeys(template for make in _MAKERS for template in make()))

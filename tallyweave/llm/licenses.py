@@ -1,13 +1,15 @@
 """Finding licence texts and notices in documents, also where their wording was changed a little.
 
-The word trigrams of each template are winnowed (Schleimer et al., 2003) into an inverted index, which travels to
-the tasks. Every trigram of a document is looked up there, and hits that agree on where the template would begin
-make a candidate. A local alignment (Smith and Waterman, 1981), in a band around that place, then tells how much of
-the template is present, and where. Words are runs of letters and digits; case and punctuation do not matter.
+The word n-grams of each template are winnowed (Schleimer et al., 2003) into an inverted index, which travels to
+the tasks. Every n-gram of a document is looked up there, and hits that agree on where the template would begin
+make a candidate. A local alignment (Smith and Waterman, 1981), in a band around all those hits, then tells how much
+of the template is present, and where. Words are runs of letters and digits; case and punctuation do not matter.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+import re
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,31 +19,44 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tallyweave.llm.batches import Words, annotate, flat_bytes, split_words
-from tallyweave.llm.license_templates import TEMPLATES, Template
-
-GRAM_WORDS = 3
-WINNOW_WINDOW = 4
+from tallyweave.llm.license_templates import ALL_RIGHTS_RESERVED, RESTRICTED, TEMPLATES, Template
+from tallyweave.llm.text_statistics import STOP_WORDS
 
 # The index goes to every task, so its size is bounded.
-MAX_TEMPLATE_WORDS = 1_000_000
+MAX_TEMPLATE_WORDS = 500_000
 
-# A short template is winnowed with a smaller window, so that it has at least this many windows.
-_MIN_WINDOWS = 8
+# From how many words on a template is indexed by which length of n-gram, and winnowed with which window. A few
+# edits would break every trigram of a short one.
+_INDEXING = ((48, 3, 4), (24, 3, 2), (6, 2, 1), (3, 1, 1))
 
 # A candidate has at least this share of its template's fingerprints, and never less than one.
-_MIN_HIT_SHARE = 0.05
+_MIN_HIT_SHARE = 0.12
+
+_WORDS_PER_ALIGNMENT = 1 << 20
+
+# An excluded phrase counts up to this many words before and after a match, within its sentence and line.
+_WORDS_BEFORE, _WORDS_AFTER = 2, 4
+_BREAK = re.compile(rb"[.;!?]\S*\s|\n")
+
+# What makes the last word of a match part of a longer name, such as "MIT-CMU" or "version 2.1".
+_NAME_GOES_ON = re.compile(rb"-[A-Za-z0-9]|\.[1-9]")
+
+# "All rights reserved" is only part of a copyright line if a licence follows within this many words.
+_COPYRIGHT_WORDS = 40
+FORMALITY = "formality"
 
 # A cell of an alignment is one number: its score, then its count of matched words, then the word where it began.
 _FIELD_BITS = 20
 _POINT = 1 << 2 * _FIELD_BITS
 _MATCH = 2 * _POINT + (1 << _FIELD_BITS)
 
-_FIELDS = """licenses array<struct<
-    license: string, category: string, coverage: double, start: bigint, end: bigint, matched_text: string>>"""
+_FIELDS = """licenses array<struct<license: string, category: string, form: string,
+    coverage: double, start: bigint, end: bigint, matched_text: string>>"""
 _MATCH_TYPE = pa.struct(
     {
         "license": pa.string(),
         "category": pa.string(),
+        "form": pa.string(),
         "coverage": pa.float64(),
         "start": pa.int64(),
         "end": pa.int64(),
@@ -59,12 +74,18 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the ``licenses`` found in each whole text, in the order of the text, with no shuffle.
 
-    A match has the template's ``license`` and ``category``; ``coverage``, the share of its words that were found
-    in order, at least ``min_coverage``; its ``start`` and exclusive ``end`` in code points, from 0; and the
-    ``matched_text`` between them. Inserted or missing words may shift the text against the template by ``band``
-    words, or a third of the template if that is less. Where matches overlap, the best alignment wins, then the
-    higher coverage, then the earlier template. Null and empty texts get an empty list, and a very long one all
-    its matches. Rows are scanned one by one, repeated or not, and a column named ``licenses`` is replaced.
+    A match has the template's ``license``, ``category`` and ``form``; ``coverage``, the share of its words that
+    were found in order, at least ``min_coverage``; its ``start`` and exclusive ``end`` in code points, from 0; and
+    the ``matched_text`` between them. The alignment may stray ``band`` words beyond the hits of the index, and one
+    insertion or gap may be that long or a quarter of the template, whichever is more.
+
+    A match is ruled out by a missing required word, by an excluded phrase, or, unless it is restricted, if the
+    name in which it ends goes on. A "+" after a version means "or later". Of the rest, where they overlap, the best
+    alignment wins, then the higher coverage, then the earlier template. An "All rights reserved" just ahead of a
+    licence has the category ``formality`` rather than ``restricted``.
+
+    Null and empty texts get an empty list, and a very long one all its matches. Rows are scanned one by one,
+    repeated or not, and a column named ``licenses`` is replaced.
     """
     if not 0 < min_coverage <= 1 or not 0 <= band <= 1000:
         raise ValueError("min_coverage must be above 0 and at most 1, and band from 0 to 1000")
@@ -110,105 +131,191 @@ class _Match:
     end: int
 
 
+@dataclass(frozen=True)
+class _Wording:
+    """A template with its words as numbers."""
+
+    license: str
+    category: str
+    form: str
+    words: np.ndarray
+    required: frozenset[int]
+    excluded: list[list[int]]
+
+
 class LicenseIndex:
-    """Templates as arrays of word numbers, and ``postings`` from a fingerprint to its templates and places."""
+    """The templates' ``wordings``, and ``postings`` from a fingerprint to its templates and its places in them."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float, band: int):
-        self.templates, self.min_coverage, self.band = list(templates), min_coverage, band
-        words = split_words(pa.array([template.text for template in templates], pa.string()), "LN")
-        if not templates or np.diff(words.bounds).min() < GRAM_WORDS or len(words.entries) > MAX_TEMPLATE_WORDS:
-            raise ValueError(f"templates need {GRAM_WORDS} words each, and at most {MAX_TEMPLATE_WORDS} in all")
-        self.vocabulary = pc.unique(words.vocabulary)
-        self.wordings = np.split(self._numbers(words), words.bounds[1:-1])
-        required = split_words(pa.array([template.required for template in templates], pa.string()), "LN")
-        self.required = [set(part.tolist()) for part in np.split(self._numbers(required), required.bounds[1:-1])]
-        if any(not needed <= set(wording.tolist()) for needed, wording in zip(self.required, self.wordings)):
-            raise ValueError("the required words of a template must be in its text")
+        self.min_coverage, self.band = min_coverage, band
+        phrases = list({phrase for template in templates for phrase in template.excluded.split(",")})
+        texts, required = [template.text for template in templates], [template.required for template in templates]
+        spelled = pc.unique(split_words(pa.array(texts + phrases, pa.string()), "LN").vocabulary)
+        self.vocabulary = spelled.take(pc.sort_indices(spelled))
+        numbered = dict(zip(phrases, self._number_lists(phrases)))
+
+        self.wordings = []
+        for template, words, needed in zip(templates, self._number_lists(texts), self._number_lists(required)):
+            if len(words) < _INDEXING[-1][0] or not set(needed) <= set(words):
+                raise ValueError(f"a template of {template.license} is too short, or lacks its own required words")
+            excluded = [numbered[phrase] for phrase in template.excluded.split(",")]
+            foreign = [phrase for phrase in excluded if phrase and not _holds(words, phrase)]
+            names = template.license, template.category, template.form
+            self.wordings.append(_Wording(*names, np.array(words, np.int32), frozenset(needed), foreign))
+        if not 0 < sum(len(wording.words) for wording in self.wordings) <= MAX_TEMPLATE_WORDS:
+            raise ValueError(f"expected some templates, with at most {MAX_TEMPLATE_WORDS} words in all")
 
         self.postings, self.min_hits = defaultdict(list), []
+        (stop_words,) = self._number_lists([" ".join(STOP_WORDS)])
         for template, wording in enumerate(self.wordings):
-            hashes = _gram_hashes(wording, np.arange(len(wording) - GRAM_WORDS + 1))
-            places = winnow(hashes, min(WINNOW_WINDOW, max(1, len(hashes) // _MIN_WINDOWS)))
-            self.min_hits.append(_MIN_HIT_SHARE * len(places))
-            for place, fingerprint in zip(places.tolist(), hashes[places].tolist()):
+            fingerprints = _fingerprints(wording.words, stop_words)
+            self.min_hits.append(_MIN_HIT_SHARE * len(fingerprints))
+            for place, fingerprint in fingerprints:
                 self.postings[fingerprint].append((template, place))
-        self.fingerprints = np.array(sorted(self.postings), np.uint64)
+        self.fingerprints = pa.array(list(self.postings), pa.uint64())
 
     def scan(self, texts: pa.Array) -> pa.StructArray:
         words = split_words(texts, "LN")
-        data, text_bounds = flat_bytes(texts)
-        inner_bytes = np.flatnonzero((data & 0xC0) == 0x80)
-        found = [[] for _ in range(len(texts))]
-        for match in _without_overlaps(self._matches(words), len(words.entries)):
+        numbers, (data, text_bounds) = self._numbers(words), flat_bytes(texts)
+        inner_bytes, content = np.flatnonzero((data & 0xC0) == 0x80), data.tobytes()
+        aligned = set(self._alignments(numbers, words.bounds))
+        standing = (match for match in aligned if not self._is_ruled_out(match, words, numbers, content))
+
+        found, next_grant = [[] for _ in range(len(texts))], {}
+        for match in reversed(_without_overlaps(standing, len(numbers))):
+            wording = self.wordings[match.template]
             places = np.array([text_bounds[match.text], words.starts[match.first], words.ends[match.end - 1]])
-            characters = places - np.searchsorted(inner_bytes, places)
-            template, span = self.templates[match.template], characters[1:] - characters[0]
-            wording = data[places[1] : places[2]].tobytes().decode()
-            found[match.text].append((template.license, template.category, match.coverage, *span, wording))
-        return pa.StructArray.from_arrays([pa.array(found, pa.list_(_MATCH_TYPE))], ["licenses"])
+            name, category = wording.license, wording.category
+            if name != ALL_RIGHTS_RESERVED:
+                next_grant[match.text] = match.first
+            elif next_grant.get(match.text, np.inf) - match.end <= _COPYRIGHT_WORDS:
+                category = FORMALITY
+            if content.startswith(b"+", places[2], text_bounds[match.text + 1]):
+                name = name.replace("-only", "-or-later")
+            origin, *span = places - np.searchsorted(inner_bytes, places)
+            matched_text = content[places[1] : places[2]].decode()
+            found[match.text].append((name, category, wording.form, match.coverage, *(span - origin), matched_text))
+        in_order = pa.array([matches[::-1] for matches in found], pa.list_(_MATCH_TYPE))
+        return pa.StructArray.from_arrays([in_order], ["licenses"])
 
     def _numbers(self, words: Words) -> np.ndarray:
         """Each word's number in the templates' vocabulary, or -1."""
         return pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[words.entries]
 
-    def _band_of(self, template: int) -> int:
-        """A short template gets a narrow band, so that notices which follow each other are found one by one."""
-        return min(self.band, len(self.wordings[template]) // 3)
-
-    def _candidates(self, numbers: np.ndarray, bounds: np.ndarray) -> dict[int, list[tuple[int, int]]]:
-        """Per template, the texts that may hold it and the word at which it would begin."""
-        n_grams = max(0, len(numbers) - GRAM_WORDS + 1)
-        is_known = [numbers[skip : skip + n_grams] >= 0 for skip in range(GRAM_WORDS)]
-        starts = np.flatnonzero(np.logical_and.reduce(is_known))
-        hashes, texts = _gram_hashes(numbers, starts), np.searchsorted(bounds, starts, "right") - 1
-        nearest = self.fingerprints.take(np.searchsorted(self.fingerprints, hashes), mode="clip")
-        is_hit = (nearest == hashes) & (starts + GRAM_WORDS <= bounds[texts + 1])
-
-        beginnings = defaultdict(list)
-        for text, start, fingerprint in zip(*(values[is_hit].tolist() for values in (texts, starts, hashes))):
-            for template, place in self.postings[fingerprint]:
-                beginnings[template, text].append(start - place)
+    def _number_lists(self, texts: list[str]) -> list[list[int]]:
+        words = split_words(pa.array(texts, pa.string()), "LN")
+        return [part.tolist() for part in np.split(self._numbers(words), words.bounds[1:-1])]
+
+    def _hits(self, numbers: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, list[int]]]:
+        """Per text, and per fingerprint that it has, the words at which that starts."""
+        hits = defaultdict(lambda: defaultdict(list))
+        starts = np.flatnonzero(numbers >= 0)
+        texts = np.searchsorted(bounds, starts, "right") - 1
+        for gram in range(1, _INDEXING[0][1] + 1):
+            is_known = (starts + gram <= bounds[texts + 1]) & (numbers.take(starts + gram - 1, mode="clip") >= 0)
+            starts, texts = starts[is_known], texts[is_known]
+            hashes = _gram_hashes(numbers, starts, gram)
+            is_hit = pc.is_in(hashes, self.fingerprints).to_numpy(zero_copy_only=False)
+            for text, fingerprint, start in zip(*(values[is_hit].tolist() for values in (texts, hashes, starts))):
+                hits[text][fingerprint].append(start)
+        return hits
+
+    def _candidates(self, numbers: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int]]]:
+        """Per template and width of band, the texts that may hold it and the word at which the band begins."""
         candidates = defaultdict(list)
-        for (template, text), votes in beginnings.items():
-            for agreeing in _clusters(sorted(votes), self._band_of(template)):
-                if len(agreeing) >= self.min_hits[template]:
-                    candidates[template].append((text, agreeing[len(agreeing) // 2]))
+        for text, hits in self._hits(numbers, bounds).items():
+            own = numbers[bounds[text] : bounds[text + 1]]
+            present, votes = set(own[own >= 0].tolist()), defaultdict(Counter)
+            for fingerprint, starts in hits.items():
+                for template, place in self.postings[fingerprint]:
+                    if self.wordings[template].required <= present:
+                        votes[template].update(start - place for start in starts)
+            for template, beginnings in votes.items():
+                drift = max(self.band, len(self.wordings[template].words) // 4)
+                for lowest, highest in _agreeing(beginnings, drift, self.min_hits[template]):
+                    # Widths are rounded up, so that many candidates are aligned at once.
+                    width = 2 * self.band + 4 ** -(-(highest - lowest).bit_length() // 2) - 1
+                    candidates[template, width].append((text, lowest - self.band))
         return candidates
 
-    def _matches(self, words: Words) -> Iterator[_Match]:
-        numbers = self._numbers(words)
-        for template, candidates in self._candidates(numbers, words.bounds).items():
-            wording, band = self.wordings[template], self._band_of(template)
-            texts, beginnings = np.array(candidates).T
-            places = beginnings[:, None] + np.arange(-band, len(wording) + band)
-            inside = (places >= words.bounds[texts, None]) & (places < words.bounds[texts + 1, None])
-            scores, n_matched, firsts, ends = align(wording, np.where(inside, numbers.take(places, mode="clip"), -1))
-            coverage, firsts, ends = n_matched / len(wording), firsts + places[:, 0], ends + places[:, 0]
-            for at in np.flatnonzero(coverage >= self.min_coverage):
-                if self.required[template] <= set(numbers[firsts[at] : ends[at]].tolist()):
-                    yield _Match(texts[at], template, scores[at], coverage[at], firsts[at], ends[at])
-
-
-def _gram_hashes(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def _alignments(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[_Match]:
+        """Every alignment with enough coverage. A band may hold several, so it is searched again without each."""
+        for (template, width), candidates in self._candidates(numbers, bounds).items():
+            words = self.wordings[template].words
+            steps = np.arange(len(words) + width)
+            for some in np.array_split(candidates, 1 + len(candidates) * len(steps) // _WORDS_PER_ALIGNMENT):
+                texts, origins = some.T
+                places = origins[:, None] + steps
+                inside = (places >= bounds[texts, None]) & (places < bounds[texts + 1, None])
+                stretches = np.where(inside, numbers.take(places, mode="clip"), -1)
+                while (hopeful := np.isin(stretches, words).sum(axis=1) / len(words) >= self.min_coverage).any():
+                    texts, origins, stretches = texts[hopeful], origins[hopeful], stretches[hopeful]
+                    scores, n_matched, firsts, ends = align(words, stretches)
+                    is_match = (coverage := n_matched / len(words)) >= self.min_coverage
+                    found = texts, scores, coverage, origins + firsts, origins + ends
+                    for text, *alignment in zip(*(values[is_match].tolist() for values in found)):
+                        yield _Match(text, template, *alignment)
+                    stretches[((steps >= firsts[:, None]) & (steps < ends[:, None])) | ~is_match[:, None]] = -1
+
+    def _is_ruled_out(self, match: _Match, words: Words, numbers: np.ndarray, content: bytes) -> bool:
+        wording, (text_first, text_end) = self.wordings[match.template], words.bounds[match.text : match.text + 2]
+
+        def follows_on(word: int) -> bool:
+            return text_first < word < text_end and not _BREAK.search(content, words.ends[word - 1], words.starts[word])
+
+        if not wording.required.issubset(numbers[match.first : match.end].tolist()):
+            return True
+        if match.end < text_end and _NAME_GOES_ON.match(content, words.ends[match.end - 1]):
+            if wording.category != RESTRICTED and wording.form in ("notice", "tag"):
+                return True
+        first, end = match.first, match.end
+        while first > match.first - _WORDS_BEFORE and follows_on(first):
+            first -= 1
+        while end < match.end + _WORDS_AFTER and follows_on(end):
+            end += 1
+        around = numbers[first:end].tolist()
+        return any(_holds(around, phrase) for phrase in wording.excluded)
+
+
+def _holds(words: list[int], phrase: list[int]) -> bool:
+    return phrase[0] in words and any(words[at : at + len(phrase)] == phrase for at in range(len(words)))
+
+
+def _gram_hashes(numbers: np.ndarray, starts: np.ndarray, gram: int) -> np.ndarray:
     hashes = np.ones(len(starts), np.uint64)
-    for skip in range(GRAM_WORDS):
+    for skip in range(gram):
         hashes = (hashes ^ hashes >> 29) * 0xD6E8FEB86659FD93 + numbers[starts + skip].astype(np.uint64)
     return hashes * 0x9E3779B97F4A7C15
 
 
-def _clusters(ordered: list[int], width: int) -> Iterator[list[int]]:
-    """Cut ascending numbers into groups that span at most ``width``."""
-    first = 0
-    for at, value in enumerate(ordered):
-        if value - ordered[first] > width:
-            yield ordered[first:at]
-            first = at
-    yield ordered[first:]
-
+def _fingerprints(words: np.ndarray, stop_words: list[int]) -> list[tuple[int, int]]:
+    """The places and hashes of a template's winnowed n-grams, without those that would only mislead.
 
-def _without_overlaps(matches: Iterator[_Match], n_words: int) -> list[_Match]:
+    One of stop words alone is hit everywhere, and one that the template repeats does not say where it begins.
+    """
+    gram, window = next(choice for least, *choice in _INDEXING if len(words) >= least)
+    hashes = _gram_hashes(words, np.arange(len(words) - gram + 1), gram)
+    _, distinct, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    places = winnow(hashes, window)
+    is_telling = ((counts[distinct] == 1) & ~sliding_window_view(np.isin(words, stop_words), gram).all(axis=1))[places]
+    places = places[is_telling] if is_telling.any() else places
+    return list(zip(places.tolist(), hashes[places].tolist()))
+
+
+def _agreeing(votes: Counter, drift: int, min_votes: float) -> Iterator[tuple[int, int]]:
+    """The lowest and highest value of each group within ``drift`` of the commonest value that is left."""
+    ordered = sorted(votes)
+    for commonest, _ in votes.most_common():
+        if commonest in votes:
+            near = ordered[bisect_left(ordered, commonest - drift) : bisect_right(ordered, commonest + drift)]
+            group = [value for value in near if value in votes]
+            if sum(map(votes.pop, group)) >= min_votes:
+                yield group[0], group[-1]
+
+
+def _without_overlaps(matches: Iterable[_Match], n_words: int) -> list[_Match]:
     taken, kept = np.zeros(n_words, bool), []
-    for match in sorted(matches, key=lambda match: (-match.score, -match.coverage, match.template, match.first)):
+    for match in sorted(matches, key=lambda one: (-one.score, -one.coverage, one.template, one.first, one.end)):
         if not taken[match.first : match.end].any():
             taken[match.first : match.end] = True
             kept.append(match)

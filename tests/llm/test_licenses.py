@@ -1,3 +1,8 @@
+"""Licence scans. Every edit to a licence, and every sentence around one, is made up for the tests."""
+
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -20,6 +25,14 @@ def found_in(*texts):
     ]
 
 
+def trimmed(text):
+    return re.search(r"(?s)\w.*\w", text)[0]
+
+
+def wording_of(identifier, form):
+    return next(template.text for template in TEMPLATES if (template.license, template.form) == (identifier, form))
+
+
 def best_score(template, stretch):
     """Local alignment cell by cell, within the same band."""
     width, cells = len(stretch) - len(template), {}
@@ -43,7 +56,7 @@ def test_winnowing_keeps_the_least_hash_of_every_window():
 
 def test_every_template_is_found_as_itself_with_its_span():
     texts = [f"{prose(n, lang='ru')} 😀 {template.text} {prose(n, lang='de')}" for n, template in enumerate(TEMPLATES)]
-    assert found_in(*texts) == [(template.license, 1.0, template.text.strip("\n./")) for template in TEMPLATES]
+    assert found_in(*texts) == [(template.license, 1.0, trimmed(template.text)) for template in TEMPLATES]
 
 
 def test_reflowed_and_edited_wording_is_found_with_its_coverage():
@@ -65,13 +78,95 @@ def test_notices_that_follow_each_other_are_all_found():
         ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"]),
         ("# SPDX-License-Identifier: Zlib", []),
         ("Shared under a Creative Commons Attribution-NonCommercial 4.0 license.", ["CC-BY-NC-4.0"]),
-        ("Creative Commons Attribution 3.0 International License", []),
+        ("Creative Commons Attribution 3.0 International License", ["CC-BY-3.0"]),
+        ("Creative Commons Attribution Non-Commercial 4.0 International License", ["CC-BY-NC-4.0"]),
+        ("Creative Commons Attribution-NoDerivs 4.0 International License", ["CC-BY-ND-4.0"]),
+        ("a Creative Commons Attribution-Noncommercial-No Derivative Works 3.0 US License", ["CC-BY-NC-ND-3.0"]),
+        ("the Creative Commons Attribution Non-Commercial License, which permits", ["CC-BY-NC"]),
+        ("Licensed under CC BY 4.0 (NonCommercial)", []),
+        ("Licensed under CC BY-NC 4.0, a non-commercial licence", ["CC-BY-NC-4.0"]),
+        ("Released under the terms of the MIT License", ["MIT"]),
+        ("Released under the MIT License for non-commercial use only", ["LicenseRef-Non-Commercial"]),
+        ("Free for commercial and non-commercial use", []),
+        ("This work is not licensed under the MIT License", []),
+        ("Licensed under the GNU General Public License, version 3 or later", ["GPL-3.0-or-later"]),
+        ("released under the GPLv2 or (at your option) any later version", ["GPL-2.0-or-later"]),
+        ("This library is licensed under the GNU General Public License, version 2. Later on", ["GPL-2.0-only"]),
+        ("Licensed under the GNU General Public License, version 2.7", []),
+        ("SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("SPDX-License-Identifier: MIT-CMU", []),
+        ("SPDX-License-Identifier: CC-BY-NC-4.0\nSPDX-License-Identifier: CC-BY-4.0", ["CC-BY-NC-4.0", "CC-BY-4.0"]),
     ],
 )
 def test_tags_and_spelled_out_names_give_the_licence_that_they_name(text, licenses):
     assert [match[0] for match in found_in(text)] == licenses
 
 
+@pytest.mark.parametrize("kind, identifier", [("Affero", "AGPL-3.0-or-later"), ("Lesser", "LGPL-3.0-or-later")])
+def test_one_word_tells_a_header_from_that_of_the_gpl_even_without_its_own_template(kind, identifier):
+    header = wording_of("GPL-3.0-or-later", "header").replace("GNU", f"GNU {kind}").replace("program", "library", 2)
+    assert [(name, span) for name, _, span in found_in(header)] == [(identifier, trimmed(header))]
+    gpl_only = LicenseIndex([template for template in TEMPLATES if template.license.startswith("GPL")], 0.75, 16)
+    assert gpl_only.scan(pa.array([header])).to_pylist() == [{"licenses": []}]
+
+
+def test_a_free_licence_edited_to_forbid_commercial_use_is_restricted():
+    edited = wording_of("MIT", "text").replace("without restriction", "for non-commercial purposes")
+    assert [match[0] for match in found_in(edited)] == ["LicenseRef-Non-Commercial"]
+
+
+def test_rights_reserved_ahead_of_a_licence_restrict_nothing():
+    line = "Copyright (c) Nobody. All rights reserved.\n"
+    texts = [line, line + wording_of("BSD-3-Clause", "text"), f"{line}{prose(1)} Released under the MIT License."]
+    found = INDEX.scan(pa.array(texts)).field("licenses").to_pylist()
+    assert [[(match["category"], match["form"]) for match in matches] for matches in found] == [
+        [("restricted", "notice")],
+        [("formality", "notice"), ("permissive", "text")],
+        [("restricted", "notice"), ("permissive", "notice")],
+    ]
+
+
+def test_the_band_follows_a_long_text_across_a_missing_section_and_an_added_one():
+    words = re.findall(r"[^\W_]+", wording_of("LGPL-2.1-only", "text"))
+    edited = " ".join([*words[:900], *words[1300:3000], prose(1, 700, "de"), *words[3000:]])
+    assert found_in(f"{edited}\n\n{edited}") == [("LGPL-2.1-only", (len(words) - 400) / len(words), edited)] * 2
+
+
+def edited_copy(words, edit, chance):
+    """Three words inserted, together or apart, or an eighth of the words deleted or replaced."""
+    words = list(words)
+    if edit.startswith("insert"):
+        for added in (["zz"] * 3,) if edit == "insert together" else [["zz"]] * 3:
+            at = chance.randrange(1, len(words))
+            words[at:at] = added
+        return words
+    changed = set(chance.sample(range(len(words)), max(1, len(words) // 8)))
+    return ["zz" if at in changed else word for at, word in enumerate(words) if edit == "replace" or at not in changed]
+
+
+def recall_against_unbanded_alignment(edit):
+    """Of the edited templates that an alignment with no index and no band matches, those that the scan finds."""
+    chance, wanted = random.Random(edit), []
+    for template, wording in zip(TEMPLATES, INDEX.wordings):
+        words = re.findall(r"[^\W_]+", template.text.lower())
+        text = ["zz"] * 9 + edited_copy(words, edit, chance) + ["zz"] * 9
+        number_of, margin = dict(zip(words, wording.words.tolist())), [-1] * len(words)
+        row = np.array([margin + [number_of.get(word, -1) for word in text] + margin])
+        _, n_matched, first, end = (values[0] for values in align(wording.words, row))
+        if n_matched >= 0.75 * len(words) and wording.required <= set(row[0, first:end].tolist()):
+            wanted.append((" ".join(text), template.license))
+    found = INDEX.scan(pa.array([text for text, _ in wanted])).field("licenses").to_pylist()
+    hits = sum(any(match["license"] == name for match in matches) for (_, name), matches in zip(wanted, found))
+    return hits, len(wanted)
+
+
+@pytest.mark.parametrize("edit", ["insert together", "insert apart", "delete", "replace"])
+def test_winnowing_and_the_band_lose_hardly_any_match(edit):
+    hits, wanted = recall_against_unbanded_alignment(edit)
+    assert wanted > 200 and hits >= 0.97 * wanted
+
+
 def test_lookalikes_fragments_and_wordings_across_documents_are_not_matches():
     assert not found_in("Released under the Acme License.", TEMPLATES[0].text[:200], "All rights", "reserved", "")
 
