@@ -3,6 +3,7 @@
 Chains are laid end to end. Arrays of scores have one row per label and one column per word.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +47,36 @@ def forward_backward(word_scores: np.ndarray, transition_scores: np.ndarray, bou
     return Beliefs(potentials, transitions, from_left, from_right, is_bound[:-1])
 
 
+def labels_in_chunks(
+    scores_of: Callable[[int, int], np.ndarray], transition_scores: np.ndarray, bounds: np.ndarray, chunk_words: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The :meth:`Beliefs.labels` of one chunk of words after another, with only one chunk in memory at a time.
+
+    ``scores_of`` gives the scores of the words from one number up to another. The result is exact: where a chain
+    crosses from chunk to chunk, a message is carried each way, as a further score of the word that it reaches.
+    """
+    from_left, from_right = {}, {}
+
+    def beliefs_of(first: int, stop: int) -> Beliefs:
+        scores = scores_of(first, stop)
+        scores[:, 0] += np.log(from_left.pop(first, 1.0))
+        scores[:, -1] += np.log(from_right.get(stop, 1.0))
+        return forward_backward(scores, transition_scores, bounds.clip(first, stop) - first)
+
+    firsts = range(0, bounds[-1], chunk_words)
+    for first in reversed(firsts):
+        if (chain_end := bounds[np.searchsorted(bounds, first)]) > first:
+            rest = beliefs_of(first, min(first + chunk_words, chain_end))
+            from_right[first] = rest.transitions @ (rest.potentials[:, 0] * rest.from_right[:, 0])
+            del rest
+    for first in firsts:
+        stop = min(first + chunk_words, bounds[-1])
+        labels = beliefs_of(first, stop).labels()
+        if stop in from_right:
+            from_left[stop] = (labels[:, -1] / from_right[stop]) @ np.exp(transition_scores - transition_scores.max())
+        yield slice(first, stop), labels
+
+
 def _messages(potentials: np.ndarray, onward: np.ndarray, opens_chain: np.ndarray) -> np.ndarray:
     """The message that reaches each word from those before it, up to a factor.
 

@@ -3,9 +3,12 @@
 A word is described by its prefixes, suffixes and letter n-grams, and by the languages whose lexicon lists it.
 Learned transitions tie neighbouring words together, so a word that several languages share takes the language
 around it, while a real switch of language is followed.
+
+Words are scored in chunks whose size falls with the number of languages. A task therefore needs 1 MB a language
+for the model, at most 200 MB for a chunk, and at most 12 bytes for each byte of prose in its longest text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.llm.batches import Words, annotate, bounds_of, code_points, cut_lists, flat_bytes, owners, split_words
-from tallyweave.llm.chains import Beliefs, forward_backward
+from tallyweave.llm.chains import forward_backward, labels_in_chunks
 from tallyweave.llm.columns import unused_name
-from tallyweave.sources.tables import local_frame
+from tallyweave.operators.ordering import top_k
+from tallyweave.workspace import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -28,8 +32,13 @@ _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
 _LEXICON_WORDS = 200
 
+# The words of a chunk times the languages, and the letters whose features are made at once.
+_CHUNK_SCORES = 3 << 19
+_CHUNK_LETTERS = 1 << 19
+
 # A training passage is 120 characters and the rest of the word in which they end.
 _PASSAGE = r"(?s).{1,120}\S{0,40}"
+_LETTER = r"\p{L}"
 _PASSAGES_PER_DOCUMENT = 6
 _PASSAGES_PER_CHAIN = 4
 _PASSAGES_PER_STEP = 400
@@ -50,15 +59,23 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def beliefs(self, words: Words, features: Features, chain_bounds: np.ndarray) -> Beliefs:
-        entries, columns = features
-        scores = np.array([np.bincount(entries, row[columns], len(words.vocabulary)) for row in self.weights], float)
-        return forward_backward(scores.take(words.entries, axis=1), self.transitions, chain_bounds)
+    def scores(self, n_entries: int, features: Iterable[Features]) -> np.ndarray:
+        """The score of every language for every entry of a vocabulary."""
+        scores = np.zeros((len(self.languages), n_entries))
+        for entries, columns in features:
+            for own, weights in zip(scores, self.weights):
+                own += np.bincount(entries, weights[columns], n_entries)
+        return scores
+
+    def read(self, words: Words) -> Iterator[tuple[slice, np.ndarray]]:
+        """The probability of every language at every word, given the word's whole text, chunk after chunk."""
+
+        def scores_of(first: int, stop: int) -> np.ndarray:
+            used = pa.array(words.entries[first:stop]).dictionary_encode()
+            features = _features(words.vocabulary.take(used.dictionary), self.lexicons)
+            return self.scores(len(used.dictionary), features).take(used.indices.to_numpy(), axis=1)
 
-    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
-        """The words of the texts, and the probability of every language at every word."""
-        words = split_words(texts, "L")
-        return words, self.beliefs(words, _features(words.vocabulary, self.lexicons), words.bounds).labels()
+        return labels_in_chunks(scores_of, self.transitions, words.bounds, _CHUNK_SCORES // len(self.languages))
 
 
 def fit_language_model(
@@ -66,12 +83,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from a sample of at most ``max_passages`` passages, of about twenty words each, of labelled documents.
 
-    Languages get equal shares of the sample, a few passages from anywhere in each drawn document. Draws hash the
-    text, so partitioning does not affect them. Passages are spliced at random into code-switched chains, in which
-    every word has the label of its document.
+    Languages get equal shares of the sample: of each, the distinct texts with the lowest hashes, and a few passages
+    from anywhere in those. So every language with a readable text is learned, and partitioning changes nothing.
+    Passages are spliced at random into code-switched chains, in which every word has the label of its document.
 
-    Repeated passages count once. Rows with a null label or text, or with no letter, teach nothing, and a model
-    that learned nothing calls everything ``und``. More than ``MAX_LANGUAGES`` labels raise an error.
+    Repeated texts and passages count once. Rows with a null label or text, or with no letter, have no effect, and a
+    model that learned nothing calls everything ``und``. More labels than ``MAX_LANGUAGES``, or than
+    ``max_passages``, raise an error.
     """
     sample = _sample_passages(documents, max_passages, text_column, label_column)
     languages = sorted(pc.unique(sample["language"]).to_pylist()) or [UNDETERMINED]
@@ -128,66 +146,67 @@ def keep_languages(
 
 
 def _summarize(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
-    words, probabilities = model.read(texts)
+    words = split_words(texts, "L")
     text_of, n_words = owners(words.bounds), np.diff(words.bounds)
-    shares = np.array([np.bincount(text_of, row, len(texts)) for row in probabilities]) / np.maximum(n_words, 1)
+    shares, likeliest = np.zeros((len(model.languages), len(texts))), np.empty(len(text_of), np.int16)
+    for chunk, probabilities in model.read(words):
+        shares += [np.bincount(text_of[chunk], row, len(texts)) for row in probabilities]
+        likeliest[chunk] = probabilities.argmax(axis=0)
     names = np.where(n_words > 0, np.array(model.languages, object)[shares.argmax(axis=0)], UNDETERMINED)
-    scores = np.where(names != UNDETERMINED, shares.max(axis=0).clip(0, 1), 0.0)
-    switches = (np.diff(probabilities.argmax(axis=0)) != 0) & (np.diff(text_of) == 0)
+    scores = np.where(names != UNDETERMINED, (shares.max(axis=0) / np.maximum(n_words, 1)).clip(0, 1), 0.0)
+    switches = (likeliest[1:] != likeliest[:-1]) & (text_of[1:] == text_of[:-1])
     columns = [pa.array(names, pa.string()), scores, np.bincount(text_of[1:][switches], minlength=len(texts))]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_switches"])
 
 
 def _list_labels(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
-    words, probabilities = model.read(texts)
+    words = split_words(texts, "L")
+    likeliest, certainty = np.empty(len(words.entries), np.int16), np.empty(len(words.entries))
+    for chunk, probabilities in model.read(words):
+        likeliest[chunk], certainty[chunk] = probabilities.argmax(axis=0), probabilities.max(axis=0)
     spelled = words.vocabulary.cast(pa.string()).take(words.entries)
-    columns = [spelled, pa.array(model.languages).take(probabilities.argmax(axis=0)), probabilities.max(axis=0)]
+    columns = [spelled, pa.array(model.languages).take(likeliest), certainty]
     labels = pa.StructArray.from_arrays(columns, ["word", "lang", "probability"])
     return pa.StructArray.from_arrays([cut_lists(labels, words.bounds)], ["word_labels"])
 
 
-def _features(vocabulary: pa.Array, lexicons: Sequence[Sequence[str]]) -> Features:
+def _features(vocabulary: pa.Array, lexicons: Sequence[Sequence[str]]) -> Iterator[Features]:
     """N-grams and affixes are hashed into the first columns of the weights. The lexicons have a column each."""
-    letters = code_points(flat_bytes(vocabulary)[0]).astype(np.uint64)
-    lengths = pc.utf8_length(vocabulary).to_numpy()
-    bounds = bounds_of(lengths)
-    entry_of = owners(bounds)
-    letters_left = bounds[entry_of + 1] - np.arange(len(letters))
-    entries, columns = [], []
-
-    def add(kind: int, grams: np.ndarray, at: np.ndarray) -> None:
-        entries.append(entry_of[at])
-        columns.append((((grams[at] + kind) * 0x9E3779B97F4A7C15) >> (64 - _HASH_BITS)).astype(np.int64))
-
-    grams = np.zeros_like(letters)
-    for n in range(1, _LONGEST_AFFIX + 1):
-        grams = (grams + np.roll(letters, 1 - n)) * 0xD6E8FEB86659FD93
-        long_enough = lengths >= n
-        add(1, grams, bounds[:-1][long_enough])
-        add(2, grams, bounds[1:][long_enough] - n)
-        if n <= _LONGEST_NGRAM:
-            add(3, grams, letters_left >= n)
+    letters = code_points(flat_bytes(vocabulary)[0])
+    bounds = bounds_of(pc.utf8_length(vocabulary).to_numpy())
+    for first in range(0, len(letters), _CHUNK_LETTERS):
+        places = np.arange(first, min(first + _CHUNK_LETTERS, len(letters)))
+        entry_of = owners(bounds.clip(first, places[-1] + 1))
+        opens_word, letters_left = places == bounds[entry_of], bounds[entry_of + 1] - places
+        grams = np.zeros(len(places), np.uint64)
+        for n in range(1, _LONGEST_AFFIX + 1):
+            grams = (grams + letters.take(places + n - 1, mode="clip")) * 0xD6E8FEB86659FD93
+            kinds = [opens_word & (letters_left >= n), letters_left == n, (letters_left >= n) & (n <= _LONGEST_NGRAM)]
+            for kind, at in enumerate(map(np.flatnonzero, kinds), 1):
+                yield entry_of[at], (((grams[at] + kind) * 0x9E3779B97F4A7C15) >> (64 - _HASH_BITS)).view(np.int64)
     for label, lexicon in enumerate(lexicons):
-        entries.append(np.flatnonzero(pc.is_in(vocabulary, pa.array(lexicon, vocabulary.type))))
-        columns.append(np.full(len(entries[-1]), 2**_HASH_BITS + label))
-    return np.concatenate(entries), np.concatenate(columns)
+        listed = np.flatnonzero(pc.is_in(vocabulary, pa.array(lexicon, vocabulary.type)))
+        yield listed, np.full(len(listed), 2**_HASH_BITS + label)
 
 
 def _sample_passages(documents: DataFrame, max_passages: int, text_column: str, label_column: str) -> pa.Table:
     """``language`` and ``passage`` rows, in an order that is random but the same on every run."""
-    labelled = documents.select(F.col(label_column).cast("string"), text_column).toDF("language", "text")
-    sizes = labelled.select("language").dropna().groupBy("language").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
-    quota = max_passages / _PASSAGES_PER_DOCUMENT / max(1, len(sizes))
-    counted = F.broadcast(local_frame(documents.sparkSession, sizes, "language string, n bigint"))
-    drawn = labelled.join(counted, "language").where(F.pmod(F.xxhash64("text"), F.col("n")) < quota)
+    labelled = documents.select(F.col(label_column).cast("string"), text_column).toDF("language", "text").dropna()
+    hashed, has_letter = labelled.withColumn("draw", F.xxhash64("text")), F.col("text").rlike(_LETTER)
+    draws = materialize(hashed.where(has_letter).select("language", "draw").distinct())
+    n_languages = draws.select("language").distinct().count()
+    if n_languages > min(MAX_LANGUAGES, max_passages):
+        raise ValueError(f"{label_column} has more than {min(MAX_LANGUAGES, max_passages)} values")
+    share = max_passages // max(1, n_languages)
+    per_document = min(share, _PASSAGES_PER_DOCUMENT)
+    lowest = F.broadcast(top_k(draws, ["draw"], max(1, share // _PASSAGES_PER_DOCUMENT), ["language"]))
+    drawn = hashed.join(lowest, ["language", "draw"], "left_semi")
 
     passages = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_PASSAGE), 0)
-    hashed = F.transform(passages, lambda text: F.struct(F.xxhash64(text).alias("draw"), text.alias("passage")))
-    chosen = drawn.select("language", F.inline(F.slice(F.sort_array(hashed), 1, _PASSAGES_PER_DOCUMENT)))
-    readable = chosen.where(F.col("passage").rlike(r"\p{L}")).distinct()
-    return readable.orderBy("draw", "language").limit(max_passages).drop("draw").toArrow()
+    readable = F.array_distinct(F.filter(passages, lambda text: text.rlike(_LETTER)))
+    ranked = F.transform(readable, lambda text: F.struct(F.xxhash64(text).alias("draw"), text.alias("passage")))
+    chosen = drawn.select("language", F.inline(F.slice(F.sort_array(ranked), 1, per_document))).distinct()
+    return chosen.orderBy("draw", "language").limit(max_passages).drop("draw").toArrow()
 
 
 def _frequent_words(passages: pa.ChunkedArray) -> list[str]:
@@ -203,13 +222,15 @@ def _train(model: LanguageModel, passages: pa.ChunkedArray, labels: np.ndarray)
     batches = []
     for first in range(0, len(passages), _PASSAGES_PER_STEP):
         words = split_words(passages[first : first + _PASSAGES_PER_STEP], "L")
-        batches.append((words, _features(words.vocabulary, model.lexicons), labels[first + owners(words.bounds)]))
+        features = map(np.concatenate, zip(*_features(words.vocabulary, model.lexicons)))
+        batches.append((words, *features, labels[first + owners(words.bounds)]))
 
     weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
     for step in range(max(_STEPS, len(batches))):
-        words, (entries, columns), word_labels = batches[step % len(batches)]
+        words, entries, columns, word_labels = batches[step % len(batches)]
         chain_bounds = np.append(words.bounds[::_PASSAGES_PER_CHAIN], words.bounds[-1])
-        beliefs = model.beliefs(words, (entries, columns), chain_bounds)
+        scores = model.scores(len(words.vocabulary), [(entries, columns)]).take(words.entries, axis=1)
+        beliefs = forward_backward(scores, model.transitions, chain_bounds)
 
         truth = np.eye(len(model.languages))[:, word_labels]
         errors = [np.bincount(words.entries, row, len(words.vocabulary)) for row in truth - beliefs.labels()]

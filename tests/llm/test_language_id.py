@@ -1,14 +1,20 @@
 import itertools
+import re
+import tracemalloc
+from dataclasses import replace
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweave.llm.chains import forward_backward
+from tallyweave.llm import language_id
+from tallyweave.llm.chains import forward_backward, labels_in_chunks
 from tallyweave.llm.language_id import fit_language_model, identify_languages, keep_languages, label_words
 from tallyweave.llm.queries import document_languages, read_table
 from tests.llm.support import assert_clashes_survive, prose, texts_frame, with_clashes
-from tests.support import data_dir, plan_of, rows_of
+from tests.support import assert_rows, data_dir, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +44,99 @@ def test_evidence_carries_along_the_whole_of_a_long_chain():
     assert beliefs.labels()[0] == pytest.approx(0.5 + 0.5 * 0.998 ** np.abs(np.arange(1000) - 400))
 
 
+@pytest.mark.parametrize("chunk_words", [1, 7, 100, 5000])
+def test_chunks_give_the_beliefs_of_whole_chains(chunk_words):
+    chance = np.random.default_rng(2)
+    words, transitions = chance.normal(size=(3, 400)), 6 * np.eye(3) + chance.normal(size=(3, 3))
+    bounds = np.array([0, 0, 7, 100, 100, 350, 400])
+    chunks = labels_in_chunks(lambda first, stop: words[:, first:stop].copy(), transitions, bounds, chunk_words)
+    whole = forward_backward(words, transitions, bounds).labels()
+    assert np.hstack([labels for _, labels in chunks]) == pytest.approx(whole)
+
+
+def read_word_by_word(model):
+    """A function from a text to its language, score and switches, by the textbook recurrences."""
+    onward = np.exp(model.transitions)
+
+    def column(kind, gram):
+        hashed = 0
+        for letter in gram:
+            hashed = (hashed + ord(letter)) * 0xD6E8FEB86659FD93
+        return (hashed + kind) * 0x9E3779B97F4A7C15 % 2**64 >> 47
+
+    @cache
+    def potential(word):
+        sizes = range(1, min(4, len(word)) + 1)
+        columns = [column(1, word[:n]) for n in sizes] + [column(2, word[-n:]) for n in sizes]
+        columns += [column(3, word[at : at + n]) for n in (1, 2, 3) for at in range(len(word) - n + 1)]
+        columns += [2**17 + label for label, lexicon in enumerate(model.lexicons) if word in lexicon]
+        scores = model.weights[:, columns].sum(axis=1)
+        return np.exp(scores - scores.max())
+
+    def messages(potentials, matrix):
+        message = np.ones(len(matrix))
+        for own in potentials:
+            yield message
+            message = matrix @ (message * own) / (message @ own)
+
+    def read(text):
+        potentials = [potential(word) for word in re.findall(r"[^\W\d_]+", text.lower())]
+        if not potentials:
+            return "und", 0.0, 0
+        joint = np.array([*messages(potentials, onward.T)]) * potentials * [*messages(potentials[::-1], onward)][::-1]
+        shares = (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
+        return model.languages[shares.argmax()], float(shares.max()), np.count_nonzero(np.diff(joint.argmax(axis=1)))
+
+    return read
+
+
+def test_the_query_equals_reading_every_document_word_by_word(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_CHUNK_SCORES", 4000)
+    held_out = F.expr("crc32(string(doc_id)) % 3 = 1")
+    documents = read_table(spark, data_dir("sf0.001"), "documents")
+    read = read_word_by_word(fit_language_model(documents.where(~held_out)))
+    expected = [(*row, *read(text)) for *row, text in documents.select("doc_id", held_out, "text").collect()]
+    assert_rows(document_languages(spark, data_dir("sf0.001")), expected)
+
+
+def test_a_million_null_unreadable_or_repeated_rows_leave_the_model_as_it_is(spark, awkward):
+    known = awkward.where("doc_id = 1").first()
+    junk = F.array(F.lit(None), F.lit("404"), F.lit(known.text))[F.expr("int(least(id % 10, 1 + id % 10 div 9))")]
+    flood = spark.range(1_000_000).select(junk.alias("text"), F.lit(known.lang).alias("lang"))
+    flooded = awkward.unionByName(flood, allowMissingColumns=True)
+    plain, swamped = (fit_language_model(rows, max_passages=120) for rows in (awkward, flooded))
+    assert swamped.languages == ["de", "en", "ru"] and (swamped.weights == plain.weights).all()
+
+
+def test_a_language_with_one_text_is_learned_beside_one_with_very_many(spark):
+    many = spark.range(50_000).selectExpr("id", "'the text ' || id AS text", "'en' AS lang")
+    one = texts_frame(spark, [f"{'12 ' * 900} {prose(1, 9, 'ru')}"]).withColumn("lang", F.lit("ru"))
+    assert fit_language_model(many.union(one), max_passages=10).languages == ["en", "ru"]
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    assert_rows(identify_languages(texts_frame(spark, ["a b"]), undecided), [(0, "a b", "de", 1 / 3, 0)])
+
+
+@pytest.mark.parametrize("n_languages, unit, n_bytes", [(100, "{} ", 2e6), (3, "{} ", 2e7), (3, "ст", 1e7)])
+def test_memory_stays_within_its_bound_and_the_last_words_still_count(model, n_languages, unit, n_bytes):
+    extra = n_languages - len(model.languages)
+    wide = language_id.LanguageModel(
+        [*model.languages, *(f"x{number}" for number in range(extra))],
+        [*model.lexicons, *[[]] * extra],
+        np.pad(model.weights, (0, extra), constant_values=-1),
+        np.pad(model.transitions, (0, extra)),
+    )
+    unit = unit.format(prose(1, 5000, "ru"))
+    texts = pa.array([f"{unit * int(n_bytes / len(unit.encode()))} {prose(2, 20, 'de')}"])
+    tracemalloc.start()
+    (found,) = language_id._summarize(wide, texts).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["n_switches"] == 1 and peak < 200e6 + 12 * n_bytes
+
+
 def test_words_of_code_switched_text_get_their_own_language(spark, model):
     languages = ["en", "de", "ru", "en"]
     mixed = texts_frame(spark, [" ".join(prose(900 + n, 10, lang) for n, lang in enumerate(languages)), None])
