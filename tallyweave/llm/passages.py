@@ -14,11 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import bounds_of, cut_lists, flat_bytes, run_bounds, run_minima
+from tallyweave.llm.anchor_routing import NO_HOME, AnchorRouter, homes_in_order
+from tallyweave.llm.batches import flat_bytes, run_bounds
 from tallyweave.llm.columns import let
 from tallyweave.llm.suffix_arrays import words_at
 from tallyweave.operators.sizing import shuffle_tasks, task_count, widened
@@ -29,10 +29,7 @@ _HOME_BYTES = 1024
 _GRAM_BYTES = 7
 _STRINGS_PER_STEP = 1 << 16
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_NO_HOME = 0
 
-_ANCHORS = "bucket bigint, block bigint, anchors array<bigint>, spots array<smallint>, shared array<boolean>"
-_HOMES = "bucket bigint, block bigint, homes array<bigint>"
 _PASSAGES = "home bigint, doc_id bigint, version bigint, start bigint, data binary"
 
 
@@ -42,8 +39,8 @@ def shared_passages(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
     ``texts`` has ``doc_id``, ``version`` and the bytes as ``data``. A passage has those, its ``start`` in the text
     and its ``home``. Passages that share a string have the same home.
 
-    The text is shuffled once, into blocks. Only the distinct anchors of a block travel on, so a text that is
-    copied a million times makes no hot key.
+    The text is shuffled once, into blocks. Only the distinct anchors of a block travel on, through
+    :mod:`tallyweave.llm.anchor_routing`, so a text that is copied a million times makes no hot key.
     """
     usable = texts.where(F.col("doc_id").isNotNull() & (F.length("data") >= length))
     size, n_rows, n_ids = usable.agg(F.sum(F.length("data")), F.count("*"), F.count_distinct("doc_id")).first()
@@ -56,9 +53,9 @@ def shared_passages(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
     placed = stretches.withColumn("block", F.pmod(F.xxhash64("doc_id", "version", "start"), F.lit(n_blocks)))
     tasks = shuffle_tasks(texts)
     blocks = widened(placed, tasks, "block")
-    anchors = blocks.groupBy("block").applyInArrow(lambda block: _list_anchors(length, n_blocks, block), _ANCHORS)
-    homes = widened(anchors, tasks, "bucket").groupBy("bucket").applyInArrow(_find_homes, _HOMES)
-    together = blocks.groupBy("block").cogroup(widened(homes, tasks, "block").groupBy("block"))
+    router = AnchorRouter(texts.sparkSession, n_blocks, tasks)
+    homes = router.find_homes(blocks, partial(_list_anchors, length))
+    together = blocks.groupBy("block").cogroup(widened(homes, tasks, "node").groupBy("node"))
     return together.applyInArrow(lambda block, answers: _cut_passages(length, block, answers), _PASSAGES)
 
 
@@ -132,44 +129,22 @@ def _anchor_changes(data: np.ndarray, length: int, first: int) -> tuple[np.ndarr
     return first + moves[changed], anchors[changed]
 
 
-def _list_anchors(length: int, n_buckets: int, stretches: pa.Table) -> pa.Table:
-    """A block's distinct anchors in ascending order, a row per bucket, each with the spot where it first occurs."""
+def _list_anchors(length: int, stretches: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct anchors in ascending order, where each first occurs, and whether two documents have it."""
     block = _Block(stretches, length)
     order = np.argsort(block.anchors)
     heads = run_bounds(block.anchors[order])[:-1]
     first, last = np.minimum.reduceat(order, heads), np.maximum.reduceat(order, heads)
-    anchors, doc_ids = block.anchors[first], block.column("doc_id")
-    buckets = (((anchors >> 32) * n_buckets) >> 32).astype(np.int64)
-    bounds = run_bounds(buckets)
-    columns = {
-        "bucket": buckets[bounds[:-1]],
-        "block": np.full(len(bounds) - 1, block.column("block")[0]),
-        "anchors": cut_lists(anchors.view(np.int64), bounds),
-        "spots": cut_lists((block.firsts[first] // _HOME_BYTES).astype(np.int16), bounds),
-        "shared": cut_lists(doc_ids[block.rows[first]] != doc_ids[block.rows[last]], bounds),
-    }
-    return pa.table(columns)
-
-
-def _find_homes(listed: pa.Table) -> pa.Table:
-    """Answer each row of anchors of a bucket with their homes, in the same order."""
-    anchors, spots, shared = (pc.list_flatten(listed[name]).to_numpy() for name in ("anchors", "spots", "shared"))
-    lengths = pc.list_value_length(listed["anchors"]).to_numpy()
-    places = np.repeat(listed["block"].to_numpy() + 1, lengths) << 16 | spots.view(np.uint16)
-    order = np.argsort(anchors)
-    bounds = run_bounds(anchors[order])
-    in_several = shared[order] | np.repeat(np.diff(bounds) > 1, np.diff(bounds))
-    homes = np.empty(len(order), np.int64)
-    homes[order] = np.where(in_several, run_minima(places[order], bounds), _NO_HOME)
-    return listed.select(["bucket", "block"]).append_column("homes", cut_lists(homes, bounds_of(lengths)))
+    doc_ids = block.column("doc_id")[block.rows]
+    return block.anchors[first], block.firsts[first] // _HOME_BYTES, doc_ids[first] != doc_ids[last]
 
 
 def _cut_passages(length: int, stretches: pa.Table, answers: pa.Table) -> pa.Table:
     block = _Block(stretches, length)
     _, anchor_of = np.unique(block.anchors, return_inverse=True)
-    homes = pc.list_flatten(answers.sort_by("bucket")["homes"]).to_numpy()[anchor_of]
+    homes = homes_in_order(answers)[anchor_of]
     bounds = run_bounds(homes, block.rows)
-    has_home = homes[bounds[:-1]] != _NO_HOME
+    has_home = homes[bounds[:-1]] != NO_HOME
     first, last = bounds[:-1][has_home], bounds[1:][has_home] - 1
     rows, starts, ends = block.rows[first], block.firsts[first], block.stops[last] + length - 1
     data = block.data.tobytes()

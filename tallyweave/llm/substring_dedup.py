@@ -25,9 +25,8 @@ from tallyweave.llm.columns import document_key, let, unused_name, with_fields
 from tallyweave.llm.passages import hash_strings, shared_passages
 from tallyweave.llm.suffix_arrays import as_strings, common_prefixes, merge_runs, suffix_array, words_at
 from tallyweave.operators.sizing import MAX_TASKS, shuffle_tasks, task_count, widened
-from tallyweave.session import session_settings
 from tallyweave.settings import Setting
-from tallyweave.workspace import materialize
+from tallyweave.workspace import Generations, freeing_shuffles
 
 # Bytes of text in one suffix array.
 SHARD_BYTES = Setting("spark.tallyweave.suffixShardBytes", 1 << 19)
@@ -103,7 +102,9 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         raise ValueError(f"{SHARD_BYTES.key} must be from 64 to {_LARGEST_SHARD}, got {shard_bytes}")
     bound_batches(spark)
 
-    passages = _store(shared_passages(texts, length, shard_bytes))
+    steps = Generations()
+    with freeing_shuffles(spark):
+        passages = steps.store(shared_passages(texts, length, shard_bytes))
     size = passages.agg(F.sum(F.length("data"))).first()[0] or 0
     n_tasks = max(task_count(size, spark.sparkContext.defaultParallelism), size // (_SHARDS_PER_TASK * shard_bytes))
     n_buckets = max(n_tasks, size // shard_bytes)
@@ -116,13 +117,8 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     merge_tasks = shuffle_tasks(passages)
     repeats = widened(findings, merge_tasks, "bucket").groupBy("bucket").applyInArrow(merge, _SPAN)
-    return _store(_joined_spans(widened(repeats, merge_tasks, "doc_id", "version")))
-
-
-def _store(rows: DataFrame) -> DataFrame:
-    """Materialize rows, and have Spark free the step's shuffle space at once rather than at some later time."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+    with freeing_shuffles(spark):
+        return steps.store(_joined_spans(widened(repeats, merge_tasks, "doc_id", "version")))
 
 
 def _search_shards(

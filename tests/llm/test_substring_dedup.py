@@ -2,18 +2,24 @@ import hashlib
 import os
 import random
 import re
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyweave.llm import anchor_routing
+from tallyweave.llm.anchor_routing import FAN_OUT
+from tallyweave.llm.passages import shared_passages
 from tallyweave.llm.queries import read_table, repeated_substrings
 from tallyweave.llm.substring_dedup import SHARD_BYTES, find_repeats, strip_repeats
 from tallyweave.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
+from tallyweave.operators.sizing import widened
 from tallyweave.session import session_settings
+from tallyweave.workspace import Generations
 from tests.llm.support import assert_clashes_survive, awkward_rows, prose, texts_frame, with_clashes
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, rows_of
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 9, b"\0" * 12]), max_size=60).map(b"".join)
 
@@ -67,20 +73,49 @@ def test_sample_documents_match_brute_force(spark):
     assert_rows(repeated_substrings(spark, data_dir("sf0.01")), digests(rows))
 
 
-@pytest.mark.parametrize("length", [1, 9, 50])
-def test_copies_and_hot_passages_across_many_shards(spark, tiny_batches, length):
+@pytest.mark.parametrize("length, fan_out", [(1, 256), (9, 256), (50, 256), (50, 2)])
+def test_copies_and_hot_passages_across_many_shards(spark, tiny_batches, length, fan_out):
     chance, original = random.Random(length), prose(0, 50, "de")
     edits = (chance.randrange(len(original)) for _ in range(15))
     texts = [original] * 10 + [original[:at] + "ß" + original[at + 1 :] for at in edits]
     texts += [f"{prose(n, 9)} {original[: chance.randint(35, 60)]}{prose(-n, 9)}" for n in range(25)]
     texts += ["".join(chance.choices(["a", "ab", "\0", "a" * 30], k=chance.randint(0, 40))) for _ in range(15)]
     chance.shuffle(texts)
-    with session_settings(spark, {SHARD_BYTES.key: 600}):
+    with session_settings(spark, {SHARD_BYTES.key: 600, FAN_OUT.key: fan_out}):
         found = find_repeats(texts_frame(spark, texts), length).orderBy("doc_id").collect()
     for row, (_, data, spans, kept) in zip(found, brute_force(enumerate(texts), length), strict=True):
         assert (row.removed_spans, row.kept_bytes, row.n_removed) == (spans, kept, len(data) - len(kept))
 
 
+def passages_with_boilerplate(spark, n_blocks, fan_out):
+    """The shared passages of blocks of eight texts of 512 bytes each, all of which begin with the same words."""
+    texts = texts_frame(spark, [f"{prose(0, 15)} {prose(number, 120)}"[:512] for number in range(1, 8 * n_blocks + 1)])
+    with session_settings(spark, {FAN_OUT.key: fan_out}):
+        return shared_passages(texts.selectExpr("doc_id", "0L AS version", "binary(text) AS data"), 50, shard_bytes=512)
+
+
+def test_every_anchor_gets_the_same_home_however_many_levels_it_passes(spark):
+    direct = rows_of(passages_with_boilerplate(spark, 11, fan_out=256))
+    assert len(direct) >= 88
+    assert_rows(passages_with_boilerplate(spark, 11, fan_out=3), direct)
+
+
+@pytest.mark.parametrize("n_blocks", [16, 32, 64])
+def test_routed_rows_follow_the_corpus_and_no_group_does(spark, monkeypatch, n_blocks):
+    routed = []
+    monkeypatch.setattr(anchor_routing, "widened", lambda rows, *how: routed.append(rows) or widened(rows, *how))
+    passages_with_boilerplate(spark, n_blocks, fan_out=8)
+    levels = [rows.groupBy("node").count().selectExpr("sum(count)", "max(count)").first() for rows in routed[:2]]
+    assert levels[0] == (8 * n_blocks, 8) and levels[1][0] <= 8 * n_blocks and levels[1][1] <= 8
+
+
+def test_the_passages_are_freed_once_the_spans_are_stored(spark, monkeypatch):
+    files, store = [], Generations.store
+    monkeypatch.setattr(Generations, "store", lambda *given: files.append((copy := store(*given)).inputFiles()) or copy)
+    find_repeats(texts_frame(spark, [prose(1)] * 2))
+    assert [os.path.exists(urlparse(step[0]).path) for step in files] == [False, True]
+
+
 def test_stripped_texts_stay_valid_and_other_columns_stay(spark):
     shared = "-" * 49
     texts = [f"é{shared}😀", f"<©{shared}😁>", f"[{shared}]", None, f"é{shared}😀"]
