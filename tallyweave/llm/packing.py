@@ -48,14 +48,16 @@ def pack_documents(
     documents: DataFrame,
     vocabulary: Vocabulary,
     capacity: int = 2048,
-    max_slack: int = 32,
+    max_slack: int = 192,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Tokenize every row and pack all the ids into sequences of at most ``capacity``.
 
-    Documents are cut as in :func:`piece_lengths`. When a task ends, the pieces of its unfilled sequences are laid
-    end to end in full ones, so each partition leaves only one sequence that may be mostly padding.
+    Documents are cut as in :func:`piece_lengths`, so ``max_slack`` trades padding against cuts. For documents of
+    about a thousand tokens the default pads 4% and cuts a quarter of those that would fit, fewer than laying them
+    end to end does; 32 pads under 1% but cuts six in ten. When a task ends, the pieces of its unfilled sequences
+    are laid end to end in full ones, so each partition leaves only one sequence that may be mostly padding.
 
     Returns a row per sequence: a unique but not consecutive ``sequence_id``; ``size_class``, null for leftovers;
     ``n_tokens``; ``token_ids``, unpadded, as little-endian 32-bit numbers; and ``pieces``, each with its ``doc_id``,

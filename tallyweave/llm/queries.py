@@ -65,8 +65,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids there."""
-    pieces = unpack(pack_documents(read_documents(spark, data_dir), packing_vocabulary(), capacity=2048))
+    """Where each piece of each document lies in tightly filled sequences of 2,048 tokens, and its ids' checksum."""
+    pieces = unpack(pack_documents(read_documents(spark, data_dir), packing_vocabulary(), capacity=2048, max_slack=32))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
