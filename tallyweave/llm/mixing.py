@@ -46,7 +46,8 @@ def mix_sources(
 
     Returns a row per copy, in a random order over all partitions. ``details`` adds the source's ``rate``, the
     document's ``n_copies`` and ``copy``, from 0. Null is a source like any other, and a source of size 0 is left
-    out. Rows that are equal in id and text, null or not, get the same draw.
+    out. Rows that are equal in id and text, null or not, get the same draws, and so the same number of copies,
+    which lie side by side. Give repeated rows ids of their own to have them shuffled apart.
     """
     size = F.length(text_column) if size is None else size
     rates = materialize(repetition_rates(documents, weights, exponent, epochs, size, source_column))

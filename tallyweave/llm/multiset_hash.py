@@ -80,6 +80,7 @@ def likeness(first: Column, second: Column) -> Column:
 
     It is 1 only for equal fingerprints. Its standard error is about ``1 / sqrt(LANES)``. A paragraph that is
     repeated counts for more, and thousands of repeats, which wrap the lanes around, hide the other paragraphs.
+    A paragraph is shared whole or not at all, so two different one-line texts are unlike, however alike they read.
     """
 
     def products(a: Column, b: Column) -> Column:
