@@ -36,9 +36,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out whatever repeats 50 bytes of a document with a lower id, and drop rows that are left with no text."""
-    stripped = strip_repeats(docs, length=50).withColumn("n_chars", F.length("text").cast("bigint"))
-    return stripped.where(F.col("n_chars") > 0)
+    """Cut out whatever repeats 50 bytes of a document with a lower id, and drop rows that are left with no text.
+
+    ``n_chars`` is brought up to date where the table has it.
+    """
+    stripped = strip_repeats(docs, length=50).where(F.col("text") != "")
+    if "n_chars" not in docs.columns:
+        return stripped
+    return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
