@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.session import session_settings
 from tallyweave.sources.batch_table import BatchTable
+from tallyweave.workspace import temporary_steps
 
 # State that never expires belongs on disk, and only its changes should be uploaded after each batch.
 _STATE_STORE = {
@@ -56,7 +57,8 @@ def start(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(f"stream-{stream_id}-{batch_id}", rows)
+        with temporary_steps(rows.sparkSession):
+            store(f"stream-{stream_id}-{batch_id}", rows)
         for table in tables:
             table.compact_if_fragmented()
 

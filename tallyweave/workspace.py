@@ -1,7 +1,8 @@
 """Scratch space on shared storage, for intermediate results that must outlive a lost executor.
 
 Each Spark application makes one folder of its own below ``spark.checkpoint.dir``. That folder is removed
-when the application ends, and a loop frees its own outdated copies before then. Nothing else is ever removed.
+when the application ends. A loop frees its own outdated copies before then, and a block of
+:func:`temporary_steps` what was stored within it. Nothing else is ever removed.
 """
 
 import atexit
@@ -10,6 +11,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +23,7 @@ from tallyweave.sources.tables import write_table
 
 _folders: dict[str, Location] = {}
 _lock = threading.Lock()
+_block_folder: ContextVar[Location | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,7 +74,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives executor loss. Unlike an RDD checkpoint the copy is compressed,
     can be read column by column, and has a true size, on which Spark bases its choice of join.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "step"))
+    folder = _block_folder.get() or _application_folder(rows.sparkSession)
+    return write_table(rows, f"{folder}/step-{uuid.uuid4().hex[:12]}")
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -96,11 +100,12 @@ class Generations:
         if keep < 1:
             raise ValueError(f"keep must be at least 1, got {keep}")
         self._keep = keep
+        self._block = _block_folder.get()
         self._folders: list[TemporaryFolder] = []
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the next state and return a scan of it. Scans of outdated states must not be used again."""
-        folder = TemporaryFolder(_application_folder(rows.sparkSession), "generation-")
+        folder = TemporaryFolder(self._block or _application_folder(rows.sparkSession), "generation-")
         copy = write_table(rows, str(folder / "rows"))
         self._folders.append(folder)
         if len(self._folders) > self._keep:
@@ -112,6 +117,21 @@ class Generations:
         return _counted(self.store, rows)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Free whatever this thread materializes within a block as the block ends.
+
+    The block's own result must be written elsewhere: to a table, or by :class:`Generations` made before it began.
+    """
+    folder = TemporaryFolder(_application_folder(spark), "block-")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle space of each write within a block as it ends, rather than at some later time."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

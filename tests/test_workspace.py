@@ -3,7 +3,7 @@ from pyspark.errors import PySparkException
 
 from tallyweave.sources.files import Location
 from tallyweave.sources.tables import write_table
-from tallyweave.workspace import Generations
+from tallyweave.workspace import Generations, materialize, temporary_steps
 
 
 def is_stored(scan):
@@ -31,3 +31,25 @@ def test_a_failed_pass_leaves_the_last_state(spark):
 def test_at_least_one_state_is_kept():
     with pytest.raises(ValueError):
         Generations(keep=0)
+
+
+def test_a_block_frees_its_own_steps_and_no_others(spark):
+    before, results = materialize(spark.range(3)), Generations()
+    with temporary_steps(spark):
+        step = materialize(before)
+        with temporary_steps(spark):
+            inner = Generations().store(step)
+        assert is_stored(step) and not is_stored(inner)
+        result = results.store(step)
+    after = materialize(result)
+    assert [is_stored(rows) for rows in (before, step, result, after)] == [True, False, True, True]
+
+
+def test_renaming_never_replaces_a_file(spark, tmp_path):
+    folder = Location(spark, tmp_path)
+    for name in "ab":
+        (folder / name).write_text(name)
+    with pytest.raises(OSError, match="rename"):
+        (folder / "a").rename("b")
+    (folder / "a").rename("c")
+    assert [(folder / name).read_text() for name in folder.names()] == ["b", "a"]
