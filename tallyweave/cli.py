@@ -9,7 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallyweave.jobs import friends, kmeans, words
+from tallyweave.jobs.cells import rekey
 from tallyweave.operators import cells
+from tallyweave.operators.rekeying import zero_padded
 from tallyweave.plans.catalog import all_queries
 from tallyweave.session import build_session
 from tallyweave.sources import point_files
@@ -60,13 +62,26 @@ def _apply(spark: SparkSession, table: str, mutations: str, batch: str) -> None:
 def _get(spark: SparkSession, table: str, requests: str, output: str, overwrite: bool) -> None:
     """Answer a Parquet table of row_key and col_family requests."""
     mode = claim_output(spark, output, overwrite, [requests])
-    cells.get(CellTable(spark, table).log.rows(), spark.read.parquet(requests)).write.mode(mode).parquet(output)
+    CellTable(spark, table).get_many(spark.read.parquet(requests)).write.mode(mode).parquet(output)
 
 
-def _scan(spark: SparkSession, table: str, output: str, by_cell: bool, overwrite: bool) -> None:
-    """Write every row of a wide-column table as a line of JSON, in row-key order."""
+def _scan(
+    spark: SparkSession, table: str, output: str, start: str | None, stop: str | None, by_cell: bool, overwrite: bool
+) -> None:
+    """Write the rows of a wide-column table as lines of JSON, in row-key order."""
     mode, stored = claim_output(spark, output, overwrite), CellTable(spark, table)
-    (stored.cells().orderBy(*cells.CELL) if by_cell else stored.scan()).write.mode(mode).json(output)
+    rows = stored.cells(start=start, stop=stop).orderBy(*cells.CELL) if by_cell else stored.scan(start, stop)
+    rows.write.mode(mode).json(output)
+
+
+def _split(spark: SparkSession, table: str, regions: int) -> None:
+    """Compact a wide-column table into balanced key ranges."""
+    CellTable(spark, table).split(regions)
+
+
+def _rekey(spark: SparkSession, table: str, new_table: str, reports: str, width: int, overwrite: bool) -> None:
+    """Copy a wide-column table into a new one whose numeric row keys have a fixed width."""
+    rekey(CellTable(spark, table), CellTable(spark, new_table), zero_padded(width), reports, overwrite=overwrite)
 
 
 def _compact(spark: SparkSession, table: str) -> None:
@@ -150,7 +165,13 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("table-apply", _apply, "table", "mutations")
     option("--batch", required=True, help="name under which the batch is remembered")
     command("table-get", _get, "table", "requests", "output", "--overwrite")
-    command("table-scan", _scan, "table", "output", "--by-cell", "--overwrite")
+    option = command("table-scan", _scan, "table", "output", "--by-cell", "--overwrite")
+    option("--start", help="first row key")
+    option("--stop", help="row key to stop before")
+    option = command("table-split", _split, "table")
+    option("--regions", type=int, default=32, help="key ranges per family (default %(default)s)")
+    option = command("table-rekey", _rekey, "table", "new_table", "reports", "--overwrite")
+    option("--width", type=int, default=12, help="digits of a new key (default %(default)s)")
     command("table-compact", _compact, "table")
     command("table-drop", _drop_table, "table", "--if-exists")
 

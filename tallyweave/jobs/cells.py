@@ -5,10 +5,10 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators import cells, students
+from tallyweave.operators import cells, regions, rekeying, students
 from tallyweave.operators.kmeans import PointSet
 from tallyweave.operators.nearest import label
 from tallyweave.sources.cell_table import CellTable
@@ -83,6 +83,49 @@ def family_usage(table: CellTable) -> DataFrame:
     return counts.withColumn("declared", F.col("declared") > 0)
 
 
+def serve_from_regions(table: CellTable, requests: DataFrame) -> DataFrame:
+    """Answer requests from a table that was split, and add to each of its regions the load that it took.
+
+    ``n_gets`` counts the requests within its bounds, and ``n_found`` the cells in their answers.
+    """
+    bounds, region = table.regions(), ["col_family", "region"]
+    distinct = requests.groupBy("row_key", "col_family").agg(F.count("*").alias("n"))
+    located = materialize(regions.locate(distinct, bounds))
+    gets = located.groupBy(*region).agg(F.sum("n").alias("n_gets"))
+    found = table.get_many(located).groupBy(*region).agg(F.sum("n").alias("n_found"))
+    return bounds.join(gets, region, "left").join(found, region, "left").fillna(0, ["n_gets", "n_found"])
+
+
+def rekey(old: CellTable, new: CellTable, new_key: Column, reports: str, *, overwrite: bool = False) -> DataFrame:
+    """Copy the current cells of a table, which stays as it is, into a new one under other row keys.
+
+    Where cells meet, the newest wins. ``<reports>/keys`` maps each ``old_key`` to its ``row_key``, and
+    ``<reports>/set_aside`` has the cells that lost. The job fails unless those and the stored cells add up to the
+    old ones. Returns the new table's cells, each with the ``old_key`` it came from and ``n_merged``.
+
+    Deletes are not carried over, as one row's would hide the cells of another that it merges with. A stopped
+    migration is finished by the same call with ``overwrite``.
+    """
+    spark, batch = old.log.spark, f"rekeyed-from-{old.log.name}"
+    key_map, set_aside = f"{reports}/keys", f"{reports}/set_aside"
+    for folder in (key_map, set_aside):
+        mode = claim_output(spark, folder, overwrite, [old.log.folder.path])
+    if not new.create(old.families()):
+        if new.families() != old.families() or not (new.log.is_new() or new.log.has_batch(batch)):
+            raise ValueError(f"table {new.log.name} is in use already")
+
+    moved = rekeying.moved(materialize(old.cells()), new_key)
+    winners = materialize(rekeying.winners(moved))
+    write_table(moved.select("old_key", "row_key").distinct(), key_map, mode)
+    n_lost = write_table(rekeying.losers(moved, winners), set_aside, mode).count()
+    new.apply(batch, winners.withColumn("op", F.lit(cells.PUT)), keep_history=True)
+
+    stored = new.cells()
+    if (n_stored := stored.count()) + n_lost != (n_old := moved.count()):
+        raise ValueError(f"{n_stored} stored and {n_lost} set-aside cells do not add up to the {n_old} old ones")
+    return stored.join(winners.select(*cells.CELL, "old_key", "n_merged"), cells.CELL)
+
+
 def export_records(log: DataFrame, output: str, *, overwrite: bool = False) -> DataFrame:
     """Write the student table as typed records, and return them."""
     return write_table(students.typed_records(log), output, claim_output(log.sparkSession, output, overwrite))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.jobs import cells as jobs
 from tallyweave.models.scores import fit_score_model
-from tallyweave.operators import cell_history, cell_reports, cells, students
+from tallyweave.operators import cell_history, cell_reports, cells, rekeying, students
 from tallyweave.operators.cell_history import Retention
 from tallyweave.operators.students import FAMILIES, FIRST_COURSES, FIRST_FAMILIES, FIRST_FIELDS
 from tallyweave.plans import inputs
@@ -37,6 +37,13 @@ def _mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "cell_mutations")
 
 
+def _loaded_table(spark: SparkSession, data_dir: str) -> CellTable:
+    table = _new_table(spark)
+    table.create(FAMILIES)
+    table.apply("log", _mutations(spark, data_dir))
+    return table
+
+
 def _timed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.valid_log(_mutations(spark, data_dir), FAMILIES, keep=["arrived_at"])
 
@@ -128,6 +135,19 @@ def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.get(inputs.student_log(spark, data_dir), inputs.table(spark, data_dir, "cell_gets").drop("asked_at"))
 
 
+def cells_serve_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each family as 32 balanced key ranges, answer all requests from them, and report each range's load."""
+    table = _loaded_table(spark, data_dir)
+    table.split(32)
+    return jobs.serve_from_regions(table, inputs.table(spark, data_dir, "cell_gets"))
+
+
+def cells_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the table to row keys of twelve digits, merging rows whose keys differ only in their padding."""
+    old, reports = _loaded_table(spark, data_dir), scratch_path(spark, "migration")
+    return jobs.rekey(old, _new_table(spark), rekeying.zero_padded(12), reports)
+
+
 def cells_get_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with what the table held at the moment it was asked."""
     return cell_history.get_as_of(_timed_log(spark, data_dir), inputs.table(spark, data_dir, "cell_gets"))

@@ -216,3 +216,34 @@ FROM cell_scans s JOIN cells
   ON row_key >= coalesce(start_key, '') AND (coalesce(stop_key, '') = '' OR row_key < stop_key)
  AND (s.col_family IS NULL OR s.col_family = cells.col_family)
 """
+
+CELLS_SERVE_REGIONS = f"""
+WITH {_CURRENT},
+placed AS (
+    SELECT *, (32 * (rank() OVER (PARTITION BY col_family ORDER BY row_key) - 1)
+               // count(*) OVER (PARTITION BY col_family))::INT AS region
+    FROM cells
+),
+regions AS (
+    SELECT col_family, region, min(row_key) AS first_key, max(row_key) AS last_key,
+           count(DISTINCT row_key) AS n_rows, count(*) AS n_cells
+    FROM placed GROUP BY ALL
+),
+found AS (SELECT col_family, region, count(*) AS n FROM placed JOIN cell_gets USING (row_key, col_family) GROUP BY ALL)
+SELECT r.*,
+       (SELECT count(*) FROM cell_gets g
+        WHERE g.col_family = r.col_family AND g.row_key BETWEEN first_key AND last_key) AS n_gets,
+       coalesce(n, 0) AS n_found
+FROM regions r LEFT JOIN found USING (col_family, region)
+"""
+
+CELLS_REKEY = f"""
+WITH {_CURRENT},
+moved AS (
+    SELECT if(regexp_full_match(row_key, ' *[0-9]{{1,12}} *'), lpad(trim(row_key, ' '), 12, '0'), row_key) AS row_key,
+           col_family, qualifier, cell_value, seq, cells.row_key AS old_key
+    FROM cells
+)
+SELECT *, count(*) OVER (PARTITION BY {_CELL}) AS n_merged FROM moved
+QUALIFY row_number() OVER (PARTITION BY {_CELL} ORDER BY seq DESC, cell_value DESC, old_key DESC) = 1
+"""

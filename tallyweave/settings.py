@@ -36,3 +36,6 @@ INLINE_STOP_WORDS = Setting("spark.tallyweave.inlineStopWords", 10_000)
 
 # From this many points on, k-means stops rereading those that are too far from any border to change cluster.
 BORDERLAND_POINTS = Setting("spark.tallyweave.borderlandPoints", 20_000_000)
+
+# Size of a Parquet row group in a wide-column table, which is the most that a read of one row takes from a file.
+ROW_GROUP_BYTES = Setting("spark.tallyweave.rowGroupBytes", 8 << 20)

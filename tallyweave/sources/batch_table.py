@@ -10,15 +10,16 @@ One writer at a time is assumed.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyweave.sources.files import Location, literal
 from tallyweave.sources.tables import local_frame
+from tallyweave.workspace import temporary_steps
 
 _DEFINITION = "_table.json"
 _MARKERS = "_batches"
@@ -54,6 +55,7 @@ class BatchTable:
         schema: str,
         merge: Merge = lambda rows: rows,
         partition_by: Sequence[str] = (),
+        parquet_options: Mapping[str, object] | None = None,
     ):
         if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
             raise ValueError(f"expected a name like 'table' or 'database.table', got {name!r}")
@@ -63,6 +65,7 @@ class BatchTable:
         self._schema = schema
         self._merge = merge
         self._partition_by = list(partition_by)
+        self._parquet_options = dict(parquet_options or {})
         self._found: tuple[Location, Location] | None = None
         self._n_markers = 0
 
@@ -173,7 +176,7 @@ class BatchTable:
         older partitions. A stop at any point leaves the table complete.
         """
         if live := self._live_writes():
-            self._write((merge or self._merge)(self._scan(live)), None, replacing=live)
+            self._rewrite(live, merge or self._merge)
         self._drop_unused_partitions()
 
     def compact_if_fragmented(self) -> None:
@@ -184,7 +187,11 @@ class BatchTable:
         if self._full_tier():
             self._drop_unused_partitions()
             while tier := self._full_tier():
-                self._write(self._merge(self._scan(tier)), None, replacing=tier)
+                self._rewrite(tier, self._merge)
+
+    def _rewrite(self, writes: list[_Write], merge: Merge) -> None:
+        with temporary_steps(self.spark):
+            self._write(merge(self._scan(writes)), None, replacing=writes)
 
     def _full_tier(self) -> list[_Write]:
         newest = self._live_writes()[-BATCHES_PER_TIER:]
@@ -223,6 +230,8 @@ class BatchTable:
         """Enter the table in the catalog: as a managed one, or as an external one over an existing folder."""
         partitions = ", ".join(["write_id", *self._partition_by])
         create = f"CREATE TABLE {self.name} ({self._schema}, write_id string) USING parquet"
+        if options := ", ".join(f"'{key}' = '{value}'" for key, value in self._parquet_options.items()):
+            create += f" OPTIONS ({options})"
         if folder is None:
             self.spark.sql(f"{create} PARTITIONED BY ({partitions})")
         else:
@@ -254,26 +263,34 @@ class BatchTable:
                 return index
         raise LookupError(f"{self.name} has no batch {batch!r}, or has compacted it")
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _partition(self, write_id: str) -> Location:
+        return self.folder / f"write_id={write_id}"
+
+    def _scan(self, writes: list[_Write], files: Sequence[Location] = ()) -> DataFrame:
         # Reading by path fixes the files now, and sees batches that another process wrote. An empty batch may
         # have no folder.
-        folders = (self.folder / f"write_id={write.write_id}" for write in writes)
-        paths = [literal(folder) for folder in folders if folder.exists()]
+        folders = filter(Location.exists, (self._partition(write.write_id) for write in writes))
+        paths = [literal(place) for place in (*folders, *files)]
         if not paths:
             return local_frame(self.spark, [], self._schema)
-        reader = self.spark.read.schema(self._schema).option("basePath", str(self.folder))
-        return reader.parquet(*paths).select(*self.columns)
+        return self._reader().parquet(*paths).select(*self.columns)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self._schema).option("basePath", str(self.folder))
 
     def _write(self, rows: DataFrame, batch: str | None, replacing: list[_Write]) -> None:
         kept = [write for write in self._live_writes() if write not in replacing]
         number = self._n_markers
         # Each attempt gets a partition of its own, so what a failed one left behind is never mixed in.
         write_id = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        columns = [name for name in self.columns if name not in self._partition_by] + self._partition_by
-        partitions = ", ".join([f"write_id = '{write_id}'", *self._partition_by])
-        insert = f"INSERT INTO {self.name} PARTITION ({partitions}) SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(insert, rows=rows.select(*columns))
+        self._insert(rows, write_id)
         if batch is not None:
             self._name_file(batch).write_json({"marker": number})
         tier = max((write.tier + 1 for write in replacing), default=0)
         self._marker(number).write_json([*kept, _Write(write_id, batch, tier)])
+
+    def _insert(self, rows: DataFrame, write_id: str) -> None:
+        columns = [name for name in self.columns if name not in self._partition_by] + self._partition_by
+        partitions = ", ".join([f"write_id = '{write_id}'", *self._partition_by])
+        insert = f"INSERT INTO {self.name} PARTITION ({partitions}) SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(insert, rows=rows.select(*columns))

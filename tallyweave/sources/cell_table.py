@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from tallyweave.operators import cell_history, cells
 from tallyweave.operators.cells import CELL, DELETE, LOG_SCHEMA, PUT
 from tallyweave.sources.batch_table import BatchTable
+from tallyweave.sources.cell_log import CellLog
+
+# Requests for up to this many rows are answered from those rows' files alone. More would touch most files anyway.
+MAX_POINT_READS = 1000
 
 _FAMILIES = "_families"
 _BEFORE_ANY_PUT = -(2**63)
 
 
 class CellTable:
-    """A catalog table of mutations, partitioned by family, from which reads derive the current cells.
+    """A catalog table of mutations, sorted by family and row key, from which reads derive the current cells.
 
     Families are declared, and kept with the table's files; qualifiers need no declaration. Every write is a
     named batch that takes effect once and as a whole. Mutations that cannot be applied go to
@@ -24,7 +28,7 @@ class CellTable:
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        self.log = BatchTable(spark, name, LOG_SCHEMA, merge=cells.compact_log, partition_by=["col_family"])
+        self.log = CellLog(spark, name, LOG_SCHEMA, merge=cells.compact_log)
         self.rejected = BatchTable(spark, f"{name}_rejected", f"{LOG_SCHEMA}, reason string")
 
     def exists(self) -> bool:
@@ -63,9 +67,7 @@ class CellTable:
         families = self.families()
         judged = mutations.withColumn("reason", cells.rejection_reason(families))
         self.rejected.append(batch, judged.where(F.col("reason").isNotNull()))
-        stored = self._to_store(mutations, families, keep_history)
-        # Sorted files let a read of a few keys skip most row groups.
-        return self.log.append(batch, stored.sortWithinPartitions("col_family", "row_key"))
+        return self.log.append(batch, self._to_store(mutations, families, keep_history))
 
     def _to_store(self, mutations: DataFrame, families: Sequence[str], keep_history: bool) -> DataFrame:
         log = cells.valid_log(mutations, families)
@@ -76,7 +78,7 @@ class CellTable:
         return self.apply(batch, _as_mutations(initial, PUT, F.lit(_BEFORE_ANY_PUT)))
 
     def put(self, batch: str, newest: DataFrame) -> bool:
-        """Upsert cells so that they override whatever is stored."""
+        """Upsert cells so that they override whatever is stored. Like any write, this reads no stored row."""
         return self.apply(batch, _as_mutations(newest, PUT, self._next_seq()))
 
     def delete_rows(self, batch: str, keys: DataFrame) -> bool:
@@ -85,26 +87,45 @@ class CellTable:
         return self.apply(batch, _as_mutations(keys.withColumns(no_cell), DELETE, self._next_seq()))
 
     def _next_seq(self) -> Column:
-        (highest,) = self.log.rows().agg(F.max("seq")).first()
-        return F.lit(max(highest or 0, 0) + 1)
+        return F.lit(max(self.log.highest_seq() or 0, 0) + 1)
 
     def compact(self) -> None:
         """Rewrite the table without overwritten and deleted values. No read changes, even if this stops midway."""
         self.log.compact()
 
-    def cells(self, family: str | None = None) -> DataFrame:
-        """The current cells with their ``seq``. With ``family``, the files of the others are not read."""
-        log = self.log.rows()
-        return cells.current_cells(log if family is None else cells.narrow(log, F.col("col_family") == family))
+    def split(self, n_regions: int) -> None:
+        """Compact the table, laying out each family as that many key ranges with about equally many cells."""
+        self.log.split(n_regions)
+
+    def regions(self) -> DataFrame:
+        """Per ``col_family`` and non-empty ``region``: ``first_key``, ``last_key``, ``n_rows`` and ``n_cells``.
+
+        These describe the last :meth:`split`. Later writes lie beside the regions until the next one.
+        """
+        return self.log.regions()
+
+    def cells(self, family: str | None = None, start: str | None = None, stop: str | None = None) -> DataFrame:
+        """The current cells with their ``seq``: all, or those of a family, or of the rows from one key up to another.
+
+        The files of other families and keys are not read.
+        """
+        return cells.current_cells(self.log.rows_between(start, stop, None if family is None else [family]))
 
     def get(self, row_key: str, family: str) -> DataFrame:
-        """One family of one row. For many requests at once, see ``operators.cells.get``."""
-        row = self.log.rows().where(F.col("row_key") == row_key)
-        return cells.current_cells(cells.narrow(row, F.col("col_family") == family))
+        """One family of one row, from one region and from the row's place in each batch written since."""
+        return cells.current_cells(self.log.rows_with_keys([row_key], [family]))
+
+    def get_many(self, requests: DataFrame) -> DataFrame:
+        """Answer requests for a ``row_key`` and ``col_family``, adding a ``qualifier`` and ``cell_value`` per cell."""
+        asked = requests.select("row_key", "col_family").dropna().distinct().limit(MAX_POINT_READS + 1).collect()
+        if len(asked) > MAX_POINT_READS:
+            return cells.get(self.log.rows(), requests)
+        keys, families = ({row[name] for row in asked} for name in ("row_key", "col_family"))
+        return cells.get(self.log.rows_with_keys(sorted(keys), sorted(families)), requests)
 
-    def scan(self) -> DataFrame:
-        """Every row in byte order of its key, as a map from family to qualifier to value."""
-        return cells.scan_as_maps(self.cells())
+    def scan(self, start: str | None = None, stop: str | None = None) -> DataFrame:
+        """The rows, or those from one key up to another, in byte order, as maps from family to qualifier to value."""
+        return cells.scan_as_maps(self.cells(start=start, stop=stop))
 
 
 class VersionedCellTable(CellTable):
@@ -115,8 +136,7 @@ class VersionedCellTable(CellTable):
 
     def __init__(self, spark: SparkSession, name: str):
         super().__init__(spark, name)
-        schema = f"{LOG_SCHEMA}, stored_at timestamp_ntz"
-        self.log = BatchTable(spark, name, schema, merge=cell_history.compact_versions, partition_by=["col_family"])
+        self.log = CellLog(spark, name, f"{LOG_SCHEMA}, stored_at timestamp_ntz", merge=cell_history.compact_versions)
 
     def _to_store(self, mutations: DataFrame, families: Sequence[str], keep_history: bool) -> DataFrame:
         stored_at = F.col("arrived_at") if "arrived_at" in mutations.columns else F.localtimestamp()

@@ -2,6 +2,8 @@
 
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,7 +11,7 @@ from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave import settings
 from tallyweave.sources.files import Location
@@ -93,6 +95,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the rows that its jobs ``read`` from files, ``shuffled`` and ``wrote``."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}:
+        # Stages that were skipped are the first that Spark forgets.
+        if tracker.getStageInfo(stage):
+            ran = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            counts.update(read=ran.inputRecords(), shuffled=ran.shuffleWriteRecords(), wrote=ran.outputRecords())
+
+
 def fetch(folder: str, sql: str) -> list[tuple]:
     with open_tables(folder) as tables:
         return tables.sql(sql).fetchall()

@@ -91,6 +91,11 @@ def test_table_commands(spark, run, table_name, tmp_path):
     spark.sql("SELECT '1' AS row_key, 'Home' AS col_family").write.parquet(str(tmp_path / "requests"))
     assert run("table-get", table_name, tmp_path / "requests", tmp_path / "answers") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "answers")), [("1", "Home", "Province", "North")])
+
+    assert run("table-split", table_name, "--regions", 2) == 0
+    assert run("table-rekey", table_name, f"{table_name}_wide", tmp_path / "migration", "--width", 3) == 0
+    assert run("table-scan", f"{table_name}_wide", tmp_path / "part", "--start", "001", "--stop", "002") == 0
+    assert [json.loads(line) for line in text_lines(tmp_path / "part")] == [{"row_key": "001", "families": families}]
     assert [run("table-drop", table_name, *flags) for flags in ([], [], ["--if-exists"])] == [0, 1, 0]
 
 

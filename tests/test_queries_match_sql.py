@@ -28,6 +28,8 @@ FRAGILE_WHEN_EMPTY = [
     "cells_add_family",
     "cells_compact",
     "cells_scan_ranges",
+    "cells_serve_regions",
+    "cells_rekey",
     "stream_word_count",
     "stream_mutual_links",
 ]
