@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.graph import components
 from tallyweave.operators.nearest import XY
-from tallyweave.operators.skew import salted_join, tiled_join
+from tallyweave.operators.skew import join_tasks, salted_join, tiled_join
+from tallyweave.settings import TILE_ROWS
 from tallyweave.workspace import materialize
 
 # A cell's diagonal is then below the radius, and near points are at most two cells apart, both with room to spare.
@@ -23,6 +24,9 @@ _LAST_CELL = 2**40
 
 _CELL = ["cell_x", "cell_y"]
 
+# Two clumps, each by its lowest core id, as an edge of a graph.
+_LINK = ["person", "friend"]
+
 
 def density_clusters(points: DataFrame, squared_radius: float, min_points: int, key: str = "line_id") -> DataFrame:
     """Per point: its ``key``, its ``role`` and its ``cluster``.
@@ -81,8 +85,8 @@ def _near(asking: DataFrame, others: DataFrame, wanted: str, squared_radius: flo
 def _clusters_of_clumps(core: DataFrame, squared_radius: float) -> DataFrame:
     """Per ``clump`` with a core spot: its ``cluster``.
 
-    The boxes around the core spots of two clumps mostly show that they are linked, or cannot be. Only the other
-    pairs of clumps are compared spot by spot.
+    The boxes around the core spots of two clumps mostly show that they are linked, or cannot be. Only for the
+    other pairs of clumps are spots looked at.
     """
     extent = (extreme(axis).alias(f"{extreme.__name__}_{axis}") for extreme in (F.min, F.max) for axis in XY)
     boxes = materialize(core.groupBy("clump", *_CELL).agg(F.min("id").alias("first"), *extent))
@@ -91,13 +95,50 @@ def _clusters_of_clumps(core: DataFrame, squared_radius: float) -> DataFrame:
     gaps = (F.expr(f"greatest(0, a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis})") for axis in XY)
     spans = (F.expr(f"greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})") for axis in XY)
     possible = beside.where(_within(*gaps, squared_radius)).withColumn("is_sure", _within(*spans, squared_radius))
-    ends = "a.first AS person", "b.first AS friend", "a.clump AS own_clump", "b.clump"
-    pairs = materialize(possible.selectExpr(*ends, "is_sure"))
-
-    own_spots = core.selectExpr("clump AS own_clump", "x AS own_x", "y AS own_y")
-    asking = materialize(salted_join(own_spots, pairs.where("NOT is_sure"), ["own_clump"]))
-    met = tiled_join(asking, core.select("clump", *XY), ["clump"])
-    touching = met.where(_within(F.expr("x - own_x"), F.expr("y - own_y"), squared_radius))
-    linked = components(touching.select("person", "friend").union(pairs.where("is_sure").select("person", "friend")))
+    pairs = materialize(possible.selectExpr("a.first AS person", "b.first AS friend", "a", "b", "is_sure"))
+
+    touching = _touching(core, pairs.where("NOT is_sure"), squared_radius)
+    linked = components(touching.union(pairs.where("is_sure").select(*_LINK)))
     joined = boxes.join(linked, F.col("first") == F.col("person"), "left")
     return joined.select("clump", F.coalesce("component", "first").alias("cluster"))
+
+
+def _touching(core: DataFrame, pairs: DataFrame, squared_radius: float) -> DataFrame:
+    """The pairs of clumps that have two near spots, without listing those: at most one row per pair and tile.
+
+    One aggregation finds the spot of each clump that is nearest to the middle of the other, and those two settle
+    nearly all pairs of dense clumps. The rest compare their facing spots in tiles, each of which stops at a hit.
+    """
+
+    def are_near(one: Column, other: Column) -> Column:
+        return _within(*(one[axis] - other[axis] for axis in XY), squared_radius)
+
+    leads = (F.expr(f"min(if(side = '{side}', struct(to_middle, x, y), NULL)) AS lead_{side}") for side in "ab")
+    tile = TILE_ROWS.get(core.sparkSession)
+    n_blocks = (F.expr(f"ceil(count_if(side = '{side}') / {tile}) AS n_{side}") for side in "ab")
+    summaries = _facing(core, pairs, squared_radius).groupBy(*_LINK).agg(*leads, *n_blocks).where("n_a > 0 AND n_b > 0")
+    is_settled = are_near(F.col("lead_a"), F.col("lead_b")).alias("is_settled")
+    tried = materialize(summaries.select(*_LINK, "n_a", "n_b", is_settled))
+
+    spots = materialize(_facing(core, pairs.join(tried.where("NOT is_settled"), _LINK), squared_radius))
+    on = [*_LINK, "block_a", "block_b"]
+
+    def strips(side: str, across: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*XY), f"n_{side}").alias(f"block_{side}")
+        own = spots.where(F.col("side") == side).groupBy(*_LINK, block, f"n_{across}")
+        blocks = own.agg(F.collect_list(F.struct(*XY)).alias(side))
+        copies = blocks.withColumn(f"block_{across}", F.expr(f"explode(sequence(0, n_{across} - 1))"))
+        return copies.select(*on, side).repartition(join_tasks(spots), *on)
+
+    has_hit = F.exists("a", lambda one: F.exists("b", lambda other: are_near(one, other)))
+    compared = strips("a", "b").join(strips("b", "a"), on).where(has_hit)
+    return tried.where("is_settled").select(*_LINK).union(compared.select(*_LINK))
+
+
+def _facing(core: DataFrame, pairs: DataFrame, squared_radius: float) -> DataFrame:
+    """For each ``side`` of each pair of clumps, the spots that are within reach of the other side's box."""
+    sides = pairs.selectExpr("*", "stack(2, 'a', a.clump, b, 'b', b.clump, a) AS (side, clump, box)").drop("a", "b")
+    spots = salted_join(core.select("clump", *XY), sides, ["clump"])
+    gaps = (F.expr(f"greatest(0, box.min_{axis} - {axis}, {axis} - box.max_{axis})") for axis in XY)
+    dx, dy = (F.expr(f"box.min_{axis} / 2 + box.max_{axis} / 2 - {axis}") for axis in XY)
+    return spots.where(_within(*gaps, squared_radius)).withColumn("to_middle", dx * dx + dy * dy).drop("box")

@@ -1,13 +1,16 @@
 """Clustering by density. The small inputs are made up."""
 
+import random
+
 import pytest
 
+from tallyweave.operators import density, graph
 from tallyweave.operators.density import density_clusters
 from tallyweave.plans import points as plans
 from tallyweave.plans import points_sql
 from tallyweave.sources.tables import local_frame
 from tests import brute_force
-from tests.support import assert_rows, fetch
+from tests.support import assert_rows, counting_rows, fetch
 
 POINTS = "line_id bigint, x double, y double"
 
@@ -28,6 +31,28 @@ def test_chains_exact_distances_shared_borders_and_huge_coordinates(spark, hot):
     assert_rows(found, brute_force.density_roles(points, 25, 5))
 
 
+@pytest.mark.parametrize("bridge, n_clusters", [([], 2), ([(0.02, 0.64), (0.72, 1.34)], 1)])
+def test_dense_lines_just_out_of_reach_are_linked_only_by_a_near_pair(spark, hot, bridge, n_clusters):
+    lines = [(step / 100 + shift, 0.65 - step / 100 + shift) for step in range(1, 65) for shift in (0, 0.712)]
+    points = [(number, *point) for number, point in enumerate(lines + bridge)]
+    expected = brute_force.density_roles(points, 1, 5)
+    assert len({cluster for *_, cluster in expected}) == n_clusters
+    assert_rows(density_clusters(local_frame(spark, points, POINTS), 1, 5), expected)
+
+
+def test_a_blob_twice_as_dense_takes_twice_the_rows_and_no_more_links(spark, monkeypatch):
+    chance, n_links, n_rows = random.Random(1), [], []
+    monkeypatch.setattr(density, "components", lambda links: n_links.append(links.count()) or graph.components(links))
+    for size in (4000, 8000):
+        blob = [(number, chance.uniform(0, 2), chance.uniform(0, 2)) for number in range(size)]
+        with counting_rows(spark) as rows:
+            found = density_clusters(local_frame(spark, blob, POINTS), 1, 20)
+            assert_rows(found.groupBy("role", "cluster").count(), [("core", 0, size)])
+        n_rows.append(rows.total())
+    # The blob covers nine cells, which make 36 pairs.
+    assert max(n_links) <= 36 and n_rows[1] < 2.2 * n_rows[0]
+
+
 def test_no_points_give_no_rows(spark, empty_dir):
     assert plans.point_density_clusters(spark, empty_dir).isEmpty()
 
