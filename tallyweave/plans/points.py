@@ -11,6 +11,7 @@ from tallyweave.operators.bisecting import bisect
 from tallyweave.operators.density import density_clusters
 from tallyweave.operators.kmeans import PointSet
 from tallyweave.operators.nearest import label
+from tallyweave.operators.neighbours import nearest_neighbours
 from tallyweave.plans import inputs
 from tallyweave.sources import point_files, replay
 from tallyweave.sources.files import Location
@@ -145,6 +146,11 @@ def point_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_clusters(points, squared_radius=20_000 / max(1, points.count()), min_points=20)
 
 
+def point_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link every point to the five points nearest to it, however far away those are."""
+    return nearest_neighbours(inputs.points(spark, data_dir), k=5)
+
+
 def kmeans_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every point against the saved centres, without moving them."""
     points, centers = inputs.points(spark, data_dir), inputs.saved_centers(spark, data_dir)

@@ -86,3 +86,33 @@ def density_roles(points: Sequence[tuple], squared_radius: float, min_points: in
     names = lowest_reachable({key: core.intersection(near[key]) for key in core})
     joined = {key: min((names[other] for other in near[key] if other in core), default=None) for key in near}
     return [(key, "core" if key in core else "noise" if to is None else "border", to) for key, to in joined.items()]
+
+
+def nearest_others(points: Sequence[tuple], k: int) -> list[tuple]:
+    """The key, rank, neighbour and squared distance of each of ``(key, x, y)`` points, measuring every distance."""
+    keys, xs, ys = map(np.array, zip(*sorted(points)))
+    rows = []
+    for key, x, y in points:
+        with np.errstate(over="ignore"):
+            distances = (xs - x) * (xs - x) + (ys - y) * (ys - y)
+        close = np.flatnonzero(distances <= np.partition(distances, min(k, len(keys) - 1))[: k + 1].max())
+        others = [at for at in close[np.argsort(distances[close], kind="stable")] if keys[at] != key]
+        rows += [(key, rank, int(keys[at]), float(distances[at])) for rank, at in enumerate(others[:k], 1)]
+    return rows
+
+
+def friend_groups(edges: Sequence[tuple], min_persons: int, min_friends: int) -> list[tuple]:
+    """Every large enough intersection of friend lists, with all the people whose lists hold it."""
+    lists = defaultdict(frozenset)
+    for person, friend in edges:
+        lists[person] |= {friend}
+    intersections = set()
+    for listed in lists.values():
+        cut = [listed, *(listed & shared for shared in intersections)]
+        intersections.update(shared for shared in cut if len(shared) >= min_friends)
+    groups = ((shared, [person for person in lists if shared <= lists[person]]) for shared in intersections)
+    return [
+        (",".join(sorted(shared)), ",".join(sorted(persons)), len(shared), len(persons))
+        for shared, persons in groups
+        if len(persons) >= min_persons
+    ]
