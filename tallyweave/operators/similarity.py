@@ -2,62 +2,117 @@
 
 import math
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators import friends
 from tallyweave.operators.ordering import number_rows
-from tallyweave.operators.skew import salted_join, tiled_join
+from tallyweave.operators.pairing import Pairs
+from tallyweave.operators.skew import SaltedRows, salted_join, tiled_join
+from tallyweave.settings import HUB_LISTERS
 from tallyweave.workspace import materialize
 
-_SIGNATURE_BITS = 64
+# Each MinHash value is a column of one aggregation.
+MAX_MINHASHES = 1024
 
 
 def similar_people(listings: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     """Every pair whose lists have at least the given Jaccard similarity, with ``n_common`` and ``jaccard``."""
     threshold, edges = _exact(min_jaccard), friends.edge_table(listings)
-    return _verify(_prefix_candidates(edges, friends.list_sizes(edges), threshold), edges, threshold)
+    prefixes = materialize(_prefixes(edges, friends.list_sizes(edges), threshold))
+    return _verify(_prefix_candidates(prefixes, threshold), edges, threshold)
 
 
-def similar_people_by_minhash(listings: DataFrame, min_jaccard: float = 0.5, recall: float = 0.99) -> DataFrame:
-    """Most of the :func:`similar_people`, comparing the lists of far fewer pairs.
+def similar_people_by_minhash(
+    listings: DataFrame, min_jaccard: float = 0.5, recall: float = 0.99, band_rows: int = 3
+) -> DataFrame:
+    """Most of the :func:`similar_people`, also where lists are mostly hubs, so that nearly every pair shares one.
 
-    Each list is reduced, in one aggregation, to one bit of each of 64 MinHash values (Li and Koenig, "b-Bit Minwise
-    Hashing", 2010). Candidates whose signatures differ too much are dropped as they are made, before any shuffle.
-    A pair at the threshold passes with probability ``recall`` or more, and equal lists always do. The pairs that
-    pass are checked exactly, so no returned pair is wrong.
+    People with equal lists are merged first, and are always returned. Of the other pairs only the
+    :func:`band_candidates` are compared, exactly, so no returned pair is wrong. A pair at the threshold is found
+    with probability ``recall`` or more. More ``band_rows`` take more hashing, and leave fewer dissimilar candidates.
     """
     threshold, edges = _exact(min_jaccard), friends.edge_table(listings)
-    bits = " | ".join(f"shiftleft(min(xxhash64(hashed, {bit})) & 1, {bit})" for bit in range(_SIGNATURE_BITS))
-    by_person = edges.withColumn("hashed", F.xxhash64("friend")).groupBy("person")
-    people = by_person.agg(F.count("*").alias("n_friends"), F.expr(bits).alias("signature"))
-    is_alike = F.expr("bit_count(signature_x ^ signature_y)") <= _likely_differences(float(1 - threshold) / 2, recall)
-    return _verify(_prefix_candidates(edges, people, threshold).where(is_alike), edges, threshold)
+    people = materialize(minhash_bands(edges, _bands_needed(threshold, recall, band_rows), band_rows))
+    first_of_list = people.groupBy("list").agg(F.min("person").alias("first"))
+    members = materialize(salted_join(people.drop("buckets"), first_of_list, ["list"]).drop("list"))
+    distinct = people.join(members.where("person != first"), "person", "left_anti")
 
+    similar = _verify(band_candidates(edges, distinct, threshold), edges, threshold)
+    for end in friends.PAIR:
+        stood_for = members.selectExpr(f"first AS {end}", "person AS member")
+        similar = tiled_join(materialize(similar), stood_for, [end]).drop(end).withColumnRenamed("member", end)
+    lists = members.withColumn("list", F.struct("first", "n_friends"))
+    equal = Pairs(lists, "list", F.col("person")).all().select("a", "b", "list.n_friends", F.lit(1.0))
+    return similar.select(*friends.as_pair(*friends.PAIR), "n_common", "jaccard").union(equal)
 
-def _likely_differences(chance: float, confidence: float) -> int:
-    """How many bits of two signatures differ at most, with this confidence, if each does with this chance."""
-    n = _SIGNATURE_BITS
-    at_most = accumulate(math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n))
-    return sum(probability < confidence for probability in at_most)
 
+def minhash_bands(edges: DataFrame, n_bands: int, band_rows: int) -> DataFrame:
+    """Per ``person``: ``n_friends``, a 128-bit hash of the whole ``list``, and the ``buckets`` of its bands.
 
-def _prefix_candidates(edges: DataFrame, people: DataFrame, threshold: Fraction) -> DataFrame:
+    Two lists agree in a MinHash value as often as their Jaccard similarity says (Broder, 1997), and share a bucket
+    if they agree in all the values of a band (Indyk and Motwani, 1998).
+    """
+    minima = [f"min(xxhash64(hashed, {number}))" for number in range(n_bands * band_rows)]
+    buckets = (f"xxhash64({band}, {', '.join(minima[band::n_bands])})" for band in range(n_bands))
+    # Brought together first, a list makes one wide row of minima, not one in every task that has an edge of it.
+    by_person = SaltedRows(edges, ["person"]).partitioned().withColumn("hashed", F.xxhash64("friend")).groupBy("person")
+    return by_person.agg(
+        F.expr("count(*) AS n_friends"),
+        F.expr("array(bit_xor(xxhash64(1, friend)), bit_xor(xxhash64(2, friend))) AS list"),
+        F.expr(f"array({', '.join(buckets)}) AS buckets"),
+    )
+
+
+def band_candidates(edges: DataFrame, people: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each bucket in which two of the ``people`` of :func:`minhash_bands` meet, if they can be similar.
+
+    A hub alone can fill a bucket with people who have nothing else in common. In a crowded bucket, people
+    therefore meet only through their rarer friends, as in the exact search, which loses no similar pair.
+    """
+    banded = people.select("person", "n_friends", F.explode("buckets").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("n_people")).where("n_people > 1")
+    shared = materialize(salted_join(banded, sizes, ["bucket"]))
+    is_crowded = F.col("n_people") > HUB_LISTERS.get(edges.sparkSession)
+
+    pairs = Pairs(shared.where(~is_crowded), "bucket", F.struct("n_friends", "person")).all()
+    ends = "a.person AS person_x", "b.person AS person_y", "a.n_friends AS n_friends_x", "b.n_friends AS n_friends_y"
+    candidates = _hopeful(pairs.selectExpr(*ends), F.col("n_friends_x"), threshold)
+    crowded = shared.where(is_crowded)
+    if crowded.isEmpty():
+        return candidates
+    prefixes = materialize(_prefixes(edges, crowded.select("person", "n_friends").distinct(), threshold))
+    placed = salted_join(prefixes, crowded.select("person", "bucket"), ["person"])
+    within_bucket = materialize(placed.withColumn("friend", F.xxhash64("bucket", "friend")).drop("bucket"))
+    return candidates.union(_prefix_candidates(within_bucket, threshold).select(*candidates.columns))
+
+
+def _bands_needed(threshold: Fraction, recall: float, band_rows: int) -> int:
+    if not 0 < recall < 1 or band_rows < 1:
+        raise ValueError("recall must be between 0 and 1, and a band needs at least one row")
+    n_bands = 1 if threshold == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(float(threshold) ** band_rows)))
+    if n_bands * band_rows > MAX_MINHASHES:
+        raise ValueError(f"this recall takes more than {MAX_MINHASHES} hashes; use fewer band_rows")
+    return n_bands
+
+
+def _prefixes(edges: DataFrame, people: DataFrame, threshold: Fraction) -> DataFrame:
     """Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 
     With each list ordered from its rarest friend to its most popular, a similar pair's first shared friend must
-    leave enough entries on both lists to reach the threshold. Hubs come last, so they are joined only for people
-    whose lists are mostly hubs. The columns of ``people``, ``n_friends`` among them, come along for both.
+    leave enough entries on both lists to reach the threshold. These are the edges of ``people``, who have
+    ``n_friends``, that do. Hubs come last, so they are among them only for people whose lists are mostly hubs.
     """
     from_the_end = [F.desc("n_listed_by"), F.desc("friend")]
-    weighed = salted_join(salted_join(edges, friends.popularity(edges), ["friend"]), people, ["person"], like=edges)
+    weighed = salted_join(salted_join(edges, people, ["person"]), friends.popularity(edges), ["friend"], like=edges)
     placed = number_rows(weighed, from_the_end, "n_left", ["person"]).drop("n_listed_by")
-    n_left, size = F.col("n_left"), F.col("n_friends")
-    as_longer = materialize(placed.where(_reaches(threshold, n_left, size, n_left)))
-    as_shorter = as_longer.where(_reaches(threshold, n_left, size, size))
-    met = tiled_join(friends.as_side(as_shorter, "x"), friends.as_side(as_longer, "y"), ["friend"])
+    return placed.where(_reaches(threshold, F.col("n_left"), F.col("n_friends"), F.col("n_left")))
+
+
+def _prefix_candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    as_shorter = prefixes.where(_reaches(threshold, F.col("n_left"), F.col("n_friends"), F.col("n_friends")))
+    met = tiled_join(friends.as_side(as_shorter, "x"), friends.as_side(prefixes, "y"), ["friend"])
     return _hopeful(met, F.least("n_left_x", "n_left_y"), threshold)
 
 
