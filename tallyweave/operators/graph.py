@@ -37,7 +37,7 @@ def _both_ways(listings: DataFrame) -> DataFrame:
 
 def triangles(listings: DataFrame) -> DataFrame:
     """``n_neighbors``, ``n_triangles`` and the ``clustering`` coefficient, ignoring direction and self-loops."""
-    neighbours, found = _neighbours_and_triangles(listings)
+    neighbours, found = neighbours_and_triangles(listings)
     corners = found.select(F.explode(F.array(*found.columns)).alias("person"))
     counts = corners.groupBy("person").agg(F.count("*").alias("n_triangles"))
 
@@ -47,7 +47,7 @@ def triangles(listings: DataFrame) -> DataFrame:
     return counted.withColumn("clustering", clustering)
 
 
-def _neighbours_and_triangles(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def neighbours_and_triangles(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each ``person`` with ``n_neighbors``, and the three corners of each triangle.
 
     Each link is pointed at its end with more neighbours. Every triangle then appears once, and no id has more
@@ -61,33 +61,6 @@ def _neighbours_and_triangles(listings: DataFrame) -> tuple[DataFrame, DataFrame
     return neighbours, friends.friends_shared_by(upward, upward.toDF(*friends.EDGE))
 
 
-def tight_circles(listings: DataFrame, min_common: int = 3) -> DataFrame:
-    """The largest set of links whose ends all have ``min_common`` common neighbours within it (Cohen's truss, 2008).
-
-    Per link: the pair, ``n_common`` and ``circle``, the lowest id that such links connect it to. Direction and
-    self-loops are ignored. Triangles are listed once; each pass then drops those that rest on a weak link, until
-    none does.
-    """
-    if min_common < 1:
-        raise ValueError(f"min_common must be at least 1, got {min_common}")
-    _, found = _neighbours_and_triangles(listings)
-    corners = found.select(F.sort_array(F.array(*found.columns)).alias("ids"))
-    # The strong links are counted from the triangles of the pass before the last.
-    passes = Generations(keep=2)
-    standing, n_before = passes.store_and_count(corners.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c"))
-    while True:
-        sides = standing.selectExpr("*", "stack(3, a, b, a, c, b, c) AS (person_a, person_b)")
-        strong = sides.groupBy(*PAIR).agg(F.count("*").alias("n_common")).where(F.col("n_common") >= min_common)
-        backed = salted_join(sides, strong, PAIR, "left_semi").groupBy(*standing.columns).count()
-        standing, n_left = passes.store_and_count(backed.where("count = 3").drop("count"))
-        if n_left == n_before:
-            break
-        n_before = n_left
-    links = materialize(strong)
-    circles = components(links.toDF(*friends.EDGE, "n_common")).selectExpr("person AS person_a", "component AS circle")
-    return salted_join(links, circles, ["person_a"])
-
-
 def components(listings: DataFrame) -> DataFrame:
     """``component``, the lowest id connected to the person in either direction, and its ``n_members``.
 

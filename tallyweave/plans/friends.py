@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.jobs import friends as jobs
 from tallyweave.models.links import score_next_links
-from tallyweave.operators import friends, graph, similarity
+from tallyweave.operators import friend_groups, friends, graph, similarity, truss
 from tallyweave.operators.sizing import input_bytes, task_count
 from tallyweave.operators.suggestions import suggest_friends
 from tallyweave.plans import inputs
@@ -87,10 +87,15 @@ def similar_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly all pairs whose friend lists overlap by at least half, screened by MinHash signatures."""
+    """Find nearly all pairs whose friend lists overlap by at least half, among those that share a MinHash band."""
     return similarity.similar_people_by_minhash(inputs.listings(spark, data_dir)).drop("n_common")
 
 
+def shared_friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every group of three or more people who all list the same three or more friends."""
+    return friend_groups.shared_friend_groups(inputs.listings(spark, data_dir), min_persons=3, min_friends=3)
+
+
 def approx_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate with how many people each person shares a friend, without making the pairs."""
     return similarity.estimate_partners(inputs.listings(spark, data_dir))
@@ -108,7 +113,7 @@ def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_tight_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the graph down to circles in which three common friends, all inside the circle, back every link."""
-    return graph.tight_circles(inputs.listings(spark, data_dir), min_common=3)
+    return truss.tight_circles(inputs.listings(spark, data_dir), min_common=3)
 
 
 def province_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
