@@ -19,7 +19,7 @@ from tallyweave.llm.simhash import drop_near_duplicates
 from tallyweave.llm.substring_dedup import strip_repeats
 from tallyweave.session import build_session
 from tallyweave.sources.files import claim_output
-from tallyweave.workspace import Generations
+from tallyweave.workspace import Generations, temporary_steps
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +71,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
-    Each result is written to shared storage and read again, and is freed once the next one is written.
+    Each result is written to shared storage and read again, and is freed once the next one is written. The steps
+    that a stage stores on its way are freed as it ends.
     """
     docs, results = read_documents(spark, sf_dir), Generations()
     for _, stage in STAGES:
-        docs = results.store(stage(spark, docs, sf_dir))
+        with temporary_steps(spark):
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
