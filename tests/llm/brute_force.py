@@ -1,9 +1,28 @@
 """Plain-Python versions of corpus operators, too slow for real data but easy to check by eye."""
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import numpy as np
+import xxhash
+
+
+def lanes_of(text: str | None) -> list[int]:
+    """The 128 lanes of a text's paragraph fingerprint."""
+    seeds = [xxhash.xxh64_intdigest(number.to_bytes(4, "little"), 42) for number in range(8)]
+    nibbles = [shift + field for shift in range(0, 16, 4) for field in range(0, 64, 16)]
+    sums = np.zeros(128, np.int64)
+    for paragraph in filter(None, (text or "").split("\n")):
+        digest = hashlib.sha256(paragraph.encode()).digest()
+        hashes = [xxhash.xxh64_intdigest(digest, seed) for seed in seeds]
+        sums += [2 * (value >> nibble & 15) - 15 for value in hashes for nibble in nibbles]
+    return (sums % 2**16).tolist()
+
+
+def likeness_of(first: str | None, second: str | None) -> float:
+    a, b = (np.array(lanes_of(text), np.uint16).view(np.int16).astype(float) for text in (first, second))
+    return max(0.0, float(2 * a @ b / (a @ a + b @ b))) if a.any() or b.any() else 1.0
 
 
 def periodic_runs(words: Sequence, min_length: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:

@@ -4,12 +4,15 @@ from itertools import accumulate, count
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyweave.llm import mixing
 from tallyweave.llm.mixing import mix_sources, poisson_quantile
+from tallyweave.llm.queries import read_table, source_mix
 from tallyweave.sources.tables import local_frame
 from tests.llm.support import assert_clashes_survive, with_clashes
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -18,11 +21,46 @@ def skewed(spark):
     return spark.range(6000).selectExpr("id AS doc_id", "'text' AS text", f"{source} AS source")
 
 
-def test_quantiles_equal_summing_the_distribution(spark):
-    def quantile(probability, mean):
-        masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(masses)) if total > probability) if mean else 0
+def quantile(probability, mean):
+    masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
+    return next(k for k, total in enumerate(accumulate(masses)) if total > probability) if mean else 0
+
+
+def mixed_by_hand(rows):
+    """The id, text, number of copies and copy of every row of a mix with exponent 0.5, in its order."""
+
+    def chained_hash(*parts):
+        value = 42
+        for part in parts:
+            value = value if part is None else xxhash.xxh64_intdigest(part, value)
+        return value
+
+    sizes = Counter()
+    for row in rows:
+        sizes[row.source] += len(row.text or "")
+    scale, placed = sum(sizes.values()) / sum(map(math.sqrt, sizes.values())), []
+    for row in rows:
+        doc_id = None if row.doc_id is None else row.doc_id.to_bytes(8, "little", signed=True)
+        draw = chained_hash(bytes(4), doc_id, None if row.text is None else row.text.encode())
+        n_copies = quantile((draw >> 11) / 2**53, scale / math.sqrt(sizes[row.source]))
+        for copy in range(n_copies):
+            place = chained_hash(draw.to_bytes(8, "little"), copy.to_bytes(8, "little"))
+            placed.append((place, (row.doc_id, row.text, n_copies, copy)))
+    return [row for _, row in sorted(placed)]
+
 
+def test_the_query_gives_the_copies_and_order_worked_out_in_python(spark, awkward_dir):
+    for folder in (awkward_dir, data_dir("sf0.01")):
+        found = source_mix(spark, folder).select("doc_id", "text", "n_copies", "copy").collect()
+        assert found == mixed_by_hand(read_table(spark, folder, "documents").collect())
+
+
+def test_the_copies_of_equal_rows_lie_side_by_side(skewed):
+    mixed = mix_sources(skewed.union(skewed)).collect()
+    assert mixed and mixed[::2] == mixed[1::2]
+
+
+def test_quantiles_equal_summing_the_distribution(spark):
     cases = [(p, mean) for p in (1e-9, 0.3, 0.5, 0.9, 0.999999) for mean in (0.0, 0.01, 1.0, 7.5, 3000.0)]
     found = local_frame(spark, cases, "p double, mean double").select(poisson_quantile(F.col("p"), F.col("mean")))
     assert [row[0] for row in found.collect()] == [quantile(*case) for case in cases]

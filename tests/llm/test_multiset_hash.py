@@ -1,29 +1,16 @@
-import hashlib
 from collections import defaultdict
 
-import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from tallyweave.llm import multiset_hash
 from tallyweave.llm.multiset_hash import LANES, fingerprint, fingerprint_documents, from_hex, likeness, to_hex
 from tallyweave.sources.tables import local_frame
+from tests.llm.brute_force import lanes_of, likeness_of
 from tests.llm.support import assert_clashes_survive, awkward_rows, texts_frame, with_clashes
 from tests.support import assert_rows, plan_of
 
 
-def lanes_of(text):
-    seeds = [xxhash.xxh64_intdigest(number.to_bytes(4, "little"), 42) for number in range(LANES // 16)]
-    nibbles = [shift + field for shift in range(0, 16, 4) for field in range(0, 64, 16)]
-    sums = np.zeros(LANES, np.int64)
-    for paragraph in filter(None, (text or "").split("\n")):
-        digest = hashlib.sha256(paragraph.encode()).digest()
-        hashes = [xxhash.xxh64_intdigest(digest, seed) for seed in seeds]
-        sums += [2 * (value >> nibble & 15) - 15 for value in hashes for nibble in nibbles]
-    return (sums % 2**16).tolist()
-
-
 def test_awkward_rows_match_summing_in_python_without_running_python(awkward):
     hashed = fingerprint_documents(with_clashes(awkward))
     assert_clashes_survive(hashed, "fingerprint")
@@ -65,3 +52,11 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     same, *estimated, to_none, both_none = local_frame(spark, pairs, "a string, b string").select(similar).collect()
     assert (same[0], to_none[0], both_none[0]) == (1, 0, 1)
     assert [row[0] for row in estimated] == pytest.approx([0.9, 0.5, 0], abs=0.2)
+
+
+def test_likeness_equals_python_and_finds_nothing_shared_by_two_single_lines(spark):
+    texts = [row[1] for row in awkward_rows()]
+    pairs = [*zip(texts, texts[1:]), *((text, (text or "")[:300]) for text in texts), ("a long line", "a long line!")]
+    similar = likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))
+    found = [row[0] for row in local_frame(spark, pairs, "a string, b string").select(similar).collect()]
+    assert found == pytest.approx([likeness_of(*pair) for pair in pairs]) and found[-1] < 0.3

@@ -6,7 +6,8 @@ import corpus_pipeline
 from tallyweave.llm import queries
 from tallyweave.llm.multiset_hash import fingerprint_documents
 from tallyweave.workspace import materialize
-from tests.llm.support import assert_clashes_survive, with_clashes
+from tests.llm.support import assert_clashes_survive, prose, texts_frame, with_clashes
+from tests.support import assert_rows
 
 
 def document_fingerprints(spark, folder):
@@ -38,6 +39,11 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, awkward, awkw
     assert Counter(piece.doc_id for row in packed.collect() for piece in row.pieces if piece.start == 0) == copies
 
 
+def test_stripping_passages_adds_no_column_to_a_table_without_lengths(spark, awkward_dir):
+    texts = texts_frame(spark, [prose(1), f"{prose(1)} and more", prose(1), None])
+    assert_rows(corpus_pipeline.remove_repeated_passages(spark, texts, awkward_dir), [(0, prose(1)), (1, " and more")])
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,12 +1,16 @@
+import unicodedata
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.llm.quality_model import STATISTICS, fit_quality_model, fit_rules, lasso_logistic, score_quality
-from tallyweave.llm.quality_rules import Threshold, apply_quality_rules
+from tallyweave.llm.quality_rules import THRESHOLDS, Threshold, apply_quality_rules
 from tallyweave.llm.queries import quality_scores, quality_verdicts, read_table
 from tallyweave.llm.queries_sql import QUALITY_VERDICTS
-from tallyweave.llm.text_statistics import Ratio, text_counts
+from tallyweave.llm.text_statistics import STOP_WORDS, Ratio
 from tests.llm.support import ascii_words, assert_clashes_survive, awkward_rows, prose, texts_frame, with_clashes
 from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of, rows_of
 
@@ -22,6 +26,56 @@ def base_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def all_counts(text):
+    words, kinds = ascii_words(text), Counter(map(unicodedata.category, "".join(ascii_words(text))))
+    lines = [own for line in (text or "").split("\n") if (own := ascii_words(line))]
+    return dict(zip(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], base_counts(text))) | {
+        "n_echo_words": sum(word == before for word, before in zip(words[1:], words)),
+        "n_stop_words": sum(word.lower() in STOP_WORDS for word in words),
+        "n_capitals": kinds["Lu"],
+        "n_non_letters": sum(n for kind, n in kinds.items() if kind[0] not in "LM"),
+        "n_lines": len(lines),
+        "n_bullet_lines": sum(len(line) > 1 and line[0] in ("-", "*", "•") for line in lines),
+        "n_ellipsis_lines": sum(line[-1].endswith(("...", "…")) for line in lines),
+    }
+
+
+def value_of(ratio, counts):
+    return counts[ratio.numerator] / max(1, counts.get(ratio.denominator, 1))
+
+
+def score_by_hand(model, text):
+    counts = all_counts(text)
+
+    def is_met(rule):
+        return all((value_of(part.statistic, counts) > part.threshold) == part.above for part in rule)
+
+    log_odds = model.intercept + sum(weight for rule, weight in model.weights.items() if is_met(rule))
+    return float(1 / (1 + np.exp(-log_odds)))
+
+
+def test_the_verdict_query_equals_python(spark, awkward_dir):
+    def verdict(doc_id, text, *_):
+        counts = all_counts(text)
+        failed = [rule.name for rule in THRESHOLDS if not rule.at_least <= value_of(rule.ratio, counts) <= rule.at_most]
+        base_failed = counts["n_words"] < 20 or 100 * counts["n_repeat_words"] > 30 * counts["n_words"]
+        return doc_id, *base_counts(text), base_failed, not failed and not base_failed, ",".join(failed)
+
+    for folder in (awkward_dir, data_dir("sf0.001")):
+        rows = read_table(spark, folder, "documents").collect()
+        assert_rows(quality_verdicts(spark, folder), [verdict(*row) for row in rows])
+
+
+def test_the_score_query_equals_applying_its_rules_in_python(spark):
+    documents, labels = (read_table(spark, data_dir("sf0.001"), name) for name in ("documents", "labels"))
+    model, expected = fit_quality_model(documents, labels.where("crc32(string(doc_id)) % 5 > 0")), []
+    for doc_id, text, *_ in documents.collect():
+        score = score_by_hand(model, text)
+        expected.append((doc_id, zlib.crc32(b"%d" % doc_id) % 5 == 0, score, int(score >= 0.3)))
+    assert model.weights
+    assert_rows(quality_scores(spark, data_dir("sf0.001")), expected)
+
+
 def test_counts_of_awkward_rows_match_brute_force_in_one_projection(awkward):
     judged = apply_quality_rules(with_clashes(awkward))
     assert_clashes_survive(judged, "kept", "n_words")
@@ -30,6 +84,11 @@ def test_counts_of_awkward_rows_match_brute_force_in_one_projection(awkward):
     assert_rows(counts, [(row[0], *base_counts(row[1])) for row in awkward_rows()])
 
 
+def test_windows_that_differ_only_in_their_middle_are_no_repeats(spark):
+    texts = ["a b 1 2 3 4 c d a b 1 2 x 4 c d", "a b 1 2 3 4 c d a b 1 2 x 4 c d a b 1 2 3 4 c d"]
+    assert_rows(apply_quality_rules(texts_frame(spark, texts)).select("doc_id", "n_repeat_words"), [(0, 0), (1, 16)])
+
+
 def test_verdicts_match_sql(spark):
     assert_matches_sql(quality_verdicts(spark, data_dir("sf0.01")), data_dir("sf0.01"), QUALITY_VERDICTS)
 
@@ -91,11 +150,8 @@ def test_compiled_rules_score_awkward_rows_as_python_does(spark, awkward, awkwar
     scored = score_quality(with_clashes(awkward), model)
     assert_clashes_survive(scored, "score")
     assert not any(step in plan_of(scored) for step in ("Python", "Exchange"))
-    counted = scored.select("score", text_counts(F.col("text")).alias("counts"))
-    for score, *values in counted.select("score", *(ratio.of(F.col("counts")) for ratio in STATISTICS)).collect():
-        sample = dict(zip(STATISTICS, values))
-        met = (w for rule, w in model.weights.items() if all(part.holds(sample[part.statistic]) for part in rule))
-        assert score == pytest.approx(1 / (1 + np.exp(-model.intercept - sum(met))))
+    for text, score in scored.select("text", "score").collect():
+        assert score == pytest.approx(score_by_hand(model, text))
 
 
 @pytest.mark.parametrize(("kept", "low", "high"), [("false", 0.5, 0.5), ("quality = 1", 0.9, 1)])
