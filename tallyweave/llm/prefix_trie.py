@@ -22,7 +22,7 @@ from tallyweave.operators.ordering import number_rows, running_sums
 from tallyweave.operators.sizing import sized_shuffles
 from tallyweave.operators.skew import salted_join
 from tallyweave.sources.tables import local_frame
-from tallyweave.workspace import Generations, freeing_shuffles, materialize
+from tallyweave.workspace import Generations, freeing_shuffles, materialize, temporary_steps
 
 BRANCHES = "conv_id bigint, base_id bigint, n_inherited bigint, n_replaced bigint"
 
@@ -87,15 +87,14 @@ def build_prefix_trie(
         F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))).alias("content"),
     )
     branches = local_frame(spark, [], BRANCHES) if branches is None else branches
-    with sized_shuffles(turns), freeing_shuffles(spark):
-        for monoid in map(monoids, range(_ATTEMPTS)):
-            hashed = stored.withColumn("hashes", monoid.turn_hashes(F.col("content.role"), F.col("content.text")))
-            referenced = hashed.withColumn("last_turn", F.struct("slot", F.col("hashes")[0].alias("hash")))
-            steps = Generations(keep=2)
-            products = steps.store(_stored_products(referenced, monoid))
-            beginnings = steps.store(_beginnings(products, branches, monoid))
-            groups = steps.store(_groups(beginnings))
-            paths = steps.store(_paths(beginnings, groups))
+    results = Generations()
+    for monoid in map(monoids, range(_ATTEMPTS)):
+        hashed = stored.withColumn("hashes", monoid.turn_hashes(F.col("content.role"), F.col("content.text")))
+        referenced = hashed.withColumn("last_turn", F.struct("slot", F.col("hashes")[0].alias("hash")))
+        with sized_shuffles(turns), freeing_shuffles(spark), temporary_steps(spark):
+            products = materialize(_stored_products(referenced, monoid))
+            beginnings = materialize(_beginnings(products, branches, monoid))
+            paths = results.store(_paths(beginnings, materialize(_groups(beginnings))))
             if not _has_collision(paths, referenced):
                 return PrefixTrie(paths.drop("is_mixed"))
     raise RuntimeError(f"fingerprints collided under {_ATTEMPTS} choices of hashes")

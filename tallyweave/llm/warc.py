@@ -30,7 +30,7 @@ from tallyweave.llm.columns import with_fields
 from tallyweave.operators.sizing import shuffle_tasks, sized_shuffles, widened
 from tallyweave.operators.skew import salted_join
 from tallyweave.sources.files import Location, Paths, as_paths, claim_output, literal
-from tallyweave.workspace import freeing_shuffles, materialize
+from tallyweave.workspace import freeing_shuffles, materialize, temporary_steps
 
 MAX_SEGMENT_BYTES = 1 << 23
 
@@ -89,7 +89,7 @@ def write_archives(
         F.coalesce(url_column, F.lit(NO_URL)).cast("binary").alias("url"),
         F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
     )
-    with sized_shuffles(rows), freeing_shuffles(spark):
+    with sized_shuffles(rows), freeing_shuffles(spark), temporary_steps(spark):
         members = _with_originals(rows, min_revisit_bytes).mapInArrow(writer.members, "member binary")
         # Spark ends every row with a separator. The zero that ends each member, the top byte of its size, is it.
         options = {"lineSep": "\0", "maxRecordsPerFile": records_per_file, "compression": "none"}
