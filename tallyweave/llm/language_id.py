@@ -22,6 +22,7 @@ from tallyweave.llm.batches import Words, annotate, bounds_of, code_points, cut_
 from tallyweave.llm.chains import forward_backward, labels_in_chunks
 from tallyweave.llm.columns import unused_name
 from tallyweave.operators.ordering import top_k
+from tallyweave.sources.tables import local_frame
 from tallyweave.workspace import materialize
 
 UNDETERMINED = "und"
@@ -194,12 +195,15 @@ def _sample_passages(documents: DataFrame, max_passages: int, text_column: str,
     labelled = documents.select(F.col(label_column).cast("string"), text_column).toDF("language", "text").dropna()
     hashed, has_letter = labelled.withColumn("draw", F.xxhash64("text")), F.col("text").rlike(_LETTER)
     draws = materialize(hashed.where(has_letter).select("language", "draw").distinct())
-    n_languages = draws.select("language").distinct().count()
-    if n_languages > min(MAX_LANGUAGES, max_passages):
+    sizes = draws.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > min(MAX_LANGUAGES, max_passages):
         raise ValueError(f"{label_column} has more than {min(MAX_LANGUAGES, max_passages)} values")
-    share = max_passages // max(1, n_languages)
-    per_document = min(share, _PASSAGES_PER_DOCUMENT)
-    lowest = F.broadcast(top_k(draws, ["draw"], max(1, share // _PASSAGES_PER_DOCUMENT), ["language"]))
+    share = max_passages // max(1, len(sizes))
+    per_document, n_texts = min(share, _PASSAGES_PER_DOCUMENT), max(1, share // _PASSAGES_PER_DOCUMENT)
+    # Hashes are uniform, so the lowest of a language are all but surely in a range that should hold far more.
+    counted = F.broadcast(local_frame(documents.sparkSession, sizes, "language string, n bigint"))
+    low = draws.join(counted, "language").where((F.col("draw") / 2.0**64 + 0.5) * F.col("n") <= 2 * n_texts + 50)
+    lowest = F.broadcast(top_k(low, ["draw"], n_texts, ["language"]))
     drawn = hashed.join(lowest, ["language", "draw"], "left_semi")
 
     passages = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_PASSAGE), 0)
