@@ -52,28 +52,46 @@ def _echo_words(parts: _Parts) -> Column:
     return F.size(F.array_remove(_neighbours(parts.words, lambda a, b: a == b), False))
 
 
+def _starts_of_repeats(windows: Column) -> Column:
+    """The distinct ``start`` values, ascending, of those structs whose ``key`` another has too."""
+
+    def both_if_equal(a: Column, b: Column) -> Column:
+        return F.when(a["key"] == b["key"], F.array(a["start"], b["start"]))
+
+    pairs = let(F.sort_array(windows), lambda ordered: _neighbours(ordered, both_if_equal))
+    return F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs))))
+
+
 def _repeat_words(parts: _Parts) -> Column:
-    """The words that lie in a window of ``REPEAT_WINDOW`` words which occurs more than once."""
+    """The words that lie in a window of ``REPEAT_WINDOW`` words which occurs more than once.
+
+    Windows are screened by a hash of their first two and last two words, and spelled out only where that repeats.
+    """
     n_windows = F.size(parts.words) - (REPEAT_WINDOW - 1)
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(parts.words, start, REPEAT_WINDOW))
+    def screened(pairs: Column) -> Column:
+        firsts, lasts = F.slice(pairs, 1, n_windows), F.slice(pairs, REPEAT_WINDOW - 1, n_windows)
+        return F.zip_with(firsts, lasts, lambda first, last: F.xxhash64(first, last))
 
-    def both_if_equal(a: Column, b: Column) -> Column:
-        return F.when(a["window"] == b["window"], F.array(a["start"], b["start"]))
+    def keyed(key: Column, start: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"))
+
+    def spelled_out(start: Column) -> Column:
+        return keyed(F.concat_ws(" ", F.slice(parts.words, start + 1, REPEAT_WINDOW)), start)
 
     def words_covered(starts: Column) -> Column:
         advances = _neighbours(starts, lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(advances, F.lit(REPEAT_WINDOW), lambda total, advance: total + advance)
+        first = F.when(F.size(starts) > 0, REPEAT_WINDOW).otherwise(0)
+        return F.aggregate(advances, first, lambda total, advance: total + advance)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        pairs = let(F.sort_array(placed), lambda ordered: _neighbours(ordered, both_if_equal))
-        covered = let(F.sort_array(F.flatten(F.array_compact(pairs))), words_covered)
-        # Most texts repeat no window, which hashing shows faster than sorting.
-        return F.when(F.size(F.array_distinct(windows)) < n_windows, covered).otherwise(0)
+    def count(hashes: Column) -> Column:
+        suspects = _starts_of_repeats(F.transform(hashes, keyed))
+        covered = let(_starts_of_repeats(F.transform(suspects, spelled_out)), words_covered)
+        # Most texts repeat no hash, which a set shows faster than sorting.
+        return F.when(F.size(F.array_distinct(hashes)) < n_windows, covered).otherwise(0)
 
-    return F.when(n_windows > 1, let(F.transform(F.sequence(F.lit(1), n_windows), window_at), count)).otherwise(0)
+    hashes = let(_neighbours(parts.words, lambda a, b: F.xxhash64(a, b)), screened)
+    return F.when(n_windows > 1, let(hashes, count)).otherwise(0)
 
 
 _COUNTS: dict[str, Callable[[_Parts], Column]] = {
