@@ -52,7 +52,7 @@ _COMMONS_LICENCES = {
 _COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "": ""}
 
 # Phrases with which an edited copy of a free licence is no longer that licence.
-_LIMITS = "noncommercial, non commercial, not for commercial, no commercial"
+_LIMITS = "noncommercial, non commercial, not for commercial, no commercial, commercially, nuclear facility"
 
 # Usual ways to forbid commercial use without naming a licence, and the words of each that must be present.
 _BANS = (
@@ -62,6 +62,9 @@ _BANS = (
     ("for noncommercial purposes only", "noncommercial purposes"),
     ("not for commercial use", "not for commercial"),
     ("may not be used for commercial purposes", "not commercial"),
+    ("may not be used commercially", "not used commercially"),
+    ("commercial use is prohibited", "commercial use prohibited"),
+    ("no commercial use", "no commercial use"),
 )
 
 # SPDX identifier, category, the name as notices give it, and the words of the name that must be present.
@@ -110,6 +113,7 @@ permit persons to whom the Software is furnished to do so"""
 _MIT_CONDITION = """, subject to the following conditions: The above copyright
 notice and this permission notice shall be included in all copies or substantial portions of the Software.
 """
+_JSON_CONDITION = "The Software shall be used for Good, not Evil."
 _MIT_DISCLAIMER = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
@@ -194,6 +198,7 @@ def _short_licences() -> Iterator[Template]:
     for identifier, category, grant, rest, required in (
         ("MIT", PERMISSIVE, _MIT_GRANT + _MIT_CONDITION, _MIT_DISCLAIMER, "notice"),
         ("MIT-0", PERMISSIVE, None, _MIT_GRANT + _MIT_DISCLAIMER, ""),
+        ("JSON", RESTRICTED, _MIT_GRANT + _MIT_CONDITION + _JSON_CONDITION, _MIT_DISCLAIMER, "evil"),
         ("ISC", PERMISSIVE, _ISC_GRANT + _ISC_CONDITION, _ISC_DISCLAIMER, "notice"),
         ("0BSD", PERMISSIVE, None, _ISC_GRANT + _ISC_DISCLAIMER, ""),
         ("BSD-2-Clause", PERMISSIVE, _BSD_GRANT, _BSD_DISCLAIMER, ""),
@@ -257,7 +262,11 @@ def _commons_licences() -> Iterator[Template]:
         absent = (term for term in _COMMONS_TERMS if term not in terms)
         excluded = ", ".join(spelled for term in absent for spelled in (term, *_COMMONS_TERMS[term]))
         yield from _notices(identifier, category, short, short, excluded)
+        if short != "CC BY":
+            yield Template(identifier, category, short, short, f"{excluded}, {_DENIALS}", "tag")
         if version:
+            address = f"creativecommons.org/licenses/{terms.lower()}/{version}"
+            yield Template(identifier, category, address, address, excluded, "tag")
             yield _tag(identifier, category, excluded)
         for spelled in product(*(_COMMONS_TERMS[term] for term in terms.split("-"))):
             name = f"Commons {'-'.join(spelled)} {version}"
@@ -267,6 +276,8 @@ def _commons_licences() -> Iterator[Template]:
 
 def _restrictions() -> Iterator[Template]:
     yield Template(ALL_RIGHTS_RESERVED, RESTRICTED, "All rights reserved.", "reserved", form="notice")
+    yield Template("LicenseRef-Proprietary", RESTRICTED, "Proprietary and confidential.", form="notice")
+    yield Template("LicenseRef-Commons-Clause", RESTRICTED, "Commons Clause License Condition", "clause", form="notice")
     either_use = "commercial and non, commercial or non, and noncommercial, or noncommercial, and commercial"
     for text, required in _BANS:
         yield Template("LicenseRef-Non-Commercial", RESTRICTED, text, required, either_use, "notice")

@@ -51,13 +51,14 @@ _POINT = 1 << 2 * _FIELD_BITS
 _MATCH = 2 * _POINT + (1 << _FIELD_BITS)
 
 _FIELDS = """licenses array<struct<license: string, category: string, form: string,
-    coverage: double, start: bigint, end: bigint, matched_text: string>>"""
+    coverage: double, n_added: bigint, start: bigint, end: bigint, matched_text: string>>"""
 _MATCH_TYPE = pa.struct(
     {
         "license": pa.string(),
         "category": pa.string(),
         "form": pa.string(),
         "coverage": pa.float64(),
+        "n_added": pa.int64(),
         "start": pa.int64(),
         "end": pa.int64(),
         "matched_text": pa.string(),
@@ -75,14 +76,14 @@ def scan_licenses(
     """Add the ``licenses`` found in each whole text, in the order of the text, with no shuffle.
 
     A match has the template's ``license``, ``category`` and ``form``; ``coverage``, the share of its words that
-    were found in order, at least ``min_coverage``; its ``start`` and exclusive ``end`` in code points, from 0; and
-    the ``matched_text`` between them. The alignment may stray ``band`` words beyond the hits of the index, and one
-    insertion or gap may be that long or a quarter of the template, whichever is more.
+    were found in order, at least ``min_coverage``; ``n_added``, the other words among those; its ``start`` and
+    exclusive ``end`` in code points, from 0; and the ``matched_text`` between them. The alignment may stray ``band``
+    words beyond the hits of the index, and one insertion or gap may be that long or a quarter of the template.
 
-    A match is ruled out by a missing required word, by an excluded phrase, or, unless it is restricted, if the
-    name in which it ends goes on. A "+" after a version means "or later". Of the rest, where they overlap, the best
-    alignment wins, then the higher coverage, then the earlier template. An "All rights reserved" just ahead of a
-    licence has the category ``formality`` rather than ``restricted``.
+    A match needs its required words and, unless it is restricted, must not end within a longer name. An excluded
+    phrase rules it out, along with any shorter wording of its licence inside it. Of the rest, where they overlap,
+    the best alignment wins, then the higher coverage, then the earlier template. A "+" after a version means "or
+    later". An "All rights reserved" just ahead of a licence is a ``formality`` rather than ``restricted``.
 
     Null and empty texts get an empty list, and a very long one all its matches. Rows are scanned one by one,
     repeated or not, and a column named ``licenses`` is replaced.
@@ -178,8 +179,7 @@ class LicenseIndex:
         words = split_words(texts, "LN")
         numbers, (data, text_bounds) = self._numbers(words), flat_bytes(texts)
         inner_bytes, content = np.flatnonzero((data & 0xC0) == 0x80), data.tobytes()
-        aligned = set(self._alignments(numbers, words.bounds))
-        standing = (match for match in aligned if not self._is_ruled_out(match, words, numbers, content))
+        standing = self._not_ruled_out(set(self._alignments(numbers, words.bounds)), words, numbers, content)
 
         found, next_grant = [[] for _ in range(len(texts))], {}
         for match in reversed(_without_overlaps(standing, len(numbers))):
@@ -194,7 +194,8 @@ class LicenseIndex:
                 name = name.replace("-only", "-or-later")
             origin, *span = places - np.searchsorted(inner_bytes, places)
             matched_text = content[places[1] : places[2]].decode()
-            found[match.text].append((name, category, wording.form, match.coverage, *(span - origin), matched_text))
+            measures = match.coverage, match.end - match.first - round(match.coverage * len(wording.words))
+            found[match.text].append((name, category, wording.form, *measures, *(span - origin), matched_text))
         in_order = pa.array([matches[::-1] for matches in found], pa.list_(_MATCH_TYPE))
         return pa.StructArray.from_arrays([in_order], ["licenses"])
 
@@ -257,17 +258,27 @@ class LicenseIndex:
                         yield _Match(text, template, *alignment)
                     stretches[((steps >= firsts[:, None]) & (steps < ends[:, None])) | ~is_match[:, None]] = -1
 
-    def _is_ruled_out(self, match: _Match, words: Words, numbers: np.ndarray, content: bytes) -> bool:
+    def _not_ruled_out(self, matches: set[_Match], words: Words, numbers: np.ndarray, content: bytes) -> list[_Match]:
+        standing, excluded_up_to = [], defaultdict(int)
+        for match in sorted(matches, key=lambda match: (match.first, -match.end, match.template)):
+            wording = self.wordings[match.template]
+            if not wording.required.issubset(numbers[match.first : match.end].tolist()):
+                continue
+            if self._is_excluded(match, words, numbers, content):
+                excluded_up_to[wording.license] = max(excluded_up_to[wording.license], match.end)
+            is_name = wording.form in ("notice", "tag") and wording.category != RESTRICTED
+            is_last = match.end == words.bounds[match.text + 1]
+            goes_on = is_name and not is_last and _NAME_GOES_ON.match(content, words.ends[match.end - 1])
+            if match.end > excluded_up_to[wording.license] and not goes_on:
+                standing.append(match)
+        return standing
+
+    def _is_excluded(self, match: _Match, words: Words, numbers: np.ndarray, content: bytes) -> bool:
         wording, (text_first, text_end) = self.wordings[match.template], words.bounds[match.text : match.text + 2]
 
         def follows_on(word: int) -> bool:
             return text_first < word < text_end and not _BREAK.search(content, words.ends[word - 1], words.starts[word])
 
-        if not wording.required.issubset(numbers[match.first : match.end].tolist()):
-            return True
-        if match.end < text_end and _NAME_GOES_ON.match(content, words.ends[match.end - 1]):
-            if wording.category != RESTRICTED and wording.form in ("notice", "tag"):
-                return True
         first, end = match.first, match.end
         while first > match.first - _WORDS_BEFORE and follows_on(first):
             first -= 1

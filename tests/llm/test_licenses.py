@@ -83,7 +83,10 @@ def test_notices_that_follow_each_other_are_all_found():
         ("Creative Commons Attribution-NoDerivs 4.0 International License", ["CC-BY-ND-4.0"]),
         ("a Creative Commons Attribution-Noncommercial-No Derivative Works 3.0 US License", ["CC-BY-NC-ND-3.0"]),
         ("the Creative Commons Attribution Non-Commercial License, which permits", ["CC-BY-NC"]),
+        ("Attribution-NonCommercial 4.0 International (CC BY-NC 4.0)", ["CC-BY-NC-4.0"]),
+        ('<a href="https://creativecommons.org/licenses/by-nc-sa/2.5/">', ["CC-BY-NC-SA-2.5"]),
         ("Licensed under CC BY 4.0 (NonCommercial)", []),
+        ("The photos are not licensed under CC BY 4.0", []),
         ("Licensed under CC BY-NC 4.0, a non-commercial licence", ["CC-BY-NC-4.0"]),
         ("Released under the terms of the MIT License", ["MIT"]),
         ("Released under the MIT License for non-commercial use only", ["LicenseRef-Non-Commercial"]),
@@ -116,6 +119,17 @@ def test_a_free_licence_edited_to_forbid_commercial_use_is_restricted():
     assert [match[0] for match in found_in(edited)] == ["LicenseRef-Non-Commercial"]
 
 
+def test_a_sentence_added_between_paragraphs_is_counted_and_can_rule_out_the_grant_before_it():
+    def scanned(added):
+        edited = wording_of("MIT", "text").replace("\nTHE SOFTWARE IS", f"{added}\nTHE SOFTWARE IS")
+        (matches,) = INDEX.scan(pa.array([edited])).field("licenses").to_pylist()
+        return [(match["license"], match["n_added"]) for match in matches]
+
+    assert scanned("Please send a postcard.") == [("MIT", 4)]
+    assert scanned("The Software shall be used for Good, not Evil.") == [("JSON", 0)]
+    assert scanned("Only noncommercial projects qualify.") == []
+
+
 def test_rights_reserved_ahead_of_a_licence_restrict_nothing():
     line = "Copyright (c) Nobody. All rights reserved.\n"
     texts = [line, line + wording_of("BSD-3-Clause", "text"), f"{line}{prose(1)} Released under the MIT License."]
