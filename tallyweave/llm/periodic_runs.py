@@ -43,7 +43,8 @@ def find_periodic_runs(
     words that lie in some run after its first period; each goes with the white space before it.
 
     There is no shuffle, and repeated rows are each searched. A null text is empty and has no runs. A text of any
-    length is searched whole: its longest repetitive stretch takes 100 to 400 bytes a word while it is.
+    length is searched whole, in about 80 bytes a word. A stretch that jumbles a few words without ever looping takes
+    up to 400 a word, for the states that its automaton adds.
     """
     if min_repeats < 2:
         raise ValueError(f"min_repeats must be at least 2, got {min_repeats}")
@@ -54,7 +55,7 @@ def _search(min_length: int, min_repeats: int, texts: pa.Array) -> pa.StructArra
     words = split_at_spaces(texts)
     runs, is_dropped = [[] for _ in range(len(texts))], np.zeros(len(words.entries), bool)
     for text, first, stop in _repetitive_stretches(words, min_length, min_repeats):
-        for start, length, period in maximal_runs(words.entries[first:stop].tolist(), min_length, min_repeats):
+        for start, length, period in maximal_runs(words.entries[first:stop].data, min_length, min_repeats):
             runs[text].append((first + start - words.bounds[text], length, period))
             is_dropped[first + start + period : first + start + length] = True
     n_dropped = np.diff(bounds_of(is_dropped)[words.bounds])
@@ -73,7 +74,8 @@ def _repetitive_stretches(words: Words, min_length: int, min_repeats: int) -> It
     counts = np.diff(run_bounds(hashes[order]))
     is_frequent = np.empty(len(order), bool)
     is_frequent[order] = np.repeat(counts >= min(min_repeats - 1, min_length - gram + 1), counts)
-    is_frequent &= np.arange(gram, len(order) + gram) <= words.bounds[1:][text_of]
+    for words_left in range(1, gram):
+        is_frequent[words.bounds[words.bounds >= words_left] - words_left] = False
 
     bounds = run_bounds(is_frequent, text_of)
     firsts, stops = bounds[:-1], bounds[1:] + gram - 1

@@ -10,6 +10,7 @@ further back than the suffix is long, the two occurrences touch and form a squar
 period, since no occurrence lies between them, and the suffix reaches back to where that period begins.
 """
 
+from array import array
 from collections.abc import Iterator, Sequence
 
 _NONE = -1
@@ -40,9 +41,9 @@ class _Automaton:
     def __init__(self, words: Sequence[int]):
         n_states = len(words) + 1
         self.words = words
-        self.length = list(range(n_states))
+        self.length = array("i", range(n_states))
         self.moves: list[dict[int, int] | None] = [None] * n_states
-        self.link, self.left, self.right, self.above, self.colour = ([_NONE] * n_states for _ in range(5))
+        self.link, self.left, self.right, self.above, self.colour = (array("i", [_NONE]) * n_states for _ in range(5))
 
     def append(self, end: int) -> Iterator[tuple[int, int]]:
         """Take in the word before ``end``, and give the old colour and entered length of each recoloured segment."""
