@@ -119,7 +119,7 @@ def test_a_tie_goes_to_the_first_language_by_name(spark, model):
     assert_rows(identify_languages(texts_frame(spark, ["a b"]), undecided), [(0, "a b", "de", 1 / 3, 0)])
 
 
-@pytest.mark.parametrize("n_languages, unit, n_bytes", [(100, "{} ", 2e6), (3, "{} ", 2e7), (3, "ст", 1e7)])
+@pytest.mark.parametrize("n_languages, unit, n_bytes", [(100, "{} ", 1e6), (3, "{} ", 2e7), (3, "ст", 1e7)])
 def test_memory_stays_within_its_bound_and_the_last_words_still_count(model, n_languages, unit, n_bytes):
     extra = n_languages - len(model.languages)
     wide = language_id.LanguageModel(

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyweave.llm import queries
+from tallyweave.llm.anchor_routing import FAN_OUT
 from tallyweave.llm.passages import shared_passages
 from tallyweave.llm.simhash import drop_near_duplicates
 from tallyweave.operators.sizing import input_bytes
@@ -48,6 +49,14 @@ def test_more_tasks_cost_the_substring_search_no_further_shuffle(spark, awkward,
     assert all(f", {TASKS})" in shuffle for shuffle in routing + joining)
 
 
+def test_each_further_level_of_routing_costs_one_shuffle_up_and_one_down(spark, awkward):
+    texts = awkward.where("doc_id > 10").selectExpr("doc_id", "xxhash64(text) AS version", "binary(text) AS data")
+    (size,) = texts.selectExpr("sum(length(data))").first()
+    # Seven blocks take three levels.
+    with session_settings(spark, {FAN_OUT.key: 2}):
+        assert len(shuffles_run_for(shared_passages(texts, length=50, shard_bytes=size // 60))) == 1 + 2 * 3
+
+
 def test_near_duplicates_are_dropped_in_one_wider_shuffle_of_the_text(awkward):
     expected = drop_near_duplicates(awkward).collect()
     with as_if_large(awkward):
