@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators import friends
+from tallyweave.operators.sizing import is_small
 from tallyweave.sources import friend_files
 from tallyweave.sources.files import Location, Paths, as_paths, claim_output, describe_inputs, literal
 from tallyweave.sources.friend_table import CommonFriendsTable
@@ -35,12 +36,12 @@ def save_inverted_lists(listings: DataFrame, output: str, *, overwrite: bool = F
 
 def pairs_from_lists(spark: SparkSession, lists: Paths) -> DataFrame:
     """Expand saved inverted lists, and nothing else, into ``person_a``, ``person_b``, ``friend`` rows."""
-    return friends.friend_pairs(_saved_edges(spark, lists))
+    return friends.friend_pairs(friends.edge_table(_saved_listings(spark, lists)))
 
 
-def _saved_edges(spark: SparkSession, lists: Paths) -> DataFrame:
+def _saved_listings(spark: SparkSession, lists: Paths) -> DataFrame:
     saved = friend_files.read_inverted_lists(spark, lists)
-    return friends.edge_table(saved.select(F.explode("persons").alias("person"), "friend"))
+    return saved.select(F.explode("persons").alias("person"), "friend")
 
 
 def common_friends(
@@ -94,7 +95,9 @@ def common_friends(
     # An older report that is still to be overwritten must not pass for this run's.
     record.write_json({"inputs": origin, "output": None if report.is_complete() else report.uri})
 
-    friend_files.write_common_friends(_saved_edges(spark, literal(intermediate)), output, mode)
+    # The job's own lists hold each edge once. Large ones are stored as rows, so that a hub's line is parsed once.
+    edges = _saved_listings(spark, literal(intermediate))
+    friend_files.write_common_friends(edges if is_small(edges) else materialize(edges), output, mode)
     return friend_files.read_common_friends(spark, literal(output))
 
 

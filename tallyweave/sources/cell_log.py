@@ -87,7 +87,7 @@ class CellLog(BatchTable):
         if has_regions:
             ranged = rows
         else:
-            ranged = rows.repartition(1) if is_one_task else rows.repartitionByRange(shuffle_tasks(rows), *_ORDER)
+            ranged = rows.coalesce(1) if is_one_task else rows.repartitionByRange(shuffle_tasks(rows), *_ORDER)
         # A maximum is the same however often a task is run again.
         written = Observation()
         observed = ranged.observe(written, F.max("seq").alias("highest_seq"))

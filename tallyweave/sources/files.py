@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_FILES_PER_DIGEST_TASK = 100
+
 Paths = str | PathLike | Sequence[str | PathLike]
 
 
@@ -136,6 +138,8 @@ class TemporaryFolder(Location):
 def describe_inputs(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The absolute input paths, then a digest of the names, sizes and times of their files. No content is read."""
     files = spark.read.format("binaryFile").load(list(paths))
+    if len(files._jdf.inputFiles()) <= _FILES_PER_DIGEST_TASK:
+        files = files.coalesce(1)
     digest = "count(*) || ' files, digest ' || hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
     return [*sorted(Location(spark, path).uri for path in paths), files.selectExpr(digest).collect()[0][0]]
 
