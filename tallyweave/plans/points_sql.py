@@ -164,3 +164,15 @@ SELECT coalesce(written_at, arrived_at)::DATE AS day, cluster, count(*) AS n,
        avg(x) AS mean_x, avg(y) AS mean_y, sum(squared_distance) AS cost
 FROM labelled GROUP BY ALL
 """
+
+POINT_NEIGHBOURS = f"""
+WITH {_POINTS},
+nearest AS (
+    SELECT p.line_id, min({{
+        'squared_distance': (q.x - p.x) * (q.x - p.x) + (q.y - p.y) * (q.y - p.y), 'neighbour_id': q.line_id
+    }}, 5) AS others
+    FROM points p JOIN points q ON p.line_id <> q.line_id GROUP BY p.line_id
+)
+SELECT line_id, rank, other.neighbour_id, other.squared_distance
+FROM (SELECT line_id, generate_subscripts(others, 1) AS rank, unnest(others) AS other FROM nearest)
+"""
