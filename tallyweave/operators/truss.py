@@ -5,8 +5,8 @@ which weakens their other links in turn. Two kinds of step follow such cascades:
 
 - A *sweep* hands every task some triangles with their links' supports, and the task peels them until nothing more
   falls. It rewrites the triangles, so it is repeated only while it removes a good share of them.
-- A *trickle* leaves triangles and supports as they are stored. Each of its passes looks up only the triangles of
-  the links that have just become weak, and subtracts only what has fallen.
+- A *trickle* leaves triangles and supports as they are stored. Each of its passes sends the links that have just
+  become weak to their cached partitions, and shuffles, stores and subtracts only the triangles that have fallen.
 """
 
 from collections.abc import Iterator
