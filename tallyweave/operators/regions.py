@@ -52,3 +52,18 @@ def locate(requests: DataFrame, region_bounds: DataFrame) -> DataFrame:
     ranges = F.broadcast(region_bounds.select("col_family", "region", "first_key", "last_key"))
     inside = requests.join(ranges, "col_family").where("row_key BETWEEN first_key AND last_key")
     return inside.select(*requests.columns, "region")
+
+
+def files_asked_for(file_bounds: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each ``file`` between whose ``first_key`` and ``last_key`` lies a request for its ``col_family``.
+
+    A file of deletes has no family, and concerns them all. There is no range join: the bounds are sorted in among
+    the requested keys, and a file is asked for if the count of those rises between its two.
+    """
+    asked = requests.select("row_key", "col_family").dropna()
+    keys = asked.selectExpr("explode(array(col_family, '')) AS scope", "row_key", "0 AS side").distinct()
+    ends = "coalesce(col_family, '') AS scope", "stack(2, first_key, -1, last_key, 1) AS (row_key, side)", "file"
+    timeline = materialize(file_bounds.selectExpr(*ends).unionByName(keys, allowMissingColumns=True))
+    counted = running_sums(timeline, ["scope", "row_key", "side"], {"n_asked": F.expr("int(side = 0)")})
+    between = counted.where("side != 0").groupBy("file").agg(F.expr("sum(side * n_asked) AS n"))
+    return between.where("n > 0").select("file")

@@ -5,7 +5,7 @@ three times: the key bounds of the files pick the files to open, Parquet's stati
 within them, and its Bloom filters rule out a row group whose range holds a key that it does not have.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +17,10 @@ from tallyweave.settings import ROW_GROUP_BYTES
 from tallyweave.sources.batch_table import BatchTable, Merge
 from tallyweave.sources.files import Location, literal
 from tallyweave.sources.tables import local_frame
+from tallyweave.workspace import temporary_steps
+
+# Up to this many requested keys are handed to Parquet as a filter. More only choose the files to read.
+MAX_PUSHED_KEYS = 1000
 
 _ORDER = ["col_family", "row_key", "qualifier"]
 _FILE_BOUNDS = "file string, col_family string, first_key string, last_key string"
@@ -50,6 +54,13 @@ class CellLog(BatchTable):
         holds_one = F.exists(listed, lambda key: key.between(F.col("first_key"), F.col("last_key")))
         return self._narrowed(holds_one, families).where(F.col("row_key").isin(list(keys)))
 
+    def rows_for(self, requests: DataFrame) -> DataFrame:
+        """Rows that include all that bear on any number of requests for a ``row_key`` and ``col_family``."""
+        asked = requests.select("row_key", "col_family").dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+        if len(asked) > MAX_PUSHED_KEYS:
+            return self._chosen_files(lambda bounds: regions.files_asked_for(bounds, requests))
+        return self.rows_with_keys(*(sorted({row[name] for row in asked}) for name in ("row_key", "col_family")))
+
     def rows_between(self, start: str | None, stop: str | None, families: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`rows_with_keys`, for the rows from ``start`` up to ``stop``. A null or empty bound is open."""
 
@@ -71,14 +82,19 @@ class CellLog(BatchTable):
         return local_frame(self.spark, listed, regions.BOUNDS_SCHEMA)
 
     def _narrowed(self, is_wanted_file: Column, families: Sequence[str] | None) -> DataFrame:
-        """A scan of only those files whose bounds pass a test. Small writes keep no bounds, and are always read."""
+        chosen = self._chosen_files(lambda bounds: _of_families(bounds, families).where(is_wanted_file))
+        return _of_families(chosen, families)
+
+    def _chosen_files(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A scan of only the files chosen by their bounds. Small writes keep no bounds, and are always read."""
         live, files = self._live_writes(), []
         bounded = [write for write in live if self._file_bounds(write.write_id).exists()]
         if bounded:
             folders = (literal(self._file_bounds(write.write_id)) for write in bounded)
-            bounds = _of_families(self.spark.read.schema(_FILE_BOUNDS).parquet(*folders), families)
-            files = [self.folder / unquote(row.file) for row in bounds.where(is_wanted_file).collect()]
-        return _of_families(self._scan([write for write in live if write not in bounded], files), families)
+            with temporary_steps(self.spark):
+                chosen = choose(self.spark.read.schema(_FILE_BOUNDS).parquet(*folders)).collect()
+            files = [self.folder / unquote(row.file) for row in chosen]
+        return self._scan([write for write in live if write not in bounded], files)
 
     def _insert(self, rows: DataFrame, write_id: str) -> None:
         """Rows that have a ``region`` are partitioned by it already."""

@@ -12,9 +12,6 @@ from tallyweave.operators.cells import CELL, DELETE, LOG_SCHEMA, PUT
 from tallyweave.sources.batch_table import BatchTable
 from tallyweave.sources.cell_log import CellLog
 
-# Requests for up to this many rows are answered from those rows' files alone. More would touch most files anyway.
-MAX_POINT_READS = 1000
-
 _FAMILIES = "_families"
 _BEFORE_ANY_PUT = -(2**63)
 
@@ -117,11 +114,7 @@ class CellTable:
 
     def get_many(self, requests: DataFrame) -> DataFrame:
         """Answer requests for a ``row_key`` and ``col_family``, adding a ``qualifier`` and ``cell_value`` per cell."""
-        asked = requests.select("row_key", "col_family").dropna().distinct().limit(MAX_POINT_READS + 1).collect()
-        if len(asked) > MAX_POINT_READS:
-            return cells.get(self.log.rows(), requests)
-        keys, families = ({row[name] for row in asked} for name in ("row_key", "col_family"))
-        return cells.get(self.log.rows_with_keys(sorted(keys), sorted(families)), requests)
+        return cells.get(self.log.rows_for(requests), requests)
 
     def scan(self, start: str | None = None, stop: str | None = None) -> DataFrame:
         """The rows, or those from one key up to another, in byte order, as maps from family to qualifier to value."""

@@ -12,7 +12,7 @@ from tallyweave.operators import regions
 from tallyweave.operators.rekeying import zero_padded
 from tallyweave.session import session_settings
 from tallyweave.settings import ROW_GROUP_BYTES, SHUFFLE_TASK_BYTES, SMALL_INPUT_BYTES
-from tallyweave.sources import cell_table
+from tallyweave.sources import cell_log
 from tallyweave.sources.cell_table import CellTable
 from tallyweave.sources.tables import local_frame
 from tests.support import Stopped, assert_rows, counting_rows, rows_of, stopping_before
@@ -88,10 +88,23 @@ def test_a_few_requests_and_a_short_scan_read_only_their_rows(spark, table, monk
         assert_rows(table.cells(ODD, start="039997").select("row_key"), [("039998",)])
     assert rows["read"] < N_ROWS / 4
     assert_rows(table.get_many(requests.limit(0)), [])
-    monkeypatch.setattr(cell_table, "MAX_POINT_READS", 2)
+    monkeypatch.setattr(cell_log, "MAX_PUSHED_KEYS", 2)
     assert_rows(table.get_many(requests), answers)
 
 
+def test_thousands_of_requests_open_just_the_files_of_their_keys_and_see_deletes(spark, table):
+    table.apply("batch", scattered_puts(spark, 1).unionByName(log_of(spark, delete("000004", 1))))
+    keys = [f"{number:06d}" for number in (*range(3000), 39_998)]
+    requests = local_frame(spark, [(key, "Home") for key in keys], "row_key string, col_family string")
+
+    def is_needed(file):
+        return "Odd" not in file and any(low <= key <= high for low, high in key_ranges([file]) for key in keys)
+
+    stored, opened = table.log.rows().inputFiles(), table.log.rows_for(requests).inputFiles()
+    assert set(opened) == set(filter(is_needed, stored)) and len(opened) <= len(stored) / 2
+    assert_rows(table.get_many(requests).select("row_key"), [(key,) for key in keys[::2] if key != "000004"])
+
+
 def test_puts_and_deletes_read_no_stored_row_even_after_a_stop_or_a_compaction(spark, table, table_name):
     table.apply("batch", scattered_puts(spark, 70))
     with stopping_before(f"{table_name}/_batches"), pytest.raises(Stopped):
