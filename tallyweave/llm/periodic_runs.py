@@ -42,9 +42,10 @@ def find_periodic_runs(
     within each other, and are listed by start, then period. ``collapsed`` is the text without the ``n_dropped``
     words that lie in some run after its first period; each goes with the white space before it.
 
-    There is no shuffle, and repeated rows are each searched. A null text is empty and has no runs. A text of any
-    length is searched whole, in about 80 bytes a word. A stretch that jumbles a few words without ever looping takes
-    up to 400 a word, for the states that its automaton adds.
+    There is no shuffle. Repeated rows are each searched, an empty table stays empty, and columns with the names of
+    the added ones are replaced. A null text is empty and has no runs. A text of any length is searched whole, in
+    about 80 bytes a word. A stretch that jumbles a few words without ever looping takes up to 400 a word, for the
+    states that its automaton adds.
     """
     if min_repeats < 2:
         raise ValueError(f"min_repeats must be at least 2, got {min_repeats}")

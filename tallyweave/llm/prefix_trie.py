@@ -70,7 +70,7 @@ class PrefixTrie:
 def build_prefix_trie(
     turns: DataFrame, branches: DataFrame | None = None, monoids: Callable[[int], TurnMonoid] = TurnMonoid
 ) -> PrefixTrie:
-    """Build the exact trie of rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
+    """Build the exact trie of rows of ``conv_id``, ``turn``, ``role`` and ``text``, whatever else they hold.
 
     A conversation's turns are ordered by ``turn``, null first, then by role and text. A null role or text is
     empty, a repeated row is one more turn, and a row with a null ``conv_id`` is in no conversation. Ids are whole

@@ -75,7 +75,8 @@ def write_archives(
     the smallest. Ids are whole numbers, and go into the field ``X-Page-ID``. ``date`` defaults to the present.
 
     Payloads are text, stored as UTF-8, or binary; null is empty. A null URL becomes ``NO_URL``, and spaces and
-    control characters in one are percent-encoded. Repeated rows give repeated records. No rows give an empty archive.
+    control characters in one are percent-encoded. A record longer than ``segment_bytes`` is cut into segments.
+    Repeated rows give repeated records, no rows an empty archive, and other columns are ignored.
     """
     if not 1 <= segment_bytes <= MAX_SEGMENT_BYTES or chunk_bytes < 1 or records_per_file < 1:
         raise ValueError(f"sizes must be positive, and segment_bytes at most {MAX_SEGMENT_BYTES}")
