@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.llm import multiset_hash
-from tallyweave.llm.multiset_hash import LANES, fingerprint, fingerprint_documents, from_hex, likeness, to_hex
+from tallyweave.llm.multiset_hash import fingerprint, fingerprint_documents, from_hex, likeness, to_hex
 from tallyweave.sources.tables import local_frame
 from tests.llm.brute_force import lanes_of, likeness_of
 from tests.llm.support import assert_clashes_survive, awkward_rows, texts_frame, with_clashes

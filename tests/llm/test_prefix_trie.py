@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.llm.prefix_trie import BRANCHES, build_prefix_trie
