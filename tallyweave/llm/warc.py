@@ -29,6 +29,7 @@ from tallyweave.llm.batches import BATCH_BYTES, bound_batches, flat_bytes
 from tallyweave.llm.columns import with_fields
 from tallyweave.operators.sizing import shuffle_tasks, sized_shuffles, widened
 from tallyweave.operators.skew import salted_join
+from tallyweave.session import session_settings
 from tallyweave.sources.files import Location, Paths, as_paths, claim_output, literal
 from tallyweave.workspace import freeing_shuffles, materialize, temporary_steps
 
@@ -111,7 +112,9 @@ def read_archives(spark: SparkSession, paths: Paths) -> DataFrame:
     ``status`` is ``ok``, or says why the payload is null: ``missing_segment``, ``wrong_length``, ``bad_chunks``,
     ``bad_digest`` or ``no_original``. A file that is not WARC, or is cut short, raises an error.
     """
-    records = materialize(read_records(spark, paths))
+    # The stored records are a whole copy of the archives, which is worth the stronger compression.
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        records = materialize(read_records(spark, paths))
     whole = reassemble(records)
     originals = whole.where("record_type IN ('response', 'resource') OR record_type IS NULL")
     revisits = records.where("record_type = 'revisit'").select(*_PAGE, "original_id")
