@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators.sizing import is_small
 from tallyweave.operators.skew import salted_join, tasks_for_matches
 from tallyweave.settings import TILE_ROWS
 from tallyweave.workspace import materialize
@@ -20,7 +21,7 @@ class Pairs:
         self._key = key
         members = rows.select(key, member.alias("member"))
         side = TILE_ROWS.get(rows.sparkSession)
-        sizes = members.groupBy(key).agg(F.count("*").alias("n"))
+        sizes = (members.coalesce(1) if is_small(rows) else members).groupBy(key).agg(F.count("*").alias("n"))
         largest, self.count = (total or 0 for total in sizes.selectExpr("max(n)", "sum(n / 2 * (n - 1))").collect()[0])
         self.tasks = tasks_for_matches(self.count, rows)
 

@@ -106,7 +106,7 @@ class CellLog(BatchTable):
             ranged = rows.coalesce(1) if is_one_task else rows.repartitionByRange(shuffle_tasks(rows), *_ORDER)
         # A maximum is the same however often a task is run again.
         written = Observation()
-        observed = ranged.observe(written, F.max("seq").alias("highest_seq"))
+        observed = ranged.observe(written, F.max("seq").cast("bigint").alias("highest_seq"))
         super()._insert(observed.sortWithinPartitions(*_ORDER), write_id)
 
         summary = {"highest_seq": None}

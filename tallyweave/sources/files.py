@@ -59,7 +59,7 @@ class Location:
     def name(self) -> str:
         return self._handle.getName()
 
-    @property
+    @cached_property
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
         return self._storage.makeQualified(self._handle).toString()
