@@ -11,16 +11,20 @@ leaves nothing behind.
 import datetime
 import gzip
 import hashlib
-import io
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from os import PathLike
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -48,12 +52,35 @@ _HEADER_COLUMNS = {
     "date": ("warc-date", pa.string()),
     "digest": ("warc-payload-digest", pa.string()),
     "original_id": ("warc-refers-to", pa.string()),
+    "original_url": ("warc-refers-to-target-uri", pa.string()),
+    "original_date": ("warc-refers-to-date", pa.string()),
     "origin_id": ("warc-segment-origin-id", pa.string()),
     "segment": ("warc-segment-number", pa.int64()),
     "total_length": ("warc-segment-total-length", pa.int64()),
 }
 _RECORD = pa.schema({**{name: kind for name, (_, kind) in _HEADER_COLUMNS.items()}, "block": pa.binary()})
 _PAGE = ["page_id", "url", "date", "record_id", "record_type"]
+_HAS_PAYLOAD = "record_type IN ('response', 'resource')"
+
+# No header field holds a line break. Unlike a null, this key is split in a join if very many rows have it.
+_NO_ID = "\n"
+
+# Hadoop hands over a ".gz" file still compressed. The copy of it that comes with Spark uses the longer option name.
+_RAW_BYTES = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
+
+# A record can be found only from the end of the one before it, so no file is split. The stored records are a whole
+# copy of the archives, which is worth the stronger compression.
+_READ_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": 1 << 38,
+    "spark.sql.files.openCostInBytes": 1 << 38,
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+_RENAMING_THREADS = 32
 
 
 def write_archives(
@@ -97,27 +124,27 @@ def write_archives(
         options = {"lineSep": "\0", "maxRecordsPerFile": records_per_file, "compression": "none"}
         members.select(F.col("member").cast("string")).write.options(**options).text(str(path))
     folder = Location(spark, path)
-    for name in folder.names():
-        if name.startswith("part-"):
-            (folder / name).rename(f"{name.removesuffix('.txt')}.warc.gz")
+    parts = [name for name in folder.names() if name.startswith("part-")]
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(lambda name: (folder / name).rename(f"{name.removesuffix('.txt')}.warc.gz"), parts))
 
 
-def read_archives(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_archives(spark: SparkSession, paths: Paths, strict: bool = True) -> DataFrame:
     """A row for every response, resource and revisit in some WARC files, or folders of them.
 
     It has ``page_id``, ``url``, ``date``, ``record_id``, ``record_type`` and the whole ``payload``. A revisit gets
-    the payload of its original, whose ``page_id`` is ``refers_to``. Only transfer framing is removed, not any
-    content encoding. Repeated records give repeated rows.
+    the payload of its original, whose ``page_id`` is ``refers_to``. That is the record whose id it gives; if it
+    gives none, one with its payload digest or the URL and date that it refers to. Only transfer framing is removed,
+    not any content encoding. Repeated records give repeated rows.
 
     ``status`` is ``ok``, or says why the payload is null: ``missing_segment``, ``wrong_length``, ``bad_chunks``,
-    ``bad_digest`` or ``no_original``. A file that is not WARC, or is cut short, raises an error.
+    ``bad_digest`` or ``no_original``. A file that is not WARC, is corrupt or is cut short raises an error if
+    ``strict``. Otherwise each unreadable stretch gives a row whose status is ``damaged`` and whose ``url`` is the
+    file, and the records around it are kept.
     """
-    # The stored records are a whole copy of the archives, which is worth the stronger compression.
-    with session_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
-        records = materialize(read_records(spark, paths))
-    whole = reassemble(records)
-    originals = whole.where("record_type IN ('response', 'resource') OR record_type IS NULL")
-    revisits = records.where("record_type = 'revisit'").select(*_PAGE, "original_id")
+    records = read_records(spark, paths, strict)
+    originals = reassemble(records).where(f"{_HAS_PAYLOAD} OR record_type IS NULL")
+    revisits = _revisits(records)
 
     wanted = materialize(revisits.select(F.col("original_id").alias("record_id")).distinct())
     visited = _with_payloads(originals.join(wanted, "record_id", "left_semi"))
@@ -125,27 +152,27 @@ def read_archives(spark: SparkSession, paths: Paths) -> DataFrame:
     lookup = visited.groupBy(F.col("record_id").alias("original_id")).agg(outcome).select("original_id", "outcome.*")
     resolved = salted_join(revisits, lookup, ["original_id"], "left").fillna({"status": "no_original"})
     pages = _with_payloads(originals).unionByName(resolved, allowMissingColumns=True)
+    if not strict:
+        damage = records.where(F.col("record_type") == warc_format.DAMAGED).selectExpr(*_PAGE, "record_type AS status")
+        pages = pages.unionByName(damage, allowMissingColumns=True)
     return pages.select(*_PAGE, "refers_to", "status", "payload")
 
 
-def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The records and segments just as they are stored, with their main header fields and their ``block``.
+def read_records(spark: SparkSession, paths: Paths, strict: bool = True) -> DataFrame:
+    """Parse archives into a table on shared storage: each record or segment, its main header fields and ``block``.
+
+    A file is one task's work, and is streamed whether it is compressed or not. The task holds a batch of records,
+    or the longest one, however large the file is.
 
-    A file is one task's work. One named ``.gz`` is streamed; any other is loaded whole, up to Spark's 2 GB.
+    Unless ``strict``, an unreadable stretch becomes a record of type ``damaged``, with the file as its ``url`` and
+    the fault as its block. Reading goes on at the next gzip member or, in a plain file, at the next header, which
+    may be one that the damaged record only quoted.
     """
     bound_batches(spark)
-    files, is_gzip = [literal(path) for path in as_paths(paths)], F.col("_metadata.file_name").endswith(".gz")
-    lines = spark.read.text(files, lineSep="\n").where(is_gzip).select(F.concat("value", F.lit("\n")).cast("binary"))
-    others = spark.read.format("binaryFile").load(files).where(~is_gzip).select("content")
-
-    def from_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _record_batches(flat_bytes(batch[0])[0].tobytes() for batch in batches)
-
-    def from_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _record_batches(piece for batch in batches for file in batch[0] for piece in _pieces(file.as_py()))
-
-    schema = from_arrow_schema(_RECORD)
-    return lines.mapInArrow(from_lines, schema).union(others.mapInArrow(from_files, schema))
+    lines = spark.read.options(**_RAW_BYTES).text([literal(path) for path in as_paths(paths)], lineSep="\n")
+    pieces = lines.select("_metadata.file_path", F.concat("value", F.lit("\n")).cast("binary").alias("bytes"))
+    with session_settings(spark, _READ_SETTINGS):
+        return materialize(pieces.mapInArrow(partial(_parse_files, strict), from_arrow_schema(_RECORD)))
 
 
 def reassemble(records: DataFrame) -> DataFrame:
@@ -173,6 +200,32 @@ def reassemble(records: DataFrame) -> DataFrame:
     return whole.select(*kept, "block", status.alias("status")).union(unsegmented)
 
 
+def _revisits(records: DataFrame) -> DataFrame:
+    """The revisits, each with the ``original_id`` that it gives or that its other fields lead to, or ``_NO_ID``.
+
+    Of several originals that fit equally well the greatest id is taken. No payload is read for this.
+    """
+
+    def clues(url: str, date: str) -> Column:
+        """The ways to tell an original, from the surest to the least sure."""
+        capture = F.concat(url, F.lit("\n"), date)
+        return F.array(F.concat(capture, F.lit("\n"), "digest"), "digest", capture)
+
+    revisits = records.where("record_type = 'revisit'")
+    named = revisits.where("original_id IS NOT NULL").select(*_PAGE, "original_id")
+    own_clues = clues("original_url", "original_date").alias("clues")
+    unnamed = revisits.where("original_id IS NULL").select(*_PAGE, own_clues)
+    if unnamed.isEmpty():
+        return named
+    ranked = unnamed.select("clues").distinct().selectExpr("*", "posexplode(clues) AS (rank, clue)")
+    asked = materialize(ranked.dropna())
+    offered = records.where(_HAS_PAYLOAD).select(F.explode(clues("url", "date")).alias("clue"), "record_id").dropna()
+    fitting = salted_join(asked, offered.groupBy("clue").agg(F.max("record_id").alias("id")), ["clue"])
+    best = fitting.groupBy("clues").agg(F.min_by("id", "rank").alias("original_id"))
+    found = salted_join(unnamed, best, ["clues"], "left").drop("clues").fillna({"original_id": _NO_ID})
+    return materialize(named.unionByName(found))
+
+
 def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add ``original``, the id and URL of the page that a row revisits, or null.
 
@@ -254,20 +307,35 @@ def _target(url: bytes) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda character: quote(character[0]), url.decode(errors="replace"))
 
 
-def _pieces(content: bytes) -> Iterator[bytes]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    return iter(lambda: stream.read(BATCH_BYTES), b"")
+def _parse_files(strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file, own in groupby(_pieces(batches), itemgetter(0)):
+        content = warc_format.file_content(file, map(itemgetter(1), own))
+        try:
+            yield from _record_batches(file, warc_format.parse_records(content, strict))
+        except ValueError as error:
+            raise ValueError(f"{file}: {error}") from error
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The lines that each batch has of each file, joined."""
+    for batch in batches:
+        files, (data, bounds) = pc.run_end_encode(batch["file_path"]), flat_bytes(batch["bytes"])
+        cuts = bounds[[0, *files.run_ends.to_pylist()]]
+        for file, start, end in zip(files.values.to_pylist(), cuts, cuts[1:]):
+            yield file, data[start:end].tobytes()
 
 
-def _record_batches(pieces: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+def _record_batches(file: str, records: Iterable[warc_format.Record]) -> Iterator[pa.RecordBatch]:
     def typed(value: str | None, kind: pa.DataType) -> str | int | None:
         if value is None or pa.types.is_string(kind):
             return value
         return int(value) if re.fullmatch(r"-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63 else None
 
     rows, size = [], 0
-    for fields, block in warc_format.parse_records(pieces):
+    for fields, block in records:
         row = {name: typed(fields.get(field), kind) for name, (field, kind) in _HEADER_COLUMNS.items()}
+        if row["record_type"] == warc_format.DAMAGED:
+            row["url"] = file
         rows.append(row | {"block": block})
         size += len(block) + sum(map(len, fields.values()))
         if size >= BATCH_BYTES:

@@ -3,16 +3,30 @@
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, groupby
 
 Fields = Mapping[str, object]
+Record = tuple[dict[str, str], bytes]
+
+# The type of the record that stands in for bytes which could not be read. Its block says what was wrong.
+DAMAGED = "damaged"
 
 _LINE_END = b"\r\n"
 _BLANK_LINE = 2 * _LINE_END
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
 _CHUNK_HEADER = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _END_OF_HTTP_HEADER = re.compile(rb"\r?\n\r?\n")
+_NOT_SPACE = re.compile(rb"\S")
+_LENGTH = re.compile(r"[0-9]{1,20}")
 _MAX_HEADER_BYTES = 1 << 23
+_MAX_BLOCK_BYTES = 2**31 - 1
+
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+
+# Deflate expands at most about a thousandfold, so one step gives no more than 9 MB.
+_INFLATE_STEP = 1 << 13
 
 
 def format_record(fields: Fields, block: bytes) -> bytes:
@@ -21,32 +35,112 @@ def format_record(fields: Fields, block: bytes) -> bytes:
     return f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}\r\n\r\n".encode() + block + _BLANK_LINE
 
 
-def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields and block of each record of a stream, however it is cut into pieces.
+def file_content(name: str, pieces: Iterable[bytes]) -> Iterator[bytes | None]:
+    """The bytes of a file, decompressed if they are gzip. None marks a place where damaged ones were skipped."""
+    pieces, head = iter(pieces), b""
+    while len(head) < len(b"WARC/") and (piece := next(pieces, None)) is not None:
+        head += piece
+    is_gzip = head.startswith(_GZIP_MAGIC) or (name.endswith(".gz") and not head.startswith(b"WARC/"))
+    return _inflate(chain([head], pieces)) if is_gzip else chain([head], pieces)
 
-    A block is delimited by its length alone, so it may hold anything. Broken framing raises a ``ValueError``.
-    """
-    held = bytearray()
+
+def _inflate(pieces: Iterable[bytes]) -> Iterator[bytes | None]:
+    """Decompress one gzip member after another. The end of each is held back until its checksum has passed."""
+    held, member, unchecked = b"", None, b""
     for piece in pieces:
-        held += piece
-        start = 0
-        while (header_end := held.find(_BLANK_LINE, start)) >= 0:
-            fields = _parse_fields(held[start:header_end])
-            if not _VERSION.match(held, start) or not fields.get("content-length", "").isdecimal():
-                raise ValueError(f"not the header of a WARC record: {bytes(held[start : start + 80])}")
-            block_start = header_end + len(_BLANK_LINE)
-            block_end = block_start + int(fields["content-length"])
-            if len(held) < block_end + len(_BLANK_LINE):
+        held, at = held + piece, 0
+        while at < len(held):
+            if member is None:
+                found = held.find(_GZIP_MAGIC, at)
+                start = found if found >= 0 else max(at, len(held) - len(_GZIP_MAGIC) + 1)
+                if held[at:start].strip(b"\0\n"):
+                    yield None
+                at = start
+                if found < 0:
+                    break
+                member = zlib.decompressobj(wbits=31)
+            step = held[at : at + _INFLATE_STEP]
+            try:
+                content = member.decompress(step)
+            except zlib.error:
+                yield None
+                member, unchecked, at = None, b"", at + 1
+                continue
+            at += len(step) - len(member.unused_data)
+            if member.eof:
+                yield unchecked + content
+                member, unchecked = None, b""
+            elif content:
+                yield unchecked
+                unchecked = content
+        held = held[at:]
+    if member is not None or held.strip(b"\0\n"):
+        yield None
+
+
+def parse_records(pieces: Iterable[bytes | None], strict: bool = True) -> Iterator[Record]:
+    """The fields and block of each record of some :func:`file_content`, however it is cut into pieces.
+
+    A block is delimited by its length alone, so it may hold anything. Broken framing raises a ``ValueError`` if
+    ``strict``. Otherwise all that lies before the next well-framed record becomes one record of type ``DAMAGED``.
+    """
+    for is_damage, stretch in groupby(_scan(pieces), lambda found: isinstance(found, ValueError)):
+        if not is_damage:
+            yield from stretch
+        elif strict:
+            raise next(stretch)
+        else:
+            yield {"warc-type": DAMAGED}, str(next(stretch)).encode()
+
+
+def _scan(pieces: Iterable[bytes | None]) -> Iterator[Record | ValueError]:
+    """The records, and the errors between them. No record reaches across skipped bytes."""
+    for is_gap, unbroken in groupby(pieces, lambda piece: piece is None):
+        if is_gap:
+            yield ValueError("the gzip member of a WARC record is corrupt or cut short")
+            continue
+        held = bytearray()
+        for piece in unbroken:
+            held += piece
+            yield from _take_records(held, is_all=False)
+        yield from _take_records(held, is_all=True)
+
+
+def _take_records(held: bytearray, is_all: bool) -> Iterator[Record | ValueError]:
+    """Take from the front of a buffer whatever further bytes could not change."""
+    start = 0
+    while first := _NOT_SPACE.search(held, start):
+        try:
+            record, start = _record_at(held, first.start())
+        except (EOFError, ValueError) as error:
+            if isinstance(error, EOFError) and not is_all:
                 break
-            if not held.startswith(_BLANK_LINE, block_end):
-                raise ValueError(f"WARC record {fields.get('warc-record-id')} does not end where its length says")
-            yield fields, bytes(held[block_start:block_end])
-            start = block_end + len(_BLANK_LINE)
-        if header_end < 0 and len(held) - start > _MAX_HEADER_BYTES:
-            raise ValueError(f"not the header of a WARC record: {bytes(held[start : start + 80])}")
-        del held[:start]
-    if held.strip():
-        raise ValueError(f"an archive ends within a WARC record: {bytes(held[:200])}")
+            yield ValueError(f"{error}: {bytes(held[first.start() : first.start() + 200])}")
+            following = _VERSION.search(held, first.end())
+            start = following.start() if following else max(first.end(), len(held) - len(b"WARC/1.1\r"))
+        else:
+            yield record
+    del held[: first.start() if first else len(held)]
+
+
+def _record_at(held: bytearray, start: int) -> tuple[Record, int]:
+    """A record and its end. An ``EOFError`` means that more bytes might complete it."""
+    header_end = held.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
+    if header_end < 0 and len(held) - start < _MAX_HEADER_BYTES:
+        raise EOFError("an archive ends within the header of a WARC record")
+    fields = _parse_fields(held[start:header_end]) if header_end >= 0 and _VERSION.match(held, start) else {}
+    length = fields.get("content-length", "")
+    if not _LENGTH.fullmatch(length):
+        raise ValueError("not the header of a WARC record")
+    if int(length) > _MAX_BLOCK_BYTES:
+        raise ValueError("a WARC record is longer than a Spark value can be")
+    block_start = header_end + len(_BLANK_LINE)
+    block_end = block_start + int(length)
+    if len(held) < block_end + len(_BLANK_LINE):
+        raise EOFError("an archive ends within a WARC record")
+    if not held.startswith(_BLANK_LINE, block_end):
+        raise ValueError("a WARC record does not end where its length says")
+    return (fields, bytes(held[block_start:block_end])), block_end + len(_BLANK_LINE)
 
 
 def _parse_fields(header: bytes | bytearray) -> dict[str, str]:

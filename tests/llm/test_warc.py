@@ -4,17 +4,21 @@ import datetime
 import gzip
 import random
 import re
+import tracemalloc
 import zlib
+from itertools import repeat
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyweave.llm import warc_format
 from tallyweave.llm.queries import archived_pages
 from tallyweave.llm.queries_sql import ARCHIVED_PAGES
 from tallyweave.llm.warc import NO_URL, read_archives, read_records, write_archives
+from tallyweave.session import session_settings
 from tallyweave.sources.tables import local_frame
 from tests.support import assert_matches_sql, assert_rows, data_dir
 
@@ -60,6 +64,101 @@ def test_broken_framing_is_an_error(stream):
         list(warc_format.parse_records([stream]))
 
 
+def blocks_or_damage(name, data, size):
+    content = warc_format.file_content(name, (data[start : start + size] for start in range(0, len(data), size)))
+    records = warc_format.parse_records(content, strict=False)
+    return [None if fields.get("warc-type") == warc_format.DAMAGED else block for fields, block in records]
+
+
+@pytest.mark.parametrize("size", [1, 7, 10_000])
+@pytest.mark.parametrize("name, pack", [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_a_file_cut_anywhere_keeps_its_whole_records_and_reports_the_cut(name, pack, size):
+    first, second = (pack(record(block, Type="resource")) for block in (LOOKALIKE.encode(), b"second"))
+    assert blocks_or_damage(name, first + second, size) == [LOOKALIKE.encode(), b"second"]
+    for end in range(1, len(second)):
+        assert blocks_or_damage(name, first + second[:end], size) == [LOOKALIKE.encode(), None]
+
+
+@pytest.mark.parametrize("damaged", range(3))
+def test_any_flipped_byte_costs_at_most_its_own_gzip_member(damaged):
+    blocks = [b"first", random.Random(1).randbytes(200), b"third " * 40]
+    members = [gzip.compress(record(block, Type="resource")) for block in blocks]
+    without = [None if number == damaged else block for number, block in enumerate(blocks)]
+    for place in range(len(members[damaged])):
+        data = bytearray(b"".join(members))
+        data[sum(map(len, members[:damaged])) + place] ^= 0x55
+        # Bytes 4 to 9 of a member only say when and where it was made.
+        assert blocks_or_damage("a.gz", bytes(data), 10_000) == (blocks if 4 <= place < 10 else without)
+
+
+@pytest.mark.parametrize("size", [1, 7, 10_000])
+@pytest.mark.parametrize("length", [b"2", b"40", b"4000", b"9" * 15, b"x"])
+def test_a_wrong_length_costs_only_its_own_record(length, size):
+    wrong = record(b"abc").replace(b": 3", b": " + length)
+    assert blocks_or_damage("a", record(b"a") + wrong + record(b"b") + record(b"c"), size) == [b"a", None, b"b", b"c"]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_memory_does_not_grow_with_the_file(pack):
+    piece = pack(record(bytes(1 << 20), Type="resource"))
+    tracemalloc.start()
+    n_records = sum(1 for _ in warc_format.parse_records(warc_format.file_content("a", repeat(piece, 300))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_records == 300 and peak < 20 << 20
+
+
+def test_damaged_files_fail_by_name_or_give_their_sound_records(spark, tiny_batches, tmp_path):
+    noise = random.Random(2).randbytes(30_000)
+    plain = [record(noise, Type="resource", Record_ID=name) for name in "abcdefg"]
+    a, b, c, d, e, _, _ = map(gzip.compress, plain)
+    (tmp_path / "flipped.warc.gz").write_bytes(a + b[:99] + bytes([b[99] ^ 1]) + b[100:] + c)
+    (tmp_path / "cut.warc.gz").write_bytes(d + e[:-50])
+    (tmp_path / "littered.warc").write_bytes(plain[5] + b"litter" + plain[6])
+    (tmp_path / "notes.txt").write_text("no archive")
+    (tmp_path / "empty.warc.gz").touch()
+    with pytest.raises(PythonException, match="cut.warc.gz: an archive ends within a WARC record"):
+        read_archives(spark, tmp_path / "cut.warc.gz")
+
+    # Files stay whole and apart even where the session would split them, and give them all to one task.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.maxPartitionNum": 1}):
+        pages = read_archives(spark, tmp_path, strict=False)
+    sound = [(name, None, "ok", noise) for name in "acdfg"]
+    lost = [(None, file, "damaged", None) for file in ("flipped.warc.gz", "cut.warc.gz", "littered.warc", "notes.txt")]
+    assert_rows(pages.select("record_id", F.substring_index("url", "/", -1), "status", "payload"), sound + lost)
+
+
+def test_revisits_that_name_no_record_find_it_by_digest_or_by_url_and_date(spark, hot, tmp_path):
+    def original(page_id, url, payload):
+        fields = {"WARC-Type": "resource", "WARC-Record-ID": page_id, "X-Page-ID": page_id, "WARC-Date": "Monday"}
+        described = {"WARC-Target-URI": url, "WARC-Payload-Digest": warc_format.labelled_digest(payload)}
+        return warc_format.format_record(fields | described, payload)
+
+    def revisit(name, payload=None, url=None, date=None, original_id=None):
+        target = {"Refers_To": original_id, "Refers_To_Target_URI": url, "Refers_To_Date": date}
+        digest = payload and warc_format.labelled_digest(payload)
+        return record(b"", Type="revisit", Record_ID=name, Payload_Digest=digest, **target)
+
+    records = [
+        *(original(*page) for page in [(1, "/a", b"same"), (2, "/b", b"same"), (3, "/a", b"other")]),
+        *[revisit("digest", b"same")] * 30,
+        revisit("all three", b"same", "/a", "Monday"),
+        revisit("other day", b"same", "/a", "Friday"),
+        revisit("capture", url="/b", date="Monday"),
+        revisit("id", b"same", original_id=1),
+        *[revisit("no clue")] * 30,
+        revisit("unknown", b"new", "/a"),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    expected = [
+        *((name, 2, "ok", b"same") for name in (*["digest"] * 30, "other day", "capture")),
+        *((name, 1, "ok", b"same") for name in ("all three", "id")),
+        *((name, None, "no_original", None) for name in (*["no clue"] * 30, "unknown")),
+    ]
+    revisits = read_archives(spark, tmp_path).where("record_type = 'revisit'")
+    assert_rows(revisits.select("record_id", "refers_to", "status", "payload"), expected)
+
+
 def test_awkward_pages_come_back_whole(spark, hot, tiny_batches, tmp_path):
     rows, folder = awkward_pages(), tmp_path / "odd [name]"
     clashing = {name: F.lit("theirs") for name in ("payload", "content", "original")}
