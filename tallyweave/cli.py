@@ -59,6 +59,16 @@ def _apply(spark: SparkSession, table: str, mutations: str, batch: str) -> None:
     print("applied" if CellTable(spark, table).apply(batch, spark.read.parquet(mutations)) else "already applied")
 
 
+def _put(spark: SparkSession, table: str, values: str, batch: str) -> None:
+    """Upsert a Parquet table of cells so that they override whatever is stored, once per batch name."""
+    print("applied" if CellTable(spark, table).put(batch, spark.read.parquet(values)) else "already applied")
+
+
+def _delete(spark: SparkSession, table: str, keys: str, batch: str) -> None:
+    """Delete the rows that a Parquet table names in its row_key column, once per batch name."""
+    print("applied" if CellTable(spark, table).delete_rows(batch, spark.read.parquet(keys)) else "already applied")
+
+
 def _get(spark: SparkSession, table: str, requests: str, output: str, overwrite: bool) -> None:
     """Answer a Parquet table of row_key and col_family requests."""
     mode = claim_output(spark, output, overwrite, [requests])
@@ -74,6 +84,12 @@ def _scan(
     rows.write.mode(mode).json(output)
 
 
+def _scan_ranges(spark: SparkSession, table: str, scans: str, output: str, overwrite: bool) -> None:
+    """Answer a Parquet table of scan_id, start_key, stop_key and col_family requests."""
+    mode = claim_output(spark, output, overwrite, [scans])
+    CellTable(spark, table).scan_many(spark.read.parquet(scans)).write.mode(mode).parquet(output)
+
+
 def _split(spark: SparkSession, table: str, regions: int) -> None:
     """Compact a wide-column table into balanced key ranges."""
     CellTable(spark, table).split(regions)
@@ -162,12 +178,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("table-create", _create_table, "table", "families+")
     command("table-add-family", _add_family, "table", "family")
-    option = command("table-apply", _apply, "table", "mutations")
-    option("--batch", required=True, help="name under which the batch is remembered")
+    for name, write, rows in [("apply", _apply, "mutations"), ("put", _put, "values"), ("delete", _delete, "keys")]:
+        option = command(f"table-{name}", write, "table", rows)
+        option("--batch", required=True, help="name under which the batch is remembered")
     command("table-get", _get, "table", "requests", "output", "--overwrite")
     option = command("table-scan", _scan, "table", "output", "--by-cell", "--overwrite")
     option("--start", help="first row key")
     option("--stop", help="row key to stop before")
+    command("table-scan-ranges", _scan_ranges, "table", "scans", "output", "--overwrite")
     option = command("table-split", _split, "table")
     option("--regions", type=int, default=32, help="key ranges per family (default %(default)s)")
     option = command("table-rekey", _rekey, "table", "new_table", "reports", "--overwrite")

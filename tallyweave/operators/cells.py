@@ -13,10 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators.key_filter import probably_among
 from tallyweave.operators.ordering import join_runs, number_rows, running_sums, sorted_runs
-from tallyweave.operators.sizing import is_small
-from tallyweave.operators.skew import join_tasks, salted_join, tiled_join
-from tallyweave.workspace import materialize
+from tallyweave.operators.sizing import is_small, shuffle_tasks
+from tallyweave.operators.skew import SaltedRows, join_tasks, salted_join, tiled_join
+from tallyweave.workspace import materialize, materialize_and_count
 
 PUT, DELETE = "put", "delete"
 CELL = ["row_key", "col_family", "qualifier"]
@@ -25,6 +26,9 @@ LOG_SCHEMA = "op string, row_key string, col_family string, qualifier string, ce
 # A long scan is answered in pages of this many rows, which go to different tasks.
 _PAGE_ROWS = 1024
 
+# A row with more cells than this is scanned in parts, unless the caller says otherwise.
+PART_CELLS = 100_000
+
 
 def rejection_reason(families: Sequence[str]) -> Column:
     """Why a mutation cannot be applied to a table with these families, or null if it can."""
@@ -136,10 +140,11 @@ def cells_as_records(cells: DataFrame, columns: Mapping[str, tuple[str, str]]) -
 
 
 def for_requests(log: DataFrame, requests: DataFrame) -> DataFrame:
-    """Cut a large log down to the rows that a small batch of requests names, before it is shuffled."""
-    if is_small(requests) and not is_small(log):
-        return log.join(requests.select("row_key"), "row_key", "left_semi")
-    return log
+    """Cut a large log down to little more than the rows that some requests name, before it is shuffled."""
+    if is_small(log):
+        return log
+    keys = requests.select(F.col("row_key").cast("string"))
+    return log.join(keys, "row_key", "left_semi") if is_small(keys) else probably_among(log, keys, "row_key")
 
 
 def get(log: DataFrame, requests: DataFrame) -> DataFrame:
@@ -184,18 +189,35 @@ def scan_as_text(cells: DataFrame) -> DataFrame:
     return number_rows(rows, ["row_key"], "row_no").select("row_key", "row_no", "n_cells", "cells")
 
 
-def scan_as_maps(cells: DataFrame) -> DataFrame:
+def scan_as_maps(cells: DataFrame, part_cells: int = PART_CELLS) -> DataFrame:
     """Per row, in byte order of the key: ``families``, a map from family to qualifier to value.
 
-    A row becomes a single value, so one with millions of cells is better read as cells.
+    A row with more than ``part_cells`` cells comes in parts of that many, which repeat its key and follow each
+    other in the order of its columns. No task has to hold such a row.
     """
+    if part_cells < 1:
+        raise ValueError(f"part_cells must be at least 1, got {part_cells}")
 
     def as_map(key: str, value: str) -> Column:
         entries = F.collect_list(F.struct(key, value))
         by_key = F.array_sort(entries, lambda a, b: F.when(a[key] < b[key], -1).when(a[key] > b[key], 1).otherwise(0))
         return F.map_from_entries(by_key)
 
-    by_family = cells.repartitionByRange("row_key").groupBy("row_key", "col_family")
+    parts, part = _in_parts(cells.select(*CELL, "cell_value"), part_cells), ["row_key", "part"]
+    by_family = parts.repartitionByRange(shuffle_tasks(cells), *part).groupBy(*part, "col_family")
     families = by_family.agg(as_map("qualifier", "cell_value").alias("columns"))
-    rows = families.groupBy("row_key").agg(as_map("col_family", "columns").alias("families"))
-    return rows.sortWithinPartitions("row_key")
+    rows = families.groupBy(*part).agg(as_map("col_family", "columns").alias("families"))
+    return rows.sortWithinPartitions(*part).drop("part")
+
+
+def _in_parts(cells: DataFrame, part_cells: int) -> DataFrame:
+    """Add the ``part`` of its row, from 0, that each cell is in. Only the cells of wide rows are numbered for this."""
+    stored = materialize(cells)
+    widths = stored.groupBy("row_key").agg(F.count("*").alias("width"))
+    wide, n_wide = materialize_and_count(widths.where(F.col("width") > part_cells).drop("width"))
+    if not n_wide:
+        return stored.withColumn("part", F.lit(0))
+    by_row = SaltedRows(stored, ["row_key"])
+    numbered = number_rows(by_row.join(wide, "left_semi"), ["col_family", "qualifier"], "place", ["row_key"])
+    parted = numbered.withColumn("part", F.expr(f"(place - 1) div {part_cells}")).drop("place")
+    return parted.unionByName(by_row.join(wide, "left_anti").withColumn("part", F.lit(0)))

@@ -1,5 +1,7 @@
 """Cutting each family of a wide-column table into *regions*: ranges of whole rows with about equally many cells."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +69,24 @@ def files_asked_for(file_bounds: DataFrame, requests: DataFrame) -> DataFrame:
     counted = running_sums(timeline, ["scope", "row_key", "side"], {"n_asked": F.expr("int(side = 0)")})
     between = counted.where("side != 0").groupBy("file").agg(F.expr("sum(side * n_asked) AS n"))
     return between.where("n > 0").select("file")
+
+
+def files_scanned(file_bounds: DataFrame, scans: DataFrame, families: Sequence[str]) -> DataFrame:
+    """Each ``file`` whose bounds meet a scan from a ``start_key`` up to a ``stop_key`` in its ``col_family``.
+
+    A scan without a family reads all the ``families``, and a null or empty bound is open. As in
+    :func:`files_asked_for`, there is no range join: a file is met if more scans have started by its last key than
+    have stopped by its first.
+    """
+    bounded = scans.selectExpr("col_family", "coalesce(start_key, '') AS start", "nullif(stop_key, '') AS stop")
+    own = F.when(F.col("col_family").isNull(), F.lit(list(families))).otherwise(F.array("col_family"))
+    scoped = bounded.where("stop IS NULL OR start < stop").withColumn("scope", F.explode(F.array_append(own, "")))
+    ends = scoped.selectExpr("scope", "stack(2, start, 1, 0, stop, 0, 1) AS (row_key, starts, stops)")
+    events = ends.groupBy("scope", "row_key").agg(F.sum("starts").alias("starts"), F.sum("stops").alias("stops"))
+    edges = "coalesce(col_family, '') AS scope", "stack(2, first_key, false, last_key, true) AS (row_key, is_last)"
+    marks = file_bounds.selectExpr(*edges, "file", "0 AS starts", "0 AS stops")
+    timeline = materialize(marks.unionByName(events, allowMissingColumns=True))
+    so_far = {"n_started": F.col("starts"), "n_stopped": F.col("stops")}
+    counted = running_sums(timeline, ["scope", F.asc_nulls_last("row_key"), F.asc_nulls_first("file")], so_far)
+    meeting = counted.dropna(subset="file").groupBy("file").agg(F.expr("sum(if(is_last, n_started, -n_stopped)) AS n"))
+    return meeting.where("n > 0").select("file")

@@ -39,3 +39,6 @@ BORDERLAND_POINTS = Setting("spark.tallyweave.borderlandPoints", 20_000_000)
 
 # Size of a Parquet row group in a wide-column table, which is the most that a read of one row takes from a file.
 ROW_GROUP_BYTES = Setting("spark.tallyweave.rowGroupBytes", 8 << 20)
+
+# Words of 64 bits in the Bloom filter that is broadcast in place of a large batch of requested keys.
+KEY_FILTER_WORDS = Setting("spark.tallyweave.keyFilterWords", 1 << 20)

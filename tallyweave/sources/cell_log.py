@@ -26,9 +26,15 @@ _ORDER = ["col_family", "row_key", "qualifier"]
 _FILE_BOUNDS = "file string, col_family string, first_key string, last_key string"
 _MIN_FILTER_BYTES = 2048
 
+# Whether a read concerns anything from a first to a last key, both in UTF-8.
+_Meets = Callable[[bytes, bytes], bool]
+
 
 class CellLog(BatchTable):
-    """Batches of mutations. With each write, before it takes effect, go its highest ``seq`` and its files' bounds."""
+    """Batches of mutations. With each write, before it takes effect, go its highest ``seq`` and its key bounds.
+
+    A large write has bounds for each file, and a small one a single pair in its summary.
+    """
 
     def __init__(self, spark: SparkSession, name: str, schema: str, merge: Merge):
         row_group = ROW_GROUP_BYTES.get(spark)
@@ -52,7 +58,11 @@ class CellLog(BatchTable):
         """The puts to a few rows, in some families or in all, and the deletes of those rows."""
         listed = F.lit(list(keys)).cast("array<string>")
         holds_one = F.exists(listed, lambda key: key.between(F.col("first_key"), F.col("last_key")))
-        return self._narrowed(holds_one, families).where(F.col("row_key").isin(list(keys)))
+
+        def meets(first: bytes, last: bytes) -> bool:
+            return any(first <= str(key).encode() <= last for key in keys)
+
+        return self._narrowed(holds_one, meets, families).where(F.col("row_key").isin(list(keys)))
 
     def rows_for(self, requests: DataFrame) -> DataFrame:
         """Rows that include all that bear on any number of requests for a ``row_key`` and ``col_family``."""
@@ -67,9 +77,16 @@ class CellLog(BatchTable):
         def overlaps(low: str, high: str) -> Column:
             return (F.col(high) >= (start or "")) & (F.col(low) < stop if stop else F.lit(True))
 
+        def meets(first: bytes, last: bytes) -> bool:
+            return last >= (start or "").encode() and (not stop or first < stop.encode())
+
         if not start and not stop:
             return _of_families(self.rows(), families)
-        return self._narrowed(overlaps("first_key", "last_key"), families).where(overlaps("row_key", "row_key"))
+        return self._narrowed(overlaps("first_key", "last_key"), meets, families).where(overlaps("row_key", "row_key"))
+
+    def rows_scanned(self, scans: DataFrame, families: Sequence[str]) -> DataFrame:
+        """Rows that include all that bear on any number of scans of a table with these families."""
+        return self._chosen_files(lambda bounds: regions.files_scanned(bounds, scans, families))
 
     def split(self, n_regions: int) -> None:
         """Compact the log into files that each lie within one region, and keep the regions' bounds with them."""
@@ -81,12 +98,17 @@ class CellLog(BatchTable):
         listed = [region for summary in summaries for region in summary.get("regions", [])]
         return local_frame(self.spark, listed, regions.BOUNDS_SCHEMA)
 
-    def _narrowed(self, is_wanted_file: Column, families: Sequence[str] | None) -> DataFrame:
-        chosen = self._chosen_files(lambda bounds: _of_families(bounds, families).where(is_wanted_file))
+    def _narrowed(self, is_wanted_file: Column, meets: _Meets, families: Sequence[str] | None) -> DataFrame:
+        chosen = self._chosen_files(lambda bounds: _of_families(bounds, families).where(is_wanted_file), meets)
         return _of_families(chosen, families)
 
-    def _chosen_files(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """A scan of only the files chosen by their bounds. Small writes keep no bounds, and are always read."""
+    def _chosen_files(self, choose: Callable[[DataFrame], DataFrame], meets: _Meets | None = None) -> DataFrame:
+        """A scan of only the files chosen by their bounds, and of the small writes that ``meets`` leaves in."""
+
+        def is_needed(write_id: str) -> bool:
+            keys = meets and (self._summary(write_id).read_json() or {}).get("hex_keys")
+            return not keys or meets(*map(bytes.fromhex, keys.split("-")))
+
         live, files = self._live_writes(), []
         bounded = [write for write in live if self._file_bounds(write.write_id).exists()]
         if bounded:
@@ -94,7 +116,7 @@ class CellLog(BatchTable):
             with temporary_steps(self.spark):
                 chosen = choose(self.spark.read.schema(_FILE_BOUNDS).parquet(*folders)).collect()
             files = [self.folder / unquote(row.file) for row in chosen]
-        return self._scan([write for write in live if write not in bounded], files)
+        return self._scan([write for write in live if write not in bounded and is_needed(write.write_id)], files)
 
     def _insert(self, rows: DataFrame, write_id: str) -> None:
         """Rows that have a ``region`` are partitioned by it already."""
@@ -104,10 +126,11 @@ class CellLog(BatchTable):
             ranged = rows
         else:
             ranged = rows.coalesce(1) if is_one_task else rows.repartitionByRange(shuffle_tasks(rows), *_ORDER)
-        # A maximum is the same however often a task is run again.
-        written = Observation()
-        observed = ranged.observe(written, F.max("seq").cast("bigint").alias("highest_seq"))
-        super()._insert(observed.sortWithinPartitions(*_ORDER), write_id)
+        # Minima and maxima are the same however often a task is run again.
+        written, extremes = Observation(), [F.max("seq").cast("bigint").alias("highest_seq")]
+        if is_one_task:
+            extremes.append(F.expr("hex(min(row_key)) || '-' || hex(max(row_key)) AS hex_keys"))
+        super()._insert(ranged.observe(written, *extremes).sortWithinPartitions(*_ORDER), write_id)
 
         summary = {"highest_seq": None}
         if self._partition(write_id).exists():

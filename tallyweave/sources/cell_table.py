@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators import cell_history, cells
-from tallyweave.operators.cells import CELL, DELETE, LOG_SCHEMA, PUT
+from tallyweave.operators.cells import CELL, DELETE, LOG_SCHEMA, PART_CELLS, PUT
 from tallyweave.sources.batch_table import BatchTable
 from tallyweave.sources.cell_log import CellLog
 
 _FAMILIES = "_families"
 _BEFORE_ANY_PUT = -(2**63)
+_LAST_SEQ = 2**63 - 1
 
 
 class CellTable:
@@ -84,7 +85,10 @@ class CellTable:
         return self.apply(batch, _as_mutations(keys.withColumns(no_cell), DELETE, self._next_seq()))
 
     def _next_seq(self) -> Column:
-        return F.lit(max(self.log.highest_seq() or 0, 0) + 1)
+        highest = max(self.log.highest_seq() or 0, 0)
+        if highest == _LAST_SEQ:
+            raise ValueError(f"{self.log.name} holds the highest possible seq, so no write can be newer")
+        return F.lit(highest + 1)
 
     def compact(self) -> None:
         """Rewrite the table without overwritten and deleted values. No read changes, even if this stops midway."""
@@ -108,17 +112,24 @@ class CellTable:
         """
         return cells.current_cells(self.log.rows_between(start, stop, None if family is None else [family]))
 
-    def get(self, row_key: str, family: str) -> DataFrame:
-        """One family of one row, from one region and from the row's place in each batch written since."""
-        return cells.current_cells(self.log.rows_with_keys([row_key], [family]))
+    def get(self, row_key: str, family: str | None = None) -> DataFrame:
+        """One row, or one family of it, from its region and from its place in each batch written since."""
+        return cells.current_cells(self.log.rows_with_keys([row_key], None if family is None else [family]))
 
     def get_many(self, requests: DataFrame) -> DataFrame:
         """Answer requests for a ``row_key`` and ``col_family``, adding a ``qualifier`` and ``cell_value`` per cell."""
         return cells.get(self.log.rows_for(requests), requests)
 
-    def scan(self, start: str | None = None, stop: str | None = None) -> DataFrame:
-        """The rows, or those from one key up to another, in byte order, as maps from family to qualifier to value."""
-        return cells.scan_as_maps(self.cells(start=start, stop=stop))
+    def scan(self, start: str | None = None, stop: str | None = None, part_cells: int = PART_CELLS) -> DataFrame:
+        """The rows, or those from one key up to another, in byte order, as maps from family to qualifier to value.
+
+        A row with more than ``part_cells`` cells comes as several consecutive ones with the same key.
+        """
+        return cells.scan_as_maps(self.cells(start=start, stop=stop), part_cells)
+
+    def scan_many(self, scans: DataFrame) -> DataFrame:
+        """Answer a table of scans as :func:`cells.scan_ranges` does, opening only the files that they meet."""
+        return cells.scan_ranges(cells.current_cells(self.log.rows_scanned(scans, self.families())), scans)
 
 
 class VersionedCellTable(CellTable):

@@ -1,5 +1,6 @@
 """What reads and writes of a stored wide-column table touch, its regions, and its migration. All rows are made up."""
 
+import random
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.jobs import cells as jobs
-from tallyweave.operators import regions
+from tallyweave.operators import cells, regions
 from tallyweave.operators.rekeying import zero_padded
 from tallyweave.session import session_settings
-from tallyweave.settings import ROW_GROUP_BYTES, SHUFFLE_TASK_BYTES, SMALL_INPUT_BYTES
+from tallyweave.settings import KEY_FILTER_WORDS, ROW_GROUP_BYTES, SHUFFLE_TASK_BYTES, SMALL_INPUT_BYTES
 from tallyweave.sources import cell_log
 from tallyweave.sources.cell_table import CellTable
 from tallyweave.sources.tables import local_frame
@@ -20,6 +21,7 @@ from tests.test_cells import delete, log_of, put
 
 ODD = "Odd/name, =% [+é]"
 N_ROWS = 20_000
+SCANS = "scan_id bigint, start_key string, stop_key string, col_family string"
 
 
 @pytest.fixture
@@ -105,6 +107,91 @@ def test_thousands_of_requests_open_just_the_files_of_their_keys_and_see_deletes
     assert_rows(table.get_many(requests).select("row_key"), [(key,) for key in keys[::2] if key != "000004"])
 
 
+@pytest.mark.parametrize("n_words, most_extra", [(1, 2 * N_ROWS), (200, N_ROWS / 20)])
+def test_too_many_keys_to_broadcast_still_thin_the_log_without_shuffling_it(spark, hot, n_words, most_extra):
+    log = scattered_puts(spark, 1)
+    requests = log.where("int(row_key) % 40 = 0").select("row_key", "col_family")
+    with session_settings(spark, {KEY_FILTER_WORDS.key: n_words}):
+        thinned = cells.for_requests(log, requests)
+        assert_rows(cells.get(log, requests), [(key, family, "q", f"{key}/1") for key, family in rows_of(requests)])
+    with counting_rows(spark) as rows:
+        n_kept = len(rows_of(thinned))
+    assert rows["shuffled"] == 0 and 0 <= n_kept - requests.count() <= most_extra
+
+
+def test_reads_leave_out_the_small_writes_to_other_keys(spark, table):
+    with session_settings(spark, {SMALL_INPUT_BYTES.key: SMALL_INPUT_BYTES.default}):
+        for number, keys in enumerate([["", "a"], ["c", "e"], ["\uffff"], ["😀"]]):
+            table.put(f"batch {number}", log_of(spark, *(put(key, "q", "v", None) for key in keys)))
+        table.put("odd", log_of(spark, put("c", "r", "w", None, ODD)))
+        table.delete_rows("gone", log_of(spark, delete("e", None)))
+    n_files = {"": 1, "b": 0, "c": 2, "d": 1, "e": 2, "😀": 1}
+    assert {key: len(table.log.rows_with_keys([key]).inputFiles()) for key in n_files} == n_files
+    assert len(table.log.rows_between("f", "😀").inputFiles()) == 1
+    assert_rows(table.get("c").drop("seq"), [("c", "Home", "q", "v"), ("c", ODD, "r", "w")])
+    assert_rows(table.get("e"), [])
+    assert_rows(table.cells("Home", "a", "😀").select("row_key"), [("a",), ("c",), ("\uffff",)])
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_files_that_scans_meet_equal_brute_force(spark, seed):
+    chance, keys = random.Random(seed), [f"{number:02d}" for number in range(60)]
+    spans = [*zip(keys, keys), *zip(keys, keys[2:])]
+    files = [(f"{family} {span}", family, *span) for family in ("A", "B", None) for span in spans]
+    ranges = [(keys[low], keys[low + chance.randint(-1, 3)]) for low in chance.choices(range(1, 57), k=12)]
+    ranges += [(None, "02"), ("", "01"), ("58", None), ("59", "")]
+    scans = [(number, *bounds, chance.choice(["A", "B", None])) for number, bounds in enumerate(ranges)] * 2
+
+    def is_met(family, first, last):
+        own = ((start, stop) for _, start, stop, asked in scans if None in (family, asked) or family == asked)
+        return any((start or "") <= last and max(start or "", first) < (stop or "~") for start, stop in own)
+
+    bounds = local_frame(spark, files, "file string, col_family string, first_key string, last_key string")
+    expected = [(file,) for file, *described in files if is_met(*described)]
+    assert 0 < len(expected) < len(files)
+    assert_rows(regions.files_scanned(bounds, local_frame(spark, scans, SCANS), ["A", "B"]), expected)
+
+
+def test_a_batch_of_scans_opens_just_the_files_it_meets_and_sees_later_writes(spark, table):
+    table.apply("batch", scattered_puts(spark, 1).unionByName(log_of(spark, delete("000004", 1))))
+    table.put("later", log_of(spark, put("000005", "r", "new", None)))
+    asked = [(1, None, "000006", "Home"), (2, "039997", "", None), (3, "03", "01", None), (4, None, None, "Unknown")]
+    scans = local_frame(spark, asked, SCANS)
+
+    def is_needed(file):
+        return any(high >= "039997" or (low < "000006" and "Odd" not in file) for low, high in key_ranges([file]))
+
+    stored, opened = table.log.rows().inputFiles(), table.log.rows_scanned(scans, table.families()).inputFiles()
+    assert set(opened) == set(filter(is_needed, stored)) < set(stored)
+    expected = [
+        *((1, row_no, key, "Home", "q", f"{key}/1") for row_no, key in [(1, "000000"), (2, "000002")]),
+        (1, 3, "000005", "Home", "r", "new"),
+        *((2, 1, "039998", family, "q", "039998/1") for family in ("Home", ODD)),
+    ]
+    assert_rows(table.scan_many(scans), expected)
+    assert_rows(table.scan_many(scans.limit(0)), [])
+
+
+def test_a_wide_row_is_scanned_in_ordered_parts_by_several_tasks(spark, hot):
+    widths = {"a": 1, "b": 95, "c": 5, "d": 6}
+    columns = [(key, family, f"{n:03d}") for key, width in widths.items() for family in "AB" for n in range(width)]
+    stored = [(*column, "/".join(column)) for column in columns]
+    shuffled = random.Random(1).sample(stored, len(stored))
+    given = local_frame(spark, shuffled, "row_key string, col_family string, qualifier string, cell_value string")
+    with session_settings(spark, {SHUFFLE_TASK_BYTES.key: 2000}):
+        parts = cells.scan_as_maps(given, part_cells=10).withColumn("task", F.spark_partition_id()).collect()
+    found = [[(key, name, *cell) for name, own in maps.items() for cell in own.items()] for key, maps, _ in parts]
+    assert [cell for part in found for cell in sorted(part)] == stored
+    assert list(map(len, found)) == [2, *[10] * 19, 10, 10, 2]
+    assert len({task for key, _, task in parts if key == "b"}) > 1
+
+
+def test_no_write_pretends_to_be_newer_than_the_highest_possible_seq(spark, table):
+    table.apply("batch", log_of(spark, put("1", "q", "v", 2**63 - 1)))
+    with pytest.raises(ValueError, match="highest possible seq"):
+        table.put("newer", log_of(spark, put("1", "q", "a", None)))
+
+
 def test_puts_and_deletes_read_no_stored_row_even_after_a_stop_or_a_compaction(spark, table, table_name):
     table.apply("batch", scattered_puts(spark, 70))
     with stopping_before(f"{table_name}/_batches"), pytest.raises(Stopped):

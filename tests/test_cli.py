@@ -99,6 +99,19 @@ def test_table_commands(spark, run, table_name, tmp_path):
     assert [run("table-drop", table_name, *flags) for flags in ([], [], ["--if-exists"])] == [0, 1, 0]
 
 
+def test_put_delete_and_range_commands(spark, run, table_name, tmp_path):
+    both = write_puts(tmp_path / "both.parquet", ("1", "Home", "Province", "North"), ("2", "Home", "Province", "South"))
+    first = write_puts(tmp_path / "first.parquet", ("1", "Home", "Province", "North"))
+    scans = "SELECT 9L AS scan_id, '1' AS start_key, '' AS stop_key, 'Home' AS col_family"
+    spark.sql(scans).write.parquet(str(tmp_path / "scans"))
+    assert run("table-create", table_name, "Home") == 0
+    assert run("table-put", table_name, both, "--batch", "values") == 0
+    assert run("table-delete", table_name, first, "--batch", "gone") == 0
+    assert run("table-put", table_name, both, "--batch", "values") == 0
+    assert run("table-scan-ranges", table_name, tmp_path / "scans", tmp_path / "found") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "found")), [(9, 1, "2", "Home", "Province", "South")])
+
+
 def test_query_command(spark, run, odd_dir, tmp_path):
     assert run("query", "friend_degrees", odd_dir, "--output", tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
