@@ -6,6 +6,7 @@ linking clumps rather than points. Only the spots of light clumps count their ne
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _CELL = ["cell_x", "cell_y"]
 # Two clumps, each by its lowest core id, as an edge of a graph.
 _LINK = ["person", "friend"]
 
+# Some of the spots that one side of a link has. The name is that of the side, with a hex digit for every split.
+_PIECE = [*_LINK, "piece"]
+
 
 def density_clusters(points: DataFrame, squared_radius: float, min_points: int, key: str = "line_id") -> DataFrame:
     """Per point: its ``key``, its ``role`` and its ``cluster``.
@@ -88,13 +92,9 @@ def _clusters_of_clumps(core: DataFrame, squared_radius: float) -> DataFrame:
     The boxes around the core spots of two clumps mostly show that they are linked, or cannot be. Only for the
     other pairs of clumps are spots looked at.
     """
-    extent = (extreme(axis).alias(f"{extreme.__name__}_{axis}") for extreme in (F.min, F.max) for axis in XY)
-    boxes = materialize(core.groupBy("clump", *_CELL).agg(F.min("id").alias("first"), *extent))
+    boxes = materialize(core.groupBy("clump", *_CELL).agg(F.min("id").alias("first"), *_extent()))
     ones, others = (boxes.select(*_CELL, F.struct(*boxes.drop(*_CELL).columns).alias(side)) for side in "ab")
-    beside = _in_nearby_cells(ones).join(others, _CELL).where("a.first < b.first")
-    gaps = (F.expr(f"greatest(0, a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis})") for axis in XY)
-    spans = (F.expr(f"greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})") for axis in XY)
-    possible = beside.where(_within(*gaps, squared_radius)).withColumn("is_sure", _within(*spans, squared_radius))
+    possible = _in_reach(_in_nearby_cells(ones).join(others, _CELL).where("a.first < b.first"), squared_radius)
     pairs = materialize(possible.selectExpr("a.first AS person", "b.first AS friend", "a", "b", "is_sure"))
 
     touching = _touching(core, pairs.where("NOT is_sure"), squared_radius)
@@ -103,36 +103,91 @@ def _clusters_of_clumps(core: DataFrame, squared_radius: float) -> DataFrame:
     return joined.select("clump", F.coalesce("component", "first").alias("cluster"))
 
 
+def _extent() -> list[Column]:
+    return [F.expr(f"{extreme}({axis}) AS {extreme}_{axis}") for extreme in ("min", "max") for axis in XY]
+
+
+def _in_reach(pairs: DataFrame, squared_radius: float) -> DataFrame:
+    """The pairs of boxes ``a`` and ``b`` that may hold two near spots, with ``is_sure`` if any two would be."""
+    gaps = (F.expr(f"greatest(0, a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis})") for axis in XY)
+    spans = (F.expr(f"greatest(a.max_{axis} - b.min_{axis}, b.max_{axis} - a.min_{axis})") for axis in XY)
+    return pairs.where(_within(*gaps, squared_radius)).withColumn("is_sure", _within(*spans, squared_radius))
+
+
+def _are_near(one: Column, other: Column, squared_radius: float) -> Column:
+    return _within(*(one[axis] - other[axis] for axis in XY), squared_radius)
+
+
 def _touching(core: DataFrame, pairs: DataFrame, squared_radius: float) -> DataFrame:
     """The pairs of clumps that have two near spots, without listing those: at most one row per pair and tile.
 
     One aggregation finds the spot of each clump that is nearest to the middle of the other, and those two settle
-    nearly all pairs of dense clumps. The rest compare their facing spots in tiles, each of which stops at a hit.
+    nearly all pairs of dense clumps. The rest split their facing spots into ever smaller pieces, and follow only
+    the pairs of pieces whose boxes are within reach. Two pieces are compared once they make a tile. Dense clumps
+    that just miss each other thus part after a few splits, however many spots they have.
     """
-
-    def are_near(one: Column, other: Column) -> Column:
-        return _within(*(one[axis] - other[axis] for axis in XY), squared_radius)
-
     leads = (F.expr(f"min(if(side = '{side}', struct(to_middle, x, y), NULL)) AS lead_{side}") for side in "ab")
-    tile = TILE_ROWS.get(core.sparkSession)
-    n_blocks = (F.expr(f"ceil(count_if(side = '{side}') / {tile}) AS n_{side}") for side in "ab")
-    summaries = _facing(core, pairs, squared_radius).groupBy(*_LINK).agg(*leads, *n_blocks).where("n_a > 0 AND n_b > 0")
-    is_settled = are_near(F.col("lead_a"), F.col("lead_b")).alias("is_settled")
-    tried = materialize(summaries.select(*_LINK, "n_a", "n_b", is_settled))
-
-    spots = materialize(_facing(core, pairs.join(tried.where("NOT is_settled"), _LINK), squared_radius))
-    on = [*_LINK, "block_a", "block_b"]
-
-    def strips(side: str, across: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(*XY), f"n_{side}").alias(f"block_{side}")
-        own = spots.where(F.col("side") == side).groupBy(*_LINK, block, f"n_{across}")
-        blocks = own.agg(F.collect_list(F.struct(*XY)).alias(side))
-        copies = blocks.withColumn(f"block_{across}", F.expr(f"explode(sequence(0, n_{across} - 1))"))
-        return copies.select(*on, side).repartition(join_tasks(spots), *on)
-
-    has_hit = F.exists("a", lambda one: F.exists("b", lambda other: are_near(one, other)))
-    compared = strips("a", "b").join(strips("b", "a"), on).where(has_hit)
-    return tried.where("is_settled").select(*_LINK).union(compared.select(*_LINK))
+    sizes = (F.expr(f"count_if(side = '{side}') AS n_{side}") for side in "ab")
+    summaries = _facing(core, pairs, squared_radius).groupBy(*_LINK).agg(*leads, *sizes).where("n_a > 0 AND n_b > 0")
+    is_sure = _are_near(F.col("lead_a"), F.col("lead_b"), squared_radius).alias("is_sure")
+    whole_sides = (F.lit(side).alias(f"piece_{side}") for side in "ab")
+    tried = materialize(summaries.select(*_LINK, *whole_sides, "n_a", "n_b", is_sure))
+
+    found, unsure = [tried.where("is_sure").select(*_LINK)], tried.where("NOT is_sure")
+    facing = _facing(core, pairs.join(unsure, _LINK, "left_semi"), squared_radius)
+    spots, tile = materialize(facing.selectExpr(*_LINK, "side AS piece", *XY)), TILE_ROWS.get(core.sparkSession)
+    is_tile = F.greatest("n_a", "n_b") <= tile
+    while True:
+        n_tiles, n_large = unsure.agg(F.count_if(is_tile), F.count_if(~is_tile)).first()
+        if n_tiles:
+            found.append(_compared(spots, unsure.where(is_tile), squared_radius))
+        if not n_large:
+            return reduce(DataFrame.union, found)
+        large = unsure.where(~is_tile)
+        spots = materialize(_split(spots, large, tile))
+        finer = materialize(_finer_pairs(spots, large, squared_radius))
+        found.append(finer.where("is_sure").select(*_LINK).distinct())
+        unsure = materialize(salted_join(finer, found[-1], _LINK, "left_anti"))
+
+
+def _pieces_of(spots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The spots of the pieces that are in some pair."""
+    pieces = pairs.selectExpr(*_LINK, "explode(array(piece_a, piece_b)) AS piece").distinct()
+    return salted_join(spots, pieces, _PIECE, "left_semi")
+
+
+def _split(spots: DataFrame, pairs: DataFrame, tile: int) -> DataFrame:
+    """Cut the box of each paired piece into four by four, unless the piece is small enough already."""
+    paired = _pieces_of(spots, pairs)
+    boxes = paired.groupBy(*_PIECE).agg(F.count("*").alias("n"), *_extent())
+    column, row = (f"least(int(4 * try_divide({axis} - min_{axis}, max_{axis} - min_{axis})), 3)" for axis in XY)
+    piece = f"piece || hex(if(n > {tile}, 4 * {column} + {row}, 0)) AS piece"
+    return salted_join(spots, boxes, _PIECE).selectExpr(*_LINK, piece, *XY)
+
+
+def _finer_pairs(spots: DataFrame, pairs: DataFrame, squared_radius: float) -> DataFrame:
+    """The pairs of newly split pieces that lie within a pair of the former ones, and are within reach."""
+    boxes = spots.groupBy(*_PIECE).agg(F.count("*").alias("n"), *_extent())
+    box, former = F.struct(*boxes.drop(*_LINK).columns), F.expr("left(piece, length(piece) - 1)")
+    finer = pairs
+    for side in "ab":
+        parts = boxes.select(*_LINK, former.alias(f"piece_{side}"), box.alias(side))
+        finer = salted_join(finer, parts, [*_LINK, f"piece_{side}"], like=pairs)
+    described = (f"{side}.{name} AS {name}_{side}" for name in ("piece", "n") for side in "ab")
+    return _in_reach(finer, squared_radius).selectExpr(*_LINK, *described, "is_sure")
+
+
+def _compared(spots: DataFrame, tiles: DataFrame, squared_radius: float) -> DataFrame:
+    """The link of each pair of small pieces that has two near spots. A tile stops at its first hit."""
+    blocks = _pieces_of(spots, tiles).groupBy(*_PIECE).agg(F.collect_list(F.struct(*XY)))
+    on = [*_LINK, "piece_a", "piece_b"]
+
+    def with_block(side: str) -> DataFrame:
+        keys = [*_LINK, f"piece_{side}"]
+        return salted_join(tiles.select(*on), blocks.toDF(*keys, side), keys).repartition(join_tasks(spots), *on)
+
+    has_hit = F.exists("a", lambda one: F.exists("b", lambda other: _are_near(one, other, squared_radius)))
+    return with_block("a").join(with_block("b"), on).where(has_hit).select(*_LINK)
 
 
 def _facing(core: DataFrame, pairs: DataFrame, squared_radius: float) -> DataFrame:

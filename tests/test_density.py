@@ -1,6 +1,8 @@
 """Clustering by density. The small inputs are made up."""
 
+import math
 import random
+from unittest import mock
 
 import pytest
 
@@ -8,6 +10,8 @@ from tallyweave.operators import density, graph
 from tallyweave.operators.density import density_clusters
 from tallyweave.plans import points as plans
 from tallyweave.plans import points_sql
+from tallyweave.session import session_settings
+from tallyweave.settings import TILE_ROWS
 from tallyweave.sources.tables import local_frame
 from tests import brute_force
 from tests.support import assert_rows, counting_rows, fetch
@@ -40,6 +44,33 @@ def test_dense_lines_just_out_of_reach_are_linked_only_by_a_near_pair(spark, hot
     assert_rows(density_clusters(local_frame(spark, points, POINTS), 1, 5), expected)
 
 
+def facing_arcs(size, gap):
+    """Two arcs around one centre, a gap apart. The boxes of their cells are within reach of each other."""
+    angles = [0.3 + step / size for step in range(size)]
+    return [(radius * math.cos(angle), radius * math.sin(angle)) for radius in (0.6, 0.6 + gap) for angle in angles]
+
+
+def test_the_one_near_pair_of_two_dense_arcs_is_found_after_splits(spark):
+    arcs = facing_arcs(300, 1.0005)
+    arcs[41] = tuple(value * 0.601 / 0.6 for value in arcs[41])
+    points = [(number, *point) for number, point in enumerate(arcs)]
+    expected = brute_force.density_roles(points, 1, 5)
+    assert {cluster for *_, cluster in expected} == {0}
+    with session_settings(spark, {TILE_ROWS.key: 20}):
+        assert_rows(density_clusters(local_frame(spark, points, POINTS), 1, 5), expected)
+
+
+def test_dense_arcs_just_out_of_reach_compare_fewer_pairs_than_they_have_spots(spark, monkeypatch):
+    size, compared, split = 50_000, mock.Mock(wraps=density._compared), mock.Mock(wraps=density._split)
+    monkeypatch.setattr(density, "_compared", compared)
+    monkeypatch.setattr(density, "_split", split)
+    points = [(number, *point) for number, point in enumerate(facing_arcs(size, 1.02))]
+    found = density_clusters(local_frame(spark, points, POINTS), 1, 5)
+    assert_rows(found.groupBy("role", "cluster").count(), [("core", 0, size), ("core", size, size)])
+    n_pairs = (call.args[1].selectExpr("sum(n_a * n_b)").first()[0] for call in compared.call_args_list)
+    assert split.called and sum(n_pairs) < size
+
+
 def test_a_blob_twice_as_dense_takes_twice_the_rows_and_no_more_links(spark, monkeypatch):
     chance, n_links, n_rows = random.Random(1), [], []
     monkeypatch.setattr(density, "components", lambda links: n_links.append(links.count()) or graph.components(links))
