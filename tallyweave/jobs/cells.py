@@ -63,6 +63,7 @@ def apply_batches(table: CellTable, batches: Iterable[tuple[str, DataFrame]]) ->
         if table.apply(name, mutations):
             applied.append(name)
             table.log.compact_if_fragmented()
+            table.rejected.compact_if_fragmented()
     return applied
 
 

@@ -34,9 +34,10 @@ class Retention:
             raise ValueError(f"expected at least one version and no negative days, got {self}")
 
 
-def stored_versions(log: DataFrame) -> DataFrame:
-    """The distinct versions that no delete hides, each with the earliest ``stored_at`` of its puts."""
-    return not_deleted(puts(log).groupBy(*CELL, "cell_value", "seq").agg(F.min("stored_at").alias("stored_at")), log)
+def stored_versions(log: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The distinct versions that no delete hides, of all rows or a few ``keys``, with their earliest ``stored_at``."""
+    versions = puts(log).groupBy(*CELL, "cell_value", "seq").agg(F.min("stored_at").alias("stored_at"))
+    return not_deleted(versions, log, keys)
 
 
 def compact_versions(log: DataFrame) -> DataFrame:

@@ -87,20 +87,27 @@ def outlives(seq: Column | str, deleted_seq: Column | str) -> Column:
     return deleted.isNull() | (put > deleted)
 
 
-def not_deleted(reduced: DataFrame, log: DataFrame) -> DataFrame:
+def not_deleted(reduced: DataFrame, log: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Those rows, aggregated from the log's puts and having ``row_key`` and ``seq``, that no delete hides.
 
     Hot keys are looked for among these rows, where a row that is merely rewritten often is no longer one.
+
+    Given a few ``keys``, only their rows are returned. Each has one last delete at most, so those are broadcast,
+    nothing is stored, and a later filter on the columns still reaches the log's files.
     """
-    stored = reduced if is_small(log) else materialize(reduced)
-    marked = salted_join(stored, _last_deletes(log), ["row_key"], "left")
+    if keys is None:
+        stored = reduced if is_small(log) else materialize(reduced)
+        marked = salted_join(stored, _last_deletes(log), ["row_key"], "left")
+    else:
+        is_wanted = F.col("row_key").isin(list(keys))
+        marked = reduced.where(is_wanted).join(F.broadcast(_last_deletes(log.where(is_wanted))), "row_key", "left")
     return marked.where(outlives("seq", "deleted_seq")).select(*reduced.columns)
 
 
-def current_cells(log: DataFrame) -> DataFrame:
-    """The cells that a read finds, each with its ``seq``."""
+def current_cells(log: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The cells that a read finds, each with its ``seq``: all of them, or those of a few row ``keys``."""
     newest = puts(log).groupBy(*CELL).agg(F.max(version()).alias("newest"))
-    return not_deleted(newest.select(*CELL, "newest.cell_value", "newest.seq"), log)
+    return not_deleted(newest.select(*CELL, "newest.cell_value", "newest.seq"), log, keys)
 
 
 def compact_log(log: DataFrame) -> DataFrame:

@@ -63,8 +63,9 @@ class CellTable:
         if self.log.has_batch(batch):
             return False
         families = self.families()
-        judged = mutations.withColumn("reason", cells.rejection_reason(families))
-        self.rejected.append(batch, judged.where(F.col("reason").isNotNull()))
+        rejected = mutations.withColumn("reason", cells.rejection_reason(families)).where(F.col("reason").isNotNull())
+        if not rejected.isEmpty():
+            self.rejected.append(batch, rejected)
         return self.log.append(batch, self._to_store(mutations, families, keep_history))
 
     def _to_store(self, mutations: DataFrame, families: Sequence[str], keep_history: bool) -> DataFrame:
@@ -84,6 +85,15 @@ class CellTable:
         no_cell = {name: F.lit(None).cast("string") for name in ("col_family", "qualifier", "cell_value")}
         return self.apply(batch, _as_mutations(keys.withColumns(no_cell), DELETE, self._next_seq()))
 
+    def delete_between(self, batch: str, start: str | None, stop: str | None) -> bool:
+        """Delete the rows now stored from one key up to another. A null or empty bound is open, but not both.
+
+        Only the files that meet the range are opened, and no value is read from them.
+        """
+        if not start and not stop:
+            raise ValueError("a range to delete needs a start or a stop")
+        return self.delete_rows(batch, cells.puts(self.log.rows_between(start, stop)).select("row_key").distinct())
+
     def _next_seq(self) -> Column:
         highest = max(self.log.highest_seq() or 0, 0)
         if highest == _LAST_SEQ:
@@ -113,8 +123,14 @@ class CellTable:
         return cells.current_cells(self.log.rows_between(start, stop, None if family is None else [family]))
 
     def get(self, row_key: str, family: str | None = None) -> DataFrame:
-        """One row, or one family of it, from its region and from its place in each batch written since."""
-        return cells.current_cells(self.log.rows_with_keys([row_key], None if family is None else [family]))
+        """One row, or one family of it, from its region and from its place in each batch written since.
+
+        Nothing is written. Filtering the result by ``qualifier`` skips the other row groups of a wide row.
+        """
+        return cells.current_cells(self._log_of_row(row_key, family), [row_key])
+
+    def _log_of_row(self, row_key: str, family: str | None) -> DataFrame:
+        return self.log.rows_with_keys([row_key], None if family is None else [family])
 
     def get_many(self, requests: DataFrame) -> DataFrame:
         """Answer requests for a ``row_key`` and ``col_family``, adding a ``qualifier`` and ``cell_value`` per cell."""
@@ -150,6 +166,19 @@ class VersionedCellTable(CellTable):
         """Every distinct version that no delete hides, with its ``seq`` and ``stored_at``."""
         return cell_history.stored_versions(self.log.rows())
 
+    def history(self, row_key: str, family: str | None = None) -> DataFrame:
+        """The :meth:`versions` of one row, or of one family of it, at the cost of a :meth:`get`."""
+        return cell_history.stored_versions(self._log_of_row(row_key, family), [row_key])
+
+    def get_as_of(self, requests: DataFrame) -> DataFrame:
+        """Answer requests as :func:`cell_history.get_as_of` does, opening only the files of their keys.
+
+        A mutation counts from its ``stored_at``. The past is known as far as it is still stored: expiry forgets
+        old versions, and any compaction those that a delete hides.
+        """
+        log = self.log.rows_for(requests).withColumnRenamed("stored_at", "arrived_at")
+        return cell_history.get_as_of(log, requests)
+
     def expire(self, today: datetime.date, limits: Mapping[str, cell_history.Retention]) -> None:
         """Rewrite the table with only the versions that each family's limits keep; by default one, forever.
 
