@@ -16,11 +16,18 @@ from tallyweave.workspace import materialize
 # Each MinHash value is a column of one aggregation.
 MAX_MINHASHES = 1024
 
+# Words of 64 bits in the bitmap of a list. These tell dissimilar lists of up to about a hundred friends apart.
+_BITMAP_WORDS = 4
+
+# What a candidate knows of each of its two lists. In this order, the shorter list comes first.
+_SUMMARY = ["n_friends", "person", "bitmap"]
+
 
 def similar_people(listings: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     """Every pair whose lists have at least the given Jaccard similarity, with ``n_common`` and ``jaccard``."""
     threshold, edges = _exact(min_jaccard), friends.edge_table(listings)
-    prefixes = materialize(_prefixes(edges, friends.list_sizes(edges), threshold))
+    people = edges.groupBy("person").agg(F.count("*").alias("n_friends"), _bitmap())
+    prefixes = materialize(_prefixes(edges, people, threshold))
     return _verify(_prefix_candidates(prefixes, threshold), edges, threshold)
 
 
@@ -36,7 +43,7 @@ def similar_people_by_minhash(
     threshold, edges = _exact(min_jaccard), friends.edge_table(listings)
     people = materialize(minhash_bands(edges, _bands_needed(threshold, recall, band_rows), band_rows))
     first_of_list = people.groupBy("list").agg(F.min("person").alias("first"))
-    members = materialize(salted_join(people.drop("buckets"), first_of_list, ["list"]).drop("list"))
+    members = materialize(salted_join(people.drop("bitmap", "buckets"), first_of_list, ["list"]).drop("list"))
     distinct = people.join(members.where("person != first"), "person", "left_anti")
 
     similar = _verify(band_candidates(edges, distinct, threshold), edges, threshold)
@@ -49,7 +56,7 @@ def similar_people_by_minhash(
 
 
 def minhash_bands(edges: DataFrame, n_bands: int, band_rows: int) -> DataFrame:
-    """Per ``person``: ``n_friends``, a 128-bit hash of the whole ``list``, and the ``buckets`` of its bands.
+    """Per ``person``: ``n_friends``, a 128-bit hash of the whole ``list``, its ``bitmap`` and its bands' ``buckets``.
 
     Two lists agree in a MinHash value as often as their Jaccard similarity says (Broder, 1997), and share a bucket
     if they agree in all the values of a band (Indyk and Motwani, 1998).
@@ -61,6 +68,7 @@ def minhash_bands(edges: DataFrame, n_bands: int, band_rows: int) -> DataFrame:
     return by_person.agg(
         F.expr("count(*) AS n_friends"),
         F.expr("array(bit_xor(xxhash64(1, friend)), bit_xor(xxhash64(2, friend))) AS list"),
+        _bitmap(),
         F.expr(f"array({', '.join(buckets)}) AS buckets"),
     )
 
@@ -71,18 +79,18 @@ def band_candidates(edges: DataFrame, people: DataFrame, threshold: Fraction) ->
     A hub alone can fill a bucket with people who have nothing else in common. In a crowded bucket, people
     therefore meet only through their rarer friends, as in the exact search, which loses no similar pair.
     """
-    banded = people.select("person", "n_friends", F.explode("buckets").alias("bucket"))
+    banded = people.select(*_SUMMARY, F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("n_people")).where("n_people > 1")
     shared = materialize(salted_join(banded, sizes, ["bucket"]))
     is_crowded = F.col("n_people") > HUB_LISTERS.get(edges.sparkSession)
 
-    pairs = Pairs(shared.where(~is_crowded), "bucket", F.struct("n_friends", "person")).all()
-    ends = "a.person AS person_x", "b.person AS person_y", "a.n_friends AS n_friends_x", "b.n_friends AS n_friends_y"
+    pairs = Pairs(shared.where(~is_crowded), "bucket", F.struct(*_SUMMARY)).all()
+    ends = (f"{end}.{name} AS {name}_{side}" for end, side in zip("ab", "xy") for name in _SUMMARY)
     candidates = _hopeful(pairs.selectExpr(*ends), F.col("n_friends_x"), threshold)
     crowded = shared.where(is_crowded)
     if crowded.isEmpty():
         return candidates
-    prefixes = materialize(_prefixes(edges, crowded.select("person", "n_friends").distinct(), threshold))
+    prefixes = materialize(_prefixes(edges, crowded.select(*_SUMMARY).distinct(), threshold))
     placed = salted_join(prefixes, crowded.select("person", "bucket"), ["person"])
     within_bucket = materialize(placed.withColumn("friend", F.xxhash64("bucket", "friend")).drop("bucket"))
     return candidates.union(_prefix_candidates(within_bucket, threshold).select(*candidates.columns))
@@ -133,9 +141,27 @@ def _hopeful(met: DataFrame, most_shared: Column, threshold: Fraction) -> DataFr
     return met.where(shorter_first & _reaches(threshold, most_shared, F.col("n_friends_x"), F.col("n_friends_y")))
 
 
+def _bitmap() -> Column:
+    """An aggregate over a list, in which each friend flips one bit (Sandes et al., "Bitmap Filter", 2017)."""
+    bit = f"pmod(hash(friend), {64 * _BITMAP_WORDS})"
+    words = (f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L))" for word in range(_BITMAP_WORDS))
+    return F.array(*map(F.expr, words)).alias("bitmap")
+
+
+def _most_shared_by_bitmaps() -> Column:
+    """Each bit in which two bitmaps differ was flipped by a friend whom only one of the lists has."""
+    differing = " + ".join(f"bit_count(bitmap_x[{word}] ^ bitmap_y[{word}])" for word in range(_BITMAP_WORDS))
+    return F.expr(f"(n_friends_x + n_friends_y - ({differing})) div 2")
+
+
 def _verify(hopeful: DataFrame, edges: DataFrame, threshold: Fraction) -> DataFrame:
-    """Count what the candidates really share, and keep the similar ones."""
-    candidates = hopeful.selectExpr("person_x AS lighter", "person_y AS heavier", "n_friends_x", "n_friends_y")
+    """Count what the candidates really share, and keep the similar ones.
+
+    The bitmaps rule out most dissimilar pairs in the task that makes them, and never a similar one. Only the rest
+    are shuffled and have their lists walked.
+    """
+    screened = _hopeful(hopeful, _most_shared_by_bitmaps(), threshold)
+    candidates = screened.selectExpr("person_x AS lighter", "person_y AS heavier", "n_friends_x", "n_friends_y")
     shared = friends.friends_shared_by(materialize(candidates.distinct()), edges)
     counted = shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_common"))
     n_common, size, other_size = map(F.col, ["n_common", "n_friends_x", "n_friends_y"])

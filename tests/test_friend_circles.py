@@ -15,7 +15,7 @@ from tallyweave.settings import HOT_KEY_ROWS, TILE_ROWS
 from tallyweave.sources.tables import local_frame
 from tallyweave.workspace import Generations, materialize
 from tests import brute_force
-from tests.support import assert_rows, fetch, rows_of
+from tests.support import assert_rows, counting_rows, fetch, rows_of
 
 EDGES = "person string, friend string"
 HALF = Fraction(1, 2)
@@ -122,3 +122,20 @@ def test_equal_lists_are_merged_and_every_pair_of_their_people_is_returned(spark
     edges = local_frame(spark, [(person, friend) for person in lists for friend in lists[person]], EDGES)
     with session_settings(spark, {TILE_ROWS.key: 2}):
         assert_rows(similarity.similar_people_by_minhash(edges), rows_of(similarity.similar_people(edges)))
+
+
+def test_bitmaps_keep_dissimilar_pairs_out_of_the_shuffle_and_lose_none_at_the_threshold(spark):
+    chance = random.Random(6)
+    lists = [set(chance.sample(range(120), 21)) for _ in range(900)]
+    # Each further pair shares exactly half. The longer lists are far beyond what a bitmap tells apart.
+    for third in (1, 7, 40, 400):
+        first = 10_000 * third
+        lists += [set(range(first, first + 3 * third)), set(range(first + third, first + 4 * third))]
+    named = {f"p{person:04d}": listed for person, listed in enumerate(lists)}
+    pairs = itertools.combinations(named.items(), 2)
+    overlaps = ((a, b, len(one & other), len(one | other)) for (a, one), (b, other) in pairs)
+    expected = [(a, b, shared, shared / either) for a, b, shared, either in overlaps if 2 * shared >= either]
+    edges = [(person, str(friend)) for person, listed in named.items() for friend in listed]
+    with counting_rows(spark) as rows:
+        assert_rows(similarity.similar_people(local_frame(spark, edges, EDGES)), expected)
+    assert len(expected) >= 4 and rows["shuffled"] < 8 * len(edges)
