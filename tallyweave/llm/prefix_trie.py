@@ -33,10 +33,12 @@ _ATTEMPTS = 4
 class PrefixTrie:
     """A node is named by its ``depth`` and the smallest ``conv_id`` among its members, which begin with its turns.
 
-    ``paths`` has a row for each conversation and each of its nodes, the root included.
+    ``paths`` has a row for each conversation and each of its nodes, the root included. ``stored_turns`` is a view
+    of the input that gives the ``content`` behind each reference, and is read only by :meth:`node_turns`.
     """
 
     paths: DataFrame
+    stored_turns: DataFrame
 
     def nodes(self) -> DataFrame:
         """Per node: ``conv_id``, ``depth``, ``parent_conv_id``, its members ``n_convs`` and ``n_children``.
@@ -66,6 +68,32 @@ class PrefixTrie:
         """Per ``conv_id``: the ``node_conv_id`` and ``depth`` of the node where it ends. Copies end in one node."""
         return self.paths.where("is_end").selectExpr("conv_id", "node AS node_conv_id", "depth")
 
+    def node_turns(self) -> DataFrame:
+        """Per node but the root: ``conv_id``, ``depth``, and the ``role`` and ``text`` of its last turn.
+
+        With the parents of :meth:`nodes` and the :meth:`endings`, these restore every conversation, although
+        each shared beginning is held once.
+        """
+        named = self.paths.where("node = conv_id AND depth > 0").select("conv_id", "depth", "last_turn")
+        contents = self.stored_turns.groupBy("last_turn").agg(F.max("content").alias("content"))
+        return salted_join(named, contents, ["last_turn"]).select("conv_id", "depth", "content.*")
+
+    def sharing(self) -> DataFrame:
+        """Per ``conv_id``: its ``n_turns`` and ``n_chars``, and the longest beginning that a smaller id has too.
+
+        That beginning has ``shared_turns`` and ``shared_chars``, and ``shared_with`` is the smallest id that has it,
+        or null if it is empty. A conversation ``is_redundant`` if it is the beginning of a longer one or a copy of
+        one with a smaller id. The others, one for each leaf, still hold every node.
+        """
+        summaries = self.paths.groupBy("conv_id").agg(
+            F.expr("max(depth) AS n_turns"),
+            F.expr("max(n_chars) AS n_chars"),
+            F.expr("max(if(node < conv_id AND depth > 0, struct(depth, n_chars, node), NULL)) AS fork"),
+            F.expr("NOT any(node = conv_id AND is_leaf) AS is_redundant"),
+        )
+        shared = "coalesce(fork.depth, 0) AS shared_turns", "coalesce(fork.n_chars, 0) AS shared_chars"
+        return summaries.selectExpr("*", "fork.node AS shared_with", *shared).drop("fork")
+
 
 def build_prefix_trie(
     turns: DataFrame, branches: DataFrame | None = None, monoids: Callable[[int], TurnMonoid] = TurnMonoid
@@ -96,7 +124,7 @@ def build_prefix_trie(
             beginnings = materialize(_beginnings(products, branches, monoid))
             paths = results.store(_paths(beginnings, materialize(_groups(beginnings))))
             if not _has_collision(paths, referenced):
-                return PrefixTrie(paths.drop("is_mixed"))
+                return PrefixTrie(paths.drop("is_mixed"), referenced.select("last_turn", "content"))
     raise RuntimeError(f"fingerprints collided under {_ATTEMPTS} choices of hashes")
 
 

@@ -1,5 +1,6 @@
 """The prefix trie against one built from written-out conversations. All chat turns here are made up."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -60,6 +61,32 @@ def test_odd_branches(spark):
     assert_equals_brute_force(trie, turns, [(2, 4, 2, 1), (3, 3, 9, 0)])
 
 
+def test_node_turns_restore_every_conversation_and_sharing_equals_brute_force(spark):
+    turns, branches = chats(5, 60), [(1, 2, 3, 1), (4, 2, 9, 9), (70, 2, 1, 0), (71, 99, 2, 0), (8, 9, 0, 1)]
+    trie = build_prefix_trie(local_frame(spark, turns, TURNS), local_frame(spark, branches, BRANCHES))
+    whole = brute_force.written_out(turns, branches)
+    parents = {(node.conv_id, node.depth): node.parent_conv_id for node in trie.nodes().collect()}
+    listed = trie.node_turns().collect()
+    contents = {(name, depth): (role, text) for name, depth, role, text in listed}
+
+    def restored(name, depth):
+        return [*restored(parents[name, depth], depth - 1), contents[name, depth]] if depth else []
+
+    assert {conv: restored(*node) for conv, *node in trie.endings().collect()} == whole
+    assert len(listed) == len(parents) - 1 < sum(map(len, whole.values()))
+
+    def sharing(conv, own):
+        overlaps = ((-len(os.path.commonprefix([own, whole[other]])), other) for other in whole if other < conv)
+        shortness, closest = min(overlaps, default=(0, None))
+        holders = (other for other in whole if whole[other][: len(own)] == own)
+        is_redundant = any(other < conv or whole[other] != own for other in holders)
+        sizes = [len(text) for _, text in own]
+        shared = closest if shortness else None, -shortness, sum(sizes[:-shortness])
+        return conv, len(own), sum(sizes), is_redundant, *shared
+
+    assert_rows(trie.sharing(), [sharing(*conversation) for conversation in whole.items()])
+
+
 def test_turns_of_megabytes_are_compared_whole_and_roles_apart_from_texts(spark):
     long = "word " * 600_000
     turns = [(conv, 0, "a", long + end) for conv, end in enumerate("xyx")] + [(4, 0, "a", "b"), (5, 0, "", "ab")]
