@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyweave.llm.batches import (
     Words,
@@ -31,6 +32,7 @@ _GRAM_WORDS = 3
 
 _FIELDS = "runs array<struct<start: bigint, length: bigint, period: bigint>>, n_dropped bigint, collapsed string"
 _RUN_TYPE = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
+_LOOP_TYPE = pa.struct([*_RUN_TYPE, ("span_start", pa.int64()), ("span_end", pa.int64()), ("unit", pa.string())])
 
 
 def find_periodic_runs(
@@ -47,9 +49,37 @@ def find_periodic_runs(
     about 80 bytes a word. A stretch that jumbles a few words without ever looping takes up to 400 a word, for the
     states that its automaton adds.
     """
+    return annotate(documents, text_column, partial(_search, *_limits(min_length, min_repeats)), _FIELDS)
+
+
+def locate_loops(
+    documents: DataFrame, min_length: int = 6, min_repeats: int = 4, text_column: str = "text"
+) -> DataFrame:
+    """Add ``loops``: the runs of :func:`find_periodic_runs`, with where they lie and what they repeat.
+
+    A loop also has ``span_start`` and the exclusive ``span_end``, in UTF-8 bytes of its text, and its ``unit``, which
+    is its first period as it is written. Null and long texts, repeated rows and other columns are treated as there.
+    """
+    fields = f"loops array<{from_arrow_type(_LOOP_TYPE).simpleString()}>"
+    return annotate(documents, text_column, partial(_locate, *_limits(min_length, min_repeats)), fields)
+
+
+def _limits(min_length: int, min_repeats: int) -> tuple[int, int]:
     if min_repeats < 2:
         raise ValueError(f"min_repeats must be at least 2, got {min_repeats}")
-    return annotate(documents, text_column, partial(_search, max(min_length, min_repeats), min_repeats), _FIELDS)
+    return max(min_length, min_repeats), min_repeats
+
+
+def _locate(min_length: int, min_repeats: int, texts: pa.Array) -> pa.StructArray:
+    words, (data, text_bounds) = split_at_spaces(texts), flat_bytes(texts)
+    loops = [[] for _ in range(len(texts))]
+    for text, first, stop in _repetitive_stretches(words, min_length, min_repeats):
+        for start, length, period in maximal_runs(words.entries[first:stop].data, min_length, min_repeats):
+            word = first + start
+            span = words.starts[word] - text_bounds[text], words.ends[word + length - 1] - text_bounds[text]
+            unit = data[words.starts[word] : words.ends[word + period - 1]].tobytes()
+            loops[text].append((word - words.bounds[text], length, period, *span, unit))
+    return pa.StructArray.from_arrays([pa.array(loops, pa.list_(_LOOP_TYPE))], ["loops"])
 
 
 def _search(min_length: int, min_repeats: int, texts: pa.Array) -> pa.StructArray:

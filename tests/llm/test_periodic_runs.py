@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyweave.llm import periodic_runs
-from tallyweave.llm.periodic_runs import find_periodic_runs
+from tallyweave.llm.periodic_runs import find_periodic_runs, locate_loops
 from tallyweave.llm.queries import read_table
 from tallyweave.llm.suffix_automaton import maximal_runs
+from tallyweave.sources.tables import local_frame
 from tests.llm import brute_force
 from tests.llm.support import ascii_words, assert_clashes_survive, prose, texts_frame, with_clashes
 from tests.support import data_dir, plan_of
@@ -78,3 +79,16 @@ def test_a_text_of_megabytes_with_a_very_long_period(spark):
 def test_a_single_period_is_no_run(awkward):
     with pytest.raises(ValueError, match="min_repeats"):
         find_periodic_runs(awkward, min_repeats=1)
+
+
+def test_loops_are_the_runs_with_their_bytes_and_units(spark):
+    texts = ["é  ha\tho ha ho ha ho\nha ho ha end", None, "", "no loop here", "😀 " + "a a a a a a b " * 4]
+    documents = local_frame(spark, [(text, "theirs") for text in texts * 2], "text string, loops string")
+    found = locate_loops(find_periodic_runs(documents.coalesce(1))).collect()
+    assert found[0].loops == [(1, 9, 2, 4, 30, "ha\tho")] and [len(row.loops) for row in found] == [1, 0, 0, 0, 5] * 2
+    for row in found:
+        assert [loop[:3] for loop in row.loops] == row.runs
+        for start, length, period, span_start, span_end, unit in row.loops:
+            words = row.text.split()[start : start + length]
+            assert row.text.encode()[span_start:span_end].decode().split() == words and unit.split() == words[:period]
+    assert locate_loops(documents.limit(0)).isEmpty()
