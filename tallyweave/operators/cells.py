@@ -188,6 +188,24 @@ def scan_ranges(cells: DataFrame, scans: DataFrame) -> DataFrame:
     return found.selectExpr("scan_id", "number - skipped AS row_no", *CELL, "cell_value")
 
 
+def closed_ranges(ranges: DataFrame) -> DataFrame:
+    """The ``start_key`` and ``stop_key`` of the ranges that give both, in that order."""
+    return ranges.where("start_key != '' AND start_key < stop_key").select("start_key", "stop_key")
+
+
+def keys_within(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each distinct ``row_key`` that lies in one or more of the :func:`closed_ranges`, whose stops are excluded.
+
+    The bounds are sorted in among the keys, and a key is inside if more ranges have started than stopped by then.
+    So the work follows the number of keys plus that of ranges, however much those overlap.
+    """
+    bounds = closed_ranges(ranges).selectExpr("stack(2, start_key, 1, stop_key, -1) AS (row_key, opens)")
+    marks = bounds.union(rows.selectExpr("row_key", "0"))
+    timeline = marks.groupBy("row_key").agg(F.sum("opens").alias("opens"), F.expr("any(opens = 0) AS is_key"))
+    counted = running_sums(materialize(timeline), ["row_key"], {"n_open": F.col("opens")})
+    return counted.where("is_key AND n_open > 0").select("row_key")
+
+
 def scan_as_text(cells: DataFrame) -> DataFrame:
     """Per row: ``row_no`` in byte order of the key, ``n_cells``, and ``cells`` as ``family:qualifier=value;...``."""
     item = F.concat("col_family", F.lit(":"), "qualifier", F.lit("="), "cell_value")

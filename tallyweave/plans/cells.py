@@ -78,6 +78,13 @@ def cells_delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.cells().drop("seq")
 
 
+def cells_delete_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete from a stored table every row between the two bounds of a scan of all families."""
+    table = _loaded_table(spark, data_dir)
+    table.delete_ranges("ranges", inputs.table(spark, data_dir, "cell_scans").where(F.col("col_family").isNull()))
+    return table.cells()
+
+
 def cells_add_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare ``Contact`` after two weeks of puts, and count what each family accepted and rejected."""
     mutations, early = _mutations(spark, data_dir), inputs.arrived_before(inputs.THIRD_WEEK)

@@ -57,6 +57,11 @@ CELLS_DELETE_ROWS = f"""
 WITH {_LOADED} SELECT * FROM loaded ANTI JOIN (SELECT row_key FROM cell_mutations WHERE op = 'delete') USING (row_key)
 """
 
+CELLS_DELETE_RANGES = f"""
+WITH {_CURRENT}, ranges AS (SELECT start_key, stop_key FROM cell_scans WHERE col_family IS NULL AND start_key != '')
+SELECT * FROM cells ANTI JOIN ranges ON row_key >= start_key AND row_key < stop_key
+"""
+
 CELLS_ADD_FAMILY = f"""
 WITH declared AS (SELECT unnest(['Description', 'Courses', 'Home', 'Contact']) AS col_family, true AS is_declared),
 offered AS (

@@ -11,6 +11,7 @@ from tallyweave.operators import cell_history, cells
 from tallyweave.operators.cells import CELL, DELETE, LOG_SCHEMA, PART_CELLS, PUT
 from tallyweave.sources.batch_table import BatchTable
 from tallyweave.sources.cell_log import CellLog
+from tallyweave.workspace import temporary_steps
 
 _FAMILIES = "_families"
 _BEFORE_ANY_PUT = -(2**63)
@@ -94,6 +95,19 @@ class CellTable:
             raise ValueError("a range to delete needs a start or a stop")
         return self.delete_rows(batch, cells.puts(self.log.rows_between(start, stop)).select("row_key").distinct())
 
+    def delete_ranges(self, batch: str, ranges: DataFrame) -> bool:
+        """Delete the rows now stored within any number of ranges from a ``start_key`` up to a ``stop_key``.
+
+        A range with a null or empty bound deletes nothing, so that one incomplete row cannot empty the table. Only
+        the files that the ranges meet are opened, and a row gets one delete however many of them hold it.
+        """
+        if self.log.has_batch(batch):
+            return False
+        scans = cells.closed_ranges(ranges).withColumn("col_family", F.lit(None).cast("string"))
+        with temporary_steps(self.log.spark):
+            met = cells.puts(self.log.rows_scanned(scans, self.families()))
+            return self.delete_rows(batch, cells.keys_within(met, scans))
+
     def _next_seq(self) -> Column:
         highest = max(self.log.highest_seq() or 0, 0)
         if highest == _LAST_SEQ:

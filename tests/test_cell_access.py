@@ -1,6 +1,7 @@
 """Single rows, their past and ranges of a stored wide-column table cost what they touch. All rows are made up."""
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,21 @@ def test_deleting_a_range_reads_only_that_range_and_takes_effect_once(spark, cre
         table.delete_between("everything", "", None)
 
 
+def test_thousands_of_overlapping_ranges_delete_each_row_once_and_incomplete_ones_nothing(spark, create):
+    chance, table = random.Random(1), create()
+    table.apply("batch", scattered_puts(spark, 1))
+    ends = [(chance.randrange(1000), chance.randrange(1000)) for _ in range(5000)] + [(1500, 1502), (1502, 1505)]
+    ranges = [(f"{start:06d}", f"{stop:06d}") for start, stop in [*ends, (1600, 1600), (1700, 1650)]]
+    incomplete = [(None, None), ("", "9"), (None, "9"), ("0", ""), ("0", None)]
+    given = local_frame(spark, ranges + incomplete, "start_key string, stop_key string")
+    with counting_rows(spark) as rows:
+        assert table.delete_ranges("ranges", given) and not table.delete_ranges("ranges", given)
+    inside = {number for start, stop in ends for number in range(start, stop) if number % 2 == 0}
+    assert_rows(table.log.rows_of("ranges").select("row_key"), [(f"{number:06d}",) for number in inside])
+    assert table.cells().count() == 2 * (N_ROWS - len(inside))
+    assert rows["shuffled"] < sum(len(range(*bounds, 2)) for bounds in ends) / 5
+
+
 def test_clean_batches_leave_no_trace_among_the_rejected_and_others_are_merged(spark, create, monkeypatch):
     monkeypatch.setattr(batch_table, "BATCHES_PER_TIER", 3)
     table = create()

@@ -27,6 +27,7 @@ FRAGILE_WHEN_EMPTY = [
     "cluster_profile",
     "cells_add_family",
     "cells_compact",
+    "cells_delete_ranges",
     "cells_scan_ranges",
     "cells_serve_regions",
     "cells_rekey",
