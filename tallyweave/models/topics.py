@@ -7,7 +7,7 @@ collected. Every fitting step is one pass over all the vectors, and fitting goes
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tallyweave.models.seeding import fit_without_start
 from tallyweave.operators.nearest import nearest
 from tallyweave.operators.ordering import top_k
-from tallyweave.operators.sizing import spread
-from tallyweave.operators.skew import salted_join
+from tallyweave.operators.sizing import short_scans, shuffle_tasks, spread
+from tallyweave.operators.skew import join_by_frequency
 from tallyweave.operators.statistics import sum_over_batches
 from tallyweave.workspace import materialize
 
@@ -27,6 +27,12 @@ SLOTS = 1 << 14
 
 _SPARE_DIRECTIONS = 6
 
+# A block of this many entries stays in the processor's cache while its files' mixes are refined.
+_BLOCK_ENTRIES = 1 << 16
+
+# Vectors in memory take several times the bytes of the stored postings.
+_VECTOR_GROWTH = 4
+
 # Fitting ends when the directions gain less than this share in strength, the topics less than this in mean
 # log-likelihood, and a file's mix of topics moves less than this.
 _DIRECTION_TOLERANCE = 0.005
@@ -40,34 +46,76 @@ _WORD_PRIOR = 0.01
 
 @dataclass(frozen=True)
 class _Block:
-    """A batch of files as a sparse files-by-slots matrix."""
+    """Some files as a sparse files-by-slots matrix: a row of ``slots`` and ``values`` each, padded with zero values."""
 
-    n_files: int
-    files: np.ndarray
     slots: np.ndarray
     values: np.ndarray
 
-    @classmethod
-    def from_arrow(cls, slots: pa.ListArray, values: pa.ListArray) -> _Block:
-        files = np.repeat(np.arange(len(slots)), slots.value_lengths())
-        return cls(len(slots), files, np.asarray(slots.flatten()), np.asarray(values.flatten()))
-
     def per_file(self, by_slot: np.ndarray) -> np.ndarray:
         """This matrix times a slots-by-k one."""
-        sums = [np.bincount(self.files, self.values * column[self.slots], self.n_files) for column in by_slot.T]
-        return np.array(sums, dtype=float).T
+        return _weighted_sums(self.values, by_slot[self.slots])
 
     def per_slot(self, by_file: np.ndarray, n_slots: int) -> np.ndarray:
         """The transpose of this matrix times a files-by-k one."""
-        sums = [np.bincount(self.slots, self.values * column[self.files], n_slots) for column in by_file.T]
-        return np.array(sums, dtype=float).T
+        products = ((self.values * column[:, None]).ravel() for column in by_file.T)
+        return np.array([np.bincount(self.slots.ravel(), product, n_slots) for product in products]).T
 
     def with_unit_rows(self) -> _Block:
-        return replace(self, values=self.values / np.sqrt(np.bincount(self.files, self.values**2))[self.files])
-
-    def of_files(self, wanted: np.ndarray) -> _Block:
-        kept = wanted[self.files]
-        return _Block(self.n_files, self.files[kept], self.slots[kept], self.values[kept])
+        return replace(self, values=self.values / np.linalg.norm(self.values, axis=1, keepdims=True))
+
+
+def _weighted_sums(weights: np.ndarray, by_entry: np.ndarray) -> np.ndarray:
+    """Per file, the weighted sum of the k values that each of its entries has."""
+    return (weights[:, None, :] @ by_entry)[:, 0]
+
+
+def _blocks(slots: pa.ListArray, values: pa.ListArray) -> Iterator[tuple[np.ndarray, _Block]]:
+    """Deal non-empty vectors into small blocks of like lengths, each with its vectors' positions."""
+    lengths = np.asarray(slots.value_lengths())
+    starts, waiting = np.cumsum(lengths) - lengths, np.argsort(-lengths, kind="stable")
+    all_slots, all_values = np.asarray(slots.flatten()), np.asarray(values.flatten())
+    while len(waiting):
+        places = np.arange(lengths[waiting[0]])
+        files, waiting = np.split(waiting, [max(1, _BLOCK_ENTRIES // len(places))])
+        filled = places < lengths[files, None]
+        entries = starts[files, None] + places * filled
+        yield files, _Block(all_slots[entries].astype(np.intp), all_values[entries] * filled)
+
+
+def _added_by_file(parts: DataFrame, n_slots: int) -> DataFrame:
+    """Add up the entries, or the partial vectors, of each file in a batch. Sorted by file, they give one row each."""
+    path = parts.schema["file_path"].dataType.simpleString()
+    schema = f"file_path {path}, n_words bigint, slots array<int>, counts array<double>, damped array<double>"
+
+    def add(paths: pa.Array, n_words: pa.Array, slots: pa.ListArray, *values: pa.ListArray) -> list[pa.Array]:
+        files = paths.dictionary_encode(null_encoding="encode")
+        numbers = np.asarray(files.indices, dtype=np.int64)
+        keys = np.repeat(numbers, slots.value_lengths()) * n_slots + np.asarray(slots.flatten())
+        keys, entries = np.unique(keys, return_inverse=True)
+        offsets = np.searchsorted(keys, np.arange(len(files.dictionary) + 1) * n_slots)
+        flat = (keys % n_slots).astype(np.int32), *(np.bincount(entries, column.flatten()) for column in values)
+        lists = (pa.ListArray.from_arrays(offsets, column) for column in flat)
+        return [files.dictionary, pa.array(np.bincount(numbers, n_words).astype(np.int64)), *lists]
+
+    def as_lists(column: pa.Array) -> pa.ListArray:
+        if pa.types.is_list(column.type):
+            return column.cast(pa.list_(column.type.value_type))
+        return pa.ListArray.from_arrays(np.arange(len(column) + 1), column)
+
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in filter(len, batches):
+            columns = [*batch.columns[:2], *map(as_lists, batch.columns[2:])]
+            if last is not None:
+                columns = map(pa.concat_arrays, zip(last.columns, columns))
+            added = pa.record_batch(add(*columns), names=batch.schema.names)
+            # The last file may go on in the next batch.
+            last = added.take([len(added) - 1])
+            yield added.slice(0, len(added) - 1)
+        if last is not None:
+            yield last
+
+    return parts.mapInArrow(add_batches, schema)
 
 
 class _FileVectors:
@@ -81,20 +129,22 @@ class _FileVectors:
         self.n_slots = n_slots
         n_files, spread_to = postings.select("file_path").distinct().count(), F.count("*")
         weight = (F.log((n_files + 1) / spread_to) * spread_to / (spread_to + 3)).alias("weight")
-        by_word = postings.groupBy("word").agg(weight, F.sum("n").alias("n_word"))
-        self.words = materialize(by_word.withColumn("slot", F.pmod(F.xxhash64("word"), F.lit(n_slots))))
+        by_word = postings.groupBy("word").agg(weight, F.sum("n").alias("n_word"), spread_to.alias("n_files"))
+        self.words = materialize(by_word.withColumn("slot", F.pmod(F.xxhash64("word"), F.lit(n_slots)).cast("int")))
 
-        sums = "sum(n) AS n", "sum(n * weight) AS count", "sum((1 + ln(n)) * weight) AS damped"
-        entries = salted_join(postings, self.words, ["word"]).groupBy("file_path", "slot").agg(*map(F.expr, sums))
-        vector = F.collect_list(F.struct("slot", "count", "damped")).alias("v")
-        files = entries.repartition("file_path").groupBy("file_path").agg(F.sum("n").alias("n_words"), vector)
-        columns = "file_path", "n_words", "v.slot AS slots", "v.count AS counts", "v.damped"
-        self.table = spread(materialize(files.selectExpr(*columns)))
+        vector = "slot AS slots", "n * weight AS counts", "(1 + ln(n)) * weight AS damped"
+        weighted = join_by_frequency(postings.select("file_path", "word", "n"), self.words, "word", "n_files")
+        parts = _added_by_file(weighted.selectExpr("file_path", "bigint(n) AS n_words", *vector), n_slots)
+        by_file = parts.repartition(shuffle_tasks(postings, _VECTOR_GROWTH), "file_path")
+        self.table = spread(materialize(_added_by_file(by_file.sortWithinPartitions("file_path"), n_slots)))
 
     def sum(self, values: str, statistic: Callable[[_Block], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
         """Add up a statistic of one kind of ``values`` over all files."""
-        vectors = self.table.select("slots", values)
-        return sum_over_batches(vectors, lambda batch: statistic(_Block.from_arrow(*batch.columns)), shape)
+
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(statistic(block) for _, block in _blocks(*batch.columns))
+
+        return sum_over_batches(self.table.select("slots", values), of_batch, shape)
 
 
 def _for_each_row(compute: Callable[[_Block], np.ndarray], slots: Column | str, values: Column | str) -> Column:
@@ -102,7 +152,8 @@ def _for_each_row(compute: Callable[[_Block], np.ndarray], slots: Column | str,
 
     @F.arrow_udf("array<double>")
     def rows(slots: pa.Array, values: pa.Array) -> pa.Array:
-        result = compute(_Block.from_arrow(slots, values))
+        positions, parts = zip(*((files, compute(block)) for files, block in _blocks(slots, values)))
+        result = np.vstack(parts)[np.argsort(np.concatenate(positions))]
         return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())
 
     return rows(slots, values)
@@ -153,11 +204,13 @@ def learn_topics(
     expectation-maximization. Starting each topic from a cluster of files makes a few passes enough, and the
     result repeatable.
     """
-    vectors = _FileVectors(postings, n_slots)
-    topics = np.ones((n_slots, k)) if postings.isEmpty() else _fit_topics(vectors, k, seed)
-    shares = F.posexplode(_for_each_row(lambda block: _best_mixes(block, topics), "slots", "counts"))
-    mixes = vectors.table.select("file_path", shares.alias("topic", "share"))
-    return mixes.withColumn("top_words", F.lit(_top_words(vectors.words, topics, words_per_topic))[F.col("topic")])
+    with short_scans(postings.sparkSession):
+        vectors = _FileVectors(postings, n_slots)
+        topics = np.ones((n_slots, k)) if postings.isEmpty() else _fit_topics(vectors, k, seed)
+        top_words = _top_words(vectors.words, topics, words_per_topic)
+    shares = _for_each_row(lambda block: _best_mixes(block.values, topics.take(block.slots, axis=0)), "slots", "counts")
+    mixes = vectors.table.select("file_path", F.posexplode(shares).alias("topic", "share"))
+    return mixes.withColumn("top_words", F.lit(top_words)[F.col("topic")])
 
 
 def _top_words(words: DataFrame, topics: np.ndarray, n: int) -> list[str]:
@@ -175,10 +228,12 @@ def _fit_topics(vectors: _FileVectors, k: int, seed: int) -> np.ndarray:
 
     def expectations(block: _Block) -> np.ndarray:
         """Per slot: the count that each topic explains, and then the log-likelihood."""
-        mixes = _best_mixes(block, topics)
-        chances = _chances(block, mixes, topics)
+        by_topic = topics.take(block.slots, axis=0)
+        mixes = _best_mixes(block.values, by_topic)
+        chances = _chances(mixes, by_topic)
         explained = topics * replace(block, values=block.values / chances).per_slot(mixes, n_slots)
-        return np.column_stack([explained, np.bincount(block.slots, block.values * np.log(chances), n_slots)])
+        terms = block.values * np.log(chances)
+        return np.column_stack([explained, np.bincount(block.slots.ravel(), terms.ravel(), n_slots)])
 
     counts = vectors.sum("damped", lambda block: block.per_slot(np.eye(k)[assign(block)], n_slots), (n_slots, k))
     gain, likelihood = np.inf, -np.inf
@@ -190,19 +245,23 @@ def _fit_topics(vectors: _FileVectors, k: int, seed: int) -> np.ndarray:
         gain, likelihood = terms.sum() / counts.sum() - likelihood, terms.sum() / counts.sum()
 
 
-def _chances(block: _Block, mixes: np.ndarray, topics: np.ndarray) -> np.ndarray:
-    """The probability of each entry's slot under its file's mix of topics."""
-    return np.einsum("ij,ij->i", mixes.take(block.files, axis=0), topics.take(block.slots, axis=0))
+def _chances(mixes: np.ndarray, by_topic: np.ndarray) -> np.ndarray:
+    """The probability of each entry's slot under its file's mix of topics, given that under each topic."""
+    return (by_topic @ mixes[:, :, None])[:, :, 0]
 
 
-def _best_mixes(block: _Block, topics: np.ndarray) -> np.ndarray:
+def _best_mixes(counts: np.ndarray, by_topic: np.ndarray) -> np.ndarray:
     """Each file's best mix of fixed topics. A file is left alone once its own mix has settled."""
-    mixes = np.full((block.n_files, topics.shape[1]), 1 / topics.shape[1])
-    moving = np.ones(block.n_files, bool)
-    while moving.any():
-        unexplained = replace(block, values=block.values / _chances(block, mixes, topics))
-        weights = mixes * unexplained.per_file(topics) + _TOPIC_PRIOR
-        before, mixes = mixes, np.where(moving[:, None], weights / weights.sum(axis=1, keepdims=True), mixes)
-        moving = np.abs(mixes - before).max(axis=1) > _MIX_TOLERANCE
-        block = block.of_files(moving)
+    n_files, _, k = by_topic.shape
+    mixes = np.full((n_files, k), 1 / k)
+    files, moving = np.arange(n_files), np.ones(n_files, bool)
+    while len(files):
+        before = mixes[files]
+        weights = before * _weighted_sums(counts / _chances(before, by_topic), by_topic) + _TOPIC_PRIOR
+        after = weights / weights.sum(axis=1, keepdims=True)
+        mixes[files[moving]] = after[moving]
+        moving &= np.abs(after - before).max(axis=1) > _MIX_TOLERANCE
+        # Dropping the settled files copies the others, which pays only once they are half.
+        if 2 * moving.sum() <= len(files):
+            files, counts, by_topic, moving = files[moving], counts[moving], by_topic[moving], moving[moving]
     return mixes

@@ -2,7 +2,7 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.session import session_settings
@@ -74,6 +74,13 @@ def sized_shuffles(rows: DataFrame, growth: float = 1.0) -> AbstractContextManag
     return session_settings(rows.sparkSession, {_PARTITIONS: tasks} if tasks > _session_partitions(rows) else {})
 
 
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs within a block read files in splits no larger than a shuffle's tasks."""
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size = min(usual, max(SHUFFLE_TASK_BYTES.get(spark), _MIN_SPLIT_BYTES))
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": size})
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few megabytes out to all cores, ahead of heavy per-row work.
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyweave.operators.sizing import MAX_TASKS, is_small
-from tallyweave.settings import HOT_KEY_ROWS, TILE_ROWS
+from tallyweave.settings import FREQUENT_KEY_BYTES, HOT_KEY_ROWS, TILE_ROWS
 from tallyweave.sources.tables import local_frame
 from tallyweave.workspace import materialize
 
@@ -28,6 +28,9 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_SHARD = 200
 _TILES_PER_TASK = 16
 
+# What a broadcast row of a few numbers takes beside its key.
+_ROW_BYTES = 64
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -126,6 +129,23 @@ def salted_join(
     return SaltedRows(rows, keys, like).join(lookup, how)
 
 
+def join_by_frequency(rows: DataFrame, lookup: DataFrame, key: str, frequency: str) -> DataFrame:
+    """Inner-join stored ``rows`` to a stored ``lookup`` that has each string ``key`` once, with its number of rows.
+
+    The most frequent keys are broadcast, so their rows stay where they are, and only the rows of the rare ones are
+    shuffled. One size is collected per different frequency, and n rows have fewer than sqrt(2n) of those.
+    """
+    sizes = lookup.groupBy(frequency).agg(F.sum(F.coalesce(F.octet_length(key), F.lit(0)) + _ROW_BYTES))
+    room = FREQUENT_KEY_BYTES.get(rows.sparkSession)
+    for n_rows, size in sorted(sizes.collect(), reverse=True):
+        room -= size
+        if room < 0:
+            frequent, rare = F.broadcast(lookup.where(F.col(frequency) > n_rows)), F.col(frequency) <= n_rows
+            others = rows.join(frequent, key, "left_anti").join(lookup.where(rare), key)
+            return rows.join(frequent, key).unionByName(others)
+    return rows.join(F.broadcast(lookup), key)
+
+
 def join_tasks(*sides: DataFrame) -> int:
     """The tasks for a step whose work is far larger than its input, which adaptive execution would misjudge."""
     spark = sides[0].sparkSession

@@ -1,6 +1,6 @@
 """Counting and ranking the words of a corpus. Lines come in a ``line_text`` column."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import IllegalArgumentException
@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.text import clean, delete_matches, tokens
 from tallyweave.operators.ordering import running_sums, top_k
-from tallyweave.operators.sizing import is_small
-from tallyweave.operators.skew import salted_join
+from tallyweave.operators.sizing import is_small, shuffle_tasks
+from tallyweave.operators.skew import find_hot_keys, salted_join
 from tallyweave.workspace import materialize
 
 # Deeper nests of regular expressions overflow the stack of Spark's analyzer.
 _PATTERNS_PER_STEP = 40
 
+# Counts by file and word take several times the bytes of the stored text.
+_COUNT_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class WordRules:
@@ -80,10 +83,28 @@ def count_tokens(lines: DataFrame) -> DataFrame:
     return tokenize(lines).groupBy("word").agg(F.count("*").alias("n"))
 
 
+def within_files(lines: DataFrame, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a ``count`` whose groups all include the ``file_path``.
+
+    The lines of a file are brought to one task, so that its words are counted without being shuffled. A file too
+    large for that is left to the shuffles of the count itself.
+    """
+    hot = find_hot_keys(lines, ["file_path"])
+    large, others = hot.split(lines) if hot else (None, lines)
+    counts = count(others.repartition(shuffle_tasks(lines, _COUNT_GROWTH), "file_path"))
+    return counts.unionByName(count(large)) if hot else counts
+
+
 def count_words(lines: DataFrame, rules: WordRules, by: Sequence[str] = ()) -> DataFrame:
     """``word`` and ``n`` for every distinct word, overall or within each group of ``by`` columns."""
-    counts = cleaned_tokens(lines, rules, by).groupBy(*by, "word").agg(F.count("*").alias("n"))
-    return rules.without_stop_words(counts)
+
+    def count(lines: DataFrame) -> DataFrame:
+        counts = cleaned_tokens(lines, rules, by).groupBy(*by, "word").agg(F.count("*").alias("n"))
+        return rules.without_stop_words(counts)
+
+    if "file_path" in by:
+        return within_files(lines, lambda part: count(part.sortWithinPartitions("file_path")))
+    return count(lines)
 
 
 def sum_counts(counts: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ SMALL_INPUT_BYTES = Setting("spark.tallyweave.smallInputBytes", 8 << 20)
 # Where a whole table is shuffled, a task gets about this many of its stored bytes at most.
 SHUFFLE_TASK_BYTES = Setting("spark.tallyweave.shuffleTaskBytes", 32 << 20)
 
+# The most frequent keys of a lookup table are broadcast up to about this size; the others are shuffled.
+FREQUENT_KEY_BYTES = Setting("spark.tallyweave.frequentKeyBytes", 16 << 20)
+
 # A stop list of up to this many entries may be written into the query plan; a longer one is joined.
 INLINE_STOP_WORDS = Setting("spark.tallyweave.inlineStopWords", 10_000)
 

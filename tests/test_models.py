@@ -7,14 +7,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweave.models import files
+from tallyweave.models import files, topics
 from tallyweave.models.mixture import fit_mixture
 from tallyweave.models.scores import fit_score_model
 from tallyweave.models.seeding import compare_cluster_counts, fit_without_start
 from tallyweave.models.topics import cluster_files
+from tallyweave.operators.words import WordRules, count_words
 from tallyweave.plans import cells, cells_sql, friends, friends_sql, points, points_sql, words, words_sql
+from tallyweave.session import session_settings
+from tallyweave.settings import FREQUENT_KEY_BYTES
 from tallyweave.sources.tables import local_frame
-from tests.support import assert_rows, data_dir, fetch, rows_of
+from tallyweave.workspace import materialize
+from tests.support import assert_rows, counting_rows, data_dir, fetch, rows_of
 
 POSTINGS = "file_path string, word string, n bigint"
 
@@ -60,6 +64,25 @@ def test_topics_follow_the_folders(spark):
     assert purity(dict(zip(main_topics.file_path, main_topics.topic))) >= 0.7
 
 
+def test_file_vectors_are_built_without_shuffling_each_word_of_each_file(spark):
+    text = "array_join(transform(sequence(0, 99), i -> 'w' || char(97 + i div 10) || char(97 + i % 10)), ' ')"
+    lines = materialize(spark.range(200).selectExpr("string(id) AS file_path", f"{text} AS line_text"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), counting_rows(spark) as rows:
+        vectors = topics._FileVectors(materialize(count_words(lines, WordRules(), by=["file_path"])), topics.SLOTS)
+    assert_rows(vectors.table.groupBy("n_words").count(), [(100, 200)])
+    assert rows["shuffled"] < 200 * 100 / 4
+
+
+def test_file_vectors_add_up_frequent_and_rare_words_across_batches(spark):
+    rows = [(path, f"w{i}", 1 + i % 3) for path, size in [("a", 40), ("b", 9), (None, 20)] for i in range(size)]
+    postings = local_frame(spark, rows, POSTINGS)
+    with session_settings(spark, {FREQUENT_KEY_BYTES.key: 700, "spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        vectors = topics._FileVectors(postings, 8)
+    sums = F.expr("sum(n * weight)"), F.expr("sum((1 + ln(n)) * weight)")
+    expected = postings.join(vectors.words, "word").groupBy("file_path", "slot").agg(*sums)
+    assert_rows(vectors.table.selectExpr("file_path", "inline(arrays_zip(slots, counts, damped))"), rows_of(expected))
+
+
 def test_folders_of_new_files_are_predicted(spark):
     folder = data_dir("sf0.1")
     rows = rows_of(words.file_folder_model(spark, folder))
