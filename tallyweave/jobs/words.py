@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators import words
+from tallyweave.operators.sizing import short_scans
 from tallyweave.operators.word_reports import evenness, index_by_file
 from tallyweave.operators.word_sketches import daily_vocabulary_sketches
 from tallyweave.operators.words import WordRules
@@ -145,7 +146,8 @@ def _add_up(counts: DataFrame) -> DataFrame:
 def build_file_index(lines: DataFrame, rules: WordRules, output: str, *, overwrite: bool = False) -> DataFrame:
     """Write the word-to-file index as a table, each file sorted by word so that lookups skip most of it."""
     mode = claim_output(lines.sparkSession, output, overwrite)
-    return write_table(index_by_file(lines, rules).sortWithinPartitions("word"), output, mode)
+    with short_scans(lines.sparkSession):
+        return write_table(index_by_file(lines, rules).sortWithinPartitions("word"), output, mode)
 
 
 def summarize_vocabulary(

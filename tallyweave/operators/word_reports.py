@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.calendar import week_start
 from tallyweave.functions.text import has_separator, tokens
 from tallyweave.operators.ordering import number_rows, top_k
-from tallyweave.operators.skew import salted_join
+from tallyweave.operators.skew import join_by_frequency, salted_join
 from tallyweave.operators.words import (
     WordRules,
     by_frequency,
@@ -14,14 +14,15 @@ from tallyweave.operators.words import (
     count_tokens,
     count_words,
     most_frequent,
+    within_files,
 )
 from tallyweave.settings import INLINE_STOP_WORDS
 from tallyweave.workspace import materialize
 
 
 def _with_file_frequency(postings: DataFrame) -> DataFrame:
-    frequency = postings.groupBy("word").agg(F.count("*").alias("n_files"))
-    return salted_join(postings, frequency, ["word"])
+    frequency = materialize(postings.groupBy("word").agg(F.count("*").alias("n_files")))
+    return join_by_frequency(postings, frequency, "word", "n_files")
 
 
 def index_by_file(lines: DataFrame, rules: WordRules) -> DataFrame:
@@ -30,9 +31,15 @@ def index_by_file(lines: DataFrame, rules: WordRules) -> DataFrame:
     Rows with one ``line_id`` must be copies of each other. Counting the copies first shuffles each line once,
     where a distinct count of lines per word would shuffle every token with its file name.
     """
+    return _with_file_frequency(materialize(within_files(lines, lambda part: _line_postings(part, rules))))
+
+
+def _line_postings(lines: DataFrame, rules: WordRules) -> DataFrame:
     distinct_lines = lines.groupBy("line_id", "file_path", "line_text").agg(F.count("*").alias("copies"))
+    # A path that repeats from row to row takes hardly any space when stored.
+    by_file = distinct_lines.sortWithinPartitions("file_path")
     # Sorted, a word's occurrences in a line are neighbours, and the first of them stands for the line.
-    sorted_tokens = distinct_lines.withColumn("tokens", F.sort_array(tokens(rules.clean("line_text"))))
+    sorted_tokens = by_file.withColumn("tokens", F.sort_array(tokens(rules.clean("line_text"))))
     with_previous = F.inline(F.arrays_zip("tokens", F.array_prepend("tokens", ""))).alias("word", "previous")
     occurrences = sorted_tokens.select("line_id", "file_path", "copies", with_previous)
     postings = (
@@ -44,7 +51,7 @@ def index_by_file(lines: DataFrame, rules: WordRules) -> DataFrame:
             F.min("line_id").alias("first_line_id"),
         )
     )
-    return _with_file_frequency(materialize(rules.without_stop_words(postings)))
+    return rules.without_stop_words(postings)
 
 
 def keywords_by_file(lines: DataFrame, rules: WordRules, k: int = 5) -> DataFrame:

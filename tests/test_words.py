@@ -14,6 +14,7 @@ from tallyweave.operators.words import WordRules
 from tallyweave.plans import inputs, steps, words_sql
 from tallyweave.plans import words as plans
 from tallyweave.session import session_settings
+from tallyweave.settings import FREQUENT_KEY_BYTES
 from tallyweave.sources import replay, word_files
 from tallyweave.sources.tables import local_frame
 from tallyweave.sources.text import read_lines
@@ -21,6 +22,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_rows,
+    counting_rows,
     data_dir,
     fetch,
     plan_of,
@@ -223,3 +225,19 @@ def test_the_extended_stop_list_gives_the_ranked_report_that_comes_with_it(spark
     assert text_lines(tmp_path / "new") == ["the", "very"]
     jobs.top_words(spark, replay.as_text_folder(lines), tmp_path / "again", stop_list=tmp_path / "new", k=2)
     assert text_lines(tmp_path / "report") == text_lines(tmp_path / "again") == ["1\tant times: 2", "2\tbee times: 2"]
+
+
+def test_the_file_index_is_built_without_shuffling_its_rows(spark, tmp_path):
+    vocabulary = [f"w{one}{other}" for one in "abcdefghij" for other in "abcdefghij"]
+    texts = [(number, f"file{number}", " ".join(vocabulary)) for number in range(200)]
+    lines = local_frame(spark, texts, "line_id bigint, file_path string, line_text string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), counting_rows(spark) as rows:
+        index = jobs.build_file_index(lines, WordRules(), str(tmp_path / "index"))
+    assert_rows(index, [(word, path, 1, 1, number, 200) for number, path, _ in texts for word in vocabulary])
+    assert rows["shuffled"] < len(texts) * len(vocabulary) / 4
+
+
+@pytest.mark.parametrize("room", [0, 300])
+def test_the_file_index_has_the_words_too_rare_to_broadcast(spark, hot, odd_dir, room):
+    with session_settings(spark, {FREQUENT_KEY_BYTES.key: room}):
+        assert_matches_sql(plans.word_file_index(spark, odd_dir), odd_dir, words_sql.WORD_FILE_INDEX)
