@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.graph import components
 from tallyweave.operators.nearest import XY
+from tallyweave.operators.sizing import shuffle_tasks, sized_shuffles
 from tallyweave.operators.skew import join_tasks, salted_join, tiled_join
-from tallyweave.settings import TILE_ROWS
-from tallyweave.workspace import materialize
+from tallyweave.session import session_settings
+from tallyweave.settings import HOT_KEY_ROWS, TILE_ROWS
+from tallyweave.workspace import materialize, materialize_and_count
 
 # A cell's diagonal is then below the radius, and near points are at most two cells apart, both with room to spare.
 _CELLS_PER_RADIUS = 1.45
@@ -25,6 +27,16 @@ _LAST_CELL = 2**40
 
 _CELL = ["cell_x", "cell_y"]
 
+# Rows are shuffled by blocks of 16 by 16 cells.
+_BLOCK = ["block_x", "block_y"]
+_BLOCK_BITS = 4
+
+# Lets two tables that are partitioned by block be joined on block and cell without another shuffle.
+_JOINS_WITHIN_BLOCKS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+# Spots in a join's hash table take several times their stored bytes.
+_SPOT_GROWTH = 4
+
 # Two clumps, each by its lowest core id, as an edge of a graph.
 _LINK = ["person", "friend"]
 
@@ -42,8 +54,13 @@ def density_clusters(points: DataFrame, squared_radius: float, min_points: int,
     if not 0 < squared_radius < math.inf or min_points < 1:
         raise ValueError("expected a positive, finite radius and at least one point")
     located = materialize(points.select(F.col(key).alias("id"), *XY))
-    spots = _spots(located, math.sqrt(squared_radius) / _CELLS_PER_RADIUS)
+    with session_settings(points.sparkSession, _JOINS_WITHIN_BLOCKS), sized_shuffles(located, _SPOT_GROWTH):
+        roles = _roles(_spots(located, math.sqrt(squared_radius) / _CELLS_PER_RADIUS), squared_radius, min_points)
+    return salted_join(located, roles, XY).select(F.col("id").alias(key), "role", "cluster")
 
+
+def _roles(spots: DataFrame, squared_radius: float, min_points: int) -> DataFrame:
+    """Each spot's coordinates with its ``role`` and ``cluster``."""
     light = spots.where(F.col("n_clump") < min_points)
     around = _near(light, spots, "n", squared_radius).groupBy("id").agg(F.sum("n").alias("n_near"))
     is_core = F.coalesce("n_near", "n_clump") >= min_points
@@ -53,8 +70,7 @@ def density_clusters(points: DataFrame, squared_radius: float, min_points: int,
     named = materialize(salted_join(core, _clusters_of_clumps(core, squared_radius), ["clump"]))
     reached = _near(others, named, "cluster", squared_radius).groupBy("id").agg(F.min("cluster").alias("cluster"))
     role = F.when(F.col("is_core"), "core").when(F.col("cluster").isNull(), "noise").otherwise("border")
-    roles = named.unionByName(others.join(reached, "id", "left")).select(*XY, role.alias("role"), "cluster")
-    return salted_join(located, roles, XY).select(F.col("id").alias(key), "role", "cluster")
+    return named.unionByName(others.join(materialize(reached), "id", "left")).select(*XY, role.alias("role"), "cluster")
 
 
 def _spots(points: DataFrame, side: float) -> DataFrame:
@@ -68,21 +84,54 @@ def _spots(points: DataFrame, side: float) -> DataFrame:
     return materialize(salted_join(spots, clumps, ["place"]).drop("place"))
 
 
-def _in_nearby_cells(rows: DataFrame) -> DataFrame:
-    """A copy of each row in each cell that may hold something near it."""
-    for name in _CELL:
-        rows = rows.withColumn(name, F.explode(F.sequence(F.col(name) - 2, F.col(name) + 2)))
+def _in_cells_of_block(rows: DataFrame) -> DataFrame:
+    """A copy of each row in each cell of its block that may hold something near it."""
+    for cell, block in zip(_CELL, _BLOCK):
+        first = F.greatest(F.col(cell) - 2, F.shiftleft(block, _BLOCK_BITS))
+        last = F.least(F.col(cell) + 2, F.shiftleft(F.col(block) + 1, _BLOCK_BITS) - 1)
+        rows = rows.withColumn(cell, F.explode(F.sequence(first, last)))
     return rows
 
 
+def _join_nearby(asking: DataFrame, others: DataFrame) -> DataFrame:
+    """Pair each asking row with the other rows in the cells that may hold something near it. Both are read twice.
+
+    An asking row is shuffled once for each block that it reaches, mostly one, and is copied to the cells only
+    there. Blocks too crowded for one task are joined in tiles instead.
+    """
+    for cell, block in zip(_CELL, _BLOCK):
+        first, own, last = (F.shiftright(F.col(cell) + step, _BLOCK_BITS) for step in (-2, 0, 2))
+        asking, others = asking.withColumn(block, F.explode(F.sequence(first, last))), others.withColumn(block, own)
+    tasks = max(join_tasks(asking, others), shuffle_tasks(others, _SPOT_GROWTH))
+
+    def by_block(asking: DataFrame, others: DataFrame) -> DataFrame:
+        copies = _in_cells_of_block(asking.repartition(tasks, *_BLOCK))
+        return copies.join(others.repartition(tasks, *_BLOCK).hint("shuffle_hash"), [*_BLOCK, *_CELL])
+
+    crowded, n_crowded = materialize_and_count(_crowded_blocks(asking, others))
+    if not n_crowded:
+        return by_block(asking, others)
+    roomy = (rows.join(F.broadcast(crowded), _BLOCK, "left_anti") for rows in (asking, others))
+    dense_asking, dense_others = (rows.join(F.broadcast(crowded), _BLOCK, "left_semi") for rows in (asking, others))
+    return by_block(*roomy).unionByName(tiled_join(_in_cells_of_block(dense_asking), dense_others.drop(*_BLOCK), _CELL))
+
+
+def _crowded_blocks(asking: DataFrame, others: DataFrame) -> DataFrame:
+    """The blocks with too many rows, or too many possible pairs, for one task."""
+    limit, tile = HOT_KEY_ROWS.get(asking.sparkSession), TILE_ROWS.get(asking.sparkSession)
+    marks = asking.selectExpr(*_BLOCK, "true AS asks").union(others.selectExpr(*_BLOCK, "false"))
+    sizes = marks.groupBy(*_BLOCK).agg(F.expr("count_if(asks) AS n"), F.expr("count_if(NOT asks) AS m"))
+    return sizes.where(f"greatest(n, m) > {limit} OR double(n) * m > {limit * tile}").select(*_BLOCK)
+
+
 def _within(dx: Column, dy: Column, squared_radius: float) -> Column:
     return dx * dx + dy * dy <= squared_radius
 
 
 def _near(asking: DataFrame, others: DataFrame, wanted: str, squared_radius: float) -> DataFrame:
     """Each asking spot's ``id`` with a column of every other spot that is near it."""
-    copies = _in_nearby_cells(asking.selectExpr("id", "x AS own_x", "y AS own_y", *_CELL))
-    met = tiled_join(copies, others.select(*_CELL, *XY, wanted), _CELL)
+    own = asking.selectExpr("id", "x AS own_x", "y AS own_y", *_CELL)
+    met = _join_nearby(own, others.select(*_CELL, *XY, wanted))
     return met.where(_within(F.expr("x - own_x"), F.expr("y - own_y"), squared_radius)).select("id", wanted)
 
 
@@ -94,7 +143,7 @@ def _clusters_of_clumps(core: DataFrame, squared_radius: float) -> DataFrame:
     """
     boxes = materialize(core.groupBy("clump", *_CELL).agg(F.min("id").alias("first"), *_extent()))
     ones, others = (boxes.select(*_CELL, F.struct(*boxes.drop(*_CELL).columns).alias(side)) for side in "ab")
-    possible = _in_reach(_in_nearby_cells(ones).join(others, _CELL).where("a.first < b.first"), squared_radius)
+    possible = _in_reach(_join_nearby(ones, others).where("a.first < b.first"), squared_radius)
     pairs = materialize(possible.selectExpr("a.first AS person", "b.first AS friend", "a", "b", "is_sure"))
 
     touching = _touching(core, pairs.where("NOT is_sure"), squared_radius)

@@ -11,7 +11,7 @@ from tallyweave.operators.density import density_clusters
 from tallyweave.plans import points as plans
 from tallyweave.plans import points_sql
 from tallyweave.session import session_settings
-from tallyweave.settings import TILE_ROWS
+from tallyweave.settings import HOT_KEY_ROWS, TILE_ROWS
 from tallyweave.sources.tables import local_frame
 from tests import brute_force
 from tests.support import assert_rows, counting_rows, fetch
@@ -84,6 +84,22 @@ def test_a_blob_twice_as_dense_takes_twice_the_rows_and_no_more_links(spark, mon
     assert max(n_links) <= 36 and n_rows[1] < 2.2 * n_rows[0]
 
 
+def test_sparse_points_are_not_shuffled_once_per_nearby_cell(spark):
+    size = 10_000
+    grid = local_frame(spark, [(number, 2.0 * (number % 100), 2.0 * (number // 100)) for number in range(size)], POINTS)
+    with counting_rows(spark) as rows:
+        assert_rows(density_clusters(grid, 1, 5).groupBy("role").count(), [("noise", size)])
+    assert rows["shuffled"] < 15 * size
+
+
+@pytest.mark.parametrize("limit", [HOT_KEY_ROWS.default, 150])
+def test_clusters_cross_the_edges_of_roomy_and_crowded_blocks(spark, limit):
+    chance = random.Random(2)
+    points = [(number, chance.uniform(-13, 13), chance.uniform(-4, 13)) for number in range(700)]
+    with session_settings(spark, {HOT_KEY_ROWS.key: limit}):
+        assert_rows(density_clusters(local_frame(spark, points, POINTS), 1, 5), brute_force.density_roles(points, 1, 5))
+
+
 def test_no_points_give_no_rows(spark, empty_dir):
     assert plans.point_density_clusters(spark, empty_dir).isEmpty()
 
