@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators import friends
 from tallyweave.operators.sizing import is_small
+from tallyweave.session import HASH_JOINS, session_settings
 from tallyweave.sources import friend_files
 from tallyweave.sources.files import Location, Paths, as_paths, claim_output, describe_inputs, literal
 from tallyweave.sources.friend_table import CommonFriendsTable
@@ -106,10 +107,11 @@ def apply_removals(table: CommonFriendsTable, batches: Iterable[tuple[str, DataF
 
     After a stop among the batches, the same call picks up at the first unfinished one.
     """
-    for name, removals in batches:
-        table.remove(name, removals)
+    with session_settings(table.edges.spark, HASH_JOINS):
+        for name, removals in batches:
+            table.remove(name, removals)
     losses = materialize(table.losses())
-    table.compact()
+    table.compact(losses)
     return losses
 
 

@@ -164,6 +164,10 @@ class BatchTable:
         live = self._live_writes()
         return self._scan(live if before is None else live[: self._position(live, before)])
 
+    def later_rows(self) -> DataFrame:
+        """The stored rows, not merged, without those of the oldest batch or compaction."""
+        return self._scan(self._live_writes()[1:])
+
     def rows_of(self, batch: str) -> DataFrame:
         """The rows that one batch added."""
         live = self._live_writes()

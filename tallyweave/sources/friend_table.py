@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators.friends import EDGE, PAIR, pairs_involving
+from tallyweave.operators.sizing import shuffle_tasks, sized_shuffles, widened
 from tallyweave.operators.skew import salted_join
 from tallyweave.sources.batch_table import BatchTable
 from tallyweave.workspace import materialize
 
+# Pairs in memory take many times the stored bytes of themselves, or of the edges that they follow from.
+_PAIR_GROWTH = 16
+
 
 class CommonFriendsTable:
     """Shared friends in the table ``name``, and the edges they follow from in ``<name>_edges``.
@@ -60,7 +64,8 @@ class CommonFriendsTable:
                 touched = changed.select("friend").distinct()
                 before = _net(salted_join(self.edges.rows(before=batch), touched, ["friend"], "left_semi"))
                 pairs = pairs_involving(changed, materialize(before.join(changed, EDGE, "left_anti")))
-                self.pairs.append(batch, _as_lists(pairs.withColumnRenamed("sign_x", "sign").repartition(*PAIR)))
+                with sized_shuffles(changed, _PAIR_GROWTH):
+                    self.pairs.append(batch, _as_lists(pairs.withColumnRenamed("sign_x", "sign").repartition(*PAIR)))
 
     def read(self) -> DataFrame:
         """Per pair that shares a friend: the sorted array ``friends`` and ``n_common``."""
@@ -80,19 +85,35 @@ class CommonFriendsTable:
         ``n_common`` counts the friends that are left, and ``n_before`` those and the removed ones together.
         """
         rows = self.pairs.rows()
-        all_lost = F.sort_array(F.array_distinct(F.flatten(F.collect_list("friends"))))
-        lost = rows.where("sign < 0").groupBy(*PAIR).agg(all_lost.alias("removed"))
-        left = _net_lists(rows.join(lost, PAIR, "left_semi"))
-        both = lost.join(left, PAIR, "left").withColumn("friends", F.coalesce("friends", F.array()))
-        sizes = _count(F.array_union("friends", "removed")).alias("n_before"), _count("friends").alias("n_common")
-        return both.select(*PAIR, *sizes, "removed", "friends")
-
-    def compact(self) -> None:
-        """Rewrite both tables without the removed edges and the pairs that have no shared friend left."""
+        changes = _sifted(rows, rows.where("sign < 0"), "left_semi")
+        by_friend = changes.select(*PAIR, "sign", F.explode("friends").alias("friend")).groupBy(*PAIR, "friend")
+        fates = by_friend.agg(F.expr("min(sign) < 0 AS was_lost"), F.expr("sum(sign) != 0 AS is_left"))
+        lost, left = (F.sort_array(F.collect_list(F.when(fates[it], fates.friend))) for it in ("was_lost", "is_left"))
+        sizes = F.count("*").alias("n_before"), F.count_if("is_left").alias("n_common")
+        return fates.groupBy(*PAIR).agg(*sizes, lost.alias("removed"), left.alias("friends"))
+
+    def compact(self, losses: DataFrame | None = None) -> None:
+        """Rewrite both tables without the removed edges and the pairs that have no shared friend left.
+
+        Given a stored copy of the :meth:`losses` after the last batch, their lists are not worked out again.
+        """
         self._update_pairs()
-        self.pairs.compact()
+        self.pairs.compact(None if losses is None else lambda rows: self._merged_with(losses, rows))
         self.edges.compact()
 
+    def _merged_with(self, losses: DataFrame, rows: DataFrame) -> DataFrame:
+        whole = _sifted(rows.where("sign > 0"), losses, "left_anti")
+        # A batch has one row per pair, so there is nothing to merge unless a later one added friends.
+        if not self.pairs.later_rows().where("sign > 0").isEmpty():
+            whole = _net_lists(whole)
+        return whole.unionByName(losses.where("n_common > 0").selectExpr(*PAIR, "1 AS sign", "friends"))
+
+
+def _sifted(rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join stored rows to some of their pairs, in tasks small enough to hash those and sort nothing."""
+    wanted = widened(pairs.select(*PAIR), shuffle_tasks(rows, _PAIR_GROWTH), *PAIR)
+    return rows.join(wanted.hint("shuffle_hash"), PAIR, how)
+
 
 def _count(ids: Column | str) -> Column:
     return F.size(ids).cast("bigint")

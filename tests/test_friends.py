@@ -14,6 +14,7 @@ from tallyweave.plans import friends as plans
 from tallyweave.plans import friends_sql
 from tallyweave.session import session_settings
 from tallyweave.settings import HUB_LISTERS, TILE_ROWS
+from tallyweave.sources import friend_table
 from tallyweave.sources.friend_table import CommonFriendsTable
 from tallyweave.sources.tables import local_frame
 from tallyweave.sources.text import MalformedInputError
@@ -194,6 +195,29 @@ def test_removals_survive_a_stop_and_leave_only_the_pairs_of_the_remaining_edges
     assert_rows(table.read(), [("a", "b", ["x", "z"], 2), ("a", "c", ["x"], 1), ("b", "c", ["x"], 1)])
 
 
+def test_removals_do_not_rebuild_the_lists_of_untouched_pairs(spark, table_name, monkeypatch):
+    rebuilt = mock.Mock(wraps=friend_table._net_lists)
+    monkeypatch.setattr(friend_table, "_net_lists", rebuilt)
+    table = CommonFriendsTable(spark, table_name)
+    table.create()
+    table.add("all", edges_of(spark, {"a": "xy", "b": "xy", "c": "z", "d": "z"}))
+    losses = jobs.apply_removals(table, [("one", edges_of(spark, {"a": "x"}))])
+    assert_rows(losses, [("a", "b", 2, 1, ["x"], ["y"])])
+    assert_rows(table.pairs.rows(), [("a", "b", 1, ["y"]), ("c", "d", 1, ["z"])])
+    assert not rebuilt.called
+
+
+def test_removals_after_several_additions_leave_one_row_per_pair(spark, table_name):
+    table = CommonFriendsTable(spark, table_name)
+    table.create()
+    table.add("first", edges_of(spark, {"a": "xy", "b": "xy", "c": "z", "d": "z"}))
+    table.remove("gone", edges_of(spark, {"a": "x"}))
+    table.add("back", edges_of(spark, {"a": "x", "c": "w", "d": "w"}))
+    losses = jobs.apply_removals(table, [("last", edges_of(spark, {"b": "y"}))])
+    assert_rows(losses, [("a", "b", 2, 1, ["x", "y"], ["x"])])
+    assert_rows(table.pairs.rows(), [("a", "b", 1, ["x"]), ("c", "d", 1, ["w", "z"])])
+
+
 @pytest.mark.parametrize(("seed", "k", "hubs", "leading", "tile"), [(1, 5, 256, 6, 4), (2, 1, 4, 2, 12)])
 def test_suggestions_around_hubs_equal_brute_force(spark, hot, monkeypatch, seed, k, hubs, leading, tile):
     monkeypatch.setattr(suggestions, "_HUBS_PER_PERSON", hubs)
