@@ -8,11 +8,12 @@ collected. Every fitting step is one pass over all the vectors, and fitting goes
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.models.seeding import fit_without_start
@@ -21,6 +22,7 @@ from tallyweave.operators.ordering import top_k
 from tallyweave.operators.sizing import short_scans, shuffle_tasks, spread
 from tallyweave.operators.skew import join_by_frequency
 from tallyweave.operators.statistics import sum_over_batches
+from tallyweave.session import session_settings
 from tallyweave.workspace import materialize
 
 SLOTS = 1 << 14
@@ -30,6 +32,9 @@ _SPARE_DIRECTIONS = 6
 # A block of this many entries stays in the processor's cache while its files' mixes are refined.
 _BLOCK_ENTRIES = 1 << 16
 
+# A vector has up to an entry per slot, so a limit on rows alone would not keep a batch of them small.
+_BATCH_BYTES = 2 << 20
+
 # Vectors in memory take several times the bytes of the stored postings.
 _VECTOR_GROWTH = 4
 
@@ -82,6 +87,13 @@ def _blocks(slots: pa.ListArray, values: pa.ListArray) -> Iterator[tuple[np.ndar
         yield files, _Block(all_slots[entries].astype(np.intp), all_values[entries] * filled)
 
 
+@contextmanager
+def _in_small_portions(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs within a block take vectors in short scans, and hand them to Python in small batches."""
+    with short_scans(spark), session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}):
+        yield
+
+
 def _added_by_file(parts: DataFrame, n_slots: int) -> DataFrame:
     """Add up the entries, or the partial vectors, of each file in a batch. Sorted by file, they give one row each."""
     path = parts.schema["file_path"].dataType.simpleString()
@@ -187,12 +199,13 @@ def _fit_clusters(vectors: _FileVectors, k: int, seed: int) -> Callable[[_Block]
 
 def cluster_files(postings: DataFrame, k: int, n_slots: int = SLOTS, seed: int = 0) -> DataFrame:
     """Per file: ``n_words`` and its ``cluster``, from 0 to ``k - 1``, by its words alone."""
-    vectors = _FileVectors(postings, n_slots)
-    cluster = F.lit(0)
-    if not postings.isEmpty():
-        assign = _fit_clusters(vectors, k, seed)
-        cluster = _for_each_row(lambda block: assign(block)[:, None].astype(float), "slots", "damped")[0].cast("int")
-    return vectors.table.select("file_path", "n_words", cluster.alias("cluster"))
+    with _in_small_portions(postings.sparkSession):
+        vectors = _FileVectors(postings, n_slots)
+        cluster = F.lit(0)
+        if not postings.isEmpty():
+            assign = _fit_clusters(vectors, k, seed)
+            cluster = _for_each_row(lambda block: assign(block)[:, None].astype(float), "slots", "damped")[0]
+        return materialize(vectors.table.select("file_path", "n_words", cluster.cast("int").alias("cluster")))
 
 
 def learn_topics(
@@ -204,12 +217,16 @@ def learn_topics(
     expectation-maximization. Starting each topic from a cluster of files makes a few passes enough, and the
     result repeatable.
     """
-    with short_scans(postings.sparkSession):
+
+    def mix(block: _Block) -> np.ndarray:
+        return _best_mixes(block.values, topics.take(block.slots, axis=0))
+
+    with _in_small_portions(postings.sparkSession):
         vectors = _FileVectors(postings, n_slots)
         topics = np.ones((n_slots, k)) if postings.isEmpty() else _fit_topics(vectors, k, seed)
         top_words = _top_words(vectors.words, topics, words_per_topic)
-    shares = _for_each_row(lambda block: _best_mixes(block.values, topics.take(block.slots, axis=0)), "slots", "counts")
-    mixes = vectors.table.select("file_path", F.posexplode(shares).alias("topic", "share"))
+        shares = materialize(vectors.table.select("file_path", _for_each_row(mix, "slots", "counts").alias("shares")))
+    mixes = shares.select("file_path", F.posexplode("shares").alias("topic", "share"))
     return mixes.withColumn("top_words", F.lit(top_words)[F.col("topic")])
 
 

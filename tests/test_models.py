@@ -83,6 +83,21 @@ def test_file_vectors_add_up_frequent_and_rare_words_across_batches(spark):
     assert_rows(vectors.table.selectExpr("file_path", "inline(arrays_zip(slots, counts, damped))"), rows_of(expected))
 
 
+def test_long_vectors_reach_python_in_small_batches(spark, monkeypatch):
+    blocks = topics._blocks
+
+    def small_only(slots, values):
+        if len(slots.flatten()) > 250_000:
+            raise MemoryError(f"a batch of {len(slots.flatten())} entries")
+        return blocks(slots, values)
+
+    monkeypatch.setattr(topics, "_blocks", small_only)
+    places = spark.range(800).selectExpr("id", "explode(sequence(1, 2000)) AS place")
+    postings = materialize(places.selectExpr("string(id) AS file_path", "id % 2 || '-' || place AS word", "1L AS n"))
+    clusters = rows_of(cluster_files(postings, k=2))
+    assert {(int(path) % 2, cluster) for path, _, cluster in clusters} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
 def test_folders_of_new_files_are_predicted(spark):
     folder = data_dir("sf0.1")
     rows = rows_of(words.file_folder_model(spark, folder))
